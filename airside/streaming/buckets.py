@@ -1,0 +1,85 @@
+"""Stored tables of which a batch rewrites only the part it touches.
+
+Buckets follow ranges of flight ids or of dates instead of a hash. New rows concern recent flights
+and days, so they fall into few buckets, where a hash would scatter them over all.
+"""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from airside.functions.columns import all_of, floor_div
+from airside.sources.literals import empty_table
+from airside.sources.mart import Mart
+from airside.sources.spec import Layout
+from airside.sources.store import Notes
+
+# Ranges wrap around after this many buckets, so stray values cannot create folders without end.
+MAX_BUCKETS = 4_096
+
+
+@dataclass(frozen=True)
+class Ranges:
+    """Buckets as ranges of a whole-number SQL expression, as wide as a session setting says."""
+
+    of: str
+    width_setting: str
+    default_width: int
+
+
+def by_flight() -> Ranges:
+    """Buckets of consecutive flight ids."""
+    return Ranges("flight_id", "spark.airside.flightsPerBucket", 100_000)
+
+
+def by_hour(time: str) -> Ranges:
+    """Buckets of consecutive hours of a time column, a week by default."""
+    hours = f"unix_date(date({time})) * 24 + hour({time})"
+    return Ranges(hours, "spark.airside.hoursPerBucket", 7 * 24)
+
+
+class BucketedTable:
+    """A stored table with one folder per bucket. It keeps the width that it was created with."""
+
+    def __init__(
+        self, mart: Mart, name: str, schema: StructType | str, ranges: Ranges, sort_by: Sequence[str]
+    ):
+        self._empty = empty_table(mart.spark, schema)
+        self._table = mart.table(name, Layout(partition_by="bucket", sort_by=tuple(sort_by)))
+        configured = mart.spark.conf.get(ranges.width_setting, str(ranges.default_width))
+        self._width = int(self.notes().get("bucket_width", configured))
+        number = floor_div(F.expr(ranges.of), self._width)
+        self.bucket: Column = F.coalesce(F.pmod(number, MAX_BUCKETS), F.lit(0)).cast("int")
+
+    def exists(self) -> bool:
+        """Whether any batch has been stored."""
+        return self._table.exists()
+
+    def notes(self) -> Notes:
+        """What the last :meth:`rewrite` recorded along with its rows."""
+        return self._table.version().notes
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that ``rows`` fall into; ``MAX_BUCKETS`` at most."""
+        return [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of some buckets, or of all."""
+        if not self.exists():
+            return self._empty
+        return self._table.read(buckets).drop("bucket")
+
+    def rewrite(self, buckets: Collection[int], rows: DataFrame, **notes: str | int | None) -> None:
+        """Replace the content of ``buckets`` by ``rows``, in one step."""
+        rows = rows.select(*self._empty.columns, self.bucket.alias("bucket"))
+        self._table.replace_partitions(buckets, rows, {**notes, "bucket_width": self._width})
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store ``rows`` in place of those with the same key, where null equals null."""
+        buckets = self.buckets_of(rows)
+        same_key = all_of(F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key)
+        kept = self.read(buckets).alias("old").join(rows.alias("new"), same_key, "left_anti")
+        self.rewrite(buckets, kept.unionByName(rows))
