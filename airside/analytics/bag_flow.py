@@ -2,14 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.analytics.baggage import BAG
-from airside.functions.columns import or_zero, present
-from airside.functions.times import date_of, minutes_between, quarter_hour_slot
+from airside.functions.columns import floor_div, or_zero, present
+from airside.functions.times import (
+    date_of,
+    epoch_micros,
+    in_micros,
+    minutes_between,
+    quarter_hour_slot,
+)
 from airside.operators.markov import expected_remaining_cost
-from airside.operators.windows import following, max_before, with_window
+from airside.operators.windows import following, with_window
 from airside.sources.scratch import materialize
 
 # Sketches of 2**14 registers estimate a distinct count with a standard error of 0.8%.
@@ -153,21 +159,22 @@ def join_journeys(pieces: DataFrame, longest_break: timedelta = JOURNEY_BREAK) -
     Input and result are both ``(bag_tag, first_scan, last_scan, scans)``, so stored journeys and
     new scans can be joined in any number of steps and in any order.
     """
-    tag, order = ["bag_tag"], ["first_scan"]
-    totals = (F.max("last_scan").alias("last_scan"), F.sum("scans").alias("scans"))
-    reached = with_window(
-        pieces.groupBy(*tag, *order).agg(*totals),
-        tag,
-        order,
-        {"seen_until": max_before("last_scan")},
-        sample_from=pieces,
+    totals = (
+        F.min("first_scan").alias("first_scan"),
+        F.max("last_scan").alias("last_scan"),
+        F.sum("scans").alias("scans"),
     )
-    continues = F.col("first_scan") <= F.col("seen_until") + F.lit(longest_break)
-    opening = F.when(continues, None).otherwise(F.col("first_scan"))
-
-    def per_journey(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*tag, F.coalesce(opening, "opened").alias("first_scan")).agg(*totals)
-
-    return with_window(
-        reached, tag, order, {"opened": max_before(opening)}, sample_from=pieces, then=per_journey
+    # Pieces that start within one stretch of that length always join. That leaves even a tag that
+    # never rests with a few rows per day, so the calendar bounds the window.
+    stretch = floor_div(epoch_micros("first_scan"), in_micros(longest_break))
+    in_time = Window.partitionBy("bag_tag").orderBy("first_scan")
+    seen_until = F.max("last_scan").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.groupBy("bag_tag", stretch.alias("stretch"))
+        .agg(*totals)
+        .withColumn("after_break", F.col("first_scan") > seen_until + F.lit(longest_break))
+        .withColumn("journey", F.count_if("after_break").over(in_time))
+        .groupBy("bag_tag", "journey")
+        .agg(*totals)
+        .drop("journey")
     )

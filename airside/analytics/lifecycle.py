@@ -20,7 +20,8 @@ SENSITIVITY_RATES_PCT = (0, 4, 8, 12)
 SENSITIVITY_ESCALATION_SHIFTS_PCT = (-1, 0, 1)
 # Costs closer than this count as equal.
 COST_TOLERANCE = 0.001
-BISECTION_STEPS = 30
+# Halving the range of rates this often leaves less than half a millionth.
+BISECTION_STEPS = 21
 
 
 def _own_rate() -> Column:
@@ -200,17 +201,14 @@ def break_even_rates(scenarios: DataFrame) -> DataFrame:
     def extra_cost(rate: Column) -> Column:
         return own.present_value(rate) - baseline.present_value(rate)
 
-    ends = F.col("extra_at_ends")
-
-    def advance(low: Column, step: Column) -> Column:
-        still_short = (extra_cost(low + step) > 0) == (ends[0] > 0)
-        return F.when(still_short, low + step).otherwise(low)
-
-    steps = F.transform(F.sequence(F.lit(1), F.lit(BISECTION_STEPS)), lambda n: F.pow(0.5, n))
-    rate = F.aggregate(steps, F.lit(0.0), advance) + 0.5 ** (BISECTION_STEPS + 1)
-    return (
+    at_ends = [extra_cost(F.lit(rate)) for rate in (0.0, 1.0)]
+    search = (
         _against_baseline(modelled, "own", "baseline")
-        .withColumn("extra_at_ends", F.transform(F.lit([0.0, 1.0]), extra_cost))
-        .where((F.array_min(ends) < -COST_TOLERANCE) & (F.array_max(ends) > COST_TOLERANCE))
-        .select("scenario_id", "part_id", "baseline_id", rate.alias("break_even_rate"))
+        .where((F.least(*at_ends) < -COST_TOLERANCE) & (F.greatest(*at_ends) > COST_TOLERANCE))
+        .withColumns({"sign_at_zero": F.signum(at_ends[0]), "rate": F.lit(0.5)})
     )
+    # Where the extra cost still has the sign that it has at 0, the rate sought is higher.
+    direction = F.signum(extra_cost(F.col("rate"))) * F.col("sign_at_zero")
+    for step in range(2, BISECTION_STEPS + 1):
+        search = search.withColumn("rate", F.col("rate") + direction * 0.5**step)
+    return search.selectExpr("scenario_id", "part_id", "baseline_id", "rate AS break_even_rate")

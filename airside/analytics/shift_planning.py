@@ -1,15 +1,17 @@
 """Proposals that close the gaps in staffing coverage with little extra work time.
 
 Moving a shift from hours with people to spare into hours that lack them costs nothing, so that is
-tried first. What is still missing is covered by new shifts. Spark reduces tasks and rosters to
-hourly shortfalls and to counts of shifts that look alike; each role and week is then planned on its
-own, from a few hundred numbers, however many people it has.
+tried first. Short gaps are then closed by extending a shift, which costs only the hours gained, and
+what is still missing by new shifts. Spark reduces tasks and rosters to hourly shortfalls and to
+counts of shifts that look alike; each role and week is then planned on its own, from a few hundred
+numbers, however many people it has.
 """
 
 import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from airside.analytics.staffing import shortfall, staffing_levels, with_hour_span
 from airside.functions.columns import floor_div, present
-from airside.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, add_hours, hour_start
+from airside.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, add_hours, hour_start, hours_between
 from airside.operators.joins import lookup
 from airside.operators.windows import following, max_before, sum_before, with_window
 from airside.sources.scratch import materialize
@@ -28,64 +30,95 @@ from airside.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIRST_MONDAY_HOUR = 4 * HOURS_PER_DAY
-PATTERN = ("role", "from_hour", "until_hour")
+SPAN = ("from_hour", "until_hour")
+# Shifts that agree in these columns are interchangeable in a plan.
+PATTERN = ("role", *SPAN, "leeway_before", "leeway_after")
 STEP_SCHEMA = (
-    "role string, from_hour bigint, until_hour bigint, moved_by_hours int, "
-    "first_rank bigint, shifts bigint"
+    "role string, action string, from_hour bigint, until_hour bigint, shifts bigint, "
+    "leeway_before int, leeway_after int, start_by int, end_by int, first_rank bigint"
 )
 
 
 @dataclass(frozen=True)
 class ShiftRules:
-    """What may be asked of the staff, in hours."""
+    """What may be asked of the staff, in hours. ``max_move`` applies to either end of a shift."""
 
     max_move: int = 3
     min_rest: int = 10
     shortest_shift: int = 4
     longest_shift: int = 8
+    longest_extended_shift: int = 10
+
+
+class _Pool(NamedTuple):
+    """The shifts of one pattern, with hours counted from the start of the week."""
+
+    from_hour: int
+    until_hour: int
+    shifts: int
+    leeway_before: int
+    leeway_after: int
+
+
+class _Step(NamedTuple):
+    """New shifts, or a change to ``shifts`` members of a pool from its ``first_rank``-th on."""
+
+    action: str
+    from_hour: int
+    until_hour: int
+    shifts: int
+    leeway_before: int = 0
+    leeway_after: int = 0
+    start_by: int = 0
+    end_by: int = 0
+    first_rank: int = 0
 
 
 def plan_shift_changes(
     requirements: DataFrame, rosters: DataFrame, rules: ShiftRules = ShiftRules()
 ) -> DataFrame:
-    """The changes after which no role is short of staff in any hour.
+    """The changes after which no role is short of staff in any hour, and their ``extra_hours``.
 
-    A MOVE row names a shift and its new times. An ADD row asks for ``shifts`` new shifts with the
-    given times, which together cost ``extra_hours``.
+    A MOVE or EXTEND row names a shift with its old and its new times. An ADD row asks for
+    ``shifts`` new shifts with the given times.
     """
     movable = materialize(movable_shifts(rosters, rules))
     steps = materialize(_plan_weeks(staffing_levels(requirements, rosters), movable, rules))
-    is_move = F.col("moved_by_hours") != 0
 
     ranked = with_window(movable, PATTERN, ["roster_id"], {"rank": sum_before(F.lit(1))})
-    moves = (
-        lookup(ranked, steps.where(is_move), PATTERN, "inner")
+    changes = (
+        lookup(ranked, steps.where("action != 'ADD'"), PATTERN, "inner")
         .where("rank >= first_rank AND rank < first_rank + shifts")
         .select(
             "role",
-            F.lit("MOVE").alias("action"),
+            "action",
             "roster_id",
             "staff_id",
-            "moved_by_hours",
-            add_hours("shift_start", "moved_by_hours").alias("shift_start"),
-            add_hours("shift_end", "moved_by_hours").alias("shift_end"),
-            F.lit(1).cast("long").alias("shifts"),
-            F.lit(0).cast("long").alias("extra_hours"),
+            F.col("shift_start").alias("old_start"),
+            F.col("shift_end").alias("old_end"),
+            add_hours("shift_start", "start_by").alias("shift_start"),
+            add_hours("shift_end", "end_by").alias("shift_end"),
+            F.lit(1).alias("shifts"),
+            F.expr("end_by - start_by").alias("extra_hours"),
         )
     )
-    additions = steps.where(~is_move).select(
+    additions = steps.where("action = 'ADD'").select(
         "role",
-        F.lit("ADD").alias("action"),
+        "action",
         hour_start("from_hour").alias("shift_start"),
         hour_start("until_hour").alias("shift_end"),
         "shifts",
         F.expr("shifts * (until_hour - from_hour)").alias("extra_hours"),
     )
-    return moves.unionByName(additions, allowMissingColumns=True)
+    return changes.unionByName(additions, allowMissingColumns=True)
 
 
 def movable_shifts(rosters: DataFrame, rules: ShiftRules) -> DataFrame:
-    """The shifts that leave their person enough rest even if the shifts around them move too."""
+    """The shifts with the whole hours by which each may start earlier and end later.
+
+    Two shifts of a person share equally what the rest between them has to spare, so both can use
+    their leeway without knowing of each other. A shift that overlaps another is left as it is.
+    """
     shifts = with_hour_span(rosters.where(present("staff_id")), "shift_start", "shift_end")
     spaced = with_window(
         shifts,
@@ -93,12 +126,19 @@ def movable_shifts(rosters: DataFrame, rules: ShiftRules) -> DataFrame:
         ["shift_start", "roster_id"],
         {"free_since": max_before("shift_end"), "free_until": following("shift_start")},
     )
-    margin = F.lit(rules.min_rest + 2 * rules.max_move)
-    crowded = (add_hours("free_since", margin) > F.col("shift_start")) | (
-        add_hours("shift_end", margin) > F.col("free_until")
-    )
-    return spaced.where(present("role") & ~F.coalesce(crowded, F.lit(False))).select(
-        *PATTERN, "roster_id", "staff_id", "shift_start", "shift_end"
+    rests = {
+        "leeway_before": hours_between("free_since", "shift_start"),
+        "leeway_after": hours_between("shift_end", "free_until"),
+    }
+    leeways = {
+        name: F.greatest(F.least(F.floor((rest - rules.min_rest) / 2), F.lit(rules.max_move)), F.lit(0))
+        for name, rest in rests.items()
+    }
+    stands_alone = F.least(*rests.values(), F.lit(1)) >= 1
+    return (
+        spaced.where(present("role") & stands_alone)
+        .withColumns(leeways)
+        .select(*PATTERN, "roster_id", "staff_id", "shift_start", "shift_end")
     )
 
 
@@ -109,56 +149,74 @@ def _week_of(hour: Column) -> Column:
 def _plan_weeks(levels: DataFrame, movable: DataFrame, rules: ShiftRules) -> DataFrame:
     first_week, last_week = _week_of(F.col("from_hour")), _week_of(F.col("until_hour") - 1)
     stretches = levels.where(shortfall() != 0).select(
-        *PATTERN,
+        "role",
+        *SPAN,
         shortfall().alias("shortfall"),
         F.explode(F.sequence(first_week, last_week)).alias("week"),
     )
-    patterns = movable.where(first_week == last_week).groupBy(*PATTERN, first_week.alias("week")).count()
+    patterns = (
+        movable.where(first_week == last_week)
+        .groupBy(*PATTERN, first_week.alias("week"))
+        .agg(F.count("*").alias("shifts"))
+    )
 
     def plan(key: tuple, stretches: pd.DataFrame, patterns: pd.DataFrame) -> pd.DataFrame:
         role, week = key
         origin = int(week) * HOURS_PER_WEEK + FIRST_MONDAY_HOUR
         missing = np.zeros(HOURS_PER_WEEK, dtype=np.int64)
-        for start, end, people in stretches[["from_hour", "until_hour", "shortfall"]].to_numpy():
+        for start, end, people in stretches[[*SPAN, "shortfall"]].to_numpy():
             missing[max(start - origin, 0) : end - origin] = people
-        counts = patterns[["from_hour", "until_hour", "count"]].to_numpy()
-        pools = {(start - origin, end - origin): shifts for start, end, shifts in counts}
-        steps = [*_moves(missing, pools, rules), *_additions(missing, rules)]
-        return pd.DataFrame([(role, origin + a, origin + b, *rest) for a, b, *rest in steps])
-
-    weeks = stretches.groupBy("role", "week").cogroup(patterns.groupBy("role", "week"))
-    return weeks.applyInPandas(plan, STEP_SCHEMA)
-
-
-def _moves(
-    missing: np.ndarray, pools: dict[tuple[int, int], int], rules: ShiftRules
-) -> Iterator[tuple[int, ...]]:
-    """Move shifts out of hours with people to spare, updating ``missing``; best moves first.
-
-    No move opens a gap. Among moves that fill equally many hours, the shorter comes first.
-    """
-    moved: Counter[tuple[int, int]] = Counter()
-    options = []
-    for distance in range(1, rules.max_move + 1):
-        for start, end in sorted(pools):
-            for by in (-distance, distance):
-                if start + by >= 0 and end + by <= len(missing):
-                    old, new = np.arange(start, end), np.arange(start + by, end + by)
-                    options.append(((start, end), by, np.setdiff1d(old, new), np.setdiff1d(new, old)))
-
-    for hours_to_fill in range(rules.max_move, 0, -1):
-        for span, by, vacated, entered in options:
-            while len(gaps := missing[entered][missing[entered] > 0]) >= hours_to_fill:
-                shifts = min(pools[span] - moved[span], -missing[vacated].max(), gaps.min())
+        pools = sorted(
+            _Pool(start - origin, end - origin, *rest)
+            for start, end, *rest in patterns[list(_Pool._fields)].to_numpy().tolist()
+        )
+        steps = [*_changes(missing, pools, rules), *_additions(missing, rules)]
+        planned = pd.DataFrame(steps, columns=_Step._fields)
+        planned[list(SPAN)] += origin
+        return planned.assign(role=role)
+
+    # The groups are too small for Spark to spread them by itself, though each takes a while.
+    tasks = int(levels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (t.repartition(tasks, "role", "week").groupBy("role", "week") for t in (stretches, patterns))
+    return left.cogroup(right).applyInPandas(plan, STEP_SCHEMA)
+
+
+def _kinds_of_change(rules: ShiftRules) -> Iterator[tuple[str, int, int, int]]:
+    """``(action, start_by, end_by, gaps it must fill)``, from the most to the least rewarding."""
+    most_first = range(rules.max_move, 0, -1)
+    for gaps in most_first:
+        for hours in range(gaps, rules.max_move + 1):
+            yield from (("MOVE", by, by, gaps) for by in (-hours, hours))
+    for idle in (0, 1):
+        for hours in most_first[: len(most_first) - idle]:
+            yield from (("EXTEND", *by, hours - idle) for by in ((-hours, 0), (0, hours)))
+
+
+def _changes(missing: np.ndarray, pools: list[_Pool], rules: ShiftRules) -> Iterator[_Step]:
+    """Change each shift at most once, never opening a gap; updates ``missing``."""
+    changed: Counter[_Pool] = Counter()
+    for action, start_by, end_by, gaps_to_fill in _kinds_of_change(rules):
+        for pool in pools:
+            old = range(pool.from_hour, pool.until_hour)
+            new = range(old.start + start_by, old.stop + end_by)
+            if (
+                new.start < max(old.start - pool.leeway_before, 0)
+                or new.stop > min(old.stop + pool.leeway_after, len(missing))
+                or len(new) > max(len(old), rules.longest_extended_shift)
+            ):
+                continue
+            vacated, entered = [h for h in old if h not in new], [h for h in new if h not in old]
+            while len(gaps := [missing[h] for h in entered if missing[h] > 0]) >= gaps_to_fill:
+                shifts = min(pool.shifts - changed[pool], *gaps, *-missing[vacated])
                 if shifts <= 0:
                     break
-                yield (*span, by, moved[span], shifts)
-                moved[span] += shifts
+                yield _Step(action, *pool._replace(shifts=shifts), start_by, end_by, changed[pool])
+                changed[pool] += shifts
                 missing[vacated] += shifts
                 missing[entered] -= shifts
 
 
-def _additions(missing: np.ndarray, rules: ShiftRules) -> Iterator[tuple[int, ...]]:
+def _additions(missing: np.ndarray, rules: ShiftRules) -> Iterator[_Step]:
     """Cover what is still missing with new shifts, from the earliest gap on.
 
     Each takes the length that wastes the smallest share of its hours, the longest if several do.
@@ -172,4 +230,4 @@ def _additions(missing: np.ndarray, rules: ShiftRules) -> Iterator[tuple[int, ..
             covered = ahead[:length]
             shifts = covered[covered > 0].min()
             covered -= shifts
-            yield (start, start + length, 0, 0, shifts)
+            yield _Step("ADD", start, start + length, shifts)

@@ -29,43 +29,31 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     spark = rows.sparkSession
     order = [*order, *(column for column in rows.columns if column not in order)]
     slice_rows = rows_per_slice(spark, rows.count())
-    sampled = sample_cuts(rows, nulls_last(*order), slice_rows)
-    found = [cut for (cut,) in sampled.select(encode(F.col("cut"))).collect()]
-    position_type = sampled.schema["cut"].dataType
-    cuts = SortedValues(list(dict.fromkeys(found)), position_type)
-    # A row that is the cut point twice over has more copies than one slice should hold.
-    repeated = sorted({cut for cut, after in zip(found, found[1:]) if cut == after})
+    position = nulls_last(*order)
+    sampled = sample_cuts(rows, position, slice_rows)
+    cuts = {cut for (cut,) in sampled.select(encode(F.col("cut"))).collect()}
+    sliced = SortedValues(cuts, sampled.schema["cut"].dataType).locate(rows, position, "_slice")
 
-    # The copies of such a row get an odd slice number of their own, just before the slice they open.
-    position = F.col("_position")
-    is_copy = SortedValues(repeated, position_type).contain(position) if repeated else F.lit(False)
-    sliced = rows.withColumn("_position", nulls_last(*order)).withColumns(
-        {"_is_copy": is_copy, "_slice": cuts.count_up_to(position) * 2 - is_copy.cast("int")}
-    )
     sizes = sorted(sliced.groupBy("_slice").count().collect())
     firsts = accumulate((size for _, size in sizes), initial=start)
-    ranges = F.broadcast(
-        literal_table(
-            spark,
-            [(number, first, first + size - 1) for (number, size), first in zip(sizes, firsts)],
-            "_slice int, _first bigint, _last bigint",
-        )
-    )
+    bounds = [(number, first, first + size - 1) for (number, size), first in zip(sizes, firsts)]
+    ranges = F.broadcast(literal_table(spark, bounds, "_slice int, _first bigint, _last bigint"))
 
+    # An odd slice holds the copies of one row. Too many for a task are made anew from one of them.
+    crowded = [number for number, size in sizes if number % 2 and size > slice_rows]
+    is_crowded = F.col("_slice").isin(crowded)
     in_slice = Window.partitionBy("_slice").orderBy(*(F.asc_nulls_last(c) for c in order))
     numbered = (
-        sliced.where(~F.col("_is_copy"))
+        sliced.where(~is_crowded)
         .withColumn("_offset", F.row_number().over(in_slice) - 1)
-        .join(ranges, "_slice", "left")
+        .join(ranges, "_slice")
         .select((F.col("_first") + F.col("_offset")).alias(name), *rows.columns)
     )
-    if not repeated:
+    if not crowded:
         return numbered
 
-    originals = sliced.where("_is_copy").select("_slice", *rows.columns).distinct()
-    copies = explode_range(
-        originals.join(ranges, "_slice"), F.col("_first"), F.col("_last"), name, slice_rows
-    )
+    originals = sliced.where(is_crowded).distinct().join(ranges, "_slice")
+    copies = explode_range(originals, F.col("_first"), F.col("_last"), name)
     return numbered.unionByName(copies.select(name, *rows.columns))
 
 
@@ -76,7 +64,6 @@ def explode_range(
 
     Long ranges are dealt out to the tasks in chunks instead of being built as one array.
     """
-    chunk = min(chunk, 1_000_000)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk_start = F.col("_chunk_start")
     return (

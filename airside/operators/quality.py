@@ -1,11 +1,12 @@
 """The constraints that a database would enforce, as queries that return the violations."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.columns import present
+from airside.functions.columns import ColumnOrName, as_column, present
+from airside.operators.rows import union_all
 from airside.sources.spec import Field
 
 TOLERANCE = 1e-6
@@ -63,16 +64,26 @@ def missing_keys(child: DataFrame, parent: DataFrame, on: Sequence[str]) -> Data
     return used.join(parent.select(*on), list(on), "left_anti")
 
 
-def health_check(name: str, expected: DataFrame | float, actual: DataFrame) -> DataFrame:
-    """``(check_name, expected, actual, ok)`` for two numbers that should agree.
+def health_report(
+    figures: Sequence[DataFrame], checks: Mapping[str, tuple[ColumnOrName, ColumnOrName]]
+) -> DataFrame:
+    """``(check_name, expected, actual, ok)`` for pairs of numbers that should agree.
 
-    A table stands for the single value in it, or for null if it is empty. A null fails the check.
+    ``figures`` are tables of one row, or none. Each check names its expected and its actual value
+    among their columns, or gives it as an expression. A missing value fails the check.
     """
-    wanted = expected.scalar() if isinstance(expected, DataFrame) else F.lit(expected)
-    values = actual.sparkSession.range(1, numPartitions=1).select(
-        F.lit(name).alias("check_name"),
-        wanted.cast("double").alias("expected"),
-        actual.scalar().cast("double").alias("actual"),
-    )
+    stacked = union_all(figures)
+    pairs = [
+        F.struct(
+            F.lit(name).alias("check_name"),
+            as_column(expected).cast("double").alias("expected"),
+            as_column(actual).cast("double").alias("actual"),
+        )
+        for name, (expected, actual) in checks.items()
+    ]
     agree = F.abs(F.col("actual") - F.col("expected")) < TOLERANCE
-    return values.withColumn("ok", F.coalesce(agree, F.lit(False)))
+    return (
+        stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+        .select(F.inline(F.array(*pairs)))
+        .withColumn("ok", F.coalesce(agree, F.lit(False)))
+    )

@@ -6,7 +6,7 @@ times. The sample decides only how even the slices are, never a result. Cut poin
 as literals, so a task that is run again puts every row into the same slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 MIN_ROWS_SETTING = "spark.airside.minRowsPerSlice"
-DEFAULT_MIN_ROWS = 50_000
-SLICES_PER_PARTITION = 16
-MAX_SLICES = 32_768
+DEFAULT_MIN_ROWS = 3_000
+SLICES_PER_PARTITION = 8
+MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 12
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -37,7 +37,7 @@ def sample_cuts(rows: DataFrame, position: Column, slice_rows: int) -> DataFrame
     """
     fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(position.alias("cut")).sample(fraction=fraction, seed=0)
+    sample = rows.sample(fraction=fraction, seed=0).select(position.alias("cut"))
     return (
         sample.agg(F.sort_array(F.collect_list("cut")).alias("sample"))
         .select(F.posexplode("sample").alias("rank", "cut"))
@@ -53,32 +53,29 @@ def encode(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class SortedValues:
-    """Struct values of one type, shipped to the tasks as one sorted array literal."""
+    """Distinct struct values of one type, shipped to the tasks as a sorted array literal."""
 
-    encoded: Sequence[str]
+    encoded: Collection[str]
     type: DataType
 
-    def _array(self) -> Column:
-        text = F.lit(f"[{','.join(self.encoded)}]")
-        return F.sort_array(F.from_json(text, ArrayType(self.type), _JSON_OPTIONS))
-
-    def at(self, index: Column) -> Column:
-        """The value at a position counted from 0, or null outside the array."""
-        return F.get(self._array(), index)
-
-    def contain(self, value: Column) -> Column:
-        """Whether ``value`` is one of the values. Null fields equal each other."""
-        if len(self.encoded) <= 16:
-            return F.array_contains(self._array(), value)
-        return self.at(self.count_up_to(value) - 1).eqNullSafe(value)
-
-    def count_up_to(self, value: Column) -> Column:
-        """How many of the values are at most ``value``, found by binary search."""
-        if not self.encoded:
-            return F.lit(0)
-        steps = [1 << bit for bit in reversed(range(len(self.encoded).bit_length()))]
-
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(self.at(found + step - 1) <= value, found + step).otherwise(found)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def locate(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the place of ``value`` among the values, where null fields equal each other.
+
+        Places rise with the value. An odd place means that it is one of the values, and an even
+        one that it lies before, between or after them.
+        """
+        text = F.lit(f"[{','.join(sorted(self.encoded))}]")
+        values = F.sort_array(F.from_json(text, ArrayType(self.type), _JSON_OPTIONS))
+
+        # A binary search with one projection per step. Unlike ``aggregate``, that is compiled, and
+        # is some thirty times faster.
+        sought, below = F.col("_sought"), F.col("_below")
+        search = rows.withColumns({"_sought": value, "_below": F.lit(0)})
+        for bit in reversed(range(len(self.encoded).bit_length())):
+            further = below + (1 << bit)
+            is_below = F.get(values, further - 1) < sought
+            search = search.withColumn("_below", F.when(is_below, further).otherwise(below))
+        place = below * 2 + F.get(values, below).eqNullSafe(sought).cast("int")
+        # Coming out of a generator, the place stops filters on it from being pushed into the
+        # search, where they would triple in size with each step.
+        return search.select(*rows.columns, F.explode(F.array(place)).alias(name))

@@ -14,11 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airside.functions.columns import ColumnOrName, as_column, or_zero
-from airside.operators.slices import SortedValues, encode, rows_per_slice, sample_cuts
+from airside.functions.columns import ColumnOrName, all_of, as_column, or_zero
+from airside.operators.slices import (
+    SLICES_PER_PARTITION,
+    SortedValues,
+    encode,
+    rows_per_slice,
+    sample_cuts,
+)
 
-# A key is hot when this many cut points fall into it.
-HOT_KEY_CUTS = 3
+# A key is hot when it would fill a shuffle partition by itself.
+HOT_KEY_CUTS = SLICES_PER_PARTITION
+# A table of fewer slices is sorted in less time than looking for its hot keys would take.
+FEWEST_SLICES = 4 * HOT_KEY_CUTS
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,13 +35,15 @@ class Measure:
 
     ``across(value, window)`` is the function itself. ``summarize(value, order)`` aggregates a slice
     into the one value that stands for it when ``across`` runs over slices instead of rows.
-    ``complete(own, inherited, window)`` combines the two levels.
+    ``complete(own, inherited, window)`` combines the two levels. ``counts_repeats`` says that a
+    repeated row would change a summary.
     """
 
     value: Column
     across: Callable[[Column, WindowSpec], Column]
     summarize: Callable[[Column, Column], Column]
     complete: Callable[[Column, Column, WindowSpec], Column]
+    counts_repeats: bool = False
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
@@ -65,6 +75,7 @@ def sum_before(value: ColumnOrName) -> Measure:
         across=lambda v, window: or_zero(F.sum(v).over(_earlier_rows(window))),
         summarize=lambda v, _: F.sum(v),
         complete=lambda own, inherited, _: own + inherited,
+        counts_repeats=True,
     )
 
 
@@ -114,42 +125,61 @@ def with_window(
     if hot is None:
         return then(_plain_window(rows, key, order, measures, drop_repeats))
 
-    hot_keys, cuts = hot
-    is_hot = hot_keys.contain(F.struct(*key))
-    ordinary = _plain_window(rows.where(~is_hot), key, order, measures, drop_repeats)
-    hot_rows = rows.where(is_hot)
-    if drop_repeats:
-        hot_rows = hot_rows.dropDuplicates([*key, *order])
-    return then(ordinary).unionByName(then(_sliced_window(hot_rows, key, order, measures, cuts)))
+    placed = hot.keys.locate(rows, F.struct(*key), "_key")
+    is_hot = F.col("_key") % 2 == 1
+    ordinary_rows, hot_rows = placed.where(~is_hot).drop("_key"), placed.where(is_hot)
+    if drop_repeats and (hot.has_large_ties or any(m.counts_repeats for m in measures.values())):
+        hot_rows, drop_hot_repeats = hot_rows.dropDuplicates([*key, *order]), False
+    else:
+        drop_hot_repeats = drop_repeats
+    sliced = hot.cuts.locate(hot_rows, _position(key, order), "_slice")
+    return then(_plain_window(ordinary_rows, key, order, measures, drop_repeats)).unionByName(
+        then(_sliced_window(sliced, order, measures, drop_hot_repeats))
+    )
+
+
+@dataclass(frozen=True)
+class _HotKeys:
+    """The hot keys, the cut points within them, and whether a tie there would fill a slice."""
+
+    keys: SortedValues
+    cuts: SortedValues
+    has_large_ties: bool
 
 
 def _position(key: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.struct(*key).alias("key"), F.struct(*order).alias("order"))
+    return F.struct(*key, *order)
 
 
-def _find_hot_keys(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> tuple[SortedValues, SortedValues] | None:
-    """The hot keys and the cut points within them, or None if every key fits one task."""
+def _find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _HotKeys | None:
     total_rows = rows.count()
     slice_rows = rows_per_slice(rows.sparkSession, total_rows)
-    if total_rows < HOT_KEY_CUTS * slice_rows:
+    if total_rows < FEWEST_SLICES * slice_rows:
         return None
 
-    cuts = sample_cuts(rows, _position(key, order), slice_rows)
-    found = cuts.select(encode(F.col("cut.key")), encode(F.col("cut"))).collect()
+    owner = F.struct(*(F.col("cut")[name].alias(name) for name in key))
+    sampled = sample_cuts(rows, _position(key, order), slice_rows).withColumn("owner", owner)
+    found = sampled.select(encode(F.col("owner")), encode(F.col("cut"))).collect()
     cuts_per_key = Counter(owner for owner, _ in found)
-    hot_keys = {owner for owner, count in cuts_per_key.items() if count >= HOT_KEY_CUTS}
-    if not hot_keys:
+    keys = {owner for owner, count in cuts_per_key.items() if count >= HOT_KEY_CUTS}
+    if not keys:
         return None
 
-    position_type = cuts.schema["cut"].dataType
-    return (
-        SortedValues(sorted(hot_keys), position_type["key"].dataType),
-        SortedValues([cut for owner, cut in found if owner in hot_keys], position_type),
+    cuts = [cut for owner, cut in found if owner in keys]
+    return _HotKeys(
+        SortedValues(keys, sampled.schema["owner"].dataType),
+        SortedValues(set(cuts), sampled.schema["cut"].dataType),
+        has_large_ties=len(set(cuts)) < len(cuts),
     )
 
 
+def _without_repeats(rows: DataFrame, order: Sequence[str], window: WindowSpec) -> DataFrame:
+    """Keep the first row of each tie. Repeats are neighbours in the sort that is due anyway."""
+    same = (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in order)
+    is_repeat = (F.row_number().over(window) > 1) & all_of(same)
+    return rows.withColumn("_is_repeat", is_repeat).where("NOT _is_repeat").drop("_is_repeat")
+
+
 def _plain_window(
     rows: DataFrame,
     key: Sequence[str],
@@ -157,37 +187,35 @@ def _plain_window(
     measures: Mapping[str, Measure],
     drop_repeats: bool,
 ) -> DataFrame:
-    if drop_repeats:
-        # Partitioning by the key first lets both steps share one shuffle.
-        rows = rows.repartition(*key).dropDuplicates([*key, *order])
     window = Window.partitionBy(*key).orderBy(*order)
+    if drop_repeats:
+        rows = _without_repeats(rows, order, window)
     return rows.withColumns({name: m.across(m.value, window) for name, m in measures.items()})
 
 
 def _sliced_window(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    measures: Mapping[str, Measure],
-    cuts: SortedValues,
+    rows: DataFrame, order: Sequence[str], measures: Mapping[str, Measure], drop_repeats: bool
 ) -> DataFrame:
-    sliced = rows.withColumns(
-        {"_key": F.struct(*key), "_slice": cuts.count_up_to(_position(key, order))}
-    )
-
-    # One row per cut point and hot key at most, so bounded by MAX_SLICES and safe to broadcast.
-    summaries = sliced.groupBy("_key", "_slice").agg(
-        *(m.summarize(m.value, F.struct(*order)).alias(name) for name, m in measures.items())
+    # The end of one hot key and the start of the next lie between the same two cut points. Both
+    # places rise along the order, so their sum keeps the two apart.
+    rows = rows.withColumn("_slice", F.col("_slice") + F.col("_key"))
+
+    # A few rows per cut point at most, so bounded by MAX_SLICES and safe to broadcast.
+    summaries = rows.groupBy("_slice").agg(
+        F.min("_key").alias("_key"),
+        *(m.summarize(m.value, F.struct(*order)).alias(name) for name, m in measures.items()),
     )
     over_slices = Window.partitionBy("_key").orderBy("_slice")
-    inherited = F.struct(*(m.across(F.col(name), over_slices).alias(name) for name, m in measures.items()))
-    inheritances = summaries.select("_key", "_slice", inherited.alias("_inherited"))
-
-    in_slice = Window.partitionBy("_slice", *key).orderBy(*order)
-    return sliced.join(F.broadcast(inheritances), ["_key", "_slice"], "left").select(
-        *rows.columns,
-        *(
-            m.complete(m.across(m.value, in_slice), F.col("_inherited")[name], in_slice).alias(name)
-            for name, m in measures.items()
-        ),
-    )
+    inherited = (m.across(F.col(name), over_slices).alias(name) for name, m in measures.items())
+    inheritances = summaries.select("_slice", F.struct(*inherited).alias("_inherited"))
+
+    in_slice = Window.partitionBy("_slice").orderBy(*order)
+    rows = rows.drop("_key")
+    if drop_repeats:
+        rows = _without_repeats(rows, order, in_slice)
+    completed = {
+        name: m.complete(m.across(m.value, in_slice), F.col("_inherited")[name], in_slice)
+        for name, m in measures.items()
+    }
+    joined = rows.join(F.broadcast(inheritances), "_slice", "left")
+    return joined.withColumns(completed).drop("_slice", "_inherited")

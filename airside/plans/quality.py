@@ -163,16 +163,21 @@ def check_foreign_keys(
 
 def mart_health(sources: Sources, fact: DataFrame) -> DataFrame:
     """Three checks: every flight is scored, every scenario loads, and a known score is right."""
-    row_count = F.count("*")
-    scenarios = sources.read("lcc_scenarios")
+    rows = F.count("*")
     loadable = F.count_distinct("scenario_name") + F.count_if(F.isnull("scenario_name"))
     catch_all_id = F.when(F.col("flight_number") == CATCH_ALL_FLIGHT, F.col("flight_id"))
-    checks = [
-        ("flight_count", sources.read("flights").agg(row_count), fact.agg(row_count)),
-        ("scenario_count", scenarios.agg(row_count), scenarios.agg(loadable)),
-        ("catch_all_stability", CATCH_ALL_SCORE, fact.agg(F.min_by("stability_score", catch_all_id))),
+    catch_all_score = F.min_by("stability_score", catch_all_id)
+    figures = [
+        sources.read("flights").agg(rows.alias("flights")),
+        sources.read("lcc_scenarios").agg(rows.alias("scenarios"), loadable.alias("loadable")),
+        fact.agg(rows.alias("scored_flights"), catch_all_score.alias("catch_all_score")),
     ]
-    return union_all(quality.health_check(*check) for check in checks)
+    checks = {
+        "flight_count": ("flights", "scored_flights"),
+        "scenario_count": ("scenarios", "loadable"),
+        "catch_all_stability": (F.lit(CATCH_ALL_SCORE), "catch_all_score"),
+    }
+    return quality.health_report(figures, checks)
 
 
 def health_checks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def peak_staff_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def plan_shift_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The shifts to move or add so that every hour is covered with little extra work time."""
+    """The shifts to move, extend or add so that every hour is covered with little extra time."""
     return shift_planning.plan_shift_changes(*_tasks_and_shifts(spark, source_dir))
 
 

@@ -59,8 +59,6 @@ class Layout:
         order = [self.partition_by, *self.sort_by] if self.partition_by else list(self.sort_by)
         if self.clustered:
             rows = rows.repartitionByRange(*order)
-        elif self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
         return rows.sortWithinPartitions(*order) if order else rows
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.analytics import bag_flow, baggage
-from airside.analytics.baggage import BAG
 from airside.functions.columns import present
 from airside.functions.times import moment
 from airside.operators.joins import lookup
@@ -45,7 +44,7 @@ class TransferWatch:
 
     def __init__(self, mart: Mart, limit: timedelta = TRANSFER_LIMIT):
         self._deadline = F.col("offload_time") + F.lit(limit)
-        self._moves = BucketedTable(mart, "current_transfer_moves", MOVE_SCHEMA, by_flight(), BAG)
+        self._moves = BucketedTable(mart, "current_transfer_moves", MOVE_SCHEMA, by_flight())
         self._watchlist = BucketedTable(
             mart, "current_transfer_watchlist", WATCHLIST_SCHEMA, by_flight(), ["alert"]
         )
@@ -62,7 +61,7 @@ class TransferWatch:
 
         new_moves = baggage.transfer_moves(scans)
         moved = self._moves.buckets_of(new_moves)
-        self._moves.rewrite(moved, self._moves.read(moved).unionByName(new_moves).distinct())
+        self._moves.rewrite(moved, self._moves.read(moved).unionByName(new_moves))
 
         is_overdue = moment(clock) > self._deadline
         expired = self._watchlist.read().where(F.isnull("alert") & is_overdue)
@@ -106,7 +105,7 @@ def stream_bag_journeys(
         if journeys.notes().get("batch_id") != batch_id:
             _extend_journeys(journeys, batch, batch_id)
 
-    run_stream(pieces, mart, "bag_journeys", absorb, pace)
+    run_stream(pieces, mart, "bag_journeys", absorb, pace, condense=bag_flow.join_journeys)
     return journeys.read()
 
 
@@ -118,7 +117,7 @@ def _extend_journeys(journeys: BucketedTable, pieces: DataFrame, batch_id: int)
 
     recent = journeys.read().where(F.col("last_scan") >= moment(earliest) - reach)
     reopened = lookup(recent, active_tags, ["bag_tag"], "inner").where(in_reach).drop("since")
-    buckets = journeys.buckets_of(reopened)
+    pieces = reopened.unionByName(pieces)
+    buckets = journeys.buckets_of(pieces)
     kept = lookup(journeys.read(buckets), active_tags, ["bag_tag"]).where(~in_reach).drop("since")
-    joined = bag_flow.join_journeys(reopened.unionByName(pieces))
-    journeys.rewrite(buckets, kept.unionByName(joined), batch_id=batch_id)
+    journeys.rewrite(buckets, kept.unionByName(bag_flow.join_journeys(pieces)), batch_id=batch_id)

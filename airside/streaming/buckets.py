@@ -19,6 +19,8 @@ from airside.sources.store import Notes
 
 # Ranges wrap around after this many buckets, so stray values cannot create folders without end.
 MAX_BUCKETS = 4_096
+# Each task writes one file per bucket. Beyond this many, rows are first gathered by bucket.
+MAX_FILES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,12 @@ class BucketedTable:
     """A stored table with one folder per bucket. It keeps the width that it was created with."""
 
     def __init__(
-        self, mart: Mart, name: str, schema: StructType | str, ranges: Ranges, sort_by: Sequence[str]
+        self,
+        mart: Mart,
+        name: str,
+        schema: StructType | str,
+        ranges: Ranges,
+        sort_by: Sequence[str] = (),
     ):
         self._empty = empty_table(mart.spark, schema)
         self._table = mart.table(name, Layout(partition_by="bucket", sort_by=tuple(sort_by)))
@@ -75,6 +82,8 @@ class BucketedTable:
     def rewrite(self, buckets: Collection[int], rows: DataFrame, **notes: str | int | None) -> None:
         """Replace the content of ``buckets`` by ``rows``, in one step."""
         rows = rows.select(*self._empty.columns, self.bucket.alias("bucket"))
+        if len(buckets) > MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", "bucket")
         self._table.replace_partitions(buckets, rows, {**notes, "bucket_width": self._width})
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:

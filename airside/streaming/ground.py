@@ -24,19 +24,18 @@ def stream_turnaround_progress(
     board_schema = turnaround.handling_progress(milestones.read([])).schema
     board = BucketedTable(mart, "current_turnarounds", board_schema, by_flight(), FLIGHT)
 
-    def absorb(events: DataFrame, _: int) -> None:
-        reported = turnaround.latest_milestones(events, sources.read("flights")).persist()
-        try:
-            buckets = milestones.buckets_of(reported)
-            known = milestones.read(buckets).unionByName(reported)
-            newest = known.groupBy(*FLIGHT, "event_type").agg(F.max("event_time").alias("event_time"))
-            milestones.rewrite(buckets, newest)
-        finally:
-            reported.unpersist()
+    def condense(events: DataFrame) -> DataFrame:
+        return turnaround.latest_milestones(events, sources.read("flights"))
+
+    def absorb(reported: DataFrame, _: int) -> None:
+        buckets = milestones.buckets_of(reported)
+        known = milestones.read(buckets).unionByName(reported)
+        newest = known.groupBy(*FLIGHT, "event_type").agg(F.max("event_time").alias("event_time"))
+        milestones.rewrite(buckets, newest)
         board.rewrite(buckets, turnaround.handling_progress(milestones.read(buckets)))
 
     events = sources.stream("turnaround_events", pace.files_per_batch).drop("workgroup", "source")
-    run_stream(events, mart, "turnaround_progress", absorb, pace)
+    run_stream(events, mart, "turnaround_progress", absorb, pace, condense)
     return board.read()
 
 

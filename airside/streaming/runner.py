@@ -43,16 +43,22 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 def run_stream(
-    stream: DataFrame, mart: Mart, name: str, absorb: Callable[[DataFrame, int], None], pace: Pace
+    stream: DataFrame,
+    mart: Mart,
+    name: str,
+    absorb: Callable[[DataFrame, int], None],
+    pace: Pace,
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
     """Hand each non-empty batch of new or updated rows, and its number, to ``absorb``.
 
+    The batch is cached meanwhile, after ``condense`` has had the chance to make it smaller.
     Progress is kept in the mart, beside the tables it describes. After a stop, the last batch may
     be handed over a second time, which must do no harm.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = condense(batch).persist()
         try:
             if batch.count():
                 absorb(batch, batch_id)

@@ -13,26 +13,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airside.session import start_session
 from airside.sources.raw import SCHEMAS
 
 DAY = datetime(2026, 3, 10)
 
 
-def start_session(shared_folder: Path) -> SparkSession:
-    return (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "8g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(shared_folder))
+def start_test_session(shared_folder: Path) -> SparkSession:
+    local = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(shared_folder),
         # A zone whose clocks change within the period of the test tables.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.log.level": "ERROR",
+    }
+    return start_session("tests", local)
 
 
 def data_folder(name: str) -> str:
@@ -76,6 +77,10 @@ def source_table(table: str, rows: Sequence[dict]) -> pa.Table:
     return pa.Table.from_pylist([{k: typed(k, v) for k, v in row.items()} for row in rows], schema)
 
 
+def source_rows(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
+    return spark.createDataFrame(source_table(table, rows), SCHEMAS[table])
+
+
 def deliver(folder: Path, table: str, rows: Sequence[dict] | pa.Table) -> None:
     """Add one file to a source table."""
     files = folder / f"{table}.parquet"
@@ -98,7 +103,7 @@ def run_sql(source_dir: str, statement: str) -> pa.Table:
             path = Path(source_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -128,3 +133,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not len(wrong), (
             f"{field.name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
         )
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once ``rows`` has been collected, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task of their last stage produces."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return np.bincount(tasks.to_numpy()).max() / len(tasks)
