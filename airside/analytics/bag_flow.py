@@ -16,6 +16,7 @@ from airside.functions.times import (
 )
 from airside.operators.markov import expected_remaining_cost
 from airside.operators.windows import following, with_window
+from airside.session import shuffle_partitions
 from airside.sources.scratch import materialize
 
 # Sketches of 2**14 registers estimate a distinct count with a standard error of 0.8%.
@@ -118,7 +119,8 @@ def frequent_tags(scans: DataFrame, min_share: float = FREQUENT_TAG_SHARE) -> Da
     only those are counted.
     """
     tags = scans.select("bag_tag").where(present("bag_tag"))
-    sketch = tags.freqItems(["bag_tag"], min_share / 2)
+    # Each task makes a sketch and one task merges them, so their number must not follow the files'.
+    sketch = tags.coalesce(shuffle_partitions(scans.sparkSession)).freqItems(["bag_tag"], min_share / 2)
     candidates = sketch.select(F.explode("bag_tag_freqItems").alias("bag_tag"))
     return (
         tags.join(F.broadcast(candidates), "bag_tag", "left_semi")

@@ -7,7 +7,7 @@ from airside.analytics.flights import FLIGHT, state_as_of
 from airside.functions.columns import entry_count, nulls_last, or_zero, present
 from airside.functions.quantiles import minute_percentiles
 from airside.functions.times import date_of, hours_between, minutes_between
-from airside.operators.joins import as_of_join
+from airside.operators.joins import as_of_join, lookup
 from airside.operators.rows import list_entries
 from airside.operators.windows import max_before, with_window
 from airside.sources.scratch import materialize
@@ -121,7 +121,7 @@ def last_scan_before_report(incidents: DataFrame, scans: DataFrame) -> DataFrame
     reports = materialize(incidents.select(*FLIGHT, "position", "bag_tag", "created_at"))
     preferred = F.min(nulls_last("scan_type", "location"))
     sightings = (
-        scans.join(reports, list(BAG), "left_semi")
+        lookup(scans, reports.select(*BAG).distinct(), BAG, "left_semi")
         .groupBy(*BAG, F.col("scan_time").alias("last_scan_time"))
         .agg(
             preferred["scan_type"].alias("last_scan_type"),

@@ -24,6 +24,7 @@ from airside.functions.columns import floor_div, present
 from airside.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, add_hours, hour_start, hours_between
 from airside.operators.joins import lookup
 from airside.operators.windows import following, max_before, sum_before, with_window
+from airside.session import shuffle_partitions
 from airside.sources.scratch import materialize
 
 # Tasks receive the planning functions themselves, so executors need no copy of this package.
@@ -117,7 +118,7 @@ def movable_shifts(rosters: DataFrame, rules: ShiftRules) -> DataFrame:
     """The shifts with the whole hours by which each may start earlier and end later.
 
     Two shifts of a person share equally what the rest between them has to spare, so both can use
-    their leeway without knowing of each other. A shift that overlaps another is left as it is.
+    their leeway without knowing of each other. A shift that lacks rest already is left alone.
     """
     shifts = with_hour_span(rosters.where(present("staff_id")), "shift_start", "shift_end")
     spaced = with_window(
@@ -134,9 +135,9 @@ def movable_shifts(rosters: DataFrame, rules: ShiftRules) -> DataFrame:
         name: F.greatest(F.least(F.floor((rest - rules.min_rest) / 2), F.lit(rules.max_move)), F.lit(0))
         for name, rest in rests.items()
     }
-    stands_alone = F.least(*rests.values(), F.lit(1)) >= 1
+    is_rested = F.least(*rests.values(), F.lit(rules.min_rest)) == rules.min_rest
     return (
-        spaced.where(present("role") & stands_alone)
+        spaced.where(present("role") & is_rested)
         .withColumns(leeways)
         .select(*PATTERN, "roster_id", "staff_id", "shift_start", "shift_end")
     )
@@ -176,7 +177,7 @@ def _plan_weeks(levels: DataFrame, movable: DataFrame, rules: ShiftRules) -> Dat
         return planned.assign(role=role)
 
     # The groups are too small for Spark to spread them by itself, though each takes a while.
-    tasks = int(levels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(levels.sparkSession)
     left, right = (t.repartition(tasks, "role", "week").groupBy("role", "week") for t in (stretches, patterns))
     return left.cogroup(right).applyInPandas(plan, STEP_SCHEMA)
 

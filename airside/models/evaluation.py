@@ -1,12 +1,10 @@
 """How good predictions are on rows that the model has not seen."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.columns import ratio
-
-# Risks are ranked at this many decimals, which bounds the ranking at 10,001 rows.
-RISK_DECIMALS = 4
+from airside.sources.literals import literal_table
 
 
 def forecast_quality(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
@@ -21,13 +19,10 @@ def forecast_quality(scored: DataFrame, actual: str, predicted: str) -> DataFram
 
 def risk_quality(scored: DataFrame, outcome: str, risk: str = "risk") -> DataFrame:
     """One row: ``scored_rows``, ``positives`` and ``roc_auc``, null unless both outcomes occur."""
-    bins = scored.groupBy(F.round(risk, RISK_DECIMALS).alias("bin")).agg(
-        F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
-    )
-    negatives_below = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    return bins.withColumn("pairs_in_order", F.col("positives") * negatives_below).agg(
-        F.coalesce(positives + negatives, F.lit(0)).alias("scored_rows"),
-        F.coalesce(positives, F.lit(0)).alias("positives"),
-        ratio(F.sum("pairs_in_order"), positives.cast("double") * negatives).alias("roc_auc"),
-    )
+    rows, positives = scored.agg(F.count("*"), F.count_if(outcome)).first()
+    area = None
+    if 0 < positives < rows:
+        labelled = scored.select(risk, F.col(outcome).cast("double").alias("label"))
+        area = BinaryClassificationEvaluator(rawPredictionCol=risk).evaluate(labelled)
+    schema = "scored_rows bigint, positives bigint, roc_auc double"
+    return literal_table(scored.sparkSession, [(rows, positives, area)], schema)

@@ -13,12 +13,12 @@ GRID_FACTOR = 64
 
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join ``rows``, which may have hot keys, to a table that was aggregated by that key.
+    """Equi-join ``rows``, which may have hot keys, to a table with few rows per key.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle and
-    nothing above relies on their partitioning. A side grouped by the join key defeats that.
-    Comparing null-safely gives the join a partitioning of its own, so it stays splittable. Null
-    keys still match nothing.
+    nothing above relies on their partitioning. Grouping by the join key, before the join or after
+    it, defeats that. Comparing null-safely gives the join a partitioning of its own, so it stays
+    splittable. Null keys still match nothing.
     """
     theirs = {name: f"_other_{name}" for name in on}
     other = other.where(present(*on)).withColumnsRenamed(theirs)

@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.columns import any_of, present
+from airside.functions.columns import any_of
+from airside.operators.joins import lookup
 from airside.operators.quality import missing_keys
 from airside.operators.rows import first_per_key, union_all
 from airside.sources.scratch import materialize
@@ -56,8 +57,7 @@ def screen_values(rows: DataFrame, unknown: Mapping[str, DataFrame]) -> Screened
     """Reject the rows whose value in a column is among that column's distinct ``unknown`` ones."""
     marks = {f"unknown {name}": f"_unknown_{name}" for name in unknown}
     for (name, values), mark in zip(unknown.items(), marks.values()):
-        marked = values.where(present(name)).select(name, F.lit(True).alias(mark))
-        rows = rows.join(marked, name, "left").select(*rows.columns, mark)
+        rows = lookup(rows, values.select(name, F.lit(True).alias(mark)), [name])
     screened = screen(rows, {reason: F.col(mark) for reason, mark in marks.items()})
     return Screened(*(part.drop(*marks.values()) for part in screened))
 
@@ -83,7 +83,7 @@ def swap_key_for_id(
     Rows without a match are rejected; nulls match nothing.
     """
     keys = parent.select(*on, parent_id)
-    unmatched = staged.join(keys, list(on), "left_anti")
+    unmatched = lookup(staged, parent.select(*on).distinct(), on, "left_anti")
     return Screened(
         staged.join(keys, list(on)).drop(*on),
         unmatched.withColumn("reject_reason", F.lit(f"unknown {' and '.join(on)}")),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import nulls_last
 from airside.operators.slices import SortedValues, encode, rows_per_slice, sample_cuts
+from airside.session import shuffle_partitions
 from airside.sources.literals import literal_table
 
 
@@ -64,11 +65,10 @@ def explode_range(
 
     Long ranges are dealt out to the tasks in chunks instead of being built as one array.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk_start = F.col("_chunk_start")
     return (
         rows.withColumn("_chunk_start", F.explode(F.sequence(first, last, F.lit(chunk))))
-        .repartition(partitions, "_chunk_start")
+        .repartition(shuffle_partitions(rows.sparkSession), "_chunk_start")
         .withColumn(name, F.explode(F.sequence(chunk_start, F.least(chunk_start + chunk - 1, last))))
         .drop("_chunk_start")
     )

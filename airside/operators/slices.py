@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from airside.session import shuffle_partitions
+
 MIN_ROWS_SETTING = "spark.airside.minRowsPerSlice"
 DEFAULT_MIN_ROWS = 3_000
 SLICES_PER_PARTITION = 8
@@ -24,9 +26,9 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
     """The slice size for a table: several slices per shuffle partition, but none that is tiny."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
-    return max(int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), total_rows // slices + 1)
+    slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)
+    fewest_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    return max(fewest_rows, total_rows // slices + 1)
 
 
 def sample_cuts(rows: DataFrame, position: Column, slice_rows: int) -> DataFrame:

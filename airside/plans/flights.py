@@ -10,6 +10,7 @@ from airside.analytics.flights import FLIGHT
 from airside.functions.times import moment
 from airside.operators.history import merge_actions
 from airside.operators.loading import conform
+from airside.sources.buckets import BucketedTable, flight_table
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 from airside.sources.tables import FLIGHT_HISTORY, FLIGHTS_LIVE
@@ -36,17 +37,22 @@ def apply_flight_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scd2_history(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Store the full versioned history of every flight, sorted for lookups by flight and time."""
-    history = flights.flight_history(Sources(spark, source_dir).read("flight_changes"))
-    return Mart(spark, target_dir).table(FLIGHT_HISTORY).replace(history)
+    """Store the full versioned history of every flight, laid out for lookups by flight and time."""
+    changes = Sources(spark, source_dir).read("flight_changes")
+    return store_history(Mart(spark, target_dir), changes)
+
+
+def store_history(mart: Mart, changes: DataFrame) -> DataFrame:
+    """Replace the stored history by that of ``changes``, and return it."""
+    history = flight_table(mart, FLIGHT_HISTORY)
+    history.replace(history.buckets_of(changes), flights.flight_history(changes))
+    return history.read()
 
 
-def merge_into_history(mart: Mart, changes: DataFrame) -> DataFrame:
-    """Merge a batch into the stored history and return it, with what happened to each version."""
-    table = mart.table(FLIGHT_HISTORY)
-    before = table.read()
-    after = table.replace(flights.merge_flight_history(before, changes))
-    return merge_actions(before, after, FLIGHT)
+def merge_into_history(history: BucketedTable, changes: DataFrame) -> None:
+    """Merge a batch into a stored history, rewriting only the buckets of the batch's flights."""
+    buckets = history.buckets_of(changes)
+    history.rewrite(buckets, flights.merge_flight_history(history.read(buckets), changes))
 
 
 def scd2_merge(
@@ -57,13 +63,15 @@ def scd2_merge(
 ) -> DataFrame:
     """Merge the changes received since a given time into the stored history.
 
-    If there is no history yet, it is first built from the changes received before then.
+    If there is no history yet, it is first built from the changes received before then. Returns the
+    merged history with what the merge did to each version.
     """
     mart, changes = Mart(spark, target_dir), Sources(spark, source_dir).read("flight_changes")
     is_new = F.col("received_ts") >= moment(received_since)
-    if not mart.table(FLIGHT_HISTORY).exists():
-        mart.table(FLIGHT_HISTORY).replace(flights.flight_history(changes.where(~is_new)))
-    return merge_into_history(mart, changes.where(is_new))
+    history = flight_table(mart, FLIGHT_HISTORY)
+    before = history.read() if history.exists() else store_history(mart, changes.where(~is_new))
+    merge_into_history(history, changes.where(is_new))
+    return merge_actions(before, history.read(), FLIGHT)
 
 
 def classify_changes(spark: SparkSession, source_dir: str) -> DataFrame:

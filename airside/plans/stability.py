@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airside.analytics import flights, stability
 from airside.concurrency import side_by_side
 from airside.operators.quality import duplicate_keys, null_counts, require_none
+from airside.plans.flights import store_history
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 from airside.sources.scratch import materialize
@@ -59,7 +60,7 @@ def rescore_stored_history(
     mart = Mart(spark, target_dir)
     history = mart.table(FLIGHT_HISTORY)
     if not history.exists():
-        history.replace(flights.flight_history(Sources(spark, source_dir).read("flight_changes")))
+        store_history(mart, Sources(spark, source_dir).read("flight_changes"))
     weights = stability.ScoreWeights(per_change=points_per_change, per_minute=points_per_minute)
     return refresh_fact(mart, stability.flight_stability(history.read(), weights))
 
@@ -91,11 +92,12 @@ def build_flight_stability_mart(
 
     Stores the history, the live table as it stands after all messages, the fact and the airline
     scorecard, and returns the fact. A version's ``history_id`` is its number within its flight.
+    The tables bear the same names as those built from the change feed, so use a separate target.
     """
     mart = Mart(spark, target_dir)
     live, rejected = flights.seed_live_flights(Sources(spark, source_dir).read("flights"))
     feed = flights.apply_listed_updates(live).withColumnRenamed("version_no", "change_seq")
-    history = mart.table(FLIGHT_HISTORY).replace(flights.flight_history(feed))
+    history = store_history(mart, feed)
 
     def store_scores() -> DataFrame:
         fact = refresh_fact(mart, stability.flight_stability(history))

@@ -20,3 +20,8 @@ SETTINGS = {
 def start_session(name: str = "airside", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. ``settings`` add to the library's and override them."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle, as a measure of the cluster's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,6 @@
 """Stored tables of which a batch rewrites only the part it touches.
 
-Buckets follow ranges of flight ids or of dates instead of a hash. New rows concern recent flights
+Buckets follow ranges of flight ids or of hours instead of a hash. New rows concern recent flights
 and days, so they fall into few buckets, where a hash would scatter them over all.
 """
 
@@ -11,36 +11,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airside.functions.columns import all_of, floor_div
+from airside.functions.columns import all_of, floor_div, or_zero
+from airside.functions.times import HOURS_PER_WEEK, hour_number
 from airside.sources.literals import empty_table
 from airside.sources.mart import Mart
-from airside.sources.spec import Layout
+from airside.sources.spec import Layout, TableSpec
 from airside.sources.store import Notes
 
+FLIGHTS_PER_BUCKET_SETTING = "spark.airside.flightsPerBucket"
+HOURS_PER_BUCKET_SETTING = "spark.airside.hoursPerBucket"
 # Ranges wrap around after this many buckets, so stray values cannot create folders without end.
 MAX_BUCKETS = 4_096
 # Each task writes one file per bucket. Beyond this many, rows are first gathered by bucket.
 MAX_FILES_PER_TASK = 16
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Ranges:
-    """Buckets as ranges of a whole-number SQL expression, as wide as a session setting says."""
+    """Buckets as ranges of a whole-number expression, as wide as a session setting says."""
 
-    of: str
+    of: Column
     width_setting: str
     default_width: int
 
 
 def by_flight() -> Ranges:
     """Buckets of consecutive flight ids."""
-    return Ranges("flight_id", "spark.airside.flightsPerBucket", 100_000)
+    return Ranges(F.col("flight_id"), FLIGHTS_PER_BUCKET_SETTING, 100_000)
 
 
 def by_hour(time: str) -> Ranges:
-    """Buckets of consecutive hours of a time column, a week by default."""
-    hours = f"unix_date(date({time})) * 24 + hour({time})"
-    return Ranges(hours, "spark.airside.hoursPerBucket", 7 * 24)
+    """Buckets of consecutive hours of a time column."""
+    return Ranges(hour_number(time), HOURS_PER_BUCKET_SETTING, HOURS_PER_WEEK)
 
 
 class BucketedTable:
@@ -55,14 +57,14 @@ class BucketedTable:
         sort_by: Sequence[str] = (),
     ):
         self._empty = empty_table(mart.spark, schema)
-        self._table = mart.table(name, Layout(partition_by="bucket", sort_by=tuple(sort_by)))
+        self._table = mart.table(name, Layout("bucket", tuple(sort_by), hide_partition=True))
         configured = mart.spark.conf.get(ranges.width_setting, str(ranges.default_width))
         self._width = int(self.notes().get("bucket_width", configured))
-        number = floor_div(F.expr(ranges.of), self._width)
-        self.bucket: Column = F.coalesce(F.pmod(number, MAX_BUCKETS), F.lit(0)).cast("int")
+        number = floor_div(ranges.of, self._width)
+        self.bucket = or_zero(F.pmod(number, MAX_BUCKETS)).cast("int")
 
     def exists(self) -> bool:
-        """Whether any batch has been stored."""
+        """Whether anything has been stored."""
         return self._table.exists()
 
     def notes(self) -> Notes:
@@ -74,10 +76,8 @@ class BucketedTable:
         return [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows of some buckets, or of all."""
-        if not self.exists():
-            return self._empty
-        return self._table.read(buckets).drop("bucket")
+        """The rows of some buckets, or of all; none if nothing has been stored yet."""
+        return self._table.read(buckets) if self.exists() else self._empty
 
     def rewrite(self, buckets: Collection[int], rows: DataFrame, **notes: str | int | None) -> None:
         """Replace the content of ``buckets`` by ``rows``, in one step."""
@@ -86,9 +86,18 @@ class BucketedTable:
             rows = rows.hint("rebalance", "bucket")
         self._table.replace_partitions(buckets, rows, {**notes, "bucket_width": self._width})
 
+    def replace(self, buckets: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows``, which fall into ``buckets``, the whole table."""
+        self.rewrite({*buckets, *map(int, self._table.partitions())}, rows)
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of those with the same key, where null equals null."""
         buckets = self.buckets_of(rows)
         same_key = all_of(F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key)
         kept = self.read(buckets).alias("old").join(rows.alias("new"), same_key, "left_anti")
         self.rewrite(buckets, kept.unionByName(rows))
+
+
+def flight_table(mart: Mart, spec: TableSpec) -> BucketedTable:
+    """A declared table, bucketed by flight."""
+    return BucketedTable(mart, spec.name, spec.ddl, by_flight(), spec.layout.sort_by)

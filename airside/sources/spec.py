@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -44,21 +46,27 @@ class ForeignKey:
 class Layout:
     """How rows are arranged in files, so that lookups skip most of them.
 
-    ``partition_by`` gives each value of a column its own folder. ``sort_by`` orders the rows in
-    each file, which lets Parquet's statistics skip row groups and pages. With ``clustered``,
-    files also cover separate ranges of that order, at the price of a shuffle; end ``sort_by`` with
-    a unique column then, so that a frequent value can be spread over several files.
+    ``partition_by`` gives each value of a column its own folder; with ``hide_partition``, that
+    column only arranges the files and readers do not see it. ``sort_by`` orders the rows in each
+    file, which lets Parquet's statistics skip row groups and pages. With ``clustered``, files also
+    cover separate ranges of that order, at the price of a shuffle.
     """
 
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     clustered: bool = False
+    hide_partition: bool = False
+
+    def visible_schema(self, rows: DataFrame) -> StructType:
+        """The schema under which ``rows`` are read back."""
+        return (rows.drop(self.partition_by) if self.hide_partition else rows).schema
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and sort ``rows`` for writing."""
         order = [self.partition_by, *self.sort_by] if self.partition_by else list(self.sort_by)
         if self.clustered:
-            rows = rows.repartitionByRange(*order)
+            # The last term lets very many rows of one value be spread over several files.
+            rows = rows.repartitionByRange(*order, F.spark_partition_id())
         return rows.sortWithinPartitions(*order) if order else rows
 
 

@@ -96,31 +96,31 @@ class StoredTable:
         ``check`` sees the written rows before any reader does. If it raises, the table stays as
         it was.
         """
-        before = self.version()
+        before, schema = self.version(), self._layout.visible_schema(rows)
         folders = self._write(rows)
-        stored = self._read(folders, rows.schema)
+        stored = self._read(folders, schema)
         if check:
             check(stored)
-        self._publish(before, rows.schema, folders, notes)
+        self._publish(before, schema, folders, notes)
         return stored
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return just them, as stored."""
         before = self.version()
-        self._require_same_columns(before, rows)
+        schema = self._unchanged_schema(before, rows)
         folders = self._write(rows)
-        self._publish(before, rows.schema, before.folders + folders, before.notes)
-        return self._read(folders, rows.schema)
+        self._publish(before, schema, before.folders + folders, before.notes)
+        return self._read(folders, schema)
 
     def replace_partitions(
         self, partitions: Collection[object], rows: DataFrame, notes: Notes | None = None
     ) -> None:
         """Empty some partitions and add ``rows`` in one step, leaving all other files alone."""
         before = self.version()
-        self._require_same_columns(before, rows)
+        schema = self._unchanged_schema(before, rows)
         emptied = {str(value) for value in partitions}
         kept = [folder for folder in before.folders if _partition_value(folder) not in emptied]
-        self._publish(before, rows.schema, kept + self._write(rows), notes)
+        self._publish(before, schema, kept + self._write(rows), notes)
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and unfinished writes, for a retention job to purge.
@@ -131,14 +131,14 @@ class StoredTable:
         writes = self._folder.names("write=*")
         return [f"{self._folder.path}/{name}" for name in writes if name not in in_use]
 
-    def _require_same_columns(self, version: Version, rows: DataFrame) -> None:
-        if not version.number:
-            return
-        stored, given = StructType.fromJson(version.schema), rows.schema
+    def _unchanged_schema(self, version: Version, rows: DataFrame) -> StructType:
+        given = self._layout.visible_schema(rows)
+        stored = StructType.fromJson(version.schema) if version.number else given
         if stored.simpleString() != given.simpleString():
             raise ValueError(
                 f"{self._folder.path} holds {stored.simpleString()}, not {given.simpleString()}"
             )
+        return given
 
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:

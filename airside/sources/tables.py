@@ -192,6 +192,16 @@ FLIGHT_HISTORY = TableSpec(
     layout=Layout(sort_by=("flight_id", "valid_from", "history_id")),
 )
 
+# The part of the history that stability scores depend on.
+ESTIMATE_HISTORY = TableSpec(
+    "current_estimate_history",
+    (
+        *FLIGHT_HISTORY.pick("history_id", "flight_id", "flight_number", "op_date", "airline_code"),
+        *FLIGHT_HISTORY.pick("etd", "valid_from", "valid_to", "change_reason"),
+    ),
+    layout=FLIGHT_HISTORY.layout,
+)
+
 FLIGHT_STABILITY = TableSpec(
     "flight_stability",
     (

@@ -9,9 +9,9 @@ from airside.analytics import bag_flow, baggage
 from airside.functions.columns import present
 from airside.functions.times import moment
 from airside.operators.joins import lookup
+from airside.sources.buckets import BucketedTable, by_flight, by_hour
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
-from airside.streaming.buckets import BucketedTable, by_flight, by_hour
 from airside.streaming.runner import Pace, run_stream
 
 TRANSFER_LIMIT = timedelta(minutes=90)

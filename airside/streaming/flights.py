@@ -7,25 +7,13 @@ from airside.analytics import flights, stability
 from airside.analytics.flights import FLIGHT
 from airside.operators.history import merge_history
 from airside.operators.rows import last_per_key
-from airside.sources.literals import empty_table
+from airside.plans.flights import merge_into_history
+from airside.sources.buckets import BucketedTable, by_flight, flight_table
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
-from airside.sources.spec import TableSpec
-from airside.sources.tables import FLIGHT_HISTORY, FLIGHT_STABILITY, FLIGHTS_LIVE
-from airside.streaming.buckets import BucketedTable, by_flight
+from airside.sources.tables import ESTIMATE_HISTORY, FLIGHT_HISTORY, FLIGHT_STABILITY, FLIGHTS_LIVE
 from airside.streaming.runner import Pace, run_stream
 
-ESTIMATE_HISTORY = TableSpec(
-    "estimate_history",
-    FLIGHT_HISTORY.pick("history_id", "flight_id", "flight_number", "op_date", "airline_code", "etd")
-    + FLIGHT_HISTORY.pick("valid_from", "valid_to", "change_reason"),
-    layout=FLIGHT_HISTORY.layout,
-)
-
-
-def _flight_table(mart: Mart, spec: TableSpec) -> BucketedTable:
-    return BucketedTable(mart, f"current_{spec.name}", spec.ddl, by_flight(), spec.layout.sort_by)
-
 
 def stream_flight_history(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()
@@ -33,16 +21,12 @@ def stream_flight_history(
     """Keep the versioned flight history current.
 
     A late change takes its place in time and corrects its neighbours; a repeated one does nothing.
+    The stream can therefore also take over a history that a batch job has built.
     """
     mart = Mart(spark, target_dir)
-    history = _flight_table(mart, FLIGHT_HISTORY)
-
-    def absorb(changes: DataFrame, _: int) -> None:
-        buckets = history.buckets_of(changes)
-        history.rewrite(buckets, flights.merge_flight_history(history.read(buckets), changes))
-
+    history = flight_table(mart, FLIGHT_HISTORY)
     feed = Sources(spark, source_dir).stream("flight_changes", pace.files_per_batch)
-    run_stream(feed.select(*flights.FEED_COLUMNS), mart, "flight_history", absorb, pace)
+    run_stream(feed, mart, "flight_history", lambda batch, _: merge_into_history(history, batch), pace)
     return history.read()
 
 
@@ -77,8 +61,10 @@ def stream_airline_scorecard(
     the buckets that it does not touch.
     """
     mart = Mart(spark, target_dir)
-    history, fact = _flight_table(mart, ESTIMATE_HISTORY), _flight_table(mart, FLIGHT_STABILITY)
-    totals, scorecard = mart.table("current_airline_totals"), mart.table("current_airline_scorecard")
+    history = flight_table(mart, ESTIMATE_HISTORY)
+    fact = BucketedTable(mart, "current_flight_stability", FLIGHT_STABILITY.ddl, by_flight())
+    totals = mart.table("current_airline_totals")
+    scorecard = mart.table("current_airline_scorecard")
 
     def absorb(changes: DataFrame, _: int) -> None:
         buckets = history.buckets_of(changes)
@@ -93,6 +79,4 @@ def stream_airline_scorecard(
 
     feed = Sources(spark, source_dir).stream("flight_changes", pace.files_per_batch)
     run_stream(feed.select(*stability.ESTIMATE_COLUMNS), mart, "airline_scorecard", absorb, pace)
-    if not scorecard.exists():
-        return stability.airline_scorecard(empty_table(spark, FLIGHT_STABILITY.ddl))
-    return scorecard.read()
+    return scorecard.read() if scorecard.exists() else stability.airline_scorecard(fact.read())

@@ -7,9 +7,9 @@ from airside.analytics import turnaround
 from airside.analytics.flights import FLIGHT
 from airside.functions.columns import present
 from airside.functions.times import hour_slot
+from airside.sources.buckets import BucketedTable, by_flight, by_hour
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
-from airside.streaming.buckets import BucketedTable, by_flight, by_hour
 from airside.streaming.runner import Pace, run_stream
 
 MILESTONE_SCHEMA = "flight_id bigint, event_type string, event_time timestamp_ntz"

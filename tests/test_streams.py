@@ -7,9 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from airside.plans.flights_sql import FLIGHT_HISTORY
 from airside.plans.stability_sql import AIRLINE_SCORECARD
+from airside.sources.buckets import FLIGHTS_PER_BUCKET_SETTING, HOURS_PER_BUCKET_SETTING
 from airside.sources.store import StoredTable
 from airside.streaming import baggage, baggage_sql, flights, flights_sql, ground, ground_sql
-from airside.streaming.buckets import by_flight, by_hour
 from airside.streaming.runner import STATE_DEFAULTS, Pace
 from tests.support import assert_same_rows, at, deliver, run_sql, settings, tuples, write_sources
 from tests.tangled import tangled_tables
@@ -28,7 +28,7 @@ STREAMS = {
 
 @pytest.fixture(autouse=True)
 def narrow_buckets(spark):
-    values = {by_flight().width_setting: 16, by_hour("").width_setting: 12, "spark.sql.shuffle.partitions": 2}
+    values = {FLIGHTS_PER_BUCKET_SETTING: 16, HOURS_PER_BUCKET_SETTING: 12, "spark.sql.shuffle.partitions": 2}
     with settings(spark, values):
         yield
 
@@ -69,7 +69,7 @@ def test_a_batch_rewrites_only_the_buckets_of_its_flights(spark, tmp_path):
     before = set(flights.stream_flight_history(spark, source_dir, tmp_path / "mart").inputFiles())
 
     deliver(tmp_path / "in", "flight_changes", [{**changes[0], "change_seq": 10_000, "flight_id": 20}])
-    with settings(spark, {by_flight().width_setting: 1_000}):
+    with settings(spark, {FLIGHTS_PER_BUCKET_SETTING: 1_000}):
         history = flights.stream_flight_history(spark, source_dir, tmp_path / "mart")
 
     assert {file.split("/")[-2] for file in before ^ set(history.inputFiles())} == {"bucket=1"}
