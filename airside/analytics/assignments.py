@@ -13,9 +13,9 @@ from airside.functions.times import (
     week_start,
 )
 from airside.operators.graph import connected_components
-from airside.operators.joins import lookup, overlap_join, overlapping_pairs
+from airside.operators.joins import lookup
 from airside.operators.rows import list_entries
-from airside.operators.spans import disjoint_spans
+from airside.operators.spans import disjoint_spans, overlap_join, overlapping_pairs
 from airside.operators.windows import max_before, with_window
 from airside.sources.scratch import materialize
 
@@ -106,10 +106,11 @@ def requirement_fulfilment(
 ) -> DataFrame:
     """For each task, the people assigned to its flight and role during it, and how many it lacks."""
     duty, span = (*FLIGHT_NAME, "role"), ("needed_from", "needed_until")
-    tasks = (
+    tasks = materialize(
         requirements.where("end_time > start_time")
-        .join(with_operating_date(flights).select(*FLIGHT, *FLIGHT_NAME), list(FLIGHT))
+        .join(with_operating_date(flights), list(FLIGHT))
         .withColumns({span[0]: epoch_micros("start_time"), span[1]: epoch_micros("end_time")})
+        .select("req_id", *FLIGHT, "required_staff", *duty, *span)
     )
     # Equal tasks and equal bookings are matched once, however often they were entered.
     served = overlap_join(

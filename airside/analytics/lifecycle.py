@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.columns import present
+from airside.functions.columns import computed_once, present
 from airside.functions.finance import CostModel
 from airside.operators.joins import lookup
 from airside.operators.loading import Screened, conform, screen
@@ -201,14 +201,18 @@ def break_even_rates(scenarios: DataFrame) -> DataFrame:
     def extra_cost(rate: Column) -> Column:
         return own.present_value(rate) - baseline.present_value(rate)
 
-    at_ends = [extra_cost(F.lit(rate)) for rate in (0.0, 1.0)]
-    search = (
+    at_ends = F.col("extra_at_ends")
+
+    def close_in(rate: Column, step: Column) -> Column:
+        # Where the extra cost still has the sign that it has at 0, the rate sought is higher.
+        return rate + step * F.signum(extra_cost(rate)) * F.signum(at_ends[0])
+
+    steps = F.lit([0.5**n for n in range(2, BISECTION_STEPS + 1)])
+    rate = F.aggregate(steps, F.lit(0.5), close_in)
+    ends = computed_once(F.array(extra_cost(F.lit(0.0)), extra_cost(F.lit(1.0))))
+    return (
         _against_baseline(modelled, "own", "baseline")
-        .where((F.least(*at_ends) < -COST_TOLERANCE) & (F.greatest(*at_ends) > COST_TOLERANCE))
-        .withColumns({"sign_at_zero": F.signum(at_ends[0]), "rate": F.lit(0.5)})
+        .withColumn("extra_at_ends", ends)
+        .where((F.array_min(at_ends) < -COST_TOLERANCE) & (F.array_max(at_ends) > COST_TOLERANCE))
+        .select("scenario_id", "part_id", "baseline_id", rate.alias("break_even_rate"))
     )
-    # Where the extra cost still has the sign that it has at 0, the rate sought is higher.
-    direction = F.signum(extra_cost(F.col("rate"))) * F.col("sign_at_zero")
-    for step in range(2, BISECTION_STEPS + 1):
-        search = search.withColumn("rate", F.col("rate") + direction * 0.5**step)
-    return search.selectExpr("scenario_id", "part_id", "baseline_id", "rate AS break_even_rate")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import differs, or_zero, present, ratio, share
 from airside.functions.times import month_number
-from airside.operators.joins import as_of_join, join_points_to_spans
+from airside.operators.joins import as_of_join
+from airside.operators.spans import join_points_to_spans
 from airside.operators.windows import max_before, with_window
 from airside.sources.scratch import materialize
 

@@ -59,6 +59,16 @@ def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", value, divisor) - (value % divisor < 0).cast("long")
 
 
+def computed_once(value: Column) -> Column:
+    """``value``, for a new column that later filters read instead of computing it again.
+
+    Spark pushes a filter down by copying into it the definition of every column that it names. For
+    a costly column, or one defined in many steps, that multiplies the work. It cannot do so through
+    a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def nulls_last(*names: str) -> Column:
     """A struct of the named columns that sorts like them in ascending order, nulls last."""
     fields = []

@@ -23,7 +23,7 @@ MANY_SORTS = 10
 
 def _trails(scans: DataFrame, flights: DataFrame) -> DataFrame:
     """One row per scanned bag of a flight that declares its bags, unaffected by repeated scans."""
-    kind = F.upper(F.trim("scan_type"))
+    kind = F.col("scan_type")
 
     def ever(condition: Column) -> Column:
         return F.count_if(condition) > 0

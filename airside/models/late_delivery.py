@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import present
 from airside.models.regression import clipped, fit_linear, logistic, with_group_effect
+from airside.operators.joins import lookup
 
 MIDDLE_RATING = 3
 LONGEST_LEAD_DAYS = 365
@@ -20,11 +21,11 @@ SUPPLIER_PRIOR = 4.0
 
 def predict_late_delivery(lines: DataFrame, suppliers: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the lines ordered and delivered before ``cutoff``; score those ordered since."""
-    delivered = (
-        lines.where(present("po_date", "promised_date", "delivered_date"))
-        .join(suppliers.select("supplier_id", "on_time_rating"), "supplier_id", "left")
-        .withColumn("is_late", F.col("delivered_date") > F.col("promised_date"))
-    )
+    delivered = lookup(
+        lines.where(present("po_date", "promised_date", "delivered_date")),
+        suppliers.select("supplier_id", "on_time_rating"),
+        ["supplier_id"],
+    ).withColumn("is_late", F.col("delivered_date") > F.col("promised_date"))
     training = delivered.where((F.col("po_date") < cutoff) & (F.col("delivered_date") < cutoff))
     lead_days = clipped(F.datediff("promised_date", "po_date"), 0, LONGEST_LEAD_DAYS)
     features = {

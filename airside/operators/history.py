@@ -18,6 +18,7 @@ from airside.operators.windows import following, previous, with_window
 CHANGE_ORDER = ("change_ts", "change_seq")
 FIRST_VERSION = "INSERT"
 UNTRACKED_CHANGE = "OTHER_UPDATE"
+KEPT = "KEPT"
 
 _FEED_TO_HISTORY = {"change_ts": "valid_from", "change_seq": "history_id"}
 _HISTORY_TO_FEED = {history: feed for feed, history in _FEED_TO_HISTORY.items()}
@@ -77,7 +78,7 @@ def merge_actions(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
     action = (
         F.when(F.isnull("_stored"), "ADDED")
         .when(differs("_stored", outcome), "CHANGED")
-        .otherwise("KEPT")
+        .otherwise(KEPT)
     )
     return after.join(stored, [*key, "history_id"], "left").select(
         *after.columns, action.alias("merge_action")

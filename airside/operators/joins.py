@@ -1,16 +1,13 @@
-"""Joins that Spark lacks or would leave skewed: lookups, as-of joins and joins on time spans."""
+"""Joins that Spark lacks or would leave skewed: lookups and as-of joins."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.columns import all_of, floor_div, present
+from airside.functions.columns import all_of, present
 from airside.operators.windows import last_before, with_window
 
-# Each grid of a span join is this many times coarser than the one before.
-GRID_FACTOR = 64
-
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows``, which may have hot keys, to a table with few rows per key.
@@ -63,81 +60,3 @@ def as_of_join(
         drop_repeats=True,
     )
     return carried.where("_is_probe").select(*probes.columns, "_in_force.*")
-
-
-def join_points_to_spans(
-    points: DataFrame,
-    spans: DataFrame,
-    key: Sequence[str],
-    at: str,
-    span: tuple[str, str],
-    cell: int,
-) -> DataFrame:
-    """Pair each point with the spans of its key that hold it: ``start <= at < end``.
-
-    All three columns are whole numbers on one axis, and ``cell`` is about the length of a usual
-    span. Other than the key, the two tables share no column name.
-
-    The axis is divided into cells and the join is on key and cell, so a point meets only spans
-    near it and a hot key is spread over the cluster. Unusually long spans move to coarser grids,
-    so that none is repeated more than about ``GRID_FACTOR`` times. Each pair is found once.
-    """
-    start, end = (F.col(name) for name in span)
-    cells_long = F.greatest((end - start) / cell, F.lit(1.0))
-    coarseness = F.pow(F.lit(GRID_FACTOR), F.floor(F.log(float(GRID_FACTOR), cells_long)))
-    spans = spans.where(end > start).withColumn("_width", coarseness.cast("long") * cell)
-    # Widths grow geometrically, so 64-bit numbers allow for eleven at most.
-    widths = [width for (width,) in spans.select("_width").distinct().collect()]
-
-    def cell_of(value: Column) -> Column:
-        return floor_div(value, F.col("_width"))
-
-    spans = spans.withColumn("_cell", F.explode(F.sequence(cell_of(start), cell_of(end - 1))))
-    points = points.withColumn("_width", F.explode(F.lit(widths).cast("array<long>")))
-    return (
-        points.withColumn("_cell", cell_of(F.col(at)))
-        .join(spans, [*key, "_width", "_cell"])
-        .where((start <= F.col(at)) & (F.col(at) < end))
-        .drop("_width", "_cell")
-    )
-
-
-def overlap_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: Sequence[str],
-    left_span: tuple[str, str],
-    right_span: tuple[str, str],
-    cell: int,
-) -> DataFrame:
-    """Pair the rows of two tables that have one key and share a positive stretch of their spans.
-
-    Two spans overlap exactly if the later one starts inside the other.
-    """
-    (left_start, left_end), (right_start, right_end) = left_span, right_span
-    left = left.where(F.col(left_end) > F.col(left_start))
-    right = right.where(F.col(right_end) > F.col(right_start))
-    right_is_later = join_points_to_spans(right, left, key, right_start, left_span, cell)
-    left_is_later = join_points_to_spans(left, right, key, left_start, right_span, cell)
-    return right_is_later.unionByName(left_is_later.where(F.col(left_start) > F.col(right_start)))
-
-
-def overlapping_pairs(
-    rows: DataFrame, key: Sequence[str], span: tuple[str, str], cell: int
-) -> DataFrame:
-    """Every pair of different rows of one key whose spans share a positive stretch, once.
-
-    Returns the key, the other columns of the two rows as the structs ``earlier`` and ``later``,
-    and the length of their ``overlap``.
-    """
-    start, end = span
-    rest = [name for name in rows.columns if name not in (*key, start)]
-    rows = rows.where(F.col(end) > F.col(start)).withColumn("_row", F.struct(start, *rest))
-    earlier = rows.select(*key, start, end, F.col("_row").alias("earlier"))
-    later = rows.select(*key, F.col(start).alias("_at"), F.col("_row").alias("later"))
-    overlap = F.least(F.col(end), F.col("later")[end]) - F.col("_at")
-    return (
-        join_points_to_spans(later, earlier, key, "_at", span, cell)
-        .where(F.col("earlier") < F.col("later"))
-        .select(*key, "earlier", "later", overlap.alias("overlap"))
-    )

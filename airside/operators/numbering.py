@@ -25,7 +25,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
 
     The remaining columns break ties and equal rows get consecutive numbers, so the result does not
     depend on how the input is ordered or split. The order is cut into slices, a first pass counts
-    the rows of each, and each slice is then numbered from the total of those before it.
+    the rows of each, and each slice is then numbered from the total of those before it. ``rows``
+    is read several times, so store it first if it is costly or not deterministic.
     """
     spark = rows.sparkSession
     order = [*order, *(column for column in rows.columns if column not in order)]

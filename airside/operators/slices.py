@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from airside.functions.columns import computed_once
 from airside.session import shuffle_partitions
 
 MIN_ROWS_SETTING = "spark.airside.minRowsPerSlice"
@@ -78,6 +79,4 @@ class SortedValues:
             is_below = F.get(values, further - 1) < sought
             search = search.withColumn("_below", F.when(is_below, further).otherwise(below))
         place = below * 2 + F.get(values, below).eqNullSafe(sought).cast("int")
-        # Coming out of a generator, the place stops filters on it from being pushed into the
-        # search, where they would triple in size with each step.
-        return search.select(*rows.columns, F.explode(F.array(place)).alias(name))
+        return search.select(*rows.columns, computed_once(place).alias(name))

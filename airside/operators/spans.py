@@ -1,12 +1,27 @@
-"""Reducing the overlapping time spans of a key to disjoint ones."""
+"""Operators on half-open spans ``[start, end)``: removing overlaps, and joining on them.
+
+The joins take whole numbers on one axis, and a ``cell`` of about the length of a usual span. They
+divide the axis into cells and join on key and cell, so a row meets only the rows near it and a hot
+key is spread over the cluster. Unusually long spans move to coarser grids, so that none is repeated
+more than about ``GRID_FACTOR`` times. Each pair is found once. Other than the key, the two tables of
+a join share no column name.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside.functions.columns import floor_div
 from airside.operators.windows import max_before, with_window
 
+# Each grid is this many times coarser than the one before.
+GRID_FACTOR = 64
+
+Span = tuple[str, str]
+
+_CELL = ("_width", "_cell")
+
 
 def disjoint_spans(spans: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
     """Cut from each half-open span what an earlier one of its key covers; drop it if nothing stays.
@@ -22,3 +37,90 @@ def disjoint_spans(spans: DataFrame, key: Sequence[str], start: str, end: str) -
     )
     pieces = reached.select(*key, F.greatest(start, "_covered_until").alias(start), end)
     return pieces.where(F.col(end) > F.col(start))
+
+
+def _on_own_grid(spans: DataFrame, span: Span, cell: int) -> tuple[DataFrame, Column]:
+    """The spans of positive length with the ``_width`` of their cells, and all widths in use."""
+    start, end = map(F.col, span)
+    cells_long = F.greatest((end - start) / cell, F.lit(1.0))
+    coarseness = F.pow(F.lit(GRID_FACTOR), F.floor(F.log(float(GRID_FACTOR), cells_long)))
+    spans = spans.where(end > start).withColumn("_width", coarseness.cast("long") * cell)
+    # Widths grow geometrically, so 64-bit numbers allow for eleven at most.
+    widths = [width for (width,) in spans.select("_width").distinct().collect()]
+    return spans, F.lit(widths).cast("array<long>")
+
+
+def _in_each_cell(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    cells = F.sequence(floor_div(first, F.col("_width")), floor_div(last, F.col("_width")))
+    return rows.withColumn("_cell", F.explode(cells))
+
+
+def join_points_to_spans(
+    points: DataFrame, spans: DataFrame, key: Sequence[str], at: str, span: Span, cell: int
+) -> DataFrame:
+    """Pair each point with the spans of its key that hold it."""
+    point, start, end = map(F.col, (at, *span))
+    spans, widths = _on_own_grid(spans, span, cell)
+    return (
+        points.withColumn("_width", F.explode(widths))
+        .withColumn("_cell", floor_div(point, F.col("_width")))
+        .join(_in_each_cell(spans, start, end - 1), [*key, *_CELL])
+        .where((start <= point) & (point < end))
+        .drop(*_CELL)
+    )
+
+
+def overlap_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    left_span: Span,
+    right_span: Span,
+    cell: int,
+) -> DataFrame:
+    """Pair the rows of two tables that have one key and share a positive stretch of their spans.
+
+    Two spans overlap exactly if the later one starts inside the other. Each row therefore takes
+    part twice: as a span on its own grid, and as a starting point on the grids of the other table.
+    """
+    left, left_widths = _on_own_grid(left, left_span, cell)
+    right, right_widths = _on_own_grid(right, right_span, cell)
+
+    def in_both_parts(rows: DataFrame, span: Span, other_widths: Column, is_left: bool) -> DataFrame:
+        start, end = map(F.col, span)
+        grids = F.posexplode(F.concat(F.array("_width"), other_widths)).alias("_grid", "_width")
+        as_span = F.col("_grid") == 0
+        parts = rows.select(*rows.drop("_width").columns, grids)
+        placed = _in_each_cell(parts, start, F.when(as_span, end - 1).otherwise(start))
+        return placed.withColumn("_left_is_first", as_span == is_left).drop("_grid")
+
+    starts, ends = zip(left_span, right_span)
+    return (
+        in_both_parts(left, left_span, right_widths, is_left=True)
+        .join(
+            in_both_parts(right, right_span, left_widths, is_left=False),
+            [*key, *_CELL, "_left_is_first"],
+        )
+        .where(F.col("_left_is_first") == (F.col(starts[0]) <= F.col(starts[1])))
+        .where(F.greatest(*starts) < F.least(*ends))
+        .drop(*_CELL, "_left_is_first")
+    )
+
+
+def overlapping_pairs(rows: DataFrame, key: Sequence[str], span: Span, cell: int) -> DataFrame:
+    """Every pair of different rows of one key whose spans share a positive stretch, once.
+
+    Returns the key, the other columns of the two rows as the structs ``earlier`` and ``later``,
+    and the length of their ``overlap``.
+    """
+    start, end = span
+    rest = [name for name in rows.columns if name not in (*key, start)]
+    rows = rows.where(F.col(end) > F.col(start)).withColumn("_row", F.struct(start, *rest))
+    earlier = rows.select(*key, start, end, F.col("_row").alias("earlier"))
+    later = rows.select(*key, F.col(start).alias("_at"), F.col("_row").alias("later"))
+    overlap = F.least(F.col(end), F.col("later")[end]) - F.col("_at")
+    return (
+        join_points_to_spans(later, earlier, key, "_at", span, cell)
+        .where(F.col("earlier") < F.col("later"))
+        .select(*key, "earlier", "later", overlap.alias("overlap"))
+    )

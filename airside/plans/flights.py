@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airside.analytics import flights
 from airside.analytics.flights import FLIGHT
 from airside.functions.times import moment
-from airside.operators.history import merge_actions
+from airside.operators.history import KEPT, merge_actions
 from airside.operators.loading import conform
 from airside.sources.buckets import BucketedTable, flight_table
 from airside.sources.mart import Mart
@@ -49,10 +49,18 @@ def store_history(mart: Mart, changes: DataFrame) -> DataFrame:
     return history.read()
 
 
-def merge_into_history(history: BucketedTable, changes: DataFrame) -> None:
-    """Merge a batch into a stored history, rewriting only the buckets of the batch's flights."""
+def merge_into_history(history: BucketedTable, changes: DataFrame) -> DataFrame:
+    """Merge a batch into a stored history, rewriting only the buckets of the batch's flights.
+
+    Returns the merged history with the ``merge_action`` of each version.
+    """
     buckets = history.buckets_of(changes)
-    history.rewrite(buckets, flights.merge_flight_history(history.read(buckets), changes))
+    before = history.read(buckets)
+    history.rewrite(buckets, flights.merge_flight_history(before, changes))
+    untouched = history.read(history.buckets().difference(buckets))
+    return merge_actions(before, history.read(buckets), FLIGHT).unionByName(
+        untouched.withColumn("merge_action", F.lit(KEPT))
+    )
 
 
 def scd2_merge(
@@ -69,9 +77,9 @@ def scd2_merge(
     mart, changes = Mart(spark, target_dir), Sources(spark, source_dir).read("flight_changes")
     is_new = F.col("received_ts") >= moment(received_since)
     history = flight_table(mart, FLIGHT_HISTORY)
-    before = history.read() if history.exists() else store_history(mart, changes.where(~is_new))
-    merge_into_history(history, changes.where(is_new))
-    return merge_actions(before, history.read(), FLIGHT)
+    if not history.exists():
+        store_history(mart, changes.where(~is_new))
+    return merge_into_history(history, changes.where(is_new))
 
 
 def classify_changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that load source tables into the mart's flat, keyed tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -23,9 +23,9 @@ from airside.operators.loading import (
 from airside.operators.numbering import number_rows, with_unique_ids
 from airside.operators.rows import first_per_key, union_all
 from airside.sources import tables
-from airside.sources.literals import literal_table
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
+from airside.sources.scratch import materialize
 from airside.sources.spec import TableSpec
 
 # The procurement tables in waves: each table's parents are in an earlier wave.
@@ -36,21 +36,28 @@ PROCUREMENT_WAVES = (
     (tables.PO_LINES,),
 )
 
-Outcome = Mapping[str, DataFrame]
+Screen = Callable[[DataFrame], Screened]
 
 
-def _row_counts(spark: SparkSession, outcomes: Mapping[str, Outcome]) -> DataFrame:
-    """One row per table with its ``rows_in``, ``rows_loaded`` and ``rows_rejected``."""
-    tagged = [
-        rows.selectExpr(f"'{table}' AS table_name", f"'{kind}' AS kind")
-        for table, outcome in outcomes.items()
-        for kind, rows in outcome.items()
-    ]
-    every_table = literal_table(spark, [(table,) for table in outcomes], "table_name string")
-    counts = [
-        F.count_if(F.col("kind") == kind).alias(f"rows_{kind}") for kind in ("in", "loaded", "rejected")
-    ]
-    return union_all([*tagged, every_table]).groupBy("table_name").agg(*counts)
+def _load(
+    mart: Mart, table: str, rows: DataFrame, screen: Screen | None, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store the rows that pass ``screen`` and keep the others aside.
+
+    Returns one row with the table's ``rows_in``, ``rows_loaded`` and ``rows_rejected``, the last two
+    counted from what was written.
+    """
+    if screen is None:
+        counted = {"rows_loaded": store(rows), "rows_rejected": rows.limit(0)}
+    else:
+        accepted, rejected = screen(rows)
+        writes = [lambda: store(accepted), lambda: mart.rejected(table).replace(rejected)]
+        counted = dict(zip(("rows_loaded", "rows_rejected"), side_by_side(mart.spark, writes)))
+    counted = {"rows_in": rows, **counted}
+    marks = union_all(part.selectExpr(f"'{kind}' AS kind") for kind, part in counted.items())
+    return marks.selectExpr(
+        f"'{table}' AS table_name", *(f"count_if(kind = '{kind}') AS {kind}" for kind in counted)
+    )
 
 
 def _with_flight_ids(staged: DataFrame, flights: DataFrame) -> Screened:
@@ -81,16 +88,16 @@ def load_airport_operations(
         (tables.TASK_ASSIGNMENTS, task_assignments(rosters), by_name),
     ]
 
-    def load(spec: TableSpec, rows: DataFrame, screen: partial[Screened] | None) -> tuple[str, Outcome]:
-        outcome = {"in": rows}
-        if screen:
-            rows, rejected = screen(rows)
-            outcome["rejected"] = mart.rejected(spec.name).replace(rejected)
+    def replace(spec: TableSpec, rows: DataFrame) -> DataFrame:
         for row_id in set(spec.primary_key).difference(rows.columns):
             rows = with_unique_ids(rows, row_id)
-        return spec.name, {**outcome, "loaded": mart.table(spec).replace(conform(rows, spec))}
+        return mart.table(spec).replace(conform(rows, spec))
 
-    return _row_counts(spark, dict(side_by_side(spark, (partial(load, *each) for each in loads))))
+    steps = [
+        partial(_load, mart, spec.name, rows, screen, partial(replace, spec))
+        for spec, rows, screen in loads
+    ]
+    return union_all(side_by_side(spark, steps))
 
 
 def headers_of(rows: DataFrame, header_id: str, row_id: str) -> DataFrame:
@@ -100,9 +107,11 @@ def headers_of(rows: DataFrame, header_id: str, row_id: str) -> DataFrame:
 
 def _procurement_candidates(sources: Sources, spec: TableSpec) -> DataFrame:
     if spec is tables.CONTRACTS:
-        return headers_of(sources.read("contract_prices"), "contract_id", "contract_price_id")
+        prices = sources.read("contract_prices")
+        return materialize(conform(headers_of(prices, "contract_id", "contract_price_id"), spec))
     if spec is tables.PO_HEADERS:
-        return headers_of(sources.read("po_lines"), "po_id", "po_line_id")
+        lines = sources.read("po_lines")
+        return materialize(conform(headers_of(lines, "po_id", "po_line_id"), spec))
     if spec is tables.INTERRUPTIONS:
         return interruptions(sources.read("aircraft_parts"))
     return sources.read(spec.name)
@@ -124,19 +133,16 @@ def load_procurement_tables(
     """
     sources, mart = Sources(spark, source_dir), Mart(spark, target_dir)
 
-    def load(spec: TableSpec) -> tuple[str, Outcome]:
+    def load(spec: TableSpec) -> DataFrame:
         rows = conform(_procurement_candidates(sources, spec), spec)
-        outcome = {"in": rows}
-        if spec.foreign_keys:
-            parents = {key.column: mart.table(key.parent).read() for key in spec.foreign_keys}
-            rows, rejected = screen_foreign_keys(rows, parents)
-            outcome["rejected"] = mart.rejected(spec.name).replace(rejected)
-        return spec.name, {**outcome, "loaded": insert_absent(mart, spec, rows)}
-
-    outcomes: dict[str, Outcome] = {}
+        parents = {key.column: mart.table(key.parent).read() for key in spec.foreign_keys}
+        screen = partial(screen_foreign_keys, parents=parents) if parents else None
+        return _load(mart, spec.name, rows, screen, partial(insert_absent, mart, spec))
+
+    counts = []
     for wave in PROCUREMENT_WAVES:
-        outcomes.update(side_by_side(spark, (partial(load, spec) for spec in wave)))
-    return _row_counts(spark, outcomes).selectExpr(
+        counts += side_by_side(spark, (partial(load, spec) for spec in wave))
+    return union_all(counts).selectExpr(
         "table_name",
         "rows_loaded",
         "rows_in - rows_loaded - rows_rejected AS rows_skipped",

@@ -25,3 +25,8 @@ def start_session(name: str = "airside", settings: Mapping[str, str] | None = No
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle, as a measure of the cluster's size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -71,6 +71,10 @@ class BucketedTable:
         """What the last :meth:`rewrite` recorded along with its rows."""
         return self._table.version().notes
 
+    def buckets(self) -> set[int]:
+        """The buckets that hold rows."""
+        return set(map(int, self._table.partitions()))
+
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that ``rows`` fall into; ``MAX_BUCKETS`` at most."""
         return [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
@@ -88,7 +92,7 @@ class BucketedTable:
 
     def replace(self, buckets: Collection[int], rows: DataFrame) -> None:
         """Make ``rows``, which fall into ``buckets``, the whole table."""
-        self.rewrite({*buckets, *map(int, self._table.partitions())}, rows)
+        self.rewrite(self.buckets().union(buckets), rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of those with the same key, where null equals null."""

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airside.session import is_single_machine
 from airside.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_single_machine(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airside.session import is_single_machine
 from airside.sources.mart import Mart
 
 # State that is never expired belongs on disk, not on the executors' heaps.
@@ -32,9 +33,13 @@ class Pace:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query takes its copy."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Every shuffle partition opens a state store of its own, and Spark's default is 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

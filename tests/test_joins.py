@@ -3,13 +3,8 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from airside.operators.joins import (
-    as_of_join,
-    join_points_to_spans,
-    lookup,
-    overlap_join,
-    overlapping_pairs,
-)
+from airside.operators.joins import as_of_join, lookup
+from airside.operators.spans import join_points_to_spans, overlap_join, overlapping_pairs
 from airside.sources.literals import literal_table
 from tests.support import plan_of, settings, tuples
 
