@@ -12,7 +12,7 @@ from airside.operators.history import CHANGE_ORDER, build_history, merge_history
 from airside.operators.joins import as_of_join, lookup
 from airside.operators.loading import Screened, conform, screen_required
 from airside.operators.rows import last_per_key
-from airside.operators.windows import last_before, sum_before, with_window
+from airside.operators.windows import last_before, max_before, sum_before, with_window
 from airside.sources.tables import FLIGHT_HISTORY, FLIGHT_STATE, FLIGHTS_LIVE
 
 FLIGHT = ("flight_id",)
@@ -132,6 +132,47 @@ def change_reason_summary(history: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("changes"), F.count_distinct("flight_id").alias("flights"))
 
 
+def time_in_status(history: DataFrame) -> DataFrame:
+    """Per airline and status, the mean and longest time that a flight has spent in it in all.
+
+    Only closed versions count, since the open one has no length yet.
+    """
+    return (
+        history.where(present("valid_to"))
+        .groupBy(*FLIGHT, "airline_code", "status_code")
+        .agg(F.sum(minutes_between("valid_from", "valid_to")).alias("minutes"))
+        .groupBy("airline_code", "status_code")
+        .agg(
+            F.count("*").alias("flights"),
+            F.avg("minutes").alias("avg_minutes"),
+            F.max("minutes").alias("max_minutes"),
+        )
+    )
+
+
+def feed_lateness(changes: DataFrame) -> DataFrame:
+    """Per author, the minutes that changes took to arrive, and how many were ``overtaken``.
+
+    A change is overtaken if a later change of its flight arrived first. Each such change makes a
+    stream correct versions that it has already stored.
+    """
+    place = F.struct(*CHANGE_ORDER)
+    arrivals = with_window(
+        changes,
+        FLIGHT,
+        ["received_ts", *CHANGE_ORDER],
+        {"newest_known": max_before(place)},
+        drop_repeats=True,
+    )
+    lag = minutes_between("change_ts", "received_ts")
+    return arrivals.groupBy("changed_by").agg(
+        F.count("*").alias("changes"),
+        F.count_if(F.col("newest_known") > place).alias("overtaken"),
+        F.avg(lag).alias("avg_lag_min"),
+        F.max(lag).alias("max_lag_min"),
+    )
+
+
 def state_as_of(probes: DataFrame, at: str, changes: DataFrame, *columns: str) -> DataFrame:
     """Each distinct probe with the version of its flight that was in force at its time ``at``.
 

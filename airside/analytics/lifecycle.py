@@ -154,6 +154,22 @@ def npv_with_observed_reliability(scenarios: DataFrame, reliability: DataFrame)
     )
 
 
+def npv_with_fitted_escalation(scenarios: DataFrame, escalation: DataFrame) -> DataFrame:
+    """Each scenario's cost with the escalation that its supplier's prices have shown, where known.
+
+    If they were fitted in several currencies, the one with the most prices counts.
+    """
+    best_fit = F.min_by("annual_factor", F.struct(-F.col("price_rows"), "currency"))
+    offer = ["part_id", "supplier_id"]
+    fitted = escalation.groupBy(*offer).agg(((best_fit - 1) * 100).alias("fitted"))
+    corrected = lookup(scenarios, fitted, offer).withColumn(
+        "annual_esc_pct", F.coalesce("fitted", F.col("annual_esc_pct").cast("double"))
+    )
+    return with_npv(corrected).select(
+        "scenario_id", present("fitted").alias("is_fitted"), "annual_esc_pct", "npv_total_cost"
+    )
+
+
 def cheapest_options(scenarios: DataFrame) -> DataFrame:
     """The cheapest scenario of each part and horizon, and whether another has a lower unit price."""
     choice = ["part_id", "horizon_years"]

@@ -205,3 +205,26 @@ def open_order_backlog(lines: DataFrame, first_month: date, last_month: date) ->
             F.count_if(F.col("promised_date") < F.col("month_end")).alias("overdue_lines"),
         )
     )
+
+
+def supplier_concentration(lines: DataFrame) -> DataFrame:
+    """How far the supply of each part hangs on one supplier, by quantity bought.
+
+    ``concentration`` is the sum of the suppliers' squared shares: 1 for a single source, and
+    ``1 / n`` for ``n`` equal ones. Of equal suppliers, the lowest id is the main one.
+    """
+    bought = F.col("bought").cast("double")
+    total = F.sum("bought").cast("double")
+    return (
+        _purchases(lines)
+        .where(present("part_id"))
+        .groupBy("part_id", "supplier_id")
+        .agg(F.sum("quantity").alias("bought"))
+        .groupBy("part_id")
+        .agg(
+            F.count("*").alias("suppliers"),
+            F.min_by("supplier_id", F.struct(-bought, "supplier_id")).alias("main_supplier_id"),
+            (F.max(bought) / total).alias("main_share"),
+            (F.sum(bought * bought) / (total * total)).alias("concentration"),
+        )
+    )

@@ -19,11 +19,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.analytics.staffing import shortfall, staffing_levels, with_hour_span
-from airside.functions.columns import floor_div, present
-from airside.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, add_hours, hour_start, hours_between
+from airside.analytics.staffing import (
+    MIN_REST_HOURS,
+    shortfall,
+    staffing_levels,
+    with_hour_span,
+    with_rests,
+)
+from airside.functions.columns import floor_div
+from airside.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, add_hours, hour_start
 from airside.operators.joins import lookup
-from airside.operators.windows import following, max_before, sum_before, with_window
+from airside.operators.windows import sum_before, with_window
 from airside.session import shuffle_partitions
 from airside.sources.scratch import materialize
 
@@ -45,7 +51,7 @@ class ShiftRules:
     """What may be asked of the staff, in hours. ``max_move`` applies to either end of a shift."""
 
     max_move: int = 3
-    min_rest: int = 10
+    min_rest: int = MIN_REST_HOURS
     shortest_shift: int = 4
     longest_shift: int = 8
     longest_extended_shift: int = 10
@@ -120,25 +126,14 @@ def movable_shifts(rosters: DataFrame, rules: ShiftRules) -> DataFrame:
     Two shifts of a person share equally what the rest between them has to spare, so both can use
     their leeway without knowing of each other. A shift that lacks rest already is left alone.
     """
-    shifts = with_hour_span(rosters.where(present("staff_id")), "shift_start", "shift_end")
-    spaced = with_window(
-        shifts,
-        ["staff_id"],
-        ["shift_start", "roster_id"],
-        {"free_since": max_before("shift_end"), "free_until": following("shift_start")},
-    )
-    rests = {
-        "leeway_before": hours_between("free_since", "shift_start"),
-        "leeway_after": hours_between("shift_end", "free_until"),
-    }
-    leeways = {
-        name: F.greatest(F.least(F.floor((rest - rules.min_rest) / 2), F.lit(rules.max_move)), F.lit(0))
-        for name, rest in rests.items()
-    }
-    is_rested = F.least(*rests.values(), F.lit(rules.min_rest)) == rules.min_rest
+
+    def leeway(rest: str) -> Column:
+        return F.least(F.floor((F.col(rest) - rules.min_rest) / 2), F.lit(rules.max_move))
+
     return (
-        spaced.where(present("role") & is_rested)
-        .withColumns(leeways)
+        with_hour_span(with_rests(rosters), "shift_start", "shift_end")
+        .withColumns({"leeway_before": leeway("rest_before"), "leeway_after": leeway("rest_after")})
+        .where("role IS NOT NULL AND leeway_before >= 0 AND leeway_after >= 0")
         .select(*PATTERN, "roster_id", "staff_id", "shift_start", "shift_end")
     )
 

@@ -14,14 +14,16 @@ from airside.functions.times import (
     hour_number_after,
     hour_slot,
     hour_start,
+    hours_between,
     midnight,
 )
 from airside.operators.numbering import explode_range
 from airside.operators.spans import disjoint_spans
-from airside.operators.windows import following, sum_before, with_window
+from airside.operators.windows import following, max_before, sum_before, with_window
 
 SLOT = ("ops_date", "hour_slot", "role")
 CRITICAL_GAP = -2
+MIN_REST_HOURS = 10
 
 
 def with_time_buckets(rows: DataFrame, time: str) -> DataFrame:
@@ -201,3 +203,30 @@ def peak_demand(requirements: DataFrame) -> DataFrame:
             F.min_by(begins, F.struct(-F.col("demand"), "instant")).alias("peak_at"),
         )
     )
+
+
+def with_rests(rosters: DataFrame) -> DataFrame:
+    """The real shifts of known people, with their hours of ``rest_before`` and ``rest_after``.
+
+    A rest is negative where shifts overlap, and null before a first shift and after a last.
+    """
+    shifts = with_window(
+        rosters.where("staff_id IS NOT NULL AND shift_end > shift_start"),
+        ["staff_id"],
+        ["shift_start", "roster_id"],
+        {"free_since": max_before("shift_end"), "free_until": following("shift_start")},
+    )
+    return shifts.select(
+        *rosters.columns,
+        hours_between("free_since", "shift_start").alias("rest_before"),
+        hours_between("shift_end", "free_until").alias("rest_after"),
+    )
+
+
+def short_rests(rosters: DataFrame, min_hours: float = MIN_REST_HOURS) -> DataFrame:
+    """The shifts that begin before their person has had enough rest."""
+    return (
+        with_rests(rosters)
+        .where(F.col("rest_before") < min_hours)
+        .selectExpr("roster_id", "staff_id", "role", "shift_start", "rest_before AS rest_hours")
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import differs
 from airside.operators.joins import lookup
+from airside.operators.quality import count_violations
 from airside.operators.windows import following, previous, with_window
 
 CHANGE_ORDER = ("change_ts", "change_seq")
@@ -88,3 +89,25 @@ def merge_actions(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
 def valid_at(time: Column) -> Column:
     """True for the versions of a history that are in force at ``time``."""
     return (F.col("valid_from") <= time) & (F.isnull("valid_to") | (F.col("valid_to") > time))
+
+
+def history_faults(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``(rule, versions_checked, violations)`` for the rules that make a history trustworthy.
+
+    Together they mean that exactly one version of a key is in force at any time from its insert on.
+    """
+    versions = with_window(
+        history,
+        key,
+        ["valid_from", "history_id"],
+        {"_previous_id": previous("history_id"), "_next_from": following("valid_from")},
+    )
+    broken = {
+        "only the first version is an insert": (
+            F.isnull("_previous_id") == differs("change_reason", F.lit(FIRST_VERSION))
+        ),
+        "no version is stored twice": F.col("_previous_id") == F.col("history_id"),
+        "a version ends where the next begins": F.col("valid_to") != F.col("_next_from"),
+        "only the last version is open": F.isnull("valid_to") != F.isnull("_next_from"),
+    }
+    return count_violations(versions, broken).toDF("rule", "versions_checked", "violations")

@@ -23,7 +23,8 @@ def require_none(violations: DataFrame, rule: str) -> None:
         raise DataQualityError(f"{rule}; for example {[row.asDict() for row in examples]}")
 
 
-def _count_per_column(rows: DataFrame, broken: dict[str, Column]) -> DataFrame:
+def count_violations(rows: DataFrame, broken: Mapping[str, Column]) -> DataFrame:
+    """``(column_name, rows_checked, violations)`` for each named condition, in one scan."""
     counts = [F.count_if(condition).alias(name) for name, condition in broken.items()]
     return (
         rows.agg(F.count("*").alias("rows_checked"), *counts)
@@ -34,7 +35,7 @@ def _count_per_column(rows: DataFrame, broken: dict[str, Column]) -> DataFrame:
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, rows_checked, violations)``: the nulls in each column, in one scan."""
-    return _count_per_column(rows, {name: F.isnull(name) for name in columns})
+    return count_violations(rows, {name: F.isnull(name) for name in columns})
 
 
 def _exceeds_limit(field: Field) -> Column:
@@ -47,7 +48,7 @@ def _exceeds_limit(field: Field) -> Column:
 
 def domain_counts(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """``(column_name, rows_checked, violations)``: values too long or too large for their field."""
-    return _count_per_column(rows, {field.name: _exceeds_limit(field) for field in fields})
+    return count_violations(rows, {field.name: _exceeds_limit(field) for field in fields})
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airside.analytics import flights
 from airside.analytics.flights import FLIGHT
 from airside.functions.times import moment
-from airside.operators.history import KEPT, merge_actions
+from airside.operators.history import KEPT, history_faults, merge_actions
 from airside.operators.loading import conform
 from airside.sources.buckets import BucketedTable, flight_table
 from airside.sources.mart import Mart
@@ -82,6 +82,19 @@ def scd2_merge(
     return merge_into_history(history, changes.where(is_new))
 
 
+def stored_history(mart: Mart, sources: Sources) -> DataFrame:
+    """The mart's history. If there is none yet, it is first built from the change feed."""
+    history = mart.table(FLIGHT_HISTORY)
+    return history.read() if history.exists() else store_history(mart, sources.read("flight_changes"))
+
+
+def audit_flight_history(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Check that merges and streams have left the stored history without gaps or overlaps."""
+    return history_faults(stored_history(Mart(spark, target_dir), Sources(spark, source_dir)), FLIGHT)
+
+
 def classify_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The audit trail: each distinct change with its time, its author and its one reason."""
     history = flights.flight_history(Sources(spark, source_dir).read("flight_changes"))
@@ -119,3 +132,14 @@ def etd_net_shift(spark: SparkSession, source_dir: str) -> DataFrame:
 def etd_estimate_error(spark: SparkSession, source_dir: str) -> DataFrame:
     """How wrong each airline's estimates were half an hour to six hours before departure."""
     return flights.etd_estimate_error(Sources(spark, source_dir).read("flight_changes"))
+
+
+def time_in_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each airline's flights stay delayed, boarding, or in any other status."""
+    history = flights.flight_history(Sources(spark, source_dir).read("flight_changes"))
+    return flights.time_in_status(history)
+
+
+def feed_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per author, how late changes arrive and how often a newer one has overtaken them."""
+    return flights.feed_lateness(Sources(spark, source_dir).read("flight_changes"))

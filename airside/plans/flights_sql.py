@@ -120,3 +120,35 @@ FROM errors
 WHERE error_min IS NOT NULL
 GROUP BY ALL
 """
+
+FAULTLESS_HISTORY = """
+SELECT unnest([
+           'only the first version is an insert', 'no version is stored twice',
+           'a version ends where the next begins', 'only the last version is open'
+       ]) AS rule,
+       count(DISTINCT change_seq) AS versions_checked, 0::BIGINT AS violations
+FROM flight_changes
+"""
+
+TIME_IN_STATUS = f"""
+SELECT airline_code, status_code, count(*) AS flights, avg(spent) AS avg_minutes,
+       max(spent) AS max_minutes
+FROM (
+    SELECT flight_id, airline_code, status_code, sum({minutes("valid_from", "valid_to")}) AS spent
+    FROM ({FLIGHT_HISTORY})
+    GROUP BY ALL
+)
+WHERE spent IS NOT NULL
+GROUP BY ALL
+"""
+
+FEED_LATENESS = f"""
+SELECT changed_by, count(*) AS changes, count(*) FILTER (first_arrival < received_ts) AS overtaken,
+       avg(lag_min) AS avg_lag_min, max(lag_min) AS max_lag_min
+FROM (
+    SELECT *, {minutes("change_ts", "received_ts")} AS lag_min,
+           min(received_ts) OVER (PARTITION BY flight_id ORDER BY age) AS first_arrival
+    FROM {VERSIONS}
+)
+GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airside.analytics import lifecycle, reliability
+from airside.analytics import lifecycle, purchasing, reliability
 from airside.concurrency import side_by_side
 from airside.operators.loading import absent_rows, conform
 from airside.operators.quality import duplicate_keys, require_none
@@ -91,6 +91,12 @@ def lcc_from_observed_reliability(spark: SparkSession, source_dir: str) -> DataF
     return lifecycle.npv_with_observed_reliability(_scenarios(spark, source_dir), observed)
 
 
+def lcc_from_fitted_escalation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each scenario's cost under the price rises that its supplier has really asked for."""
+    fitted = purchasing.price_escalation(Sources(spark, source_dir).read("contract_prices"))
+    return lifecycle.npv_with_fitted_escalation(_scenarios(spark, source_dir), fitted)
+
+
 def cheapest_supplier_option(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cheapest option per part and horizon, flagged where the lowest price misleads."""
     return lifecycle.cheapest_options(_scenarios(spark, source_dir))

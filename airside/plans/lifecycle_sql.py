@@ -3,7 +3,7 @@
 These add up the years one by one, where the library uses the closed form of the series.
 """
 
-from airside.plans.procurement_sql import PART_RELIABILITY
+from airside.plans.procurement_sql import PART_RELIABILITY, PRICE_ESCALATION
 
 
 def _yearly_costs(escalation: str = "annual_esc_pct") -> str:
@@ -99,6 +99,23 @@ FROM (
 WHERE {COSTABLE}
 """
 
+NPV_WITH_FITTED_ESCALATION = f"""
+WITH fits AS (
+    FROM ({PRICE_ESCALATION})
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY part_id, supplier_id ORDER BY price_rows DESC, currency
+    )
+)
+SELECT scenario_id, is_fitted, annual_esc_pct, {_npv()} AS npv_total_cost
+FROM (
+    SELECT s.* EXCLUDE (annual_esc_pct), annual_factor IS NOT NULL AS is_fitted,
+           coalesce(100 * annual_factor - 100, s.annual_esc_pct::DOUBLE) AS annual_esc_pct
+    FROM lcc_scenarios s
+    LEFT JOIN fits USING (part_id, supplier_id)
+)
+WHERE {COSTABLE}
+"""
+
 CHEAPEST_OPTIONS = f"""
 SELECT part_id, horizon_years, options, scenario_id, supplier_id, npv_total_cost, price_misleads
 FROM (

@@ -23,6 +23,7 @@ from airside.operators.loading import (
 from airside.operators.numbering import number_rows, with_unique_ids
 from airside.operators.rows import first_per_key, union_all
 from airside.sources import tables
+from airside.sources.literals import terminals
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 from airside.sources.scratch import materialize
@@ -100,6 +101,29 @@ def load_airport_operations(
     return union_all(side_by_side(spark, steps))
 
 
+def load_airlines_and_terminals(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Replace the two tables that flights point to, and return the airlines.
+
+    No source lists the airlines, so they are taken from the schedule. An airline's hub is the
+    airport that most of its flights come from; its name and alliance stay null.
+    """
+    mart = Mart(spark, target_dir)
+    mart.table(tables.TERMINALS).replace(terminals(spark))
+    rank = F.when(present("origin"), F.struct(-F.col("count"), "origin"))
+    airlines = (
+        Sources(spark, source_dir)
+        .read("flights")
+        .where(present("airline_code"))
+        .groupBy("airline_code", "origin")
+        .count()
+        .groupBy("airline_code")
+        .agg(F.min_by("origin", rank).alias("hub_airport"))
+    )
+    return load_batches(mart, tables.AIRLINES, airlines)
+
+
 def headers_of(rows: DataFrame, header_id: str, row_id: str) -> DataFrame:
     """One row per header that is repeated on detail rows, taken from its first detail row."""
     return first_per_key(rows.where(present(header_id)), [header_id], row_id)

@@ -121,3 +121,11 @@ SELECT row_number() OVER (
        ) AS scan_id, *
 FROM baggage_scans
 """
+
+AIRLINES_OF_THE_SCHEDULE = """
+SELECT airline_code, NULL::VARCHAR AS airline_name,
+       first(origin ORDER BY visits DESC, origin) AS hub_airport, NULL::VARCHAR AS alliance
+FROM (SELECT airline_code, origin, count(origin) AS visits FROM flights GROUP BY ALL)
+WHERE airline_code IS NOT NULL
+GROUP BY airline_code
+"""

@@ -19,9 +19,9 @@ from airside.operators.history import CHANGE_ORDER
 from airside.operators.loading import conform
 from airside.operators.rows import union_all
 from airside.operators.windows import previous, with_window
-from airside.sources.literals import literal_table
+from airside.sources.literals import TERMINAL_NAMES, terminals
 from airside.sources.raw import SCHEMAS, Sources
-from airside.sources.tables import FLIGHTS, TERMINAL_ROWS, TERMINALS
+from airside.sources.tables import FLIGHTS, TERMINALS
 
 
 def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def terminal_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every terminal of the airport with its number of flights, 0 if it has none."""
     counts = Sources(spark, source_dir).read("flights").groupBy("terminal_code").count()
     return (
-        literal_table(spark, TERMINAL_ROWS, TERMINALS.ddl)
+        terminals(spark)
         .join(counts, "terminal_code", "left")
         .select(*TERMINALS.columns, or_zero("count").alias("flights"))
     )
@@ -73,7 +73,7 @@ def terminal_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flights_at_unknown_terminals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flights whose terminal code needs correcting. A flight without one is not listed."""
-    is_known = F.col("terminal_code").isin([code for code, _ in TERMINAL_ROWS])
+    is_known = F.col("terminal_code").isin(*TERMINAL_NAMES)
     flights = Sources(spark, source_dir).read("flights")
     return flights.where(~is_known).select(*FLIGHT, "flight_number", "terminal_code", "stand")
 

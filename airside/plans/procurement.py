@@ -74,6 +74,11 @@ def store_supplier_performance(
     return table.replace(supplier_performance(spark, source_dir))
 
 
+def supplier_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the supply of each part depends on a single supplier."""
+    return purchasing.supplier_concentration(Sources(spark, source_dir).read("po_lines"))
+
+
 def price_period_faults(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gaps, overlaps and reversed periods in each contract's price list."""
     return purchasing.price_period_faults(Sources(spark, source_dir).read("contract_prices"))

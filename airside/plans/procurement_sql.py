@@ -167,3 +167,17 @@ WHERE part_id IS NOT NULL AND supplier_id IS NOT NULL AND unit_price > 0
 GROUP BY ALL
 HAVING max(effective_from) - min(effective_from) >= 365
 """
+
+SUPPLIER_CONCENTRATION = f"""
+SELECT part_id, count(*) AS suppliers,
+       first(supplier_id ORDER BY portion DESC, supplier_id) AS main_supplier_id,
+       max(portion) AS main_share, sum(portion * portion) AS concentration
+FROM (
+    SELECT part_id, supplier_id,
+           sum(quantity)::DOUBLE / (sum(sum(quantity)) OVER (PARTITION BY part_id))::DOUBLE AS portion
+    FROM po_lines
+    WHERE part_id IS NOT NULL AND {_IS_PURCHASE}
+    GROUP BY part_id, supplier_id
+)
+GROUP BY ALL
+"""

@@ -16,7 +16,7 @@ from airside.operators.loading import screen_values
 from airside.operators.rows import union_all
 from airside.plans.stability import scores_from_feed
 from airside.sources import tables
-from airside.sources.literals import literal_table
+from airside.sources.literals import terminals
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 
@@ -130,7 +130,7 @@ def check_foreign_keys(
         "part_id": sources.read("aircraft_parts"),
         "supplier_id": sources.read("suppliers"),
         "contract_id": sources.read("contract_prices").select("contract_id").distinct(),
-        "terminal_code": literal_table(spark, tables.TERMINAL_ROWS, tables.TERMINALS.ddl),
+        "terminal_code": terminals(spark),
     }
     children = {table: sources.read(table) for table in FOREIGN_KEYS}
     findings = []

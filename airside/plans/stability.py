@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from airside.analytics import flights, stability
 from airside.concurrency import side_by_side
 from airside.operators.quality import duplicate_keys, null_counts, require_none
-from airside.plans.flights import store_history
+from airside.plans.flights import store_history, stored_history
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 from airside.sources.scratch import materialize
-from airside.sources.tables import FLIGHT_HISTORY, FLIGHT_STABILITY, FLIGHTS_LIVE
+from airside.sources.tables import FLIGHT_STABILITY, FLIGHTS_LIVE
 
 AIRLINE_SCORECARD = "airline_scorecard"
 
@@ -53,16 +53,11 @@ def rescore_stored_history(
     points_per_change: float = stability.ScoreWeights.per_change,
     points_per_minute: float = stability.ScoreWeights.per_minute,
 ) -> DataFrame:
-    """Refresh the stored fact from the stored history, after a merge or under other weights.
-
-    If there is no history yet, it is first built from the change feed.
-    """
+    """Refresh the stored fact from the stored history, after a merge or under other weights."""
     mart = Mart(spark, target_dir)
-    history = mart.table(FLIGHT_HISTORY)
-    if not history.exists():
-        store_history(mart, Sources(spark, source_dir).read("flight_changes"))
+    history = stored_history(mart, Sources(spark, source_dir))
     weights = stability.ScoreWeights(per_change=points_per_change, per_minute=points_per_minute)
-    return refresh_fact(mart, stability.flight_stability(history.read(), weights))
+    return refresh_fact(mart, stability.flight_stability(history, weights))
 
 
 def airline_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:

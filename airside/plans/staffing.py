@@ -58,6 +58,13 @@ def plan_shift_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return shift_planning.plan_shift_changes(*_tasks_and_shifts(spark, source_dir))
 
 
+def short_rests(
+    spark: SparkSession, source_dir: str, min_hours: float = staffing.MIN_REST_HOURS
+) -> DataFrame:
+    """The shifts that start too soon after the same person's previous one, or during it."""
+    return staffing.short_rests(Sources(spark, source_dir).read("rosters"), min_hours)
+
+
 def assignment_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pairs of assignments that book one person on two flights at once."""
     return assignments.assignment_conflicts(Sources(spark, source_dir).read("rosters"))

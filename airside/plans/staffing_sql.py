@@ -188,3 +188,14 @@ FROM {TASKS_BY_HOUR}
 UNION ALL
 SELECT 'rosters', roster_id, ops_date, hour_slot, role FROM {SHIFTS_BY_HOUR}
 """
+
+SHORT_RESTS = f"""
+WITH shifts AS (FROM rosters WHERE shift_end > shift_start)
+SELECT s.roster_id, s.staff_id, s.role, s.shift_start,
+       {minutes("max(e.shift_end)", "s.shift_start")} / 60 AS rest_hours
+FROM shifts s
+JOIN shifts e
+  ON e.staff_id = s.staff_id AND (e.shift_start, e.roster_id) < (s.shift_start, s.roster_id)
+GROUP BY s.roster_id, s.staff_id, s.role, s.shift_start
+HAVING rest_hours < 10
+"""

@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airside.sources.tables import TERMINALS
+
+# The airport's terminals by code. No source system delivers them.
+TERMINAL_NAMES = {
+    "TN": "North terminal",
+    "TS": "South terminal",
+    "TE": "East terminal",
+    "TW": "West terminal",
+}
+
 
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str
@@ -25,3 +35,8 @@ def literal_table(
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def terminals(spark: SparkSession) -> DataFrame:
+    """The terminals table."""
+    return literal_table(spark, TERMINAL_NAMES.items(), TERMINALS.ddl)

@@ -31,14 +31,6 @@ TERMINALS = TableSpec(
     primary_key=("terminal_code",),
 )
 
-# The airport's terminals. No source system delivers them.
-TERMINAL_ROWS = (
-    ("TN", "North terminal"),
-    ("TS", "South terminal"),
-    ("TE", "East terminal"),
-    ("TW", "West terminal"),
-)
-
 FLIGHTS = TableSpec(
     "flights",
     (

@@ -4,9 +4,10 @@ import pytest
 
 from airside.analytics import flights, stability
 from airside.functions.times import moment
-from airside.operators.history import valid_at
+from airside.operators.history import history_faults, valid_at
 from airside.plans.flights import scd2_merge
 from airside.plans.flights_sql import FLIGHT_HISTORY
+from airside.sources.literals import literal_table
 from airside.sources.scratch import materialize
 from tests.support import DAY, assert_same_rows, at, run_sql, source_rows, tuples
 from tests.tangled import tangled_tables
@@ -82,3 +83,25 @@ def test_merging_a_batch_again_keeps_every_version(spark, tangled, tmp_path):
     assert tuples(once.select("merge_action").distinct()) == [("ADDED",), ("CHANGED",), ("KEPT",)]
     assert tuples(twice.select("merge_action").distinct()) == [("KEPT",)]
     assert_same_rows(twice.drop("merge_action"), once.drop("merge_action"))
+
+
+def test_the_audit_counts_each_kind_of_damage(spark):
+    # A history that is damaged on purpose; only flight 1 is sound.
+    versions = [
+        (1, 1, at("1:00"), at("2:00"), "INSERT"),
+        (1, 2, at("2:00"), None, "ETD_CHANGE"),
+        (2, 3, at("1:00"), None, "ETD_CHANGE"),
+        (3, 4, at("1:00"), at("1:30"), "INSERT"),
+        (3, 5, at("2:00"), at("3:00"), "ETD_CHANGE"),
+        (4, 6, at("1:00"), None, "INSERT"),
+        (4, 6, at("1:00"), None, "INSERT"),
+    ]
+    schema = "flight_id int, history_id int, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    history = literal_table(spark, versions, f"{schema}, change_reason string")
+
+    assert dict(tuples(history_faults(history, ["flight_id"]), "rule", "violations")) == {
+        "only the first version is an insert": 2,
+        "no version is stored twice": 1,
+        "a version ends where the next begins": 1,
+        "only the last version is open": 2,
+    }

@@ -47,11 +47,14 @@ STATEMENTS = {
     flights.classify_changes: flights_sql.CLASSIFIED_CHANGES,
     flights.scd2_history: flights_sql.FLIGHT_HISTORY,
     flights.scd2_merge: flights_sql.MERGED_HISTORY,
+    flights.audit_flight_history: flights_sql.FAULTLESS_HISTORY,
     flights.change_reason_summary: flights_sql.CHANGE_REASON_SUMMARY,
     flights.history_as_of: flights_sql.STATE_AT_TASK_START,
     flights.open_flights_board: flights_sql.OPEN_FLIGHTS_BOARD,
     flights.etd_net_shift: flights_sql.ETD_NET_SHIFT,
     flights.etd_estimate_error: flights_sql.ETD_ESTIMATE_ERROR,
+    flights.time_in_status: flights_sql.TIME_IN_STATUS,
+    flights.feed_lateness: flights_sql.FEED_LATENESS,
     stability.etd_change_metrics: stability_sql.ETD_CHANGE_METRICS,
     stability.flight_stability: stability_sql.FLIGHT_STABILITY,
     stability.rescore_stored_history: stability_sql.FLIGHT_STABILITY,
@@ -74,6 +77,7 @@ STATEMENTS = {
     staffing.staffing_coverage: staffing_sql.STAFFING_COVERAGE,
     staffing.understaffed_periods: staffing_sql.UNDERSTAFFED_PERIODS,
     staffing.peak_staff_demand: staffing_sql.PEAK_STAFF_DEMAND,
+    staffing.short_rests: staffing_sql.SHORT_RESTS,
     staffing.assignment_conflicts: staffing_sql.ASSIGNMENT_CONFLICTS,
     staffing.double_booking_clusters: staffing_sql.DOUBLE_BOOKING_CLUSTERS,
     staffing.requirement_fulfilment: staffing_sql.REQUIREMENT_FULFILMENT,
@@ -96,6 +100,7 @@ STATEMENTS = {
     procurement.part_cost_of_ownership: procurement_sql.COST_OF_OWNERSHIP,
     procurement.supplier_performance: procurement_sql.SUPPLIER_PERFORMANCE,
     procurement.store_supplier_performance: procurement_sql.SUPPLIER_PERFORMANCE,
+    procurement.supplier_concentration: procurement_sql.SUPPLIER_CONCENTRATION,
     procurement.price_period_faults: procurement_sql.PRICE_PERIOD_FAULTS,
     procurement.effective_contract_price: procurement_sql.EFFECTIVE_CONTRACT_PRICES,
     procurement.contract_price_leakage: procurement_sql.PRICE_LEAKAGE,
@@ -109,9 +114,11 @@ STATEMENTS = {
     lifecycle.lcc_cost_profile: lifecycle_sql.COST_PROFILE,
     lifecycle.lcc_npv_delta: lifecycle_sql.NPV_DELTA,
     lifecycle.lcc_from_observed_reliability: lifecycle_sql.NPV_WITH_OBSERVED_RELIABILITY,
+    lifecycle.lcc_from_fitted_escalation: lifecycle_sql.NPV_WITH_FITTED_ESCALATION,
     lifecycle.cheapest_supplier_option: lifecycle_sql.CHEAPEST_OPTIONS,
     lifecycle.lcc_sensitivity: lifecycle_sql.SENSITIVITY,
     loads.load_airport_operations: loads_sql.OPERATIONS_LOAD_COUNTS,
+    loads.load_airlines_and_terminals: loads_sql.AIRLINES_OF_THE_SCHEDULE,
     loads.load_procurement_tables: loads_sql.PROCUREMENT_LOAD_COUNTS,
     loads.load_with_key_lookup: loads_sql.MILESTONES_WITHOUT_IDS,
     loads.insert_if_absent: loads_sql.USAGE_AFTER_TWO_BATCHES,
