@@ -104,7 +104,7 @@ def double_booking_clusters(rosters: DataFrame) -> DataFrame:
 def requirement_fulfilment(
     requirements: DataFrame, flights: DataFrame, rosters: DataFrame
 ) -> DataFrame:
-    """For each task, the people assigned to its flight and role during it, and how many it lacks."""
+    """Per task, the people assigned to its flight and role during it, and how many it lacks."""
     duty, span = (*FLIGHT_NAME, "role"), ("needed_from", "needed_until")
     tasks = materialize(
         requirements.where("end_time > start_time")

@@ -120,7 +120,8 @@ def frequent_tags(scans: DataFrame, min_share: float = FREQUENT_TAG_SHARE) -> Da
     """
     tags = scans.select("bag_tag").where(present("bag_tag"))
     # Each task makes a sketch and one task merges them, so their number must not follow the files'.
-    sketch = tags.coalesce(shuffle_partitions(scans.sparkSession)).freqItems(["bag_tag"], min_share / 2)
+    tasks = shuffle_partitions(scans.sparkSession)
+    sketch = tags.coalesce(tasks).freqItems(["bag_tag"], min_share / 2)
     candidates = sketch.select(F.explode("bag_tag_freqItems").alias("bag_tag"))
     return (
         tags.join(F.broadcast(candidates), "bag_tag", "left_semi")

@@ -74,7 +74,9 @@ def apply_update_table(
     that orders them. A message applies to every flight that it matches.
     """
     live = live.select(*STATE_COLUMNS)
-    messages = updates.select(*on, "version_no", F.struct("delay_min", "status_code").alias("message"))
+    messages = updates.select(
+        *on, "version_no", F.struct("delay_min", "status_code").alias("message")
+    )
     start = live.withColumn("version_no", F.lit(0))
     return _replay(start.unionByName(live.join(messages, list(on)), allowMissingColumns=True))
 

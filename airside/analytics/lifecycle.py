@@ -171,7 +171,7 @@ def npv_with_fitted_escalation(scenarios: DataFrame, escalation: DataFrame) -> D
 
 
 def cheapest_options(scenarios: DataFrame) -> DataFrame:
-    """The cheapest scenario of each part and horizon, and whether another has a lower unit price."""
+    """The cheapest scenario per part and horizon, and whether another has a lower unit price."""
     choice = ["part_id", "horizon_years"]
     costed = _comparable(scenarios)
     least = costed.groupBy(*choice).agg(

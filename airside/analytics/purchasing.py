@@ -98,7 +98,9 @@ def price_period_faults(prices: DataFrame) -> DataFrame:
             F.when(gap > 0, gap.cast("int")).alias("gap_days"),
         )
     )
-    backwards = periods.where("until_day <= from_day").select(*row, F.lit("REVERSED").alias("fault"))
+    backwards = periods.where("until_day <= from_day").select(
+        *row, F.lit("REVERSED").alias("fault")
+    )
     return misfits.unionByName(backwards, allowMissingColumns=True)
 
 
@@ -155,11 +157,13 @@ def with_contract_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
 
 def price_leakage(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Per supplier, year and currency: what was bought without a contract price, or above it."""
-    needed = ("po_line_id", *PRICE_LIST, "po_date", "supplier_id", "currency", "quantity", "unit_price")
+    purchases = _purchases(lines).select(
+        "po_line_id", *PRICE_LIST, "po_date", "supplier_id", "currency", "quantity", "unit_price"
+    )
     agreed = F.when(F.col("contract_currency") == F.col("currency"), F.col("contract_price"))
     excess = F.col("unit_price") - agreed
     return (
-        with_contract_price(_purchases(lines).select(*needed), prices)
+        with_contract_price(purchases, prices)
         .groupBy("supplier_id", F.year("po_date").alias("year"), "currency")
         .agg(
             total_value().alias("spend"),

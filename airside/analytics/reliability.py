@@ -70,7 +70,8 @@ def maintenance_cost_per_hour(
 
     The life is the fleet's, so all suppliers of a part share it.
     """
-    lives = reliability.where("fh_per_failure != 0").join(parts.select("part_id", "part_number"), "part_id")
+    numbers = parts.select("part_id", "part_number")
+    lives = reliability.where("fh_per_failure != 0").join(numbers, "part_id")
     return (
         lookup(mean_prices(prices), lives, ["part_id"], "inner")
         .join(suppliers.select("supplier_id", "supplier_name"), "supplier_id")

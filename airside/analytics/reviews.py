@@ -30,7 +30,9 @@ def flight_operations_summary(
         )
     )
     staff = requirements.groupBy(*FLIGHT).agg(F.sum("required_staff").alias("required_staff"))
-    milestones = events.groupBy(*FLIGHT_NAME).agg(F.count_distinct("event_type").alias("milestones"))
+    milestones = events.groupBy(*FLIGHT_NAME).agg(
+        F.count_distinct("event_type").alias("milestones")
+    )
 
     summary = with_operating_date(flights).select(
         *FLIGHT,

@@ -173,7 +173,9 @@ def _plan_weeks(levels: DataFrame, movable: DataFrame, rules: ShiftRules) -> Dat
 
     # The groups are too small for Spark to spread them by itself, though each takes a while.
     tasks = shuffle_partitions(levels.sparkSession)
-    left, right = (t.repartition(tasks, "role", "week").groupBy("role", "week") for t in (stretches, patterns))
+    left, right = (
+        t.repartition(tasks, "role", "week").groupBy("role", "week") for t in (stretches, patterns)
+    )
     return left.cogroup(right).applyInPandas(plan, STEP_SCHEMA)
 
 

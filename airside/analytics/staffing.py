@@ -60,7 +60,7 @@ def _with_gap(slots: DataFrame) -> DataFrame:
 
 
 def slot_gaps(requirements: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Supply minus demand for every hour and role with a task. A null in either matches no shift."""
+    """Supply minus demand per hour and role with a task. A null in either matches no shift."""
     slots = staffing_demand(requirements).join(staffing_supply(rosters), list(SLOT), "left")
     return _with_gap(slots)
 
@@ -84,7 +84,7 @@ def staffing_status(gaps: DataFrame, critical_gap: int = CRITICAL_GAP) -> DataFr
 
 
 def with_hour_span(rows: DataFrame, start: str, end: str) -> DataFrame:
-    """The rows of positive length, with the clock hours they touch as ``[from_hour, until_hour)``."""
+    """The rows of positive length, with the hours they touch as ``[from_hour, until_hour)``."""
     return rows.where(F.col(end) > F.col(start)).withColumns(
         {"from_hour": hour_number(start), "until_hour": hour_number_after(end)}
     )
@@ -92,7 +92,10 @@ def with_hour_span(rows: DataFrame, start: str, end: str) -> DataFrame:
 
 def _edges(start: str, end: str, name: str) -> Column:
     """Generator of a span's two edges: ``sign`` 1 at its start and -1 at its end."""
-    edges = [F.struct(F.col(at).alias(name), F.lit(sign).alias("sign")) for at, sign in ((start, 1), (end, -1))]
+    edges = [
+        F.struct(F.col(at).alias(name), F.lit(sign).alias("sign"))
+        for at, sign in ((start, 1), (end, -1))
+    ]
     return F.inline(F.array(*edges))
 
 
@@ -149,7 +152,9 @@ def shortfall() -> Column:
 
 def staffing_coverage(levels: DataFrame) -> DataFrame:
     """Staff on shift minus staff needed, for every hour and role that a task touches."""
-    hours = explode_range(levels.where("tasks > 0"), F.col("from_hour"), F.col("until_hour") - 1, "hour")
+    hours = explode_range(
+        levels.where("tasks > 0"), F.col("from_hour"), F.col("until_hour") - 1, "hour"
+    )
     start = hour_start("hour")
     return _with_gap(hours.withColumns({"ops_date": date_of(start), "hour_slot": start}))
 

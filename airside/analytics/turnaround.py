@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from airside.analytics.flights import FLIGHT, FLIGHT_NAME, with_operating_date
 from airside.functions.columns import present
 from airside.functions.quantiles import minute_percentiles
-from airside.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_micros, minutes_between
+from airside.functions.times import (
+    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
+    epoch_micros,
+    minutes_between,
+)
 from airside.operators.joins import lookup
 from airside.operators.spans import overlapping_pairs
 

@@ -27,7 +27,8 @@ def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
                 parameters = list(inspect.signature(function).parameters)
                 if parameters[:2] == ["spark", "source_dir"] and not name.startswith("_"):
                     jobs[name] = function
@@ -61,16 +62,22 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--output", help="write the result to this new folder instead of showing it")
+    shared.add_argument(
+        "--output", help="write the result to this new folder instead of showing it"
+    )
     shared.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     shared.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    shared.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    shared.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
 
     parser = argparse.ArgumentParser(prog="airside")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in {**find_jobs(), "sql": sql}.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[shared], help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name, parents=[shared], help=about.splitlines()[0], description=about
+        )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)

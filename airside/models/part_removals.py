@@ -46,9 +46,9 @@ def forecast_part_removals(usage: DataFrame, cutoff: date) -> DataFrame:
     relative_rate = (F.col("past_removals") + PRIOR_REMOVALS) / (
         F.col("past_hours") * F.col("fleet_rate") + PRIOR_REMOVALS
     )
-    expected = F.col("fh") * F.col("fleet_rate") * relative_rate
+    expected = F.round(F.col("fh") * F.col("fleet_rate") * relative_rate, DECIMALS)
     return (
         parts.where(present("fh"))
         .withColumn("fleet_rate", fleet_rate)
-        .select("part_id", "fh", "actual_removals", F.round(expected, DECIMALS).alias("expected_removals"))
+        .select("part_id", "fh", "actual_removals", expected.alias("expected_removals"))
     )

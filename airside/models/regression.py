@@ -41,7 +41,9 @@ def fit_linear(
     return sum(terms, F.lit(round(intercept, DECIMALS)))
 
 
-def _coefficients(cells: DataFrame, names: list[str], family: str) -> tuple[float, dict[str, float]]:
+def _coefficients(
+    cells: DataFrame, names: list[str], family: str
+) -> tuple[float, dict[str, float]]:
     facts = cells.agg(
         or_zero(F.sum("weight")).alias("rows"),
         or_zero(F.sum(F.col("weight") * F.col("label"))).alias("total"),

@@ -37,7 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    ]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lower"))
         .groupBy("node")
@@ -46,7 +49,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
-    for end in "ab":
+    for end in ("a", "b"):
         edges = edges.join(move.toDF(end, f"new_{end}"), end)
     return (
         edges.where(F.col("new_a") != F.col("new_b"))

@@ -34,7 +34,9 @@ def _solve_directly(steps: DataFrame, states: list) -> DataFrame:
     index = {state: position for position, state in enumerate(states)}
     table = steps.toArrow()
     rows = np.array([index[state] for state in table["state"].to_pylist()], dtype=int)
-    columns = np.array([index.get(state, -1) for state in table["next_state"].to_pylist()], dtype=int)
+    columns = np.array(
+        [index.get(state, -1) for state in table["next_state"].to_pylist()], dtype=int
+    )
     times, goes_on = table["times"].to_numpy(), columns >= 0
 
     equations = np.diag(np.bincount(rows, times, len(states)))
@@ -54,7 +56,9 @@ def _iterate(steps: DataFrame, tolerance: float) -> DataFrame:
     # A step that stays in its state adds cost but no progress, so it is solved for at once.
     steps = steps.withColumn("times", F.when(leaves, F.col("times")).otherwise(0))
     departures = F.sum("times")
-    estimate = steps.groupBy("state").agg(F.lit(0.0).alias("expected"), F.lit(1.0).alias("under_way"))
+    estimate = steps.groupBy("state").agg(
+        F.lit(0.0).alias("expected"), F.lit(1.0).alias("under_way")
+    )
     for _ in range(MAX_PASSES):
         onward = lookup(steps, estimate.withColumnRenamed("state", "next_state"), ["next_state"])
         cost = F.sum(F.col("cost") + F.col("times") * or_zero("expected"))

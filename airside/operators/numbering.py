@@ -67,9 +67,10 @@ def explode_range(
     Long ranges are dealt out to the tasks in chunks instead of being built as one array.
     """
     chunk_start = F.col("_chunk_start")
+    chunk_end = F.least(chunk_start + chunk - 1, last)
     return (
         rows.withColumn("_chunk_start", F.explode(F.sequence(first, last, F.lit(chunk))))
         .repartition(shuffle_partitions(rows.sparkSession), "_chunk_start")
-        .withColumn(name, F.explode(F.sequence(chunk_start, F.least(chunk_start + chunk - 1, last))))
+        .withColumn(name, F.explode(F.sequence(chunk_start, chunk_end)))
         .drop("_chunk_start")
     )

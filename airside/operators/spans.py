@@ -3,8 +3,8 @@
 The joins take whole numbers on one axis, and a ``cell`` of about the length of a usual span. They
 divide the axis into cells and join on key and cell, so a row meets only the rows near it and a hot
 key is spread over the cluster. Unusually long spans move to coarser grids, so that none is repeated
-more than about ``GRID_FACTOR`` times. Each pair is found once. Other than the key, the two tables of
-a join share no column name.
+more than about ``GRID_FACTOR`` times. Each pair is found once. Other than the key, the two tables
+of a join share no column name.
 """
 
 from collections.abc import Sequence
@@ -86,7 +86,9 @@ def overlap_join(
     left, left_widths = _on_own_grid(left, left_span, cell)
     right, right_widths = _on_own_grid(right, right_span, cell)
 
-    def in_both_parts(rows: DataFrame, span: Span, other_widths: Column, is_left: bool) -> DataFrame:
+    def in_both_parts(
+        rows: DataFrame, span: Span, other_widths: Column, is_left: bool
+    ) -> DataFrame:
         start, end = map(F.col, span)
         grids = F.posexplode(F.concat(F.array("_width"), other_widths)).alias("_grid", "_width")
         as_span = F.col("_grid") == 0

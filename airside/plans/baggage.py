@@ -47,7 +47,9 @@ def incident_last_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 def scans_by_flight_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scans by the status their flight had then, which shows bags handled after it had gone."""
     sources = Sources(spark, source_dir)
-    return baggage.scans_by_flight_status(sources.read("baggage_scans"), sources.read("flight_changes"))
+    return baggage.scans_by_flight_status(
+        sources.read("baggage_scans"), sources.read("flight_changes")
+    )
 
 
 def bag_route_transitions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ BAG_READS = f"""
 SELECT *, lead(location) OVER trail AS next_location,
        {minutes("scan_time", "lead(scan_time) OVER trail")} AS leg_min
 FROM (SELECT DISTINCT flight_id, bag_tag, scan_time, location FROM baggage_scans)
-WHERE flight_id IS NOT NULL AND bag_tag IS NOT NULL AND scan_time IS NOT NULL AND location IS NOT NULL
+WHERE flight_id IS NOT NULL AND bag_tag IS NOT NULL AND scan_time IS NOT NULL
+  AND location IS NOT NULL
 WINDOW trail AS (PARTITION BY flight_id, bag_tag ORDER BY scan_time, location)
 """
 

@@ -85,21 +85,28 @@ def scd2_merge(
 def stored_history(mart: Mart, sources: Sources) -> DataFrame:
     """The mart's history. If there is none yet, it is first built from the change feed."""
     history = mart.table(FLIGHT_HISTORY)
-    return history.read() if history.exists() else store_history(mart, sources.read("flight_changes"))
+    if history.exists():
+        return history.read()
+    return store_history(mart, sources.read("flight_changes"))
 
 
 def audit_flight_history(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Check that merges and streams have left the stored history without gaps or overlaps."""
-    return history_faults(stored_history(Mart(spark, target_dir), Sources(spark, source_dir)), FLIGHT)
+    history = stored_history(Mart(spark, target_dir), Sources(spark, source_dir))
+    return history_faults(history, FLIGHT)
 
 
 def classify_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The audit trail: each distinct change with its time, its author and its one reason."""
     history = flights.flight_history(Sources(spark, source_dir).read("flight_changes"))
     return history.selectExpr(
-        "history_id AS change_seq", *FLIGHT, "valid_from AS change_ts", "changed_by", "change_reason"
+        "history_id AS change_seq",
+        *FLIGHT,
+        "valid_from AS change_ts",
+        "changed_by",
+        "change_reason",
     )
 
 

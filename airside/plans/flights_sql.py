@@ -11,7 +11,8 @@ OP_DATE = "CAST(coalesce(std, sta) AS DATE)"
 # Each distinct change with its number within its flight, counted from both ends.
 VERSIONS = """(
     SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY change_ts, change_seq) AS n,
-           row_number() OVER (PARTITION BY flight_id ORDER BY change_ts DESC, change_seq DESC) AS age
+           row_number() OVER (PARTITION BY flight_id ORDER BY change_ts DESC, change_seq DESC)
+               AS age
     FROM (SELECT DISTINCT * FROM flight_changes)
 )"""
 
@@ -26,7 +27,8 @@ WHERE {OP_DATE} IS NOT NULL AND flight_number || airline_code || origin || desti
 
 UNSTAMPED_FLIGHT_UPDATES = """
 WITH prefixes AS (
-    SELECT *, CAST(unnest(range(coalesce(len(updates), 0) + 1)) AS INTEGER) AS version_no FROM flights
+    SELECT *, CAST(unnest(range(coalesce(len(updates), 0) + 1)) AS INTEGER) AS version_no
+    FROM flights
 )
 SELECT flight_id, version_no, flight_number,
        std + to_minutes(coalesce(list_sum([u.delay_min FOR u IN updates[1:version_no]]), 0)::BIGINT)

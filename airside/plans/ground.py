@@ -25,7 +25,9 @@ def turnaround_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
 def turnaround_phases_by_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per airline, which handling phases run longer when flights leave late."""
     sources = Sources(spark, source_dir)
-    return turnaround.phases_by_punctuality(sources.read("flights"), sources.read("turnaround_events"))
+    return turnaround.phases_by_punctuality(
+        sources.read("flights"), sources.read("turnaround_events")
+    )
 
 
 def departure_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:

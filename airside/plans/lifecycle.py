@@ -40,11 +40,15 @@ def lcc_npv(spark: SparkSession, source_dir: str, target_dir: str | None = None)
     return side_by_side(spark, steps)[0]
 
 
-def store_lcc_report(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def store_lcc_report(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Replace the stored supplier comparison, clustered by part number and supplier name."""
     sources, mart = Sources(spark, source_dir), Mart(spark, target_dir)
     scenarios = sources.read("lcc_scenarios")
-    report = lifecycle.npv_report(scenarios, sources.read("aircraft_parts"), sources.read("suppliers"))
+    report = lifecycle.npv_report(
+        scenarios, sources.read("aircraft_parts"), sources.read("suppliers")
+    )
     steps = [
         lambda: mart.table(LCC_REPORT).replace(report),
         lambda: _set_aside_uncostable(mart, LCC_REPORT.name, scenarios),

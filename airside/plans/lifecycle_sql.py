@@ -57,7 +57,8 @@ FROM (SELECT *, unnest(range(1, horizon_years + 1)) AS y FROM lcc_scenarios WHER
 """
 
 CASH_FLOWS = f"""
-SELECT * EXCLUDE (scenario_name, discount_factor, discounted_total_cost) FROM ({DISCOUNTED_SCHEDULE})
+SELECT * EXCLUDE (scenario_name, discount_factor, discounted_total_cost)
+FROM ({DISCOUNTED_SCHEDULE})
 """
 
 COST_PROFILE = f"""

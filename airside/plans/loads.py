@@ -41,12 +41,16 @@ Screen = Callable[[DataFrame], Screened]
 
 
 def _load(
-    mart: Mart, table: str, rows: DataFrame, screen: Screen | None, store: Callable[[DataFrame], DataFrame]
+    mart: Mart,
+    table: str,
+    rows: DataFrame,
+    screen: Screen | None,
+    store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Store the rows that pass ``screen`` and keep the others aside.
 
-    Returns one row with the table's ``rows_in``, ``rows_loaded`` and ``rows_rejected``, the last two
-    counted from what was written.
+    Returns one row with the table's ``rows_in``, ``rows_loaded`` and ``rows_rejected``, the last
+    two counted from what was written.
     """
     if screen is None:
         counted = {"rows_loaded": store(rows), "rows_rejected": rows.limit(0)}

@@ -63,7 +63,8 @@ def _judged(rows: str, own_id: str = "0", key: str = "NULL", *parents: str) -> s
     return f"""
     SELECT *, CASE WHEN NOT has_parents THEN 'rejected'
                    WHEN {key} IS NULL THEN 'loaded'
-                   WHEN {own_id} = min({own_id}) OVER (PARTITION BY has_parents, {key}) THEN 'loaded'
+                   WHEN {own_id} = min({own_id}) OVER (PARTITION BY has_parents, {key})
+                       THEN 'loaded'
                    ELSE 'skipped' END AS fate
     FROM (SELECT *, {" AND ".join(checks) or "true"} AS has_parents FROM {rows})
     """
@@ -83,7 +84,9 @@ _FATES = {
         "part_usage_monthly", "report_id", "part_id || ' ' || year_month", "part_id"
     ),
     "interruptions": _judged(_INTERRUPTIONS, "0", "NULL", "part_id"),
-    "lcc_scenarios": _judged("lcc_scenarios", "scenario_id", "scenario_name", "part_id", "supplier_id"),
+    "lcc_scenarios": _judged(
+        "lcc_scenarios", "scenario_id", "scenario_name", "part_id", "supplier_id"
+    ),
 }
 
 PROCUREMENT_LOAD_COUNTS = (

@@ -56,7 +56,7 @@ def departure_timetable(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schedule_as_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The schedule as the inserts that open a change feed, stamped with this run's time and user."""
+    """The schedule as the inserts that open a change feed, with this run's time and user."""
     inserts = stamped(initial_state(Sources(spark, source_dir).read("flights")))
     return inserts.select(*FLIGHT, *FLIGHT_NAME, "etd", "status_code", "change_ts", "changed_by")
 
@@ -112,7 +112,9 @@ def flight_delays(spark: SparkSession, source_dir: str) -> DataFrame:
 def announced_departures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each flight's departure time once all of its airline's delay messages are added up."""
     delays = F.col("updates.delay_min")
-    total = F.aggregate(delays, F.lit(0).cast("long"), lambda so_far, delay: so_far + or_zero(delay))
+    total = F.aggregate(
+        delays, F.lit(0).cast("long"), lambda so_far, delay: so_far + or_zero(delay)
+    )
     flights = Sources(spark, source_dir).read("flights")
     return flights.select(*FLIGHT, "std", or_zero(total).alias("delay_min")).withColumn(
         "announced_etd", add_minutes("std", "delay_min")
@@ -131,15 +133,18 @@ def best_known_times(spark: SparkSession, source_dir: str) -> DataFrame:
 def off_schedule_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The changes that leave an estimate away from the schedule, or withdrawn."""
     changes = Sources(spark, source_dir).read("flight_changes")
-    return changes.where(differs("etd", "std")).select("change_seq", *FLIGHT, "std", "etd").distinct()
+    off_schedule = changes.where(differs("etd", "std"))
+    return off_schedule.select("change_seq", *FLIGHT, "std", "etd").distinct()
 
 
 def estimate_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every change that replaced or withdrew an estimate, with the old one and the move."""
-    changes = Sources(spark, source_dir).read("flight_changes").select(*FLIGHT, *CHANGE_ORDER, "etd")
+    changes = Sources(spark, source_dir).read("flight_changes")
+    measures = {"previous_etd": previous("etd")}
     return (
-        with_window(changes, FLIGHT, CHANGE_ORDER, {"previous_etd": previous("etd")}, drop_repeats=True)
+        with_window(changes, FLIGHT, CHANGE_ORDER, measures, drop_repeats=True)
         .where(present("previous_etd") & differs("etd", "previous_etd"))
+        .select(*FLIGHT, *CHANGE_ORDER, "etd", "previous_etd")
         .withColumn("move_min", minutes_between("previous_etd", "etd"))
     )
 

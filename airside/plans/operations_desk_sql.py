@@ -19,7 +19,9 @@ SELECT flight_id, flight_number, {OP_DATE} AS op_date, origin || '-' || destinat
 FROM flights
 """
 
-DEPARTURE_TIMETABLE = "SELECT std, flight_id, flight_number, destination, terminal_code FROM flights"
+DEPARTURE_TIMETABLE = """
+SELECT std, flight_id, flight_number, destination, terminal_code FROM flights
+"""
 
 # Leaves out the columns that hold the time and the user of the run.
 UNSTAMPED_SCHEDULE_CHANGES = f"""
@@ -31,7 +33,8 @@ WHERE version_no = 0
 
 TERMINAL_TRAFFIC = """
 SELECT terminal_code, side || ' terminal' AS description, count(flight_id) AS flights
-FROM (VALUES ('TN', 'North'), ('TS', 'South'), ('TE', 'East'), ('TW', 'West')) t(terminal_code, side)
+FROM (VALUES ('TN', 'North'), ('TS', 'South'), ('TE', 'East'), ('TW', 'West'))
+    t(terminal_code, side)
 LEFT JOIN flights USING (terminal_code)
 GROUP BY ALL
 """
@@ -44,7 +47,8 @@ WHERE terminal_code NOT IN ('TN', 'TS', 'TE', 'TW')
 
 RUNWAY_MOVEMENTS = """
 FROM (
-    SELECT flight_id, unnest(['ARRIVAL', 'DEPARTURE']) AS movement, unnest([ata, atd]) AS movement_time
+    SELECT flight_id, unnest(['ARRIVAL', 'DEPARTURE']) AS movement,
+           unnest([ata, atd]) AS movement_time
     FROM flights
 )
 WHERE movement_time IS NOT NULL
@@ -120,7 +124,9 @@ SELECT roster_id, position, staff_id, greatest(assigned_start, shift_start) AS w
 FROM {ASSIGNMENTS}
 """
 
-TERMINAL_HEADCOUNT = "SELECT terminal, role, count(DISTINCT staff_id) AS people FROM rosters GROUP BY ALL"
+TERMINAL_HEADCOUNT = """
+SELECT terminal, role, count(DISTINCT staff_id) AS people FROM rosters GROUP BY ALL
+"""
 
 DAILY_SCAN_VOLUME = """
 SELECT scan_time::DATE AS scan_date, count(*) AS scans FROM baggage_scans GROUP BY ALL

@@ -47,10 +47,10 @@ def maintenance_cost_per_hour(
     """
     sources = Sources(spark, source_dir)
     lives = materialize(reliability.part_reliability(counted_usage(sources)))
-    Mart(spark, target_dir).warn_of("removals_without_hours", reliability.removals_without_hours(lives))
-    return reliability.maintenance_cost_per_hour(
-        lives, sources.read("contract_prices"), sources.read("aircraft_parts"), sources.read("suppliers")
-    )
+    unflown = reliability.removals_without_hours(lives)
+    Mart(spark, target_dir).warn_of("removals_without_hours", unflown)
+    prices, parts, suppliers = map(sources.read, ("contract_prices", "aircraft_parts", "suppliers"))
+    return reliability.maintenance_cost_per_hour(lives, prices, parts, suppliers)
 
 
 def part_cost_of_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,8 +87,11 @@ def price_period_faults(spark: SparkSession, source_dir: str) -> DataFrame:
 def effective_contract_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order line with the contract price in force on its order date."""
     sources = Sources(spark, source_dir)
-    lines = sources.read("po_lines").select("po_line_id", "contract_id", "part_id", "po_date", "unit_price")
-    return purchasing.with_contract_price(lines, sources.read("contract_prices")).drop("contract_id")
+    lines = sources.read("po_lines").select(
+        "po_line_id", "contract_id", "part_id", "po_date", "unit_price"
+    )
+    priced = purchasing.with_contract_price(lines, sources.read("contract_prices"))
+    return priced.drop("contract_id")
 
 
 def contract_price_leakage(spark: SparkSession, source_dir: str) -> DataFrame:

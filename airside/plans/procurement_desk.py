@@ -39,7 +39,10 @@ def invoice_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     value = purchasing.line_value()
     lines = Sources(spark, source_dir).read("po_lines")
     return lines.select(
-        "po_line_id", "currency", F.abs(F.round(value, 2)).alias("amount"), (value < 0).alias("is_credit")
+        "po_line_id",
+        "currency",
+        F.abs(F.round(value, 2)).alias("amount"),
+        (value < 0).alias("is_credit"),
     )
 
 
@@ -81,9 +84,12 @@ def net_contract_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 def contract_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each contract with a fixed term, once for every calendar year in which it runs."""
     prices = Sources(spark, source_dir).read("contract_prices")
-    contracts = headers_of(prices, "contract_id", "contract_price_id").where("end_date >= start_date")
     years = F.sequence(F.year("start_date"), F.year("end_date"))
-    return contracts.select("contract_id", "supplier_id", F.explode(years).alias("year"))
+    return (
+        headers_of(prices, "contract_id", "contract_price_id")
+        .where("end_date >= start_date")
+        .select("contract_id", "supplier_id", F.explode(years).alias("year"))
+    )
 
 
 def fleet_usage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,8 +169,8 @@ def final_year_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     model = CostModel.of_scenario()
     price = model.unit_price_in(model.years)
     discount = F.pow(F.col("discount_rate").cast("double") + 1, -model.years)
-    scenarios = lifecycle.screen_scenarios(Sources(spark, source_dir).read("lcc_scenarios")).accepted
-    return scenarios.select(
+    scenarios = Sources(spark, source_dir).read("lcc_scenarios")
+    return lifecycle.screen_scenarios(scenarios).accepted.select(
         "scenario_id", price.alias("final_price"), (price * discount).alias("discounted_price")
     )
 

@@ -19,7 +19,8 @@ FROM po_lines
 """
 
 INVOICE_AMOUNTS = """
-SELECT po_line_id, currency, abs(round(quantity::DECIMAL(20,2) * unit_price, 2))::DECIMAL(24,2) AS amount,
+SELECT po_line_id, currency,
+       abs(round(quantity::DECIMAL(20,2) * unit_price, 2))::DECIMAL(24,2) AS amount,
        sign(quantity) * sign(unit_price) < 0 AS is_credit
 FROM po_lines
 """
@@ -41,13 +42,15 @@ GROUP BY ALL
 
 NET_CONTRACT_PRICES = """
 SELECT contract_price_id, currency,
-       (unit_price::DECIMAL(20,4) * (100 - coalesce(discount_pct, 0)) * 0.01)::DECIMAL(22,8) AS net_price,
+       (unit_price::DECIMAL(20,4) * (100 - coalesce(discount_pct, 0)) * 0.01)::DECIMAL(22,8)
+           AS net_price,
        net_price::DOUBLE / nullif(warranty_months, 0) AS net_per_warranty_month
 FROM contract_prices
 """
 
 CONTRACT_YEARS = f"""
-SELECT contract_id, supplier_id, unnest(range(year(start_date), year(end_date) + 1))::INTEGER AS year
+SELECT contract_id, supplier_id,
+       unnest(range(year(start_date), year(end_date) + 1))::INTEGER AS year
 FROM {headers("contract_prices", "contract_id", "contract_price_id")}
 WHERE end_date >= start_date
 """
@@ -68,7 +71,8 @@ GROUP BY ALL
 """
 
 SCENARIO_PRICE_REVIEW = """
-SELECT scenario_id, part_number, supplier_name, base_unit_price, avg(unit_price)::DOUBLE AS avg_price
+SELECT scenario_id, part_number, supplier_name, base_unit_price,
+       avg(unit_price)::DOUBLE AS avg_price
 FROM lcc_scenarios
 JOIN contract_prices USING (part_id, supplier_id)
 JOIN aircraft_parts USING (part_id)
@@ -86,13 +90,15 @@ GROUP BY scenario_id, s.part_id, s.supplier_id
 """
 
 STORABLE_DISCOUNT_RATES = """
-SELECT scenario_id, CASE WHEN abs(discount_rate) < 10 THEN discount_rate END::DECIMAL(5,4) AS stored_rate,
+SELECT scenario_id,
+       CASE WHEN abs(discount_rate) < 10 THEN discount_rate END::DECIMAL(5,4) AS stored_rate,
        stored_rate::DOUBLE * 100 AS rate_pct
 FROM lcc_scenarios
 """
 
 FINAL_YEAR_PRICES = f"""
-SELECT scenario_id, unit_price_year AS final_price, unit_price_year * discount_factor AS discounted_price
+SELECT scenario_id, unit_price_year AS final_price,
+       unit_price_year * discount_factor AS discounted_price
 FROM ({DISCOUNTED_SCHEDULE})
 QUALIFY year = max(year) OVER (PARTITION BY scenario_id)
 """

@@ -108,7 +108,8 @@ WITH periods AS (
     SELECT *, (SELECT max(last_day) FROM periods e
                WHERE e.contract_id = p.contract_id AND e.part_id = p.part_id
                  AND e.last_day >= e.effective_from
-                 AND (e.effective_from, e.contract_price_id) < (p.effective_from, p.contract_price_id)
+                 AND (e.effective_from, e.contract_price_id)
+                     < (p.effective_from, p.contract_price_id)
               ) AS reach
     FROM periods p
 )
@@ -133,7 +134,8 @@ _PRICED_LINES = """(
 )"""
 
 EFFECTIVE_CONTRACT_PRICES = f"""
-SELECT po_line_id, part_id, po_date, unit_price, contract_price_id, contract_price, contract_currency
+SELECT po_line_id, part_id, po_date, unit_price, contract_price_id, contract_price,
+       contract_currency
 FROM {_PRICED_LINES}
 """
 
@@ -141,7 +143,8 @@ PRICE_LEAKAGE = f"""
 SELECT supplier_id, year(po_date)::INTEGER AS year, currency, {total("unit_price")} AS spend,
        {total("unit_price", "contract_price IS NULL OR contract_currency <> currency")}
            AS unpriced_spend,
-       {total("greatest(unit_price - contract_price, 0)", "contract_currency = currency")} AS overpaid
+       {total("greatest(unit_price - contract_price, 0)", "contract_currency = currency")}
+           AS overpaid
 FROM {_PRICED_LINES}
 WHERE {_IS_PURCHASE}
 GROUP BY ALL
@@ -149,9 +152,11 @@ GROUP BY ALL
 
 OPEN_ORDER_BACKLOG = f"""
 WITH month_ends AS (
-    SELECT last_day(unnest(range(DATE '2023-01-01', DATE '2026-04-01', INTERVAL 1 MONTH))) AS month_end
+    SELECT last_day(unnest(range(DATE '2023-01-01', DATE '2026-04-01', INTERVAL 1 MONTH)))
+        AS month_end
 )
-SELECT supplier_id, currency, month_end, count(*) AS open_lines, {total("unit_price")} AS open_value,
+SELECT supplier_id, currency, month_end, count(*) AS open_lines,
+       {total("unit_price")} AS open_value,
        count(*) FILTER (promised_date < month_end) AS overdue_lines
 FROM po_lines
 JOIN month_ends ON po_date <= month_end AND coalesce(delivered_date, DATE 'infinity') > month_end
@@ -174,7 +179,8 @@ SELECT part_id, count(*) AS suppliers,
        max(portion) AS main_share, sum(portion * portion) AS concentration
 FROM (
     SELECT part_id, supplier_id,
-           sum(quantity)::DOUBLE / (sum(sum(quantity)) OVER (PARTITION BY part_id))::DOUBLE AS portion
+           sum(quantity)::DOUBLE / (sum(sum(quantity)) OVER (PARTITION BY part_id))::DOUBLE
+               AS portion
     FROM po_lines
     WHERE part_id IS NOT NULL AND {_IS_PURCHASE}
     GROUP BY part_id, supplier_id

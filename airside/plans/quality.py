@@ -48,7 +48,14 @@ FOREIGN_KEYS = {
 
 # Columns that people type or scanners read, and that can therefore exceed their declared limits.
 LIMITED_COLUMNS = {
-    tables.FLIGHTS: ("flight_number", "airline_code", "origin", "destination", "terminal_code", "stand"),
+    tables.FLIGHTS: (
+        "flight_number",
+        "airline_code",
+        "origin",
+        "destination",
+        "terminal_code",
+        "stand",
+    ),
     tables.TURNAROUND_EVENTS: ("event_type", "source"),
     tables.BAGGAGE_SCANS: ("bag_tag", "scan_type", "location"),
     tables.ROSTERS: ("staff_name", "role", "terminal"),
@@ -181,6 +188,6 @@ def mart_health(sources: Sources, fact: DataFrame) -> DataFrame:
 
 
 def health_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the mart's health checks and report each as passed or failed. A failure raises nothing."""
+    """Report each of the mart's health checks as passed or failed. A failure raises nothing."""
     sources = Sources(spark, source_dir)
     return mart_health(sources, scores_from_feed(sources))

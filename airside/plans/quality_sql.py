@@ -26,7 +26,8 @@ FROM (
     UNION ALL
     SELECT 'aircraft_parts', part_number, NULL, NULL FROM aircraft_parts
     UNION ALL
-    SELECT 'lcc_scenarios', scenario_name, NULL, NULL FROM lcc_scenarios WHERE scenario_name IS NOT NULL
+    SELECT 'lcc_scenarios', scenario_name, NULL, NULL
+    FROM lcc_scenarios WHERE scenario_name IS NOT NULL
     UNION ALL
     SELECT 'part_usage_monthly', NULL, part_id, year_month FROM part_usage_monthly
     UNION ALL
@@ -106,7 +107,8 @@ FROM (
     SELECT 'flight_count' AS check_name, (SELECT count(*) FROM flights) AS expected,
            (SELECT count(DISTINCT flight_id) FROM flight_changes) AS actual
     UNION ALL
-    SELECT 'scenario_count', count(*), count(DISTINCT scenario_name) + count(*) - count(scenario_name)
+    SELECT 'scenario_count', count(*),
+           count(DISTINCT scenario_name) + count(*) - count(scenario_name)
     FROM lcc_scenarios
     UNION ALL
     SELECT 'catch_all_stability', 100, first(stability_score ORDER BY flight_id)

@@ -36,7 +36,8 @@ GROUP BY ALL
 """
 
 STABILITY_RANKING = f"""
-SELECT row_number() OVER (ORDER BY stability_score, op_date, flight_number, flight_id) AS position, *
+SELECT row_number() OVER (ORDER BY stability_score, op_date, flight_number, flight_id) AS position,
+       *
 FROM ({FLIGHT_STABILITY})
 """
 

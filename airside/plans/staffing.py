@@ -39,7 +39,8 @@ def staffing_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staffing_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staff needed against staff on shift in every hour that a task spans."""
-    return staffing.staffing_coverage(staffing.staffing_levels(*_tasks_and_shifts(spark, source_dir)))
+    levels = staffing.staffing_levels(*_tasks_and_shifts(spark, source_dir))
+    return staffing.staffing_coverage(levels)
 
 
 def understaffed_periods(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def double_booking_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def requirement_fulfilment(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each flight task, whether enough people were assigned to it."""
     tasks, shifts = _tasks_and_shifts(spark, source_dir)
-    return assignments.requirement_fulfilment(tasks, Sources(spark, source_dir).read("flights"), shifts)
+    flights = Sources(spark, source_dir).read("flights")
+    return assignments.requirement_fulfilment(tasks, flights, shifts)
 
 
 def staff_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,7 +102,9 @@ def write_staffing_tables(
         layout = Layout("ops_date", sort_by=("hour_slot", "role", row_id), clustered=True)
         rows = staffing.with_time_buckets(sources.read(name), start)
         stored = mart.table(f"{name}_by_hour", layout).replace(rows)
-        return stored.select(F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"), *staffing.SLOT)
+        return stored.select(
+            F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"), *staffing.SLOT
+        )
 
     steps = [
         lambda: store("flight_task_requirements", "req_id", "start_time"),

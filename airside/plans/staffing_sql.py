@@ -4,7 +4,9 @@ from airside.plans.flights_sql import OP_DATE, minutes
 
 
 def _by_start_hour(table: str, start: str) -> str:
-    return f"(SELECT *, {start}::DATE AS ops_date, date_trunc('hour', {start}) AS hour_slot FROM {table})"
+    return f"""(
+        SELECT *, {start}::DATE AS ops_date, date_trunc('hour', {start}) AS hour_slot FROM {table}
+    )"""
 
 
 def _by_touched_hour(table: str, start: str, end: str) -> str:
@@ -21,7 +23,8 @@ SHIFTS_BY_HOUR = _by_start_hour("rosters", "shift_start")
 ASSIGNMENTS = """(
     SELECT roster_id, staff_id, shift_start, shift_end, position, entry.*
     FROM (
-        SELECT *, unnest(assignments) AS entry, generate_subscripts(assignments, 1)::INTEGER AS position
+        SELECT *, unnest(assignments) AS entry,
+               generate_subscripts(assignments, 1)::INTEGER AS position
         FROM rosters
     )
 )"""
@@ -155,7 +158,8 @@ WITH shifts AS (
     FROM rosters
     WHERE staff_id IS NOT NULL AND shift_end > shift_start
 ), spans AS (
-    SELECT staff_id, week_start, false AS is_task, shift_start AS opens, shift_end AS closes FROM shifts
+    SELECT staff_id, week_start, false AS is_task, shift_start AS opens, shift_end AS closes
+    FROM shifts
     UNION
     SELECT s.staff_id, week_start, true,
            greatest(assigned_start, s.shift_start), least(assigned_end, s.shift_end)
@@ -176,7 +180,8 @@ WITH shifts AS (
 SELECT *, assigned_min / rostered_min AS utilization
 FROM (SELECT staff_id, week_start, count(*) AS shifts FROM shifts GROUP BY ALL)
 JOIN (
-    SELECT staff_id, week_start, sum(length) AS rostered_min, sum(if(on_task, length, 0)) AS assigned_min
+    SELECT staff_id, week_start, sum(length) AS rostered_min,
+           sum(if(on_task, length, 0)) AS assigned_min
     FROM covered
     GROUP BY ALL
 ) USING (staff_id, week_start)

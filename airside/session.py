@@ -19,7 +19,8 @@ SETTINGS = {
 
 def start_session(name: str = "airside", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. ``settings`` add to the library's and override them."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -30,7 +30,9 @@ def stream_scan_throughput(
     mart, key = Mart(spark, target_dir), ["window_start", "location"]
     scans = Sources(spark, source_dir).stream("baggage_scans", pace.files_per_batch)
     updates = bag_flow.scan_throughput(scans)
-    counts = BucketedTable(mart, "current_scan_throughput", updates.schema, by_hour("window_start"), key)
+    counts = BucketedTable(
+        mart, "current_scan_throughput", updates.schema, by_hour("window_start"), key
+    )
     run_stream(updates, mart, "scan_throughput", lambda batch, _: counts.upsert(batch, key), pace)
     return counts.read()
 
@@ -97,8 +99,12 @@ def stream_bag_journeys(
     """
     mart = Mart(spark, target_dir)
     scans = Sources(spark, source_dir).stream("baggage_scans", pace.files_per_batch)
-    pieces = bag_flow.single_scan_journeys(scans.where(present("bag_tag", "scan_time")).dropDuplicates())
-    journeys = BucketedTable(mart, "current_bag_journeys", pieces.schema, by_hour("last_scan"), ["last_scan"])
+    pieces = bag_flow.single_scan_journeys(
+        scans.where(present("bag_tag", "scan_time")).dropDuplicates()
+    )
+    journeys = BucketedTable(
+        mart, "current_bag_journeys", pieces.schema, by_hour("last_scan"), ["last_scan"]
+    )
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         # Scans are added to counts, so a batch that is handed over again must be recognised.

@@ -21,7 +21,8 @@ WHERE coalesce(reload_time, (SELECT max(scan_time) FROM baggage_scans WHERE is_t
 BAG_JOURNEYS = """
 WITH marked AS (
     SELECT bag_tag, scan_time,
-           scan_time > lag(scan_time) OVER (PARTITION BY bag_tag ORDER BY scan_time) + INTERVAL 6 HOUR
+           scan_time > lag(scan_time) OVER (PARTITION BY bag_tag ORDER BY scan_time)
+               + INTERVAL 6 HOUR
                AS after_break
     FROM (SELECT DISTINCT * FROM baggage_scans)
     WHERE bag_tag IS NOT NULL AND scan_time IS NOT NULL

@@ -1,4 +1,4 @@
-"""The results of :mod:`airside.streaming.flights` that no batch job shares, stated in DuckDB SQL."""
+"""The results of :mod:`airside.streaming.flights` that no batch job shares, in DuckDB SQL."""
 
 from airside.plans.flights_sql import VERSIONS
 

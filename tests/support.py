@@ -119,7 +119,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
 
     fields = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (t.sort_by([(f.name, "ascending") for f in fields]) for t in (actual, expected))
+    actual, expected = (
+        t.sort_by([(f.name, "ascending") for f in fields]) for t in (actual, expected)
+    )
     for field in fields:
         ours, theirs = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):

@@ -59,7 +59,8 @@ class Dice(random.Random):
         return NIGHT.date() + timedelta(days=self.hot((1, 0, 2, 9)))
 
     def day(self) -> date:
-        return date(2022, 1, 1) + timedelta(days=91 * self.randrange(20) + self.choice((-1, 0, 0, 1)))
+        days = 91 * self.randrange(20) + self.choice((-1, 0, 0, 1))
+        return date(2022, 1, 1) + timedelta(days=days)
 
     def entries(self, entry: Callable[[], dict]) -> list | None:
         return self.maybe([self.maybe(entry()) for _ in range(self.choice((0, 1, 2, 5)))])
@@ -159,7 +160,9 @@ def _task(dice: Dice, req_id: int) -> dict:
 def _shift(dice: Dice, roster_id: int) -> dict:
     def assignment() -> dict:
         return {
-            "flight_number": dice.pick(NUMBERS if dice.random() < 0.5 else [f"X{n}" for n in range(40)]),
+            "flight_number": dice.pick(
+                NUMBERS if dice.random() < 0.5 else [f"X{n}" for n in range(40)]
+            ),
             "op_date": dice.maybe(dice.op_date()),
             "role": dice.pick(ROLES),
             **dice.span("assigned_start", "assigned_end"),

@@ -2,7 +2,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from airside.operators.quality import DataQualityError
-from airside.plans import build, build_sql, flights_sql, lifecycle_sql, quality_sql, stability, stability_sql
+from airside.plans import (
+    build,
+    build_sql,
+    flights_sql,
+    lifecycle_sql,
+    quality_sql,
+    stability,
+    stability_sql,
+)
 from airside.sources.mart import Mart
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -18,7 +26,9 @@ def test_a_build_that_failed_midway_is_simply_started_again(spark, tangled, tmp_
         build.build_mart(spark, tangled, tmp_path)
     assert "scd2_history" in mart.table_names() and "airline_scorecard" not in mart.table_names()
 
-    assert_same_rows(build.build_mart(spark, tangled, tmp_path), run_sql(tangled, build_sql.CONTROL_TOTALS))
+    assert_same_rows(
+        build.build_mart(spark, tangled, tmp_path), run_sql(tangled, build_sql.CONTROL_TOTALS)
+    )
     assert mart.table_names() == sorted(build.CONTROL_COLUMNS)
     for table, statement in (
         (mart.table("scd2_history"), flights_sql.FLIGHT_HISTORY),
@@ -41,10 +51,17 @@ def test_the_fact_reports_repeated_names_and_refuses_missing_values(spark, tangl
 
 
 def test_a_stored_history_can_be_scored_under_other_weights(spark, tangled):
-    fact = stability.rescore_stored_history(spark, tangled, points_per_change=1, points_per_minute=0)
-    assert all(score == 100 - changes for changes, score in tuples(fact, "etd_change_count", "stability_score"))
+    fact = stability.rescore_stored_history(
+        spark, tangled, points_per_change=1, points_per_minute=0
+    )
+    assert all(
+        score == 100 - changes
+        for changes, score in tuples(fact, "etd_change_count", "stability_score")
+    )
 
 
 def test_the_scorecard_starts_with_the_least_stable_airline(spark, supplied):
-    scores = [row.avg_stability_score for row in stability.airline_scorecard(spark, supplied).collect()]
+    scores = [
+        row.avg_stability_score for row in stability.airline_scorecard(spark, supplied).collect()
+    ]
     assert len(scores) > 1 and scores == sorted(scores)

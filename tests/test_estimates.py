@@ -15,7 +15,9 @@ def assert_percentiles_hold(found: list[tuple], values: list[dict]) -> None:
         *key, value = row.values()
         groups[tuple(key)].append(value)
 
-    assert {row[:-4]: row[-4] for row in found} == {key: len(group) for key, group in groups.items()}
+    assert {row[:-4]: row[-4] for row in found} == {
+        key: len(group) for key, group in groups.items()
+    }
     for row in found:
         group = np.array(groups[row[:-4]])
         for share, estimate in zip((0.5, 0.9, 0.99), row[-3:]):
@@ -40,13 +42,17 @@ def test_dwell_percentiles(spark, source_dir):
 
 def test_distinct_bags_are_within_five_percent(spark, source_dir):
     bags = defaultdict(set)
-    scans = run_sql(source_dir, "SELECT flight_id, bag_tag, scan_time::DATE, location FROM baggage_scans")
+    scans = run_sql(
+        source_dir, "SELECT flight_id, bag_tag, scan_time::DATE, location FROM baggage_scans"
+    )
     for *bag, day, location in zip(*scans.drop_null().to_pydict().values()):
         for key in ((2, day, location), (1, day, None), (0, None, None)):
             bags[key].add(tuple(bag))
 
     found = {row[:3]: row[3] for row in tuples(baggage.approx_distinct_bags(spark, source_dir))}
-    assert found == pytest.approx({key: len(members) for key, members in bags.items()}, rel=0.05, abs=3)
+    assert found == pytest.approx(
+        {key: len(members) for key, members in bags.items()}, rel=0.05, abs=3
+    )
 
 
 def test_time_to_exit_satisfies_its_equations(spark, source_dir):
@@ -60,7 +66,9 @@ def test_time_to_exit_satisfies_its_equations(spark, source_dir):
     for location, legs in reads.items():
         remaining = [0 if to is None else minutes + found[to].expected_min for to, minutes in legs]
         exit_share = np.mean([to is None for to, _ in legs])
-        assert found[location][1:] == pytest.approx((len(legs), exit_share, np.mean(remaining)), rel=1e-9, abs=0)
+        assert found[location][1:] == pytest.approx(
+            (len(legs), exit_share, np.mean(remaining)), rel=1e-9, abs=0
+        )
 
 
 def test_costs_cross_at_the_break_even_rate(spark, source_dir):
@@ -70,12 +78,18 @@ def test_costs_cross_at_the_break_even_rate(spark, source_dir):
                interrupt_cost_per_event::DOUBLE
         FROM lcc_scenarios WHERE horizon_years > 0 AND fh_per_failure <> 0 ORDER BY scenario_id DESC
     """
-    scenarios = {row[0]: row[1:] for row in zip(*run_sql(source_dir, statement).drop_null().to_pydict().values())}
+    scenarios = {
+        row[0]: row[1:]
+        for row in zip(*run_sql(source_dir, statement).drop_null().to_pydict().values())
+    }
     baselines = {part: own for own, (part, is_baseline, *_) in scenarios.items() if is_baseline}
 
     def npv(scenario_id: int, rate: float) -> float:
         years, failures, price, growth, interruption = scenarios[scenario_id][2:]
-        return sum(failures * (price * growth**y + interruption) / (1 + rate) ** (y + 1) for y in range(years))
+        return sum(
+            failures * (price * growth**y + interruption) / (1 + rate) ** (y + 1)
+            for y in range(years)
+        )
 
     def extra_costs(own: int, baseline: int, *rates: float) -> list[float]:
         return sorted(npv(own, rate) - npv(baseline, rate) for rate in rates)

@@ -36,11 +36,15 @@ def test_times_do_not_depend_on_the_session_zone(spark, zone):
 def test_floor_division_is_exact_for_all_signs_and_sizes(spark):
     values = [-(2**63), -8, -7, -1, 0, 6, 7, 2**63 - 1]
     rows = literal_table(spark, [(value,) for value in values], "value bigint")
-    assert tuples(rows.select("value", floor_div("value", 7))) == [(value, value // 7) for value in values]
+    assert tuples(rows.select("value", floor_div("value", 7))) == [
+        (value, value // 7) for value in values
+    ]
 
 
 def test_geometric_sums_keep_their_digits(spark):
     growths = [-2.5, -1.0, -0.5, -1e-15, 0.0, 1e-12, 0.08, 3.0]
     rows = literal_table(spark, [(growth,) for growth in growths], "growth double")
     found = dict(tuples(rows.select("growth", geometric_sum(F.col("growth"), F.lit(25)))))
-    assert found == pytest.approx({g: sum((1 + g) ** n for n in range(25)) for g in growths}, rel=1e-13)
+    assert found == pytest.approx(
+        {g: sum((1 + g) ** n for n in range(25)) for g in growths}, rel=1e-13
+    )

@@ -33,9 +33,13 @@ def test_expected_cost_of_a_walk_with_a_loop_and_a_cycle(spark, max_direct_state
         ("sorter", "out", 99, 297.0),
         ("out", None, 99, 0.0),
     ]
-    table = literal_table(spark, steps, "state string, next_state string, times bigint, cost double")
+    table = literal_table(
+        spark, steps, "state string, next_state string, times bigint, cost double"
+    )
 
     found = dict(tuples(expected_remaining_cost(table, max_direct_states)))
 
     # in = 2 + sorter, and sorter = 12 + in / 100.
-    assert found == pytest.approx({"in": 14 / 0.99, "sorter": 14 / 0.99 - 2, "out": 0}, rel=1e-8, abs=0)
+    assert found == pytest.approx(
+        {"in": 14 / 0.99, "sorter": 14 / 0.99 - 2, "out": 0}, rel=1e-8, abs=0
+    )

@@ -16,7 +16,9 @@ from tests.tangled import tangled_tables
 def feed_of(spark, *changes: dict):
     """Changes of one flight, an hour apart unless they say otherwise."""
     flight = {"flight_id": 1, "flight_number": "AB1", "op_date": DAY.date(), "airline_code": "AB"}
-    rows = [{**flight, "change_seq": n, "change_ts": at(f"{n}:00"), **c} for n, c in enumerate(changes)]
+    rows = [
+        {**flight, "change_seq": n, "change_ts": at(f"{n}:00"), **c} for n, c in enumerate(changes)
+    ]
     return source_rows(spark, "flight_changes", rows)
 
 
@@ -66,7 +68,12 @@ def test_merging_any_split_of_the_feed_gives_the_history_of_all_of_it(spark, tan
     dice = random.Random(0)
     late = {change["change_seq"] for change in dice.sample(changes, 40)}
     punctual = [change for change in in_time if change["change_seq"] not in late]
-    batches = [punctual[:250], punctual[240:], [c for c in changes if c["change_seq"] in late], in_time[300:320]]
+    batches = [
+        punctual[:250],
+        punctual[240:],
+        [c for c in changes if c["change_seq"] in late],
+        in_time[300:320],
+    ]
 
     first, *rest = (source_rows(spark, "flight_changes", batch) for batch in batches)
     history = flights.flight_history(first)

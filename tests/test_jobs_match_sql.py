@@ -203,9 +203,8 @@ class Run(NamedTuple):
 def runs(request, spark):
     """The runs of the selected jobs on one set of tables, a few at a time."""
     folder = request.getfixturevalue(request.param)
-    selected = {
-        item.callspec.params["job"] for item in request.session.items if item.module is request.module
-    }
+    tests_here = [item for item in request.session.items if item.module is request.module]
+    selected = {test.callspec.params["job"] for test in tests_here}
 
     def run(job) -> Run:
         result = job(spark, folder)

@@ -16,7 +16,10 @@ def random_spans(seed: int, count: int) -> list[tuple]:
     dice = random.Random(seed)
     starts = [dice.randrange(-300, 300, 5) for _ in range(count)]
     lengths = (-5, 0, 1, 5, 10, 10, 30, 639, 640, 641, 10**11)
-    return [(dice.choice(KEYS), n, start, start + dice.choice(lengths)) for n, start in enumerate(starts)]
+    return [
+        (dice.choice(KEYS), n, start, start + dice.choice(lengths))
+        for n, start in enumerate(starts)
+    ]
 
 
 def shared_length(one: tuple, other: tuple) -> int:
@@ -38,7 +41,9 @@ def test_lookup_in_an_aggregate_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    rows = spark.range(100_000, numPartitions=8).selectExpr("if(id % 4 > 0, 0, id) AS name", "hash(id) AS n")
+    rows = spark.range(100_000, numPartitions=8).selectExpr(
+        "if(id % 4 > 0, 0, id) AS name", "hash(id) AS n"
+    )
     with settings(spark, like_a_cluster):
         joined = lookup(rows, rows.groupBy("name").agg(F.max("n").alias("top")), ["name"])
         result = joined.groupBy("name").agg(F.count_if(F.col("n") < F.col("top")))
@@ -61,7 +66,11 @@ def test_as_of_join_finds_the_last_version_at_or_before_each_probe(spark, tiny_s
     )
 
     def in_force(name: str | None, time: int | None) -> tuple:
-        known = [v[1:] for v in versions if None not in (name, time, v[1]) and v[0] == name and v[1] <= time]
+        known = [
+            v[1:]
+            for v in versions
+            if None not in (name, time, v[1]) and v[0] == name and v[1] <= time
+        ]
         return max(known, default=(None, None))
 
     assert tuples(joined) == [(*probe, *in_force(*probe[1:])) for probe in probes]
@@ -71,7 +80,9 @@ def test_points_meet_exactly_the_spans_that_hold_them(spark):
     spans, points = random_spans(5, 150), [row[:3] for row in random_spans(6, 150)]
     joined = join_points_to_spans(
         literal_table(spark, [*points, ("a", -1, None)], "name string, point int, time bigint"),
-        literal_table(spark, [*spans, ("a", -1, 0, None)], "name string, span int, start bigint, end bigint"),
+        literal_table(
+            spark, [*spans, ("a", -1, 0, None)], "name string, span int, start bigint, end bigint"
+        ),
         ["name"],
         "time",
         ("start", "end"),
@@ -91,7 +102,9 @@ def test_overlap_join_finds_each_overlapping_pair_once(spark):
         ("b_start", "b_end"),
         cell=10,
     )
-    assert tuples(joined, "a", "b") == [(a[1], b[1]) for a in left for b in right if shared_length(a, b)]
+    assert tuples(joined, "a", "b") == [
+        (a[1], b[1]) for a in left for b in right if shared_length(a, b)
+    ]
 
 
 def test_overlapping_pairs_within_one_table(spark):
@@ -100,5 +113,7 @@ def test_overlapping_pairs_within_one_table(spark):
     pairs = overlapping_pairs(rows, ["name"], ("start", "end"), cell=10).selectExpr(
         "least(earlier.id, later.id)", "greatest(earlier.id, later.id)", "overlap"
     )
-    expected = [(a[1], b[1], shared_length(a, b)) for a, b in combinations(spans, 2) if shared_length(a, b)]
+    expected = [
+        (a[1], b[1], shared_length(a, b)) for a, b in combinations(spans, 2) if shared_length(a, b)
+    ]
     assert tuples(pairs) == expected

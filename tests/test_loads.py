@@ -14,8 +14,19 @@ from airside.sources.literals import literal_table
 from airside.sources.mart import Mart
 from tests.support import assert_same_rows, at, tuples, write_sources
 
-GOOD_FLIGHT = {"flight_number": "AB1", "airline_code": "AB", "origin": "A", "destination": "B", "std": at("9:00")}
-CHECKS = [quality.check_not_null, quality.check_unique, quality.check_domains, quality.check_foreign_keys]
+GOOD_FLIGHT = {
+    "flight_number": "AB1",
+    "airline_code": "AB",
+    "origin": "A",
+    "destination": "B",
+    "std": at("9:00"),
+}
+CHECKS = [
+    quality.check_not_null,
+    quality.check_unique,
+    quality.check_domains,
+    quality.check_foreign_keys,
+]
 
 
 def test_operations_are_replaced_with_unique_ids_and_known_flights(spark, tangled, tmp_path):
@@ -24,7 +35,12 @@ def test_operations_are_replaced_with_unique_ids_and_known_flights(spark, tangle
 
     mart = Mart(spark, tmp_path)
     known = mart.table(tables.FLIGHTS).read()
-    numbered = (tables.TURNAROUND_EVENTS, tables.BAGGAGE_FLIGHTS, tables.BAGGAGE_INCIDENTS, tables.TASK_ASSIGNMENTS)
+    numbered = (
+        tables.TURNAROUND_EVENTS,
+        tables.BAGGAGE_FLIGHTS,
+        tables.BAGGAGE_INCIDENTS,
+        tables.TASK_ASSIGNMENTS,
+    )
     for spec in numbered:
         stored = mart.table(spec).read()
         assert stored.columns == spec.columns
@@ -44,7 +60,9 @@ def test_loading_procurement_again_adds_nothing(spark, tangled, tmp_path):
 
     second = tuples(loads.load_procurement_tables(spark, tangled, tmp_path))
 
-    assert second == [(name, 0, loaded + skipped, rejected) for name, loaded, skipped, rejected in first]
+    assert second == [
+        (name, 0, loaded + skipped, rejected) for name, loaded, skipped, rejected in first
+    ]
     assert len(before) == 9
     for name, rows in before.items():
         assert_same_rows(mart.table(name).read(), rows)
@@ -65,21 +83,34 @@ def test_an_omitted_column_takes_its_default_and_a_null_stays_null(spark):
     required = "contract_id int, contract_code string, start_date date, currency string"
     header = ("C", date(2026, 1, 1), "USD")
     old_layout = literal_table(spark, [(1, *header)], required)
-    new_layout = literal_table(spark, [(2, *header, None), (3, *header, True)], f"{required}, pbth_flag boolean")
+    new_layout = literal_table(
+        spark, [(2, *header, None), (3, *header, True)], f"{required}, pbth_flag boolean"
+    )
 
     stored = loads.load_batches(Mart(spark), tables.CONTRACTS, old_layout, new_layout)
 
     assert stored.columns == tables.CONTRACTS.columns
-    assert tuples(stored, "contract_id", "pbth_flag", "remarks") == [(1, False, None), (2, None, None), (3, True, None)]
+    assert tuples(stored, "contract_id", "pbth_flag", "remarks") == [
+        (1, False, None),
+        (2, None, None),
+        (3, True, None),
+    ]
     with pytest.raises(ValueError, match="currency"):
         conform(old_layout.drop("currency"), tables.CONTRACTS)
 
 
 def test_flights_without_required_values_are_kept_aside_with_every_reason(spark, tmp_path):
-    faults = [{}, {"std": None, "sta": at("8:00")}, {"std": None}, {"airline_code": None, "origin": None}]
+    faults = [
+        {},
+        {"std": None, "sta": at("8:00")},
+        {"std": None},
+        {"airline_code": None, "origin": None},
+    ]
     rows = [{"flight_id": n, **GOOD_FLIGHT, **fault} for n, fault in enumerate(faults)]
 
-    live = flights.flight_live_state(spark, write_sources(tmp_path / "in", flights=rows), tmp_path / "mart")
+    live = flights.flight_live_state(
+        spark, write_sources(tmp_path / "in", flights=rows), tmp_path / "mart"
+    )
 
     (first, first_stamp), (second, second_stamp) = tuples(live, "flight_id", "last_update_ts")
     assert (first, second, first_stamp) == (0, 1, second_stamp)
@@ -90,18 +121,33 @@ def test_flights_without_required_values_are_kept_aside_with_every_reason(spark,
     ]
 
 
-@pytest.mark.parametrize("job", [lifecycle.lcc_npv, lifecycle.lcc_report, lifecycle.lcc_discounted_schedule])
+@pytest.mark.parametrize(
+    "job", [lifecycle.lcc_npv, lifecycle.lcc_report, lifecycle.lcc_discounted_schedule]
+)
 def test_scenarios_that_would_divide_by_zero_are_kept_aside(spark, tmp_path, job):
-    rows = [{"scenario_id": 1, "fh_per_failure": 0}, {"scenario_id": 2, "discount_rate": -1}, {"scenario_id": 3}]
+    rows = [
+        {"scenario_id": 1, "fh_per_failure": 0},
+        {"scenario_id": 2, "discount_rate": -1},
+        {"scenario_id": 3},
+    ]
     job(spark, write_sources(tmp_path / "in", lcc_scenarios=rows), tmp_path / "mart")
 
     rejected = Mart(spark, tmp_path / "mart").rejected(job.__name__).read()
-    assert tuples(rejected, "scenario_id", "reject_reason") == [(1, "fh_per_failure is 0"), (2, "discount_rate is -1")]
+    assert tuples(rejected, "scenario_id", "reject_reason") == [
+        (1, "fh_per_failure is 0"),
+        (2, "discount_rate is -1"),
+    ]
 
 
 def test_parts_with_removals_but_no_hours_are_reported(spark, tmp_path, caplog):
     usage = [
-        {"report_id": n, "part_id": n, "year_month": date(2026, 1, 1), "flight_hours": hours, "removals": removals}
+        {
+            "report_id": n,
+            "part_id": n,
+            "year_month": date(2026, 1, 1),
+            "flight_hours": hours,
+            "removals": removals,
+        }
         for n, (hours, removals) in enumerate([(0, 2), (0, 0), (10, 1)])
     ]
     source_dir = write_sources(tmp_path / "in", part_usage_monthly=usage)
@@ -119,7 +165,9 @@ def test_staffing_tables_have_a_sorted_folder_per_date(spark, tangled, tmp_path)
     assert files
     for file in files:
         rows = pq.ParquetFile(file).read(["hour_slot", "role"])
-        in_order = rows.sort_by([("hour_slot", "ascending"), ("role", "ascending")], null_placement="at_start")
+        in_order = rows.sort_by(
+            [("hour_slot", "ascending"), ("role", "ascending")], null_placement="at_start"
+        )
         assert rows.equals(in_order)
         assert {slot.date() for slot in rows["hour_slot"].to_pylist()} == {date(2026, 3, 8)}
     assert_same_rows(staffing.write_staffing_tables(spark, tangled, tmp_path), first)

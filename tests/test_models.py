@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from airside.analytics.reliability import first_reports
-from airside.models import bag_mishandling, departure_delay, late_delivery, part_removals, staffing_demand
+from airside.models import (
+    bag_mishandling,
+    departure_delay,
+    late_delivery,
+    part_removals,
+    staffing_demand,
+)
 from airside.plans import predictions
 from airside.plans.procurement_sql import COUNTED_USAGE
 from airside.sources.mart import Mart
@@ -80,18 +86,22 @@ def test_staff_forecasts_beat_each_roles_mean(run, folder):
 
     assert len(scored.drop_duplicates(["role", "hour_slot"])) == len(scored) == 4 * 168
     assert scored.hour_slot.min() == datetime(2026, 4, 6)
-    assert list(scored.actual_staff) == [demand.get(slot, 0) for slot in zip(scored.role, scored.hour_slot)]
+    assert list(scored.actual_staff) == [
+        demand.get(slot, 0) for slot in zip(scored.role, scored.hour_slot)
+    ]
     error = mean_abs_error(scored.actual_staff, scored.forecast_staff)
     assert error <= 0.75 * mean_abs_error(scored.actual_staff, role_mean)
 
 
 def test_removal_forecasts_beat_the_fleet_rate(run, folder):
     scored, _ = run(predictions.forecast_part_removals)
-    training = f"FROM {COUNTED_USAGE} WHERE flight_hours > 0 AND removals >= 0 AND year_month < '2025-10-01'"
-    fleet_rate = run_sql(folder, f"SELECT sum(removals) / sum(flight_hours) {training}")[0][0].as_py()
+    usable = "flight_hours > 0 AND removals >= 0"
+    training = f"FROM {COUNTED_USAGE} WHERE {usable} AND year_month < '2025-10-01'"
+    fleet_rate = run_sql(folder, f"SELECT sum(removals) / sum(flight_hours) {training}")[0][0]
+    at_fleet_rate = scored.fh.astype(float) * fleet_rate.as_py()
 
     error = mean_abs_error(scored.actual_removals, scored.expected_removals)
-    assert error <= 0.65 * mean_abs_error(scored.actual_removals, scored.fh.astype(float) * fleet_rate)
+    assert error <= 0.65 * mean_abs_error(scored.actual_removals, at_fleet_rate)
 
 
 def altered(rows, condition: str, **values: str):
@@ -102,38 +112,58 @@ def altered(rows, condition: str, **values: str):
 
 def test_delay_predictions_do_not_see_the_departures_they_predict(spark, supplied):
     flights = Sources(spark, supplied).read("flights")
-    other = altered(flights, "date(std) >= '2026-03-30' AND atd > ata", atd="atd + INTERVAL 3 HOURS", updates="NULL")
-    first, second = (departure_delay.predict_departure_delay(f, datetime(2026, 3, 30)) for f in (flights, other))
+    other = altered(
+        flights,
+        "date(std) >= '2026-03-30' AND atd > ata",
+        atd="atd + INTERVAL 3 HOURS",
+        updates="NULL",
+    )
+    first, second = (
+        departure_delay.predict_departure_delay(f, datetime(2026, 3, 30)) for f in (flights, other)
+    )
     assert tuples(first.drop("actual_delay_min")) == tuples(second.drop("actual_delay_min"))
 
 
 def test_bag_risks_see_neither_later_incidents_nor_repeated_scans(spark, supplied):
     scans, flights = map(Sources(spark, supplied).read, ("baggage_scans", "flights"))
-    other = (scans.union(scans), altered(flights, "date(coalesce(sta, std)) > '2026-03-30'", bag_incidents="NULL"))
+    other = (
+        scans.union(scans),
+        altered(flights, "date(coalesce(sta, std)) > '2026-03-30'", bag_incidents="NULL"),
+    )
     first, second = (
-        bag_mishandling.predict_bag_mishandling(*tables, datetime(2026, 3, 30)) for tables in ((scans, flights), other)
+        bag_mishandling.predict_bag_mishandling(*tables, datetime(2026, 3, 30))
+        for tables in ((scans, flights), other)
     )
     assert tuples(first.drop("mishandled")) == tuples(second.drop("mishandled"))
 
 
 def test_delivery_risks_do_not_see_deliveries_after_the_cutoff(spark, supplied):
     lines, suppliers = map(Sources(spark, supplied).read, ("po_lines", "suppliers"))
-    other = altered(lines, "delivered_date >= '2025-07-01'", delivered_date="delivered_date + 90", status="NULL")
-    first, second = (late_delivery.predict_late_delivery(rows, suppliers, date(2025, 7, 1)) for rows in (lines, other))
+    other = altered(
+        lines, "delivered_date >= '2025-07-01'", delivered_date="delivered_date + 90", status="NULL"
+    )
+    first, second = (
+        late_delivery.predict_late_delivery(rows, suppliers, date(2025, 7, 1))
+        for rows in (lines, other)
+    )
     assert tuples(first.drop("is_late")) == tuples(second.drop("is_late"))
 
 
 def test_staff_forecasts_do_not_see_the_week_they_forecast(spark, supplied):
     tasks = Sources(spark, supplied).read("flight_task_requirements")
     other = altered(tasks, "date(start_time) >= '2026-04-06'", required_staff="50")
-    first, second = (staffing_demand.forecast_staffing_demand(t, datetime(2026, 4, 6), 5) for t in (tasks, other))
+    first, second = (
+        staffing_demand.forecast_staffing_demand(t, datetime(2026, 4, 6), 5) for t in (tasks, other)
+    )
     assert tuples(first.drop("actual_staff")) == tuples(second.drop("actual_staff"))
 
 
 def test_removal_forecasts_do_not_see_the_removals_they_forecast(spark, supplied):
     usage = first_reports(Sources(spark, supplied).read("part_usage_monthly"))
     other = altered(usage, "year_month >= '2025-10-01'", removals="removals * 7 + 1")
-    first, second = (part_removals.forecast_part_removals(rows, date(2025, 10, 1)) for rows in (usage, other))
+    first, second = (
+        part_removals.forecast_part_removals(rows, date(2025, 10, 1)) for rows in (usage, other)
+    )
     assert tuples(first.drop("actual_removals")) == tuples(second.drop("actual_removals"))
 
 

@@ -9,17 +9,22 @@ from tests.support import largest_task_share, tuples
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_rows_are_numbered_in_order_with_nulls_last_and_copies_together(spark, tiny_slices, partitions):
+def test_rows_are_numbered_in_order_with_nulls_last_and_copies_together(
+    spark, tiny_slices, partitions
+):
     dice = random.Random(partitions)
     words = ("a", "B", "b ", "", "￿", "\U0001f6eb", None)
-    given = [(dice.choice((True, False, None)), dice.choice(words), dice.randrange(30)) for _ in range(600)]
+    given = [
+        (dice.choice((True, False, None)), dice.choice(words), dice.randrange(30))
+        for _ in range(600)
+    ]
     given += [(True, "a", 7)] * 300
-    rows = literal_table(spark, given, "flag boolean, word string, rest int").repartition(partitions)
+    rows = literal_table(spark, given, "flag boolean, word string, rest int")
 
-    numbered = tuples(number_rows(rows, ["word", "flag"], "number", start=10))
+    numbered = number_rows(rows.repartition(partitions), ["word", "flag"], "number", start=10)
 
     ordered = sorted(given, key=lambda row: [(row[i] is None, row[i]) for i in (1, 0, 2)])
-    assert numbered == [(number, *row) for number, row in enumerate(ordered, start=10)]
+    assert tuples(numbered) == [(number, *row) for number, row in enumerate(ordered, start=10)]
 
 
 def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
@@ -35,4 +40,6 @@ def test_ranges_are_exploded_whole_across_chunk_borders(spark):
     ranges = [(-3, -3), (0, 3), (0, 4), (10, 30)]
     rows = literal_table(spark, ranges, "low int, high int")
     exploded = explode_range(rows, F.col("low"), F.col("high"), "n", chunk=4)
-    assert tuples(exploded) == [(low, high, n) for low, high in ranges for n in range(low, high + 1)]
+    assert tuples(exploded) == [
+        (low, high, n) for low, high in ranges for n in range(low, high + 1)
+    ]

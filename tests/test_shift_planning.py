@@ -13,10 +13,19 @@ TIMES = ("shift_start", "shift_end")
 
 def carry_out(plan: list, shifts: list[dict]) -> list[dict]:
     """The roster with the moves made, and a new person on each new shift."""
-    moves = {step.roster_id: {name: step[name] for name in TIMES} for step in plan if step.action != "ADD"}
+    moves = {
+        step.roster_id: {name: step[name] for name in TIMES}
+        for step in plan
+        if step.action != "ADD"
+    }
     new_ids = count(10**9)
     added = [
-        {"roster_id": next(new_ids), "staff_id": next(new_ids), "role": step.role, **{n: step[n] for n in TIMES}}
+        {
+            "roster_id": next(new_ids),
+            "staff_id": next(new_ids),
+            "role": step.role,
+            **{n: step[n] for n in TIMES},
+        }
         for step in plan
         if step.action == "ADD"
         for _ in range(step.shifts)
@@ -61,15 +70,31 @@ def test_the_extra_time_stays_near_the_time_that_is_missing(spark, supplied):
 
 
 def test_a_move_is_preferred_to_an_extension_and_that_to_a_new_shift(spark, tmp_path):
-    tasks = [("RAMP", "10:00", "16:00", 1), ("RAMP", "22:00", "27:00", 2), ("CABIN", "6:00", "15:00", 1)]
+    tasks = [
+        ("RAMP", "10:00", "16:00", 1),
+        ("RAMP", "22:00", "27:00", 2),
+        ("CABIN", "6:00", "15:00", 1),
+    ]
     source_dir = write_sources(
         tmp_path,
         flight_task_requirements=[
-            {"req_id": n, "role": role, "start_time": at(start), "end_time": at(end), "required_staff": staff}
+            {
+                "req_id": n,
+                "role": role,
+                "start_time": at(start),
+                "end_time": at(end),
+                "required_staff": staff,
+            }
             for n, (role, start, end, staff) in enumerate(tasks)
         ],
         rosters=[
-            {"roster_id": n, "staff_id": n, "role": role, "shift_start": at("6:00"), "shift_end": at("14:00")}
+            {
+                "roster_id": n,
+                "staff_id": n,
+                "role": role,
+                "shift_start": at("6:00"),
+                "shift_end": at("14:00"),
+            }
             for n, role in enumerate(("RAMP", "CABIN"))
         ],
     )

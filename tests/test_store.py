@@ -2,10 +2,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from airside.sources import store
 from airside.sources.folders import Folder
+from airside.sources.literals import literal_table
 from airside.sources.mart import Mart
 from airside.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from airside.sources.spec import Layout
@@ -51,7 +51,7 @@ def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_replacing_partitions_leaves_the_files_of_the_others_alone(spark, tmp_path):
     def rows(*ids: int):
-        return spark.range(1).select(F.explode(F.lit(list(ids))).alias("id")).selectExpr("id % 3 AS part", "id")
+        return literal_table(spark, [(n % 3, n) for n in ids], "part int, id int")
 
     table = StoredTable(spark, tmp_path, Layout(partition_by="part"))
     table.replace(rows(0, 1, 2, 3))

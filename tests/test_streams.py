@@ -19,7 +19,10 @@ STREAMS = {
     flights.stream_live_flights: (flights_sql.LIVE_FLIGHTS, ["flight_changes"]),
     flights.stream_airline_scorecard: (AIRLINE_SCORECARD, ["flight_changes"]),
     ground.stream_turnaround_progress: (ground_sql.TURNAROUND_PROGRESS, ["turnaround_events"]),
-    ground.stream_staffing_gap: (ground_sql.HOURLY_STAFFING_GAP, ["rosters", "flight_task_requirements"]),
+    ground.stream_staffing_gap: (
+        ground_sql.HOURLY_STAFFING_GAP,
+        ["rosters", "flight_task_requirements"],
+    ),
     baggage.stream_scan_throughput: (baggage_sql.SCAN_THROUGHPUT, ["baggage_scans"]),
     baggage.stream_transfer_alerts: (baggage_sql.TRANSFER_ALERTS, ["baggage_scans"]),
     baggage.stream_bag_journeys: (baggage_sql.BAG_JOURNEYS, ["baggage_scans"]),
@@ -28,20 +31,34 @@ STREAMS = {
 
 @pytest.fixture(autouse=True)
 def narrow_buckets(spark):
-    values = {FLIGHTS_PER_BUCKET_SETTING: 16, HOURS_PER_BUCKET_SETTING: 12, "spark.sql.shuffle.partitions": 2}
+    values = {
+        FLIGHTS_PER_BUCKET_SETTING: 16,
+        HOURS_PER_BUCKET_SETTING: 12,
+        "spark.sql.shuffle.partitions": 2,
+    }
     with settings(spark, values):
         yield
 
 
 def scan(tag: str, kind: str, clock: str, flight_id: int = 1) -> dict:
-    return {"bag_tag": tag, "flight_id": flight_id, "scan_type": kind, "scan_time": at(clock), "is_transfer": True}
+    return {
+        "bag_tag": tag,
+        "flight_id": flight_id,
+        "scan_type": kind,
+        "scan_time": at(clock),
+        "is_transfer": True,
+    }
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_stream_that_crashes_after_a_write_resumes_to_the_batch_result(spark, tmp_path, monkeypatch, job):
+def test_a_stream_that_crashes_after_a_write_resumes_to_the_batch_result(
+    spark, tmp_path, monkeypatch, job
+):
     statement, streamed = STREAMS[job]
     tables = tangled_tables(seed=1)
-    source_dir = write_sources(tmp_path / "in", **{**tables, **{name: tables[name][0::3] for name in streamed}})
+    source_dir = write_sources(
+        tmp_path / "in", **{**tables, **{name: tables[name][0::3] for name in streamed}}
+    )
     job(spark, source_dir, tmp_path / "mart")
 
     for name in streamed:
@@ -68,7 +85,9 @@ def test_a_batch_rewrites_only_the_buckets_of_its_flights(spark, tmp_path):
     source_dir = write_sources(tmp_path / "in", flight_changes=changes)
     before = set(flights.stream_flight_history(spark, source_dir, tmp_path / "mart").inputFiles())
 
-    deliver(tmp_path / "in", "flight_changes", [{**changes[0], "change_seq": 10_000, "flight_id": 20}])
+    deliver(
+        tmp_path / "in", "flight_changes", [{**changes[0], "change_seq": 10_000, "flight_id": 20}]
+    )
     with settings(spark, {FLIGHTS_PER_BUCKET_SETTING: 1_000}):
         history = flights.stream_flight_history(spark, source_dir, tmp_path / "mart")
 
@@ -77,21 +96,31 @@ def test_a_batch_rewrites_only_the_buckets_of_its_flights(spark, tmp_path):
 
 
 def test_the_clock_raises_an_alert_and_a_late_scan_withdraws_it(spark, tmp_path):
-    def alerts_after(*scans: dict) -> list[tuple]:
+    def alerts_after(*scans: dict) -> dict[str, str]:
         deliver(tmp_path / "in", "baggage_scans", scans)
-        return tuples(baggage.stream_transfer_alerts(spark, tmp_path / "in", tmp_path / "mart"), "bag_tag", "alert")
+        alerts = baggage.stream_transfer_alerts(spark, tmp_path / "in", tmp_path / "mart")
+        return dict(tuples(alerts, "bag_tag", "alert"))
 
-    assert alerts_after(scan("A", "OFFLOAD", "8:00"), scan("B", "OFFLOAD", "8:00"), scan("C", "SORT", "9:30")) == []
-    assert alerts_after(scan("D", "SORT", "9:31", flight_id=99)) == [("A", "NOT_RELOADED"), ("B", "NOT_RELOADED")]
-    assert alerts_after(scan("A", "ONLOAD_TRANS", "9:30"), scan("B", "ONLOAD_TRANS", "9:30:01")) == [("B", "LATE")]
+    offloads = [scan("A", "OFFLOAD", "8:00"), scan("B", "OFFLOAD", "8:00")]
+    elsewhere = scan("D", "SORT", "9:31", flight_id=99)
+    reloads = [scan("A", "ONLOAD_TRANS", "9:30"), scan("B", "ONLOAD_TRANS", "9:30:01")]
+
+    assert alerts_after(*offloads, scan("C", "SORT", "9:30")) == {}
+    assert alerts_after(elsewhere) == {"A": "NOT_RELOADED", "B": "NOT_RELOADED"}
+    assert alerts_after(*reloads) == {"B": "LATE"}
 
 
 def test_a_late_scan_joins_two_journeys(spark, tmp_path):
     def journeys_after(*clocks: str) -> list[tuple]:
         deliver(tmp_path / "in", "baggage_scans", [scan("A", "SORT", clock) for clock in clocks])
-        return tuples(baggage.stream_bag_journeys(spark, tmp_path / "in", tmp_path / "mart").drop("bag_tag"))
+        return tuples(
+            baggage.stream_bag_journeys(spark, tmp_path / "in", tmp_path / "mart").drop("bag_tag")
+        )
 
-    assert journeys_after("1:00", "13:00") == [(at("1:00"), at("1:00"), 1), (at("13:00"), at("13:00"), 1)]
+    assert journeys_after("1:00", "13:00") == [
+        (at("1:00"), at("1:00"), 1),
+        (at("13:00"), at("13:00"), 1),
+    ]
     assert journeys_after("7:00", "1:00", "19:00:01") == [
         (at("1:00"), at("13:00"), 3),
         (at("19:00:01"), at("19:00:01"), 1),

@@ -29,9 +29,18 @@ MEASURES = {
 def skewed_rows() -> list[tuple]:
     """Three hot keys, null among them, with long runs of null values; and many ordinary keys."""
     dice = random.Random(1)
-    sizes = {None: 150, 'hot "é"\n': 200, "hotter": 300, **{f"key {n}": n % 4 + 1 for n in range(40)}}
+    sizes = {
+        None: 150,
+        'hot "é"\n': 200,
+        "hotter": 300,
+        **{f"key {n}": n % 4 + 1 for n in range(40)},
+    }
     return [
-        (name, step or None, dice.randint(-9, 9) if step % 60 < 25 and dice.random() < 0.8 else None)
+        (
+            name,
+            step or None,
+            dice.randint(-9, 9) if step % 60 < 25 and dice.random() < 0.8 else None,
+        )
         for name, size in sizes.items()
         for step in range(size)
     ]
@@ -45,15 +54,20 @@ def one_row_at_a_time(rows: list[tuple]) -> list[tuple]:
         for index, row in enumerate(group, start=1):
             known = [value for value in values[:index] if value is not None]
             neighbours = (values[index - 1], values[index + 1])
-            result.append((*row, *neighbours, max(known, default=None), (known or [None])[-1], sum(known)))
+            result.append(
+                (*row, *neighbours, max(known, default=None), (known or [None])[-1], sum(known))
+            )
     return result
 
 
-@pytest.mark.parametrize("names", [list(MEASURES), list(MEASURES)[:-1]], ids=["with sum", "without"])
+@pytest.mark.parametrize(
+    "names", [list(MEASURES), list(MEASURES)[:-1]], ids=["with sum", "without"]
+)
 @pytest.mark.parametrize("repeats", ["none", "scattered", "crowded"])
 def test_slicing_hot_keys_changes_no_result(spark, tiny_slices, names, repeats):
     distinct = skewed_rows()
-    given = distinct + {"none": [], "scattered": distinct[::3], "crowded": [distinct[400]] * 300}[repeats]
+    extra = {"none": [], "scattered": distinct[::3], "crowded": [distinct[400]] * 300}
+    given = distinct + extra[repeats]
     random.Random(2).shuffle(given)
     measures = {name: MEASURES[name]("value") for name in names}
 
@@ -88,8 +102,12 @@ def test_without_hot_keys_repeats_window_and_aggregate_share_one_shuffle(spark):
 def test_disjoint_spans_cover_each_instant_once(spark, tiny_slices):
     dice = random.Random(3)
     starts = [dice.randrange(3000) for _ in range(400)]
-    spans = [(dice.choice("aab"), start, start + dice.choice((-2, 0, 1, 5, 60))) for start in starts]
-    rows = literal_table(spark, [*spans, *spans[:9], ("a", None, 5)], "name string, start int, end int")
+    spans = [
+        (dice.choice("aab"), start, start + dice.choice((-2, 0, 1, 5, 60))) for start in starts
+    ]
+    rows = literal_table(
+        spark, [*spans, *spans[:9], ("a", None, 5)], "name string, start int, end int"
+    )
 
     pieces = tuples(disjoint_spans(rows, ["name"], "start", "end"))
 

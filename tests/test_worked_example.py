@@ -73,16 +73,34 @@ def example(spark, tmp_path_factory) -> str:
             for n, (number, *clocks) in enumerate(VISITS, start=1)
         ],
         flight_task_requirements=[
-            {"req_id": n, "role": role, "start_time": at(start), "end_time": at(end), "required_staff": staff}
+            {
+                "req_id": n,
+                "role": role,
+                "start_time": at(start),
+                "end_time": at(end),
+                "required_staff": staff,
+            }
             for n, (role, start, end, staff) in enumerate(TASKS)
         ],
         rosters=[
-            {"roster_id": n, "staff_id": n, "role": role, "shift_start": at(start), "shift_end": at(end)}
+            {
+                "roster_id": n,
+                "staff_id": n,
+                "role": role,
+                "shift_start": at(start),
+                "shift_end": at(end),
+            }
             for n, (role, start, end) in enumerate(SHIFTS)
         ],
         aircraft_parts=[{"part_id": 1, "part_number": "BRAKE-A380"}],
         part_usage_monthly=[
-            {"report_id": n, "part_id": 1, "year_month": date(2025, n, 1), "flight_hours": fh, "removals": 1}
+            {
+                "report_id": n,
+                "part_id": 1,
+                "year_month": date(2025, n, 1),
+                "flight_hours": fh,
+                "removals": 1,
+            }
             for n, fh in ((1, 2_000), (2, 2_200))
         ],
         suppliers=[{"supplier_id": n, "supplier_name": name} for n, (name, *_) in offers],
@@ -111,10 +129,13 @@ def test_two_delays_cost_a_flight_35_points(spark, example, tmp_path):
     mart = Mart(spark, tmp_path)
     history = mart.table("scd2_history").read()
 
-    scores = tuples(fact, "stability_score", "flight_number", "etd_change_count", "total_etd_shift_min")
+    scores = tuples(
+        fact, "stability_score", "flight_number", "etd_change_count", "total_etd_shift_min"
+    )
     assert scores[0] == (65, "BA108", 2, 30)
     assert [score for score, *_ in scores[1:]] == [100] * 5
-    assert (history.count(), history.where("valid_to IS NULL AND changed_by != ''").count()) == (8, 6)
+    assert history.count() == 8
+    assert history.where("valid_to IS NULL AND changed_by != ''").count() == 6
     assert tuples(history.where("flight_id = 4"), "etd", "status_code", "change_reason") == [
         (at("10:10"), "DEPARTED", "INSERT"),
         (at("10:30"), "DELAYED", "ETD_CHANGE"),
@@ -132,9 +153,10 @@ def test_two_delays_cost_a_flight_35_points(spark, example, tmp_path):
 
 def test_messages_can_come_as_a_table_keyed_by_flight_number(spark, example):
     live = flight_rules.initial_state(Sources(spark, example).read("flights"))
+    numbered = [("BA108", n, *message) for n, message in enumerate(MESSAGES, start=1)]
     messages = literal_table(
         spark,
-        [("BA108", n, *message) for n, message in enumerate(MESSAGES, start=1)] + [("XX1", 1, 5, None)],
+        [*numbered, ("XX1", 1, 5, None)],
         "flight_number string, version_no int, delay_min int, status_code string",
     )
     columns = ("flight_id", "version_no", "etd", "status_code")
@@ -164,7 +186,9 @@ def test_the_gap_counts_only_the_hour_in_which_a_shift_starts(spark, example):
 
 
 def test_coverage_counts_every_hour_of_a_shift(spark, example):
-    coverage = tuples(staffing.staffing_coverage(spark, example), "role", "hour_slot", "staffing_gap")
+    coverage = tuples(
+        staffing.staffing_coverage(spark, example), "role", "hour_slot", "staffing_gap"
+    )
     assert [gap for role, _, gap in coverage if role == "BAGGAGE_AGENT"] == [-3, -5, -1]
     assert [gap for role, _, gap in coverage if role == "RAMP_AGENT"] == [-4, -7, -6, -1, -1, -1]
 
