@@ -133,10 +133,9 @@ def frequent_tags(scans: DataFrame, min_share: float = FREQUENT_TAG_SHARE) -> Da
 
 
 def scan_throughput(scans: DataFrame) -> DataFrame:
-    """Distinct scans per reader and quarter hour. Works on a batch or on a stream."""
+    """The scans per reader and quarter hour. Counts of separate batches add up."""
     return (
         scans.where(present("scan_time"))
-        .dropDuplicates()
         .groupBy(quarter_hour_slot("scan_time").alias("window_start"), "location")
         .agg(
             F.count("*").alias("scans"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import present
 from airside.models.regression import clipped, fit_linear, logistic, with_group_effect
-from airside.operators.joins import lookup
+from airside.operators.joins import broadcast_if_small, lookup
 
 MIDDLE_RATING = 3
 LONGEST_LEAD_DAYS = 365
@@ -23,7 +23,7 @@ def predict_late_delivery(lines: DataFrame, suppliers: DataFrame, cutoff: date)
     """Learn from the lines ordered and delivered before ``cutoff``; score those ordered since."""
     delivered = lookup(
         lines.where(present("po_date", "promised_date", "delivered_date")),
-        suppliers.select("supplier_id", "on_time_rating"),
+        broadcast_if_small(suppliers.select("supplier_id", "on_time_rating")),
         ["supplier_id"],
     ).withColumn("is_late", F.col("delivered_date") > F.col("promised_date"))
     training = delivered.where((F.col("po_date") < cutoff) & (F.col("delivered_date") < cutoff))

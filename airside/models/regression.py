@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import or_zero
 from airside.operators.joins import lookup
+from airside.sources.scratch import cached
 
 # Fitted values are rounded, so that the order in which tasks add up their sums cannot show.
 DECIMALS = 6
@@ -32,11 +33,8 @@ def fit_linear(
     cells = training.groupBy(*(value.alias(name) for name, value in features.items())).agg(
         F.avg(label.cast("double")).alias("label"), F.count("*").alias("weight")
     )
-    cells = cells.persist()
-    try:
+    with cached(cells):
         intercept, weights = _coefficients(cells, list(features), family)
-    finally:
-        cells.unpersist()
     terms = (features[name] * round(weight, DECIMALS) for name, weight in weights.items())
     return sum(terms, F.lit(round(intercept, DECIMALS)))
 

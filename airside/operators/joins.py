@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from airside.functions.columns import all_of, present
 from airside.operators.windows import last_before, with_window
 
+# Narrow tables of up to this many rows, some tens of megabytes, may be sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a few short columns of ``rows`` can be broadcast. Runs a count."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if :func:`is_small`; otherwise joins with them shuffle."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows``, which may have hot keys, to a table with few rows per key.

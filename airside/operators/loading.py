@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.columns import any_of
-from airside.operators.joins import lookup
+from airside.operators.joins import broadcast_if_small, lookup
 from airside.operators.quality import missing_keys
 from airside.operators.rows import first_per_key, union_all
 from airside.sources.scratch import materialize
@@ -65,14 +65,13 @@ def screen_values(rows: DataFrame, unknown: Mapping[str, DataFrame]) -> Screened
 def screen_foreign_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> Screened:
     """Reject the rows with a non-null value that the column's parent table lacks.
 
-    The rows are joined to the missing values, not to the parents. Those are usually few, and once
-    they are stored Spark sees their size and broadcasts them if it can, so that the full rows are
-    not shuffled at all.
+    The rows are joined to the missing values, not to the parents. Those are usually few enough to
+    broadcast, and then the full rows are not shuffled at all.
     """
     missing = materialize(
         union_all(missing_keys(rows, parent, [name]) for name, parent in parents.items())
     )
-    return screen_values(rows, dict.fromkeys(parents, missing))
+    return screen_values(rows, dict.fromkeys(parents, broadcast_if_small(missing)))
 
 
 def swap_key_for_id(

@@ -40,6 +40,12 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     )
 
 
+def sum_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, with the sum of each other column."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*sums)
+
+
 def list_entries(rows: DataFrame, entries: str, *keep: str) -> DataFrame:
     """One row per entry of a list of structs: ``keep``, its ``position`` from 1 and its fields.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airside.analytics.flights import FLIGHT_NAME, with_operating_date
 from airside.concurrency import side_by_side
 from airside.operators import quality
+from airside.operators.joins import broadcast_if_small
 from airside.operators.loading import screen_values
 from airside.operators.rows import union_all
 from airside.plans.stability import scores_from_feed
@@ -151,11 +152,12 @@ def check_foreign_keys(
             "table_name", "column_name", *_MISSING_COLUMN_BY_TYPE.values(), "orphan_rows"
         )
     )
+    found = broadcast_if_small(report)
 
     def set_orphans_aside(table: str) -> None:
         types = dict(children[table].dtypes)
         unknown = {
-            column: report.where(f"table_name = '{table}' AND column_name = '{column}'").select(
+            column: found.where(f"table_name = '{table}' AND column_name = '{column}'").select(
                 F.col(_MISSING_COLUMN_BY_TYPE[types[column]]).alias(column)
             )
             for column in FOREIGN_KEYS[table]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airside.functions.columns import all_of, floor_div, or_zero
+from airside.functions.columns import floor_div, or_zero
 from airside.functions.times import HOURS_PER_WEEK, hour_number
 from airside.sources.literals import empty_table
 from airside.sources.mart import Mart
@@ -24,6 +24,8 @@ HOURS_PER_BUCKET_SETTING = "spark.airside.hoursPerBucket"
 MAX_BUCKETS = 4_096
 # Each task writes one file per bucket. Beyond this many, rows are first gathered by bucket.
 MAX_FILES_PER_TASK = 16
+# Each append adds a folder to a bucket. Beyond this many, they are merged.
+MAX_FOLDERS_PER_BUCKET = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,7 +70,7 @@ class BucketedTable:
         return self._table.exists()
 
     def notes(self) -> Notes:
-        """What the last :meth:`rewrite` recorded along with its rows."""
+        """What the last write recorded along with its rows."""
         return self._table.version().notes
 
     def buckets(self) -> set[int]:
@@ -83,23 +85,27 @@ class BucketedTable:
         """The rows of some buckets, or of all; none if nothing has been stored yet."""
         return self._table.read(buckets) if self.exists() else self._empty
 
-    def rewrite(self, buckets: Collection[int], rows: DataFrame, **notes: str | int | None) -> None:
-        """Replace the content of ``buckets`` by ``rows``, in one step."""
-        rows = rows.select(*self._empty.columns, self.bucket.alias("bucket"))
-        if len(buckets) > MAX_FILES_PER_TASK:
-            rows = rows.hint("rebalance", "bucket")
-        self._table.replace_partitions(buckets, rows, {**notes, "bucket_width": self._width})
+    def rewrite(self, buckets: Collection[int], rows: DataFrame, **notes: str | int) -> None:
+        """Replace the content of ``buckets`` by ``rows``, and record ``notes``, in one step."""
+        self._write(rows, buckets, emptied=buckets, notes=notes)
 
     def replace(self, buckets: Collection[int], rows: DataFrame) -> None:
         """Make ``rows``, which fall into ``buckets``, the whole table."""
-        self.rewrite(self.buckets().union(buckets), rows)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store ``rows`` in place of those with the same key, where null equals null."""
-        buckets = self.buckets_of(rows)
-        same_key = all_of(F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key)
-        kept = self.read(buckets).alias("old").join(rows.alias("new"), same_key, "left_anti")
-        self.rewrite(buckets, kept.unionByName(rows))
+        self._write(rows, buckets, emptied=self.buckets(), notes={})
+
+    def append(self, buckets: Collection[int], rows: DataFrame, **notes: str | int) -> None:
+        """Add ``rows``, which fall into ``buckets``. A much-extended bucket is written anew."""
+        folders = self._table.partitions()
+        scattered = [bucket for bucket in buckets if folders[str(bucket)] >= MAX_FOLDERS_PER_BUCKET]
+        self._write(rows.unionByName(self.read(scattered)), buckets, emptied=scattered, notes=notes)
+
+    def _write(
+        self, rows: DataFrame, buckets: Collection[int], emptied: Collection[int], notes: Notes
+    ) -> None:
+        rows = rows.select(*self._empty.columns, self.bucket.alias("bucket"))
+        if len(buckets) > MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", "bucket")
+        self._table.replace_partitions(emptied, rows, {**notes, "bucket_width": self._width})
 
 
 def flight_table(mart: Mart, spec: TableSpec) -> BucketedTable:

@@ -13,7 +13,7 @@ writer at a time.
 """
 
 import json
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -52,6 +52,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._layout = layout
         self._written: set[str] = set()
         self._superseded: deque[set[str]] = deque()
@@ -67,9 +68,9 @@ class StoredTable:
         """Whether a version was ever published."""
         return self.version().number > 0
 
-    def partitions(self) -> set[str]:
-        """The values of the partition column that hold rows, as their folders spell them."""
-        return {_partition_value(folder) for folder in self.version().folders}
+    def partitions(self) -> Counter[str]:
+        """How many folders each value of the partition column has, as their names spell it."""
+        return Counter(_partition_value(folder) for folder in self.version().folders)
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The rows as they are now; later writes do not alter the result.
@@ -78,7 +79,7 @@ class StoredTable:
         """
         version = self.version()
         if not version.number:
-            raise FileNotFoundError(f"No table has been written to {self._folder.path}")
+            raise FileNotFoundError(f"No table has been written to {self.path}")
         folders = version.folders
         if partitions is not None:
             wanted = {str(value) for value in partitions}
@@ -129,28 +130,28 @@ class StoredTable:
         """
         in_use = {folder.partition("/")[0] for folder in self.version().folders}
         writes = self._folder.names("write=*")
-        return [f"{self._folder.path}/{name}" for name in writes if name not in in_use]
+        return [f"{self.path}/{name}" for name in writes if name not in in_use]
 
     def _unchanged_schema(self, version: Version, rows: DataFrame) -> StructType:
         given = self._layout.visible_schema(rows)
         stored = StructType.fromJson(version.schema) if version.number else given
         if stored.simpleString() != given.simpleString():
             raise ValueError(
-                f"{self._folder.path} holds {stored.simpleString()}, not {given.simpleString()}"
+                f"{self.path} holds {stored.simpleString()}, not {given.simpleString()}"
             )
         return given
 
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        paths = [f"{self._folder.path}/{folder}" for folder in folders]
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid4().hex}"
         column = self._layout.partition_by
-        self._layout.arrange(rows).write.parquet(f"{self._folder.path}/{name}", partitionBy=column)
+        self._layout.arrange(rows).write.parquet(f"{self.path}/{name}", partitionBy=column)
         if column:
             folders = [f"{name}/{part}" for part in self._folder.names(f"{name}/{column}=*")]
         else:

@@ -9,10 +9,12 @@ from airside.analytics import bag_flow, baggage
 from airside.functions.columns import present
 from airside.functions.times import moment
 from airside.operators.joins import lookup
+from airside.operators.rows import sum_per_key
 from airside.sources.buckets import BucketedTable, by_flight, by_hour
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 from airside.streaming.runner import Pace, run_stream
+from airside.streaming.state import SeenRows, has_absorbed
 
 TRANSFER_LIMIT = timedelta(minutes=90)
 
@@ -23,17 +25,30 @@ WATCHLIST_SCHEMA = (
 )
 
 
+def _timed_scans(spark: SparkSession, source_dir: str, pace: Pace) -> DataFrame:
+    scans = Sources(spark, source_dir).stream("baggage_scans", pace.files_per_batch)
+    return scans.where(present("scan_time"))
+
+
 def stream_scan_throughput(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the scans per reader and quarter hour. A row that is delivered again counts once."""
     mart, key = Mart(spark, target_dir), ["window_start", "location"]
-    scans = Sources(spark, source_dir).stream("baggage_scans", pace.files_per_batch)
-    updates = bag_flow.scan_throughput(scans)
-    counts = BucketedTable(
-        mart, "current_scan_throughput", updates.schema, by_hour("window_start"), key
-    )
-    run_stream(updates, mart, "scan_throughput", lambda batch, _: counts.upsert(batch, key), pace)
+    scans = _timed_scans(spark, source_dir, pace)
+    seen = SeenRows(mart, "scans_seen_for_throughput", scans.schema, "scan_time")
+    schema = bag_flow.scan_throughput(scans).schema
+    counts = BucketedTable(mart, "current_scan_throughput", schema, by_hour("window_start"), key)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        if has_absorbed(counts, batch_id):
+            return
+        more = bag_flow.scan_throughput(seen.first_seen_in(batch, batch_id))
+        buckets = counts.buckets_of(more)
+        totals = sum_per_key(counts.read(buckets).unionByName(more), key)
+        counts.rewrite(buckets, totals, batch_id=batch_id)
+
+    run_stream(scans, mart, "scan_throughput", absorb, pace)
     return counts.read()
 
 
@@ -63,7 +78,7 @@ class TransferWatch:
 
         new_moves = baggage.transfer_moves(scans)
         moved = self._moves.buckets_of(new_moves)
-        self._moves.rewrite(moved, self._moves.read(moved).unionByName(new_moves))
+        self._moves.append(moved, new_moves)
 
         is_overdue = moment(clock) > self._deadline
         expired = self._watchlist.read().where(F.isnull("alert") & is_overdue)
@@ -84,8 +99,7 @@ def stream_transfer_alerts(
     """Keep the list of transfer bags that were not reloaded within 90 minutes of their offload."""
     mart = Mart(spark, target_dir)
     watch = TransferWatch(mart)
-    scans = Sources(spark, source_dir).stream("baggage_scans", pace.files_per_batch)
-    transfers = scans.where(F.col("is_transfer") & present("scan_time")).drop("location")
+    transfers = _timed_scans(spark, source_dir, pace).where("is_transfer").drop("location")
     run_stream(transfers, mart, "transfer_alerts", lambda batch, _: watch.absorb(batch), pace)
     return watch.alerts()
 
@@ -98,26 +112,27 @@ def stream_bag_journeys(
     A late scan can join two stored journeys into one.
     """
     mart = Mart(spark, target_dir)
-    scans = Sources(spark, source_dir).stream("baggage_scans", pace.files_per_batch)
-    pieces = bag_flow.single_scan_journeys(
-        scans.where(present("bag_tag", "scan_time")).dropDuplicates()
-    )
-    journeys = BucketedTable(
-        mart, "current_bag_journeys", pieces.schema, by_hour("last_scan"), ["last_scan"]
-    )
+    scans = _timed_scans(spark, source_dir, pace).where(present("bag_tag"))
+    seen = SeenRows(mart, "scans_seen_for_journeys", scans.schema, "scan_time")
+    schema = bag_flow.single_scan_journeys(scans).schema
+    journeys = BucketedTable(mart, "current_bag_journeys", schema, by_hour("last_scan"))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        # Scans are added to counts, so a batch that is handed over again must be recognised.
-        if journeys.notes().get("batch_id") != batch_id:
-            _extend_journeys(journeys, batch, batch_id)
+        if has_absorbed(journeys, batch_id):
+            return
+        pieces = bag_flow.single_scan_journeys(seen.first_seen_in(batch, batch_id))
+        _extend_journeys(journeys, pieces, batch_id)
 
-    run_stream(pieces, mart, "bag_journeys", absorb, pace, condense=bag_flow.join_journeys)
+    run_stream(scans, mart, "bag_journeys", absorb, pace)
     return journeys.read()
 
 
 def _extend_journeys(journeys: BucketedTable, pieces: DataFrame, batch_id: int) -> None:
-    reach = F.lit(bag_flow.JOURNEY_BREAK)
+    """Join new pieces with the stored journeys of their tags that end late enough to matter."""
     earliest = pieces.agg(F.min("first_scan")).first()[0]
+    if earliest is None:
+        return
+    reach = F.lit(bag_flow.JOURNEY_BREAK)
     active_tags = pieces.groupBy("bag_tag").agg((F.min("first_scan") - reach).alias("since"))
     in_reach = F.coalesce(F.col("last_scan") >= F.col("since"), F.lit(False))
 

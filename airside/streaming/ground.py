@@ -7,12 +7,19 @@ from airside.analytics import turnaround
 from airside.analytics.flights import FLIGHT
 from airside.functions.columns import present
 from airside.functions.times import hour_slot
+from airside.operators.rows import sum_per_key, union_all
 from airside.sources.buckets import BucketedTable, by_flight, by_hour
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
+from airside.sources.scratch import cached
 from airside.streaming.runner import Pace, run_stream
+from airside.streaming.state import SeenRows, has_absorbed
 
 MILESTONE_SCHEMA = "flight_id bigint, event_type string, event_time timestamp_ntz"
+GAP_SCHEMA = (
+    "hour_slot timestamp_ntz, role string, tasks bigint, total_required_staff bigint, "
+    "available_staff bigint, staffing_gap bigint"
+)
 
 
 def stream_turnaround_progress(
@@ -24,18 +31,15 @@ def stream_turnaround_progress(
     board_schema = turnaround.handling_progress(milestones.read([])).schema
     board = BucketedTable(mart, "current_turnarounds", board_schema, by_flight(), FLIGHT)
 
-    def condense(events: DataFrame) -> DataFrame:
-        return turnaround.latest_milestones(events, sources.read("flights"))
-
-    def absorb(reported: DataFrame, _: int) -> None:
-        buckets = milestones.buckets_of(reported)
-        known = milestones.read(buckets).unionByName(reported)
-        newest = known.groupBy(*FLIGHT, "event_type").agg(F.max("event_time").alias("event_time"))
-        milestones.rewrite(buckets, newest)
+    def absorb(events: DataFrame, _: int) -> None:
+        with cached(turnaround.latest_milestones(events, sources.read("flights"))) as reported:
+            buckets = milestones.buckets_of(reported)
+            known = milestones.read(buckets).unionByName(reported).groupBy(*FLIGHT, "event_type")
+            milestones.rewrite(buckets, known.agg(F.max("event_time").alias("event_time")))
         board.rewrite(buckets, turnaround.handling_progress(milestones.read(buckets)))
 
     events = sources.stream("turnaround_events", pace.files_per_batch).drop("workgroup", "source")
-    run_stream(events, mart, "turnaround_progress", absorb, pace, condense)
+    run_stream(events, mart, "turnaround_progress", absorb, pace)
     return board.read()
 
 
@@ -44,8 +48,8 @@ def stream_staffing_gap(
 ) -> DataFrame:
     """Keep the hourly staffing gap current while tasks and shifts arrive, in either order.
 
-    Both streams feed one running aggregate per hour and role, so no stream-to-stream join has to
-    hold on to their rows.
+    Both streams add to one stored row per hour and role. Hours that have shifts but no task yet are
+    stored too, with 0 ``tasks``, and are left out of the result.
     """
     sources, mart = Sources(spark, source_dir), Mart(spark, target_dir)
     slot = ["hour_slot", "role"]
@@ -56,21 +60,27 @@ def stream_staffing_gap(
         sources.stream("rosters", pace.files_per_batch)
         .where(present("shift_start", "role", "staff_id"))
         .select(hour_slot("shift_start").alias("hour_slot"), "role", "staff_id")
-        .dropDuplicates()
     )
-    required, available = F.sum("required_staff"), F.count("staff_id")
-    updates = (
-        tasks.unionByName(people, allowMissingColumns=True)
-        .groupBy(*slot)
-        .agg(
-            F.count("req_id").alias("tasks"),
-            required.alias("total_required_staff"),
-            available.alias("available_staff"),
-            (available - required).alias("staffing_gap"),
+    seen = SeenRows(mart, "shift_starts_seen", people.schema, "hour_slot")
+    gaps = BucketedTable(mart, "current_staffing_gap", GAP_SCHEMA, by_hour("hour_slot"), slot)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        if has_absorbed(gaps, batch_id):
+            return
+        starters = batch.where(present("staff_id")).select(*people.columns)
+        more = (
+            union_all([batch.where(present("req_id")), seen.first_seen_in(starters, batch_id)])
+            .groupBy(*slot)
+            .agg(
+                F.count("req_id").alias("tasks"),
+                F.sum("required_staff").alias("total_required_staff"),
+                F.count("staff_id").alias("available_staff"),
+            )
         )
-        .where("tasks > 0")
-        .drop("tasks")
-    )
-    gaps = BucketedTable(mart, "current_staffing_gap", updates.schema, by_hour("hour_slot"), slot)
-    run_stream(updates, mart, "staffing_gap", lambda batch, _: gaps.upsert(batch, slot), pace)
-    return gaps.read()
+        buckets = gaps.buckets_of(batch)
+        totals = sum_per_key(gaps.read(buckets).drop("staffing_gap").unionByName(more), slot)
+        gap = F.col("available_staff") - F.col("total_required_staff")
+        gaps.rewrite(buckets, totals.withColumn("staffing_gap", gap), batch_id=batch_id)
+
+    run_stream(union_all([tasks, people]), mart, "staffing_gap", absorb, pace)
+    return gaps.read().where("tasks > 0").drop("tasks")

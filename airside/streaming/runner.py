@@ -1,23 +1,12 @@
-"""Starting a stream so that it can be stopped at any point and resumed."""
+"""Running a stream so that it can be stopped at any point and resumed."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from airside.session import is_single_machine
 from airside.sources.mart import Mart
 
-# State that is never expired belongs on disk, not on the executors' heaps.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,57 +19,25 @@ class Pace:
     every_seconds: int | None = None
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query takes its copy."""
-    defaults = dict(STATE_DEFAULTS)
-    if is_single_machine(spark):
-        # Every shuffle partition opens a state store of its own, and Spark's default is 200.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def run_stream(
-    stream: DataFrame,
-    mart: Mart,
-    name: str,
-    absorb: Callable[[DataFrame, int], None],
-    pace: Pace,
-    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    stream: DataFrame, mart: Mart, name: str, absorb: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:
-    """Hand each non-empty batch of new or updated rows, and its number, to ``absorb``.
+    """Hand each non-empty batch of new rows, and its number, to ``absorb``.
 
-    The batch is cached meanwhile, after ``condense`` has had the chance to make it smaller.
     Progress is kept in the mart, beside the tables it describes. After a stop, the last batch may
     be handed over a second time, which must do no harm.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = condense(batch).persist()
-        try:
-            if batch.count():
-                absorb(batch, batch_id)
-        finally:
-            batch.unpersist()
+        if not batch.isEmpty():
+            absorb(batch, batch_id)
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{mart.root}/checkpoints/{name}")
-        .foreachBatch(process)
-    )
+    checkpoint = f"{mart.root}/checkpoints/{name}"
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     if pace.every_seconds is None:
-        writer = writer.trigger(availableNow=True)
+        query = writer.trigger(availableNow=True).start()
     else:
-        writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
-    with _state_defaults(mart.spark):
-        query = writer.start()
+        query = writer.trigger(processingTime=f"{pace.every_seconds} seconds").start()
     try:
         query.awaitTermination()
     finally:

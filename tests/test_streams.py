@@ -5,12 +5,17 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airside.operators import joins
 from airside.plans.flights_sql import FLIGHT_HISTORY
 from airside.plans.stability_sql import AIRLINE_SCORECARD
+from airside.sources import buckets
 from airside.sources.buckets import FLIGHTS_PER_BUCKET_SETTING, HOURS_PER_BUCKET_SETTING
+from airside.sources.literals import literal_table
+from airside.sources.mart import Mart
 from airside.sources.store import StoredTable
 from airside.streaming import baggage, baggage_sql, flights, flights_sql, ground, ground_sql
-from airside.streaming.runner import STATE_DEFAULTS, Pace
+from airside.streaming.runner import Pace
+from airside.streaming.state import SeenRows
 from tests.support import assert_same_rows, at, deliver, run_sql, settings, tuples, write_sources
 from tests.tangled import tangled_tables
 
@@ -51,7 +56,7 @@ def scan(tag: str, kind: str, clock: str, flight_id: int = 1) -> dict:
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_stream_that_crashes_after_a_write_resumes_to_the_batch_result(
+def test_a_stream_that_crashes_after_each_write_resumes_to_the_batch_result(
     spark, tmp_path, monkeypatch, job
 ):
     statement, streamed = STREAMS[job]
@@ -64,20 +69,24 @@ def test_a_stream_that_crashes_after_a_write_resumes_to_the_batch_result(
     for name in streamed:
         deliver(tmp_path / "in", name, tables[name][1::3])
         deliver(tmp_path / "in", name, tables[name][2::3])
-    write, writes = StoredTable.replace_partitions, count()
+    write, written = StoredTable.replace_partitions, set()
 
-    def write_and_crash_once(*arguments):
-        write(*arguments)
-        if next(writes) == 0:
+    def crash_after_first_write_to(table, *arguments):
+        write(table, *arguments)
+        if table.path not in written:
+            written.add(table.path)
             raise ConnectionError("cluster lost")
 
-    monkeypatch.setattr(StoredTable, "replace_partitions", write_and_crash_once)
-    with pytest.raises(StreamingQueryException, match="cluster lost"):
-        job(spark, source_dir, tmp_path / "mart", Pace(files_per_batch=1))
-    result = job(spark, source_dir, tmp_path / "mart", Pace(files_per_batch=1))
+    monkeypatch.setattr(StoredTable, "replace_partitions", crash_after_first_write_to)
+    for crashes in count():
+        try:
+            result = job(spark, source_dir, tmp_path / "mart", Pace(files_per_batch=1))
+            break
+        except StreamingQueryException as error:
+            assert "cluster lost" in str(error)
 
+    assert crashes == len(written) > 0
     assert_same_rows(result, run_sql(source_dir, statement))
-    assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
 def test_a_batch_rewrites_only_the_buckets_of_its_flights(spark, tmp_path):
@@ -125,3 +134,27 @@ def test_a_late_scan_joins_two_journeys(spark, tmp_path):
         (at("1:00"), at("13:00"), 3),
         (at("19:00:01"), at("19:00:01"), 1),
     ]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100], ids=["large batches", "small batches"])
+def test_a_row_is_new_only_once_also_across_merged_folders(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(buckets, "MAX_FOLDERS_PER_BUCKET", 2)
+
+    def batch(*tags: str | None):
+        rows = [(tag, at("8:00")) for tag in tags]
+        return literal_table(spark, rows, "tag string, time timestamp_ntz")
+
+    mart = Mart(spark, tmp_path)
+    seen = SeenRows(mart, "seen", batch().schema, "time")
+
+    def new_tags(batch_id: int, *tags: str | None) -> list:
+        return [tag for tag, _ in tuples(seen.first_seen_in(batch(*tags), batch_id))]
+
+    assert new_tags(0, "A", "A", None) == ["A", None]
+    assert new_tags(1, None, "B") == new_tags(1, None, "B") == ["B"]
+    assert new_tags(2, "A", "C") == ["C"]
+    assert list(mart.table("seen").partitions().values()) == [1]
+    assert new_tags(3, "A", "B", "C") == []
