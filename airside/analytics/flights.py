@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import or_zero, present
 from airside.functions.times import add_minutes, date_of, minutes_between, moment, operating_date
-from airside.operators.history import CHANGE_ORDER, build_history, merge_history
+from airside.operators.history import CHANGE_ORDER, build_history
 from airside.operators.joins import as_of_join, lookup
 from airside.operators.loading import Screened, conform, screen_required
 from airside.operators.rows import last_per_key
@@ -19,7 +19,6 @@ FLIGHT = ("flight_id",)
 # How systems without flight ids name a flight. Two flights can bear the same name.
 FLIGHT_NAME = ("flight_number", "op_date")
 STATE_COLUMNS = tuple(field.name for field in FLIGHT_STATE)
-FEED_COLUMNS = (*STATE_COLUMNS, *CHANGE_ORDER, "changed_by")
 
 # The tracked columns and the reasons they give a change, most important first.
 CHANGE_REASONS: Mapping[str, str] = {
@@ -111,11 +110,6 @@ def flight_history(changes: DataFrame) -> DataFrame:
     return conform(build_history(changes, FLIGHT, CHANGE_REASONS), FLIGHT_HISTORY)
 
 
-def merge_flight_history(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """A flight history with a further batch of changes merged in, late ones included."""
-    return merge_history(history, changes.select(*FEED_COLUMNS), FLIGHT, CHANGE_REASONS)
-
-
 def open_versions(history: DataFrame) -> DataFrame:
     """The live table that a history implies."""
     current = history.where(F.isnull("valid_to")).withColumnRenamed("valid_from", "last_update_ts")

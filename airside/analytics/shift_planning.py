@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.analytics.staffing import (
@@ -144,11 +144,12 @@ def _week_of(hour: Column) -> Column:
 
 def _plan_weeks(levels: DataFrame, movable: DataFrame, rules: ShiftRules) -> DataFrame:
     first_week, last_week = _week_of(F.col("from_hour")), _week_of(F.col("until_hour") - 1)
-    stretches = levels.where(shortfall() != 0).select(
-        "role",
-        *SPAN,
-        shortfall().alias("shortfall"),
-        F.explode(F.sequence(first_week, last_week)).alias("week"),
+    stretches = (
+        levels.where(shortfall() != 0)
+        .select("role", *SPAN, shortfall().alias("shortfall"))
+        .withColumn("week", F.explode(F.sequence(first_week, last_week)))
+        .withColumn("worst", F.max("shortfall").over(Window.partitionBy("role", "week")))
+        .where("worst > 0")
     )
     patterns = (
         movable.where(first_week == last_week)

@@ -45,19 +45,31 @@ def build_history(feed: DataFrame, key: Sequence[str], reasons: Mapping[str, str
     )
 
 
+def _mark_reopened(
+    history: DataFrame, feed: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, Column]:
+    """The history with each key's earliest new change, and the test for being valid ``_since``."""
+    earliest = feed.groupBy(*key).agg(F.min("change_ts").alias("_since"))
+    reopened = F.expr("_since IS NOT NULL AND (valid_to IS NULL OR valid_to >= _since)")
+    return lookup(history, earliest, key), reopened
+
+
+def reopened_versions(history: DataFrame, feed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The versions that were still valid at their key's earliest change in ``feed``."""
+    marked, reopened = _mark_reopened(history, feed, key)
+    return marked.where(reopened).drop("_since")
+
+
 def merge_history(
     history: DataFrame, feed: DataFrame, key: Sequence[str], reasons: Mapping[str, str]
 ) -> DataFrame:
     """The history with more changes spliced in; equal to building it from all changes at once.
 
     Changes that the history already holds are ignored, so a batch can be merged twice. Only the
-    versions that were still valid at their key's earliest new change are sorted again.
+    :func:`reopened_versions` are sorted again, and ``history`` may be any part that includes them.
     """
-    earliest = feed.groupBy(*key).agg(F.min("change_ts").alias("_since"))
-    history_columns = history.columns
-    history = lookup(history, earliest, key)
-    since = F.col("_since")
-    reopened = since.isNotNull() & (F.isnull("valid_to") | (F.col("valid_to") >= since))
+    history_columns, since = history.columns, F.col("_since")
+    history, reopened = _mark_reopened(history, feed, key)
 
     # The version in force before the first new change loses sight of its predecessor here, but
     # keeps it in the history, and so keeps its reason too.

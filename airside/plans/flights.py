@@ -10,10 +10,10 @@ from airside.analytics.flights import FLIGHT
 from airside.functions.times import moment
 from airside.operators.history import KEPT, history_faults, merge_actions
 from airside.operators.loading import conform
-from airside.sources.buckets import BucketedTable, flight_table
+from airside.plans.stored_history import StoredHistory
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
-from airside.sources.tables import FLIGHT_HISTORY, FLIGHTS_LIVE
+from airside.sources.tables import FLIGHTS_LIVE
 
 
 def flight_live_state(
@@ -39,28 +39,7 @@ def apply_flight_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 def scd2_history(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store the full versioned history of every flight, laid out for lookups by flight and time."""
     changes = Sources(spark, source_dir).read("flight_changes")
-    return store_history(Mart(spark, target_dir), changes)
-
-
-def store_history(mart: Mart, changes: DataFrame) -> DataFrame:
-    """Replace the stored history by that of ``changes``, and return it."""
-    history = flight_table(mart, FLIGHT_HISTORY)
-    history.replace(history.buckets_of(changes), flights.flight_history(changes))
-    return history.read()
-
-
-def merge_into_history(history: BucketedTable, changes: DataFrame) -> DataFrame:
-    """Merge a batch into a stored history, rewriting only the buckets of the batch's flights.
-
-    Returns the merged history with the ``merge_action`` of each version.
-    """
-    buckets = history.buckets_of(changes)
-    before = history.read(buckets)
-    history.rewrite(buckets, flights.merge_flight_history(before, changes))
-    untouched = history.read(history.buckets().difference(buckets))
-    return merge_actions(before, history.read(buckets), FLIGHT).unionByName(
-        untouched.withColumn("merge_action", F.lit(KEPT))
-    )
+    return StoredHistory(Mart(spark, target_dir)).rebuild(changes)
 
 
 def scd2_merge(
@@ -74,27 +53,30 @@ def scd2_merge(
     If there is no history yet, it is first built from the changes received before then. Returns the
     merged history with what the merge did to each version.
     """
-    mart, changes = Mart(spark, target_dir), Sources(spark, source_dir).read("flight_changes")
+    history = StoredHistory(Mart(spark, target_dir))
+    changes = Sources(spark, source_dir).read("flight_changes")
     is_new = F.col("received_ts") >= moment(received_since)
-    history = flight_table(mart, FLIGHT_HISTORY)
     if not history.exists():
-        store_history(mart, changes.where(~is_new))
-    return merge_into_history(history, changes.where(is_new))
+        history.rebuild(changes.where(~is_new))
+
+    buckets, before = history.merge(changes.where(is_new))
+    untouched = history.read(history.buckets().difference(buckets))
+    return merge_actions(before, history.read(buckets), FLIGHT).unionByName(
+        untouched.withColumn("merge_action", F.lit(KEPT))
+    )
 
 
-def stored_history(mart: Mart, sources: Sources) -> DataFrame:
+def history_of(mart: Mart, sources: Sources) -> DataFrame:
     """The mart's history. If there is none yet, it is first built from the change feed."""
-    history = mart.table(FLIGHT_HISTORY)
-    if history.exists():
-        return history.read()
-    return store_history(mart, sources.read("flight_changes"))
+    history = StoredHistory(mart)
+    return history.read() if history.exists() else history.rebuild(sources.read("flight_changes"))
 
 
 def audit_flight_history(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Check that merges and streams have left the stored history without gaps or overlaps."""
-    history = stored_history(Mart(spark, target_dir), Sources(spark, source_dir))
+    history = history_of(Mart(spark, target_dir), Sources(spark, source_dir))
     return history_faults(history, FLIGHT)
 
 

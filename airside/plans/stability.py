@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airside.analytics import flights, stability
 from airside.concurrency import side_by_side
 from airside.operators.quality import duplicate_keys, null_counts, require_none
-from airside.plans.flights import store_history, stored_history
+from airside.plans.flights import history_of
+from airside.plans.stored_history import StoredHistory
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 from airside.sources.scratch import materialize
@@ -55,7 +56,7 @@ def rescore_stored_history(
 ) -> DataFrame:
     """Refresh the stored fact from the stored history, after a merge or under other weights."""
     mart = Mart(spark, target_dir)
-    history = stored_history(mart, Sources(spark, source_dir))
+    history = history_of(mart, Sources(spark, source_dir))
     weights = stability.ScoreWeights(per_change=points_per_change, per_minute=points_per_minute)
     return refresh_fact(mart, stability.flight_stability(history, weights))
 
@@ -92,7 +93,7 @@ def build_flight_stability_mart(
     mart = Mart(spark, target_dir)
     live, rejected = flights.seed_live_flights(Sources(spark, source_dir).read("flights"))
     feed = flights.apply_listed_updates(live).withColumnRenamed("version_no", "change_seq")
-    history = store_history(mart, feed)
+    history = StoredHistory(mart).rebuild(feed)
 
     def store_scores() -> DataFrame:
         fact = refresh_fact(mart, stability.flight_stability(history))

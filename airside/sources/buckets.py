@@ -15,13 +15,13 @@ from airside.functions.columns import floor_div, or_zero
 from airside.functions.times import HOURS_PER_WEEK, hour_number
 from airside.sources.literals import empty_table
 from airside.sources.mart import Mart
-from airside.sources.spec import Layout, TableSpec
+from airside.sources.spec import Layout
 from airside.sources.store import Notes
 
 FLIGHTS_PER_BUCKET_SETTING = "spark.airside.flightsPerBucket"
 HOURS_PER_BUCKET_SETTING = "spark.airside.hoursPerBucket"
-# Ranges wrap around after this many buckets, so stray values cannot create folders without end.
-MAX_BUCKETS = 4_096
+# Ranges wrap around after this many, so stray values cannot create folders without end.
+MAX_RANGES = 1_000
 # Each task writes one file per bucket. Beyond this many, rows are first gathered by bucket.
 MAX_FILES_PER_TASK = 16
 # Each append adds a folder to a bucket. Beyond this many, they are merged.
@@ -48,22 +48,31 @@ def by_hour(time: str) -> Ranges:
 
 
 class BucketedTable:
-    """A stored table with one folder per bucket. It keeps the width that it was created with."""
+    """A stored table with one folder per bucket. It keeps the widths that it was created with.
+
+    With several ``levels``, each range of one level is divided further by the next.
+    """
 
     def __init__(
         self,
         mart: Mart,
         name: str,
         schema: StructType | str,
-        ranges: Ranges,
+        levels: Sequence[Ranges],
         sort_by: Sequence[str] = (),
     ):
         self._empty = empty_table(mart.spark, schema)
         self._table = mart.table(name, Layout("bucket", tuple(sort_by), hide_partition=True))
-        configured = mart.spark.conf.get(ranges.width_setting, str(ranges.default_width))
-        self._width = int(self.notes().get("bucket_width", configured))
-        number = floor_div(ranges.of, self._width)
-        self.bucket = or_zero(F.pmod(number, MAX_BUCKETS)).cast("int")
+        self._buckets_per_first_range = MAX_RANGES ** (len(levels) - 1)
+        self._widths: dict[str, int] = {}
+        self.bucket = F.lit(0)
+        notes = self.notes()
+        for level in levels:
+            configured = mart.spark.conf.get(level.width_setting, str(level.default_width))
+            width = int(notes.get(level.width_setting, configured))
+            self._widths[level.width_setting] = width
+            digit = or_zero(F.pmod(floor_div(level.of, width), MAX_RANGES)).cast("int")
+            self.bucket = self.bucket * MAX_RANGES + digit
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
@@ -78,9 +87,15 @@ class BucketedTable:
         return set(map(int, self._table.partitions()))
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that ``rows`` fall into; ``MAX_BUCKETS`` at most."""
+        """The buckets that ``rows`` fall into; bounded by ``MAX_RANGES`` per level."""
         return [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
 
+    def siblings(self, buckets: Collection[int]) -> set[int]:
+        """The stored buckets that share their range of the first level with one of ``buckets``."""
+        size = self._buckets_per_first_range
+        wanted = {bucket // size for bucket in buckets}
+        return {bucket for bucket in self.buckets() if bucket // size in wanted}
+
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows of some buckets, or of all; none if nothing has been stored yet."""
         return self._table.read(buckets) if self.exists() else self._empty
@@ -105,9 +120,4 @@ class BucketedTable:
         rows = rows.select(*self._empty.columns, self.bucket.alias("bucket"))
         if len(buckets) > MAX_FILES_PER_TASK:
             rows = rows.hint("rebalance", "bucket")
-        self._table.replace_partitions(emptied, rows, {**notes, "bucket_width": self._width})
-
-
-def flight_table(mart: Mart, spec: TableSpec) -> BucketedTable:
-    """A declared table, bucketed by flight."""
-    return BucketedTable(mart, spec.name, spec.ddl, by_flight(), spec.layout.sort_by)
+        self._table.replace_partitions(emptied, rows, {**notes, **self._widths})

@@ -38,7 +38,7 @@ def stream_scan_throughput(
     scans = _timed_scans(spark, source_dir, pace)
     seen = SeenRows(mart, "scans_seen_for_throughput", scans.schema, "scan_time")
     schema = bag_flow.scan_throughput(scans).schema
-    counts = BucketedTable(mart, "current_scan_throughput", schema, by_hour("window_start"), key)
+    counts = BucketedTable(mart, "current_scan_throughput", schema, [by_hour("window_start")], key)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if has_absorbed(counts, batch_id):
@@ -61,9 +61,9 @@ class TransferWatch:
 
     def __init__(self, mart: Mart, limit: timedelta = TRANSFER_LIMIT):
         self._deadline = F.col("offload_time") + F.lit(limit)
-        self._moves = BucketedTable(mart, "current_transfer_moves", MOVE_SCHEMA, by_flight())
+        self._moves = BucketedTable(mart, "current_transfer_moves", MOVE_SCHEMA, [by_flight()])
         self._watchlist = BucketedTable(
-            mart, "current_transfer_watchlist", WATCHLIST_SCHEMA, by_flight(), ["alert"]
+            mart, "current_transfer_watchlist", WATCHLIST_SCHEMA, [by_flight()], ["alert"]
         )
 
     def alerts(self) -> DataFrame:
@@ -115,7 +115,7 @@ def stream_bag_journeys(
     scans = _timed_scans(spark, source_dir, pace).where(present("bag_tag"))
     seen = SeenRows(mart, "scans_seen_for_journeys", scans.schema, "scan_time")
     schema = bag_flow.single_scan_journeys(scans).schema
-    journeys = BucketedTable(mart, "current_bag_journeys", schema, by_hour("last_scan"))
+    journeys = BucketedTable(mart, "current_bag_journeys", schema, [by_hour("last_scan")])
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if has_absorbed(journeys, batch_id):

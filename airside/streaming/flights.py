@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.analytics import flights, stability
+from airside.analytics import stability
 from airside.analytics.flights import FLIGHT
-from airside.operators.history import merge_history
+from airside.operators.joins import lookup
 from airside.operators.rows import last_per_key
-from airside.sources.buckets import BucketedTable, by_flight, flight_table
+from airside.plans.stored_history import StoredHistory
+from airside.sources.buckets import BucketedTable, by_flight
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
-from airside.sources.tables import ESTIMATE_HISTORY, FLIGHT_HISTORY, FLIGHT_STABILITY, FLIGHTS_LIVE
+from airside.sources.tables import ESTIMATE_HISTORY, FLIGHT_STABILITY, FLIGHTS_LIVE
 from airside.streaming.runner import Pace, run_stream
 
 
@@ -23,14 +24,9 @@ def stream_flight_history(
     The stream can therefore also take over a history that a batch job has built.
     """
     mart = Mart(spark, target_dir)
-    history = flight_table(mart, FLIGHT_HISTORY)
-
-    def absorb(changes: DataFrame, _: int) -> None:
-        buckets = history.buckets_of(changes)
-        history.rewrite(buckets, flights.merge_flight_history(history.read(buckets), changes))
-
+    history = StoredHistory(mart)
     feed = Sources(spark, source_dir).stream("flight_changes", pace.files_per_batch)
-    run_stream(feed.select(*flights.FEED_COLUMNS), mart, "flight_history", absorb, pace)
+    run_stream(feed, mart, "flight_history", lambda changes, _: history.merge(changes), pace)
     return history.read()
 
 
@@ -45,7 +41,7 @@ def stream_live_flights(
         .withColumnRenamed("change_ts", "last_update_ts")
         .select(*FLIGHT, "change_seq", *(c for c in FLIGHTS_LIVE.columns if c not in FLIGHT))
     )
-    live = BucketedTable(mart, "current_flights", states.schema, by_flight(), FLIGHT)
+    live = BucketedTable(mart, "current_flights", states.schema, [by_flight()], FLIGHT)
 
     def absorb(batch: DataFrame, _: int) -> None:
         buckets = live.buckets_of(batch)
@@ -65,16 +61,18 @@ def stream_airline_scorecard(
     the buckets that it does not touch.
     """
     mart = Mart(spark, target_dir)
-    history = flight_table(mart, ESTIMATE_HISTORY)
-    fact = BucketedTable(mart, "current_flight_stability", FLIGHT_STABILITY.ddl, by_flight())
+    history = StoredHistory(mart, ESTIMATE_HISTORY, stability.ESTIMATE_REASONS)
+    fact = BucketedTable(mart, "current_flight_stability", FLIGHT_STABILITY.ddl, [by_flight()])
     totals = mart.table("current_airline_totals")
     scorecard = mart.table("current_airline_scorecard")
 
     def absorb(changes: DataFrame, _: int) -> None:
-        buckets = history.buckets_of(changes)
-        merged = merge_history(history.read(buckets), changes, FLIGHT, stability.ESTIMATE_REASONS)
-        history.rewrite(buckets, merged)
-        fact.rewrite(buckets, stability.flight_stability(history.read(buckets)))
+        rewritten = history.merge(changes).buckets
+        changed = changes.select(*FLIGHT).distinct()
+        versions = lookup(history.read(history.siblings(rewritten)), changed, FLIGHT, "left_semi")
+        buckets = fact.buckets_of(changes)
+        unchanged = fact.read(buckets).join(changed, list(FLIGHT), "left_anti")
+        fact.rewrite(buckets, unchanged.unionByName(stability.flight_stability(versions)))
 
         sums = stability.airline_totals(fact.read(buckets), fact.bucket.alias("bucket"))
         if totals.exists():

@@ -27,9 +27,9 @@ def stream_turnaround_progress(
 ) -> DataFrame:
     """Keep a board of how far each flight's ground handling has come."""
     sources, mart = Sources(spark, source_dir), Mart(spark, target_dir)
-    milestones = BucketedTable(mart, "current_milestones", MILESTONE_SCHEMA, by_flight(), FLIGHT)
+    milestones = BucketedTable(mart, "current_milestones", MILESTONE_SCHEMA, [by_flight()], FLIGHT)
     board_schema = turnaround.handling_progress(milestones.read([])).schema
-    board = BucketedTable(mart, "current_turnarounds", board_schema, by_flight(), FLIGHT)
+    board = BucketedTable(mart, "current_turnarounds", board_schema, [by_flight()], FLIGHT)
 
     def absorb(events: DataFrame, _: int) -> None:
         with cached(turnaround.latest_milestones(events, sources.read("flights"))) as reported:
@@ -62,7 +62,7 @@ def stream_staffing_gap(
         .select(hour_slot("shift_start").alias("hour_slot"), "role", "staff_id")
     )
     seen = SeenRows(mart, "shift_starts_seen", people.schema, "hour_slot")
-    gaps = BucketedTable(mart, "current_staffing_gap", GAP_SCHEMA, by_hour("hour_slot"), slot)
+    gaps = BucketedTable(mart, "current_staffing_gap", GAP_SCHEMA, [by_hour("hour_slot")], slot)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if has_absorbed(gaps, batch_id):

@@ -20,7 +20,7 @@ class Pace:
 
 
 def run_stream(
-    stream: DataFrame, mart: Mart, name: str, absorb: Callable[[DataFrame, int], None], pace: Pace
+    stream: DataFrame, mart: Mart, name: str, absorb: Callable[[DataFrame, int], object], pace: Pace
 ) -> None:
     """Hand each non-empty batch of new rows, and its number, to ``absorb``.
 

@@ -28,7 +28,7 @@ class SeenRows:
     def __init__(self, mart: Mart, name: str, schema: StructType, time: str):
         self._columns = schema.names
         stored = StructType([*schema, StructField("batch_id", LongType())])
-        self._table = BucketedTable(mart, name, stored, by_hour(time))
+        self._table = BucketedTable(mart, name, stored, [by_hour(time)])
 
     def first_seen_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's distinct rows that no earlier batch had; the same if it is asked again."""

@@ -4,7 +4,7 @@ import pytest
 
 from airside.analytics import flights, stability
 from airside.functions.times import moment
-from airside.operators.history import history_faults, valid_at
+from airside.operators.history import history_faults, merge_history, valid_at
 from airside.plans.flights import scd2_merge
 from airside.plans.flights_sql import FLIGHT_HISTORY
 from airside.sources.literals import literal_table
@@ -78,7 +78,7 @@ def test_merging_any_split_of_the_feed_gives_the_history_of_all_of_it(spark, tan
     first, *rest = (source_rows(spark, "flight_changes", batch) for batch in batches)
     history = flights.flight_history(first)
     for batch in rest:
-        history = materialize(flights.merge_flight_history(history, batch))
+        history = materialize(merge_history(history, batch, flights.FLIGHT, flights.CHANGE_REASONS))
 
     assert_same_rows(history, run_sql(tangled, FLIGHT_HISTORY))
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airside.operators import joins
+from airside.plans.flights import scd2_history
 from airside.plans.flights_sql import FLIGHT_HISTORY
 from airside.plans.stability_sql import AIRLINE_SCORECARD
 from airside.sources import buckets
@@ -89,18 +90,32 @@ def test_a_stream_that_crashes_after_each_write_resumes_to_the_batch_result(
     assert_same_rows(result, run_sql(source_dir, statement))
 
 
-def test_a_batch_rewrites_only_the_buckets_of_its_flights(spark, tmp_path):
-    changes = tangled_tables(seed=1)["flight_changes"]
+def test_a_batch_rewrites_only_the_versions_near_its_changes(spark, tmp_path):
+    def change(change_seq: int, flight_id: int, day: int) -> dict:
+        return {"change_seq": change_seq, "flight_id": flight_id, "change_ts": at("8:00", days=day)}
+
+    changes = [change(1, 1, day=0), change(2, 1, day=1), change(3, 1, day=2), change(4, 20, day=2)]
     source_dir = write_sources(tmp_path / "in", flight_changes=changes)
-    before = set(flights.stream_flight_history(spark, source_dir, tmp_path / "mart").inputFiles())
+    before = flights.stream_flight_history(spark, source_dir, tmp_path / "mart")
 
-    deliver(
-        tmp_path / "in", "flight_changes", [{**changes[0], "change_seq": 10_000, "flight_id": 20}]
-    )
+    deliver(tmp_path / "in", "flight_changes", [change(5, 1, day=4)])
     with settings(spark, {FLIGHTS_PER_BUCKET_SETTING: 1_000}):
-        history = flights.stream_flight_history(spark, source_dir, tmp_path / "mart")
+        after = flights.stream_flight_history(spark, source_dir, tmp_path / "mart")
+
+    new_files = set(after.inputFiles()).difference(before.inputFiles())
+    assert tuples(spark.read.parquet(*new_files), "history_id") == [(3,), (5,)]
+    assert_same_rows(after, run_sql(source_dir, FLIGHT_HISTORY))
+
+
+def test_a_stream_takes_over_a_history_that_a_batch_job_built(spark, tmp_path):
+    changes = tangled_tables(seed=1)["flight_changes"]
+    source_dir = write_sources(tmp_path / "in", flight_changes=changes[::2])
+    scd2_history(spark, source_dir, tmp_path / "mart")
+    deliver(tmp_path / "in", "flight_changes", changes[1::2])
+    deliver(tmp_path / "new", "flight_changes", changes[1::2])
+
+    history = flights.stream_flight_history(spark, tmp_path / "new", tmp_path / "mart")
 
-    assert {file.split("/")[-2] for file in before ^ set(history.inputFiles())} == {"bucket=1"}
     assert_same_rows(history, run_sql(source_dir, FLIGHT_HISTORY))
 
 
