@@ -99,6 +99,6 @@ def absent_rows(incoming: DataFrame, stored: DataFrame | None, spec: TableSpec)
         (row_id,) = spec.primary_key
         incoming = first_per_key(incoming, spec.natural_key, row_id)
     if stored is not None:
-        for key in filter(None, (spec.natural_key, spec.primary_key)):
+        for key in spec.unique_keys:
             incoming = incoming.join(stored.select(*key), list(key), "left_anti")
     return conform(incoming, spec)

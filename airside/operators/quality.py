@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import ColumnOrName, as_column, present
 from airside.operators.rows import union_all
-from airside.sources.spec import Field
+from airside.sources.spec import Field, TableSpec
 
 TOLERANCE = 1e-6
 
@@ -65,6 +65,19 @@ def missing_keys(child: DataFrame, parent: DataFrame, on: Sequence[str]) -> Data
     return used.join(parent.select(*on), list(on), "left_anti")
 
 
+def enforce(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise :class:`DataQualityError` if ``rows`` break a column rule or unique key of a table."""
+    limited = [field for field in spec.fields if field.max_length or field.must_fit]
+    if spec.required_columns:
+        nulls = null_counts(rows, spec.required_columns)
+        require_none(nulls.where("violations > 0"), f"{spec.name} lacks required values")
+    if limited:
+        excess = domain_counts(rows, limited)
+        require_none(excess.where("violations > 0"), f"{spec.name} has values beyond their limits")
+    for key in spec.unique_keys:
+        require_none(duplicate_keys(rows, key), f"{spec.name} repeats a unique key")
+
+
 def health_report(
     figures: Sequence[DataFrame], checks: Mapping[str, tuple[ColumnOrName, ColumnOrName]]
 ) -> DataFrame:

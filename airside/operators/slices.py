@@ -25,9 +25,14 @@ SAMPLES_PER_SLICE = 12
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def slices_per_partition(spark: SparkSession) -> float:
+    """How many slices of a large table make up one shuffle partition."""
+    return min(SLICES_PER_PARTITION, MAX_SLICES / shuffle_partitions(spark))
+
+
 def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
     """The slice size for a table: several slices per shuffle partition, but none that is tiny."""
-    slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)
+    slices = round(shuffle_partitions(spark) * slices_per_partition(spark))
     fewest_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     return max(fewest_rows, total_rows // slices + 1)
 

@@ -16,17 +16,15 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import ColumnOrName, all_of, as_column, or_zero
 from airside.operators.slices import (
-    SLICES_PER_PARTITION,
     SortedValues,
     encode,
     rows_per_slice,
     sample_cuts,
+    slices_per_partition,
 )
 
-# A key is hot when it would fill a shuffle partition by itself.
-HOT_KEY_CUTS = SLICES_PER_PARTITION
 # A table of fewer slices is sorted in less time than looking for its hot keys would take.
-FEWEST_SLICES = 4 * HOT_KEY_CUTS
+FEWEST_SLICES = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -128,14 +126,13 @@ def with_window(
     placed = hot.keys.locate(rows, F.struct(*key), "_key")
     is_hot = F.col("_key") % 2 == 1
     ordinary_rows, hot_rows = placed.where(~is_hot).drop("_key"), placed.where(is_hot)
+    ordinary = _plain_window(ordinary_rows, key, order, measures, drop_repeats)
+
+    # Slices drop their own repeats, unless those would swamp a slice or falsify its summary.
     if drop_repeats and (hot.has_large_ties or any(m.counts_repeats for m in measures.values())):
-        hot_rows, drop_hot_repeats = hot_rows.dropDuplicates([*key, *order]), False
-    else:
-        drop_hot_repeats = drop_repeats
-    sliced = hot.cuts.locate(hot_rows, _position(key, order), "_slice")
-    return then(_plain_window(ordinary_rows, key, order, measures, drop_repeats)).unionByName(
-        then(_sliced_window(sliced, order, measures, drop_hot_repeats))
-    )
+        hot_rows, drop_repeats = hot_rows.dropDuplicates([*key, *order]), False
+    slices = hot.cuts.locate(hot_rows, _position(key, order), "_slice")
+    return then(ordinary).unionByName(then(_sliced_window(slices, order, measures, drop_repeats)))
 
 
 @dataclass(frozen=True)
@@ -161,7 +158,9 @@ def _find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     sampled = sample_cuts(rows, _position(key, order), slice_rows).withColumn("owner", owner)
     found = sampled.select(encode(F.col("owner")), encode(F.col("cut"))).collect()
     cuts_per_key = Counter(owner for owner, _ in found)
-    keys = {owner for owner, count in cuts_per_key.items() if count >= HOT_KEY_CUTS}
+    # A key is hot when it would fill a shuffle partition by itself, and at least a whole slice.
+    hot_from = max(slices_per_partition(rows.sparkSession), 2)
+    keys = {owner for owner, count in cuts_per_key.items() if count >= hot_from}
     if not keys:
         return None
 

@@ -1,4 +1,9 @@
-"""Jobs that load source tables into the mart's flat, keyed tables."""
+"""Jobs that load source tables into the mart's flat, keyed tables.
+
+Loads are lenient by default. With ``strict``, a table is left as it was, and the job raises
+:class:`~airside.operators.quality.DataQualityError`, if any of its rows would be rejected or breaks
+one of the table's declared rules.
+"""
 
 from collections.abc import Callable
 from datetime import date
@@ -21,6 +26,7 @@ from airside.operators.loading import (
     swap_key_for_id,
 )
 from airside.operators.numbering import number_rows, with_unique_ids
+from airside.operators.quality import enforce, require_none
 from airside.operators.rows import first_per_key, union_all
 from airside.sources import tables
 from airside.sources.literals import terminals
@@ -28,6 +34,7 @@ from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 from airside.sources.scratch import materialize
 from airside.sources.spec import TableSpec
+from airside.sources.store import Check
 
 # The procurement tables in waves: each table's parents are in an earlier wave.
 PROCUREMENT_WAVES = (
@@ -38,30 +45,53 @@ PROCUREMENT_WAVES = (
 )
 
 Screen = Callable[[DataFrame], Screened]
+Store = Callable[[Mart, TableSpec, DataFrame, Check | None], DataFrame]
+
+
+def replace_table(
+    mart: Mart, spec: TableSpec, incoming: DataFrame, check: Check | None = None
+) -> DataFrame:
+    """Make the incoming rows the whole table, giving them ids if they lack their primary key."""
+    for row_id in set(spec.primary_key).difference(incoming.columns):
+        incoming = with_unique_ids(incoming, row_id)
+    return mart.table(spec).replace(conform(incoming, spec), check)
+
+
+def insert_absent(
+    mart: Mart, spec: TableSpec, incoming: DataFrame, check: Check | None = None
+) -> DataFrame:
+    """Add the incoming rows whose keys a stored table does not hold yet, and return those."""
+    table = mart.table(spec)
+    stored = table.read() if table.exists() else None
+    return table.append(absent_rows(incoming, stored, spec), check)
 
 
 def _load(
-    mart: Mart,
-    table: str,
-    rows: DataFrame,
-    screen: Screen | None,
-    store: Callable[[DataFrame], DataFrame],
+    mart: Mart, spec: TableSpec, rows: DataFrame, screen: Screen | None, store: Store, strict: bool
 ) -> DataFrame:
     """Store the rows that pass ``screen`` and keep the others aside.
 
     Returns one row with the table's ``rows_in``, ``rows_loaded`` and ``rows_rejected``, the last
     two counted from what was written.
     """
+    check = partial(enforce, spec=spec) if strict else None
     if screen is None:
-        counted = {"rows_loaded": store(rows), "rows_rejected": rows.limit(0)}
+        loaded, kept_aside = store(mart, spec, rows, check), rows.limit(0)
     else:
         accepted, rejected = screen(rows)
-        writes = [lambda: store(accepted), lambda: mart.rejected(table).replace(rejected)]
-        counted = dict(zip(("rows_loaded", "rows_rejected"), side_by_side(mart.spark, writes)))
-    counted = {"rows_in": rows, **counted}
+        if strict:
+            require_none(rejected, f"{spec.name} has rows without a parent")
+        writes = [
+            partial(store, mart, spec, accepted, check),
+            partial(mart.rejected(spec.name).replace, rejected),
+        ]
+        loaded, kept_aside = side_by_side(mart.spark, writes)
+
+    counted = {"rows_in": rows, "rows_loaded": loaded, "rows_rejected": kept_aside}
     marks = union_all(part.selectExpr(f"'{kind}' AS kind") for kind, part in counted.items())
     return marks.selectExpr(
-        f"'{table}' AS table_name", *(f"count_if(kind = '{kind}') AS {kind}" for kind in counted)
+        f"'{spec.name}' AS table_name",
+        *(f"count_if(kind = '{kind}') AS {kind}" for kind in counted),
     )
 
 
@@ -70,7 +100,7 @@ def _with_flight_ids(staged: DataFrame, flights: DataFrame) -> Screened:
 
 
 def load_airport_operations(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Replace the eight operational tables, and count the rows read, loaded and rejected.
 
@@ -92,16 +122,7 @@ def load_airport_operations(
         (tables.FLIGHT_TASK_REQUIREMENTS, sources.read("flight_task_requirements"), by_id),
         (tables.TASK_ASSIGNMENTS, task_assignments(rosters), by_name),
     ]
-
-    def replace(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        for row_id in set(spec.primary_key).difference(rows.columns):
-            rows = with_unique_ids(rows, row_id)
-        return mart.table(spec).replace(conform(rows, spec))
-
-    steps = [
-        partial(_load, mart, spec.name, rows, screen, partial(replace, spec))
-        for spec, rows, screen in loads
-    ]
+    steps = [partial(_load, mart, *load, replace_table, strict) for load in loads]
     return union_all(side_by_side(spark, steps))
 
 
@@ -114,7 +135,7 @@ def load_airlines_and_terminals(
     airport that most of its flights come from; its name and alliance stay null.
     """
     mart = Mart(spark, target_dir)
-    mart.table(tables.TERMINALS).replace(terminals(spark))
+    replace_table(mart, tables.TERMINALS, terminals(spark))
     rank = F.when(present("origin"), F.struct(-F.col("count"), "origin"))
     airlines = (
         Sources(spark, source_dir)
@@ -125,7 +146,7 @@ def load_airlines_and_terminals(
         .groupBy("airline_code")
         .agg(F.min_by("origin", rank).alias("hub_airport"))
     )
-    return load_batches(mart, tables.AIRLINES, airlines)
+    return replace_table(mart, tables.AIRLINES, airlines)
 
 
 def headers_of(rows: DataFrame, header_id: str, row_id: str) -> DataFrame:
@@ -145,14 +166,8 @@ def _procurement_candidates(sources: Sources, spec: TableSpec) -> DataFrame:
     return sources.read(spec.name)
 
 
-def insert_absent(mart: Mart, spec: TableSpec, incoming: DataFrame) -> DataFrame:
-    """Add the incoming rows whose keys a stored table does not hold yet, and return those."""
-    table = mart.table(spec)
-    return table.append(absent_rows(incoming, table.read() if table.exists() else None, spec))
-
-
 def load_procurement_tables(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Add what is new to the nine procurement tables; count the rows loaded, skipped and rejected.
 
@@ -165,7 +180,7 @@ def load_procurement_tables(
         rows = conform(_procurement_candidates(sources, spec), spec)
         parents = {key.column: mart.table(key.parent).read() for key in spec.foreign_keys}
         screen = partial(screen_foreign_keys, parents=parents) if parents else None
-        return _load(mart, spec.name, rows, screen, partial(insert_absent, mart, spec))
+        return _load(mart, spec, rows, screen, insert_absent, strict)
 
     counts = []
     for wave in PROCUREMENT_WAVES:

@@ -91,6 +91,11 @@ class TableSpec:
         """The columns that may not be null."""
         return [field.name for field in self.fields if field.required]
 
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """The natural and the primary key, as far as the table has them."""
+        return [key for key in (self.natural_key, self.primary_key) if key]
+
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers accept."""

@@ -29,7 +29,8 @@ from airside.sources.spec import Layout
 # done without it, which leaves readers of an older version time to finish.
 VERSIONS_KEPT = 20
 
-Notes = Mapping[str, str | int | None]
+Notes = Mapping[str, str | int]
+Check = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -86,12 +87,7 @@ class StoredTable:
             folders = [folder for folder in folders if _partition_value(folder) in wanted]
         return self._read(folders, StructType.fromJson(version.schema))
 
-    def replace(
-        self,
-        rows: DataFrame,
-        notes: Notes | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         ``check`` sees the written rows before any reader does. If it raises, the table stays as
@@ -102,16 +98,19 @@ class StoredTable:
         stored = self._read(folders, schema)
         if check:
             check(stored)
-        self._publish(before, schema, folders, notes)
+        self._publish(before, schema, folders, notes=None)
         return stored
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table and return just them, as stored."""
+    def append(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        """Add ``rows`` to the table, unless ``check`` raises, and return just them, as stored."""
         before = self.version()
         schema = self._unchanged_schema(before, rows)
         folders = self._write(rows)
+        stored = self._read(folders, schema)
+        if check:
+            check(stored)
         self._publish(before, schema, before.folders + folders, before.notes)
-        return self._read(folders, schema)
+        return stored
 
     def replace_partitions(
         self, partitions: Collection[object], rows: DataFrame, notes: Notes | None = None

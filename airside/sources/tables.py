@@ -315,6 +315,7 @@ PART_USAGE_MONTHLY = TableSpec(
         Field("flight_hours", "decimal(12,1)"),
         Field("flight_cycles", "decimal(12,1)"),
         Field("removals", "int"),
+        # The batch that inserted the row, where a load numbers its batches.
         Field("batch_no", "int"),
     ),
     primary_key=("report_id",),

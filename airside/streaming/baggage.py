@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.analytics import bag_flow, baggage
+from airside.analytics.baggage import BAG
 from airside.functions.columns import present
 from airside.functions.times import moment
 from airside.operators.joins import lookup
-from airside.operators.rows import sum_per_key
+from airside.operators.rows import sum_per_key, union_all
 from airside.sources.buckets import BucketedTable, by_flight, by_hour
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
@@ -81,16 +82,19 @@ class TransferWatch:
         self._moves.append(moved, new_moves)
 
         is_overdue = moment(clock) > self._deadline
-        expired = self._watchlist.read().where(F.isnull("alert") & is_overdue)
-        only_expired = set(self._watchlist.buckets_of(expired)).difference(moved)
-        bags = baggage.transfer_dwell(self._moves.read(moved)).unionByName(
-            self._watchlist.read(only_expired), allowMissingColumns=True
+        moves, buckets, others = self._moves.read(moved), set(moved), []
+        if self._watchlist.exists():
+            expired = self._watchlist.read().where(F.isnull("alert") & is_overdue)
+            buckets.update(self._watchlist.buckets_of(expired))
+            moved_bags = new_moves.select(*BAG).distinct()
+            moves = lookup(moves, moved_bags, BAG, "left_semi")
+            others = [self._watchlist.read(buckets).join(moved_bags, list(BAG), "left_anti")]
+
+        watched = union_all([baggage.transfer_dwell(moves), *others]).where(
+            F.isnull("reload_time") | (F.col("reload_time") > self._deadline)
         )
         alert = F.when(present("reload_time"), "LATE").when(is_overdue, "NOT_RELOADED")
-        watched = bags.where(F.isnull("reload_time") | (F.col("reload_time") > self._deadline))
-        self._watchlist.rewrite(
-            only_expired.union(moved), watched.withColumn("alert", alert), clock=clock.isoformat()
-        )
+        self._watchlist.rewrite(buckets, watched.withColumn("alert", alert), clock=str(clock))
 
 
 def stream_transfer_alerts(

@@ -12,7 +12,7 @@ from airside.plans import flights, lifecycle, loads, procurement, quality, staff
 from airside.sources import tables
 from airside.sources.literals import literal_table
 from airside.sources.mart import Mart
-from tests.support import assert_same_rows, at, tuples, write_sources
+from tests.support import assert_same_rows, at, deliver, tuples, write_sources
 
 GOOD_FLIGHT = {
     "flight_number": "AB1",
@@ -180,6 +180,28 @@ def test_a_strict_check_fails_on_violations_only(spark, tangled, tmp_path, check
         check(spark, tangled, strict=True)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "row", "complaint"),
+    [
+        (loads.load_airport_operations, "baggage_scans", {"flight_id": 2}, "without a parent"),
+        (loads.load_airport_operations, "flights", {"flight_id": 2, "stand": "x" * 11}, "limits"),
+        (loads.load_airport_operations, "flights", {"flight_id": 1}, "unique key"),
+        (loads.load_procurement_tables, "suppliers", {"supplier_id": 1}, "required values"),
+    ],
+)
+def test_a_strict_load_leaves_a_table_alone_if_a_row_is_bad(
+    spark, tmp_path, job, table, row, complaint
+):
+    source_dir = write_sources(tmp_path / "in", flights=[{"flight_id": 1, **GOOD_FLIGHT}])
+    deliver(tmp_path / "in", table, [row])
+
+    with pytest.raises(DataQualityError, match=f"{table} .*{complaint}"):
+        job(spark, source_dir, tmp_path / "mart", strict=True)
+
+    written = Mart(spark, tmp_path / "mart").table_names()
+    assert written and table not in written
+
+
 def test_orphan_rows_are_kept_aside(spark, tmp_path):
     source_dir = write_sources(
         tmp_path / "in",
