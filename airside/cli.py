@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
         "--output", help="write the result to this new folder instead of showing it"
     )
     shared.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    shared.add_argument("--explain", action="store_true", help="also print the result's plan")
     shared.add_argument("--rows", type=int, default=20, help="how many rows to show")
     shared.add_argument(
         "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
@@ -100,6 +101,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except DataQualityError as error:
         print(error, file=sys.stderr)
         return 1
+    if options.explain:
+        result.explain("formatted")
     if options.output:
         result.write.format(options.format).option("header", True).save(options.output)
     else:

@@ -28,8 +28,9 @@ def test_a_job_takes_options_and_writes_csv(spark, tangled, tmp_path):
 def test_what_a_stream_stored_can_be_queried(spark, tangled, tmp_path, capsys):
     assert main(["stream_live_flights", "--source", tangled, "--target", str(tmp_path)]) == 0
     statement = "SELECT min(flight_id) * 1000 AS lowest FROM current_flights"
-    assert main(["sql", "--target", str(tmp_path), "--statement", statement]) == 0
-    assert "-2000" in capsys.readouterr().out
+    assert main(["sql", "--target", str(tmp_path), "--statement", statement, "--explain"]) == 0
+    shown = capsys.readouterr().out
+    assert "-2000" in shown and "Physical Plan" in shown
 
 
 def test_a_strict_check_sets_the_exit_status(spark, tangled, capsys):
