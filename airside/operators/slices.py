@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, StructType
 
 from airside.functions.columns import computed_once
 from airside.session import shuffle_partitions
@@ -64,7 +64,7 @@ class SortedValues:
     """Distinct struct values of one type, shipped to the tasks as a sorted array literal."""
 
     encoded: Collection[str]
-    type: DataType
+    type: StructType
 
     def locate(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the place of ``value`` among the values, where null fields equal each other.
@@ -74,11 +74,13 @@ class SortedValues:
         """
         text = F.lit(f"[{','.join(sorted(self.encoded))}]")
         values = F.sort_array(F.from_json(text, ArrayType(self.type), _JSON_OPTIONS))
+        # Parsed fields are all nullable. Unless the types agree, each comparison copies the struct.
+        comparable = value.cast(self.type.toNullable())
 
         # A binary search with one projection per step. Unlike ``aggregate``, that is compiled, and
         # is some thirty times faster.
         sought, below = F.col("_sought"), F.col("_below")
-        search = rows.withColumns({"_sought": value, "_below": F.lit(0)})
+        search = rows.withColumns({"_sought": comparable, "_below": F.lit(0)})
         for bit in reversed(range(len(self.encoded).bit_length())):
             further = below + (1 << bit)
             is_below = F.get(values, further - 1) < sought
