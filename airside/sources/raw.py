@@ -94,7 +94,8 @@ class Sources:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of a table as its files arrive."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        # By default Spark silently skips a file dated over a week before the newest it has seen.
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.

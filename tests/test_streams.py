@@ -1,5 +1,6 @@
 """Streams under many batches, late and repeated rows, crashes and restarts."""
 
+import os
 from itertools import count
 
 import pytest
@@ -173,3 +174,29 @@ def test_a_row_is_new_only_once_also_across_merged_folders(
     assert new_tags(2, "A", "C") == ["C"]
     assert list(mart.table("seen").partitions().values()) == [1]
     assert new_tags(3, "A", "B", "C") == []
+
+
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path):
+    deliver(tmp_path / "in", "baggage_scans", [scan("A", "SORT", "8:00")])
+    baggage.stream_scan_throughput(spark, tmp_path / "in", tmp_path / "mart")
+
+    deliver(tmp_path / "in", "baggage_scans", [scan("B", "SORT", "8:01")])
+    restored = max((tmp_path / "in").glob("*/*.parquet"))
+    a_year_ago = restored.stat().st_mtime - 365 * 24 * 3600
+    os.utime(restored, (a_year_ago, a_year_ago))
+    counts = baggage.stream_scan_throughput(spark, tmp_path / "in", tmp_path / "mart")
+
+    assert tuples(counts, "scans") == [(2,)]
+
+
+@pytest.mark.parametrize("first", ["rosters", "flight_task_requirements"])
+def test_tasks_and_shifts_may_come_in_either_order(spark, tmp_path, first):
+    tables = tangled_tables(seed=1)
+    (second,) = {"rosters", "flight_task_requirements"} - {first}
+    source_dir = write_sources(tmp_path / "in", **{first: tables[first]})
+    halfway = ground.stream_staffing_gap(spark, source_dir, tmp_path / "mart")
+    assert_same_rows(halfway, run_sql(source_dir, ground_sql.HOURLY_STAFFING_GAP))
+
+    deliver(tmp_path / "in", second, tables[second])
+    gaps = ground.stream_staffing_gap(spark, source_dir, tmp_path / "mart")
+    assert_same_rows(gaps, run_sql(source_dir, ground_sql.HOURLY_STAFFING_GAP))
