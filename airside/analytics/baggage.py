@@ -1,10 +1,10 @@
 """Bags and what goes wrong with them: transfer times, counts and incidents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.analytics.flights import FLIGHT, state_as_of
-from airside.functions.columns import entry_count, nulls_last, or_zero, present
+from airside.functions.columns import nulls_last, or_zero, present
 from airside.functions.quantiles import minute_percentiles
 from airside.functions.times import date_of, hours_between, minutes_between
 from airside.operators.joins import as_of_join, lookup
@@ -91,9 +91,14 @@ def bag_incidents(flights: DataFrame) -> DataFrame:
     return list_entries(flights, "bag_incidents", *FLIGHT)
 
 
+def incident_count() -> Column:
+    """The number of a flight's incident reports. Counting one field spares reading the others."""
+    return or_zero(F.array_size("bag_incidents.status")).cast("long")
+
+
 def mishandling_rates(flights: DataFrame) -> DataFrame:
     """Incident reports per thousand declared bags, for each flight that declares its bags."""
-    incidents, bags = entry_count("bag_incidents"), F.col("total_bags")
+    incidents, bags = incident_count(), F.col("total_bags")
     return flights.where(present(bags)).select(
         *FLIGHT,
         bags,

@@ -1,13 +1,20 @@
 """The live state of flights, their versioned history, and questions about the past."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.columns import or_zero, present
-from airside.functions.times import add_minutes, date_of, minutes_between, moment, operating_date
+from airside.functions.columns import any_of, or_zero, present
+from airside.functions.times import (
+    add_minutes,
+    date_of,
+    midnight,
+    minutes_between,
+    moment,
+    operating_date,
+)
 from airside.operators.history import CHANGE_ORDER, build_history
 from airside.operators.joins import as_of_join, lookup
 from airside.operators.loading import Screened, conform, screen_required
@@ -35,6 +42,13 @@ def with_operating_date(flights: DataFrame) -> DataFrame:
     return flights.withColumn("op_date", operating_date())
 
 
+def scheduled_within(flights: DataFrame, first: date, last: date) -> DataFrame:
+    """The flights that are due in or out on those days, by a filter that reaches the files."""
+    start = midnight(F.lit(first.isoformat()))
+    end = midnight(F.date_add(F.lit(last.isoformat()), 1))
+    return flights.where(any_of((F.col(t) >= start) & (F.col(t) < end) for t in ("std", "sta")))
+
+
 def initial_state(flights: DataFrame) -> DataFrame:
     """The schedule with each flight's first live values: estimates as planned and no gate yet."""
     return with_operating_date(flights).withColumns(

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.analytics.baggage import scanned_bags
+from airside.analytics.baggage import incident_count, scanned_bags
 from airside.analytics.flights import FLIGHT, FLIGHT_NAME, with_operating_date
 from airside.analytics.turnaround import turnaround_minutes
-from airside.functions.columns import entry_count, or_zero, present
+from airside.functions.columns import or_zero, present
 from airside.functions.times import operating_date, week_start
 from airside.operators.history import CHANGE_ORDER
 from airside.operators.joins import lookup
@@ -38,7 +38,7 @@ def flight_operations_summary(
         *FLIGHT,
         *FLIGHT_NAME,
         turnaround_minutes().alias("turnaround_min"),
-        entry_count("bag_incidents").alias("incidents"),
+        incident_count().alias("incidents"),
     )
     summary = lookup(summary, milestones, FLIGHT_NAME)
     for per_flight in (versions, scanned_bags(scans), staff):
@@ -63,7 +63,7 @@ def airline_weekly_review(flights: DataFrame, fact: DataFrame) -> DataFrame:
         week_start(operating_date()).alias("week_start"),
         turnaround_minutes().alias("turnaround_min"),
         F.when(has_bags, F.col("total_bags")).alias("bags"),
-        F.when(has_bags, entry_count("bag_incidents")).alias("incidents"),
+        F.when(has_bags, incident_count()).alias("incidents"),
     )
     return (
         figures.where(present("airline_code", "week_start"))

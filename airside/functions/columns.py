@@ -75,8 +75,3 @@ def nulls_last(*names: str) -> Column:
     for name in names:
         fields += [F.isnull(name).alias(f"{name}_is_null"), F.col(name)]
     return F.struct(*fields)
-
-
-def entry_count(entries: ColumnOrName) -> Column:
-    """The number of entries in a list, where a null list has none."""
-    return or_zero(F.array_size(entries)).cast("long")

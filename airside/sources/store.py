@@ -125,7 +125,8 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """The paths of superseded and unfinished writes, for a retention job to purge.
 
-        The library itself never removes what an earlier run wrote.
+        A write in progress looks unfinished, so ask only while no job writes to the table. The
+        library itself never removes what an earlier run wrote.
         """
         in_use = {folder.partition("/")[0] for folder in self.version().folders}
         writes = self._folder.names("write=*")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.analytics import turnaround
-from airside.analytics.flights import FLIGHT
+from airside.analytics.flights import FLIGHT, scheduled_within
 from airside.functions.columns import present
 from airside.functions.times import hour_slot
 from airside.operators.rows import sum_per_key, union_all
@@ -32,14 +32,16 @@ def stream_turnaround_progress(
     board = BucketedTable(mart, "current_turnarounds", board_schema, [by_flight()], FLIGHT)
 
     def absorb(events: DataFrame, _: int) -> None:
-        with cached(turnaround.latest_milestones(events, sources.read("flights"))) as reported:
+        first, last = events.agg(F.min("op_date"), F.max("op_date")).first()
+        flights = scheduled_within(sources.read("flights"), first, last)
+        with cached(turnaround.latest_milestones(events, flights)) as reported:
             buckets = milestones.buckets_of(reported)
             known = milestones.read(buckets).unionByName(reported).groupBy(*FLIGHT, "event_type")
             milestones.rewrite(buckets, known.agg(F.max("event_time").alias("event_time")))
         board.rewrite(buckets, turnaround.handling_progress(milestones.read(buckets)))
 
     events = sources.stream("turnaround_events", pace.files_per_batch).drop("workgroup", "source")
-    run_stream(events, mart, "turnaround_progress", absorb, pace)
+    run_stream(events.where(present("op_date")), mart, "turnaround_progress", absorb, pace)
     return board.read()
 
 

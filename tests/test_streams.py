@@ -1,6 +1,7 @@
 """Streams under many batches, late and repeated rows, crashes and restarts."""
 
 import os
+from datetime import date
 from itertools import count
 
 import pytest
@@ -200,3 +201,15 @@ def test_tasks_and_shifts_may_come_in_either_order(spark, tmp_path, first):
     deliver(tmp_path / "in", second, tables[second])
     gaps = ground.stream_staffing_gap(spark, source_dir, tmp_path / "mart")
     assert_same_rows(gaps, run_sql(source_dir, ground_sql.HOURLY_STAFFING_GAP))
+
+
+def test_placeholder_dates_do_not_stop_the_turnaround_board(spark, tmp_path):
+    docked = {"flight_number": "AB1", "event_type": "DOCK_ON", "event_time": at("8:00")}
+    days = (date.min, at("8:00").date(), date.max)
+    source_dir = write_sources(
+        tmp_path,
+        flights=[{"flight_id": 1, "flight_number": "AB1", "sta": at("23:59")}],
+        turnaround_events=[{**docked, "op_date": day} for day in days],
+    )
+    board = ground.stream_turnaround_progress(spark, source_dir)
+    assert tuples(board, "flight_id", "milestones") == [(1, 1)]
