@@ -2,9 +2,9 @@
 
 NEAREST_VECTORS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS v
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS v
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
@@ -55,7 +55,7 @@ WITH docs AS (SELECT doc_id, {_NORMALISED_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_NORMALISED_WORDS} AS words, least(len(words), 10) AS n FROM benchmark),
 item_windows AS (
     SELECT item_id, n, unnest(list_transform(
-        range(1, len(words) - n + 2), i -> array_to_string(words[i:i + n - 1], ' '))) AS passage
+        range(1, len(words) - n + 2), lambda i: array_to_string(words[i:i + n - 1], ' '))) AS passage
     FROM items WHERE n > 0
 ), ahead AS (
     SELECT doc_id, place, list(word) OVER (
