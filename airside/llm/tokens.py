@@ -4,6 +4,7 @@ import os
 from collections.abc import Sequence
 from itertools import batched, chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from airside.llm.arrays import bounds_of, to_lists
+from airside.llm.arrays import bounds_of, from_binary, to_binary, to_lists
 from airside.llm.batches import PerWorker
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -24,7 +25,8 @@ MEMORY_BYTES = 48 << 20
 
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\x01"
-_PROBE = " It's  1,024 (or\tso)\nÉtés . . a b "
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PROBE = " It's  1,024 (or\tso)\nÉtés, NOW?! . . The dogs' end... a b "
 
 
 def default_vocabulary() -> str:
@@ -43,8 +45,9 @@ def shared_encoder(spark: SparkSession, vocabulary: str | None, end_id: int) ->
 class Encoder:
     """Encodes whole texts without special tokens, and closes each with ``end_id``.
 
-    A vocabulary that marks word ends and drops white space encodes each word on its own. For such a
-    one, the ids of a word are remembered, which gives the same result several times faster.
+    A vocabulary that marks word ends and drops case and white space encodes each word on its own,
+    apart from any punctuation behind it. For such a one, the ids of words are remembered, which
+    gives the same result several times faster.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -57,25 +60,19 @@ class Encoder:
         is_narrow = max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16
         self._dtype = np.dtype("<u2" if is_narrow else "<u4")
         self._separator = self._encode([_SEPARATOR]).flatten().to_pylist()
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = self._encode([])
         self._is_wordwise = (
             bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
             and len(self._separator) == 1
-            and self._encode([_PROBE]).flatten() == self._encode(_PROBE.split()).flatten()
+            and self._encode([_PROBE]) == self._by_words(pa.array([_PROBE], pa.large_string()))
         )
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = self._encode([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds. A null or empty text has only the end id."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        if self._is_wordwise:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            encoded = self._recall(coded.dictionary).take(coded.indices)
-            bounds = encoded.offsets.to_numpy()[words.offsets.to_numpy()]
-        else:
-            encoded = self._encode(texts.to_pylist())
-            bounds = encoded.offsets.to_numpy()
+        encoded = self._by_words(texts) if self._is_wordwise else self._encode(texts.to_pylist())
+        bounds = encoded.offsets.to_numpy()
         ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], self._end_id)
         return ids, bounds + np.arange(len(bounds))
 
@@ -87,10 +84,30 @@ class Encoder:
             ids.append(np.fromiter(chain.from_iterable(e.ids for e in encodings), self._dtype))
         return to_lists(np.concatenate(ids), bounds_of(sizes))
 
+    def _by_words(self, texts: pa.Array) -> pa.Array:
+        """Like :meth:`_encode`, from the ids of each distinct word's stem and closing marks."""
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary
+        bare = pc.ascii_rtrim(distinct, punctuation)
+        is_plain = pc.match_substring_regex(bare, _LATIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_lower(bare), distinct)
+        content, bounds = from_binary(distinct, np.uint8)
+        cuts = np.repeat(bounds, 2)[:-1]
+        cuts[1::2] += pc.binary_length(stems).to_numpy()
+        halves = to_binary(content, cuts).cast(pa.large_string())
+        marks = halves.take(np.arange(1, len(halves), 2))
+
+        pieces = pa.concat_arrays([stems, marks]).dictionary_encode()
+        in_turn = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
+        of_words = _joined(self._recall(pieces.dictionary).take(in_turn), slice(None, None, 2))
+        return _joined(of_words.take(coded.indices), words.offsets.to_numpy())
+
     def _encode_words(self, words: Sequence[str]) -> pa.Array:
-        """Like :meth:`_encode`, but as one text with separators, which saves a call per word."""
+        """Like :meth:`_encode`, but in texts with separators, which saves a call per word."""
         closing = f" {_SEPARATOR} "
-        ids = self._encode([closing.join(words) + closing]).flatten().to_numpy()
+        texts = [closing.join(some) + closing for some in batched(words, _WORDS_PER_CALL)]
+        ids = self._encode(texts).flatten().to_numpy()
         ends = np.flatnonzero(ids == self._separator[0])
         if len(ends) != len(words):
             return self._encode(words)
@@ -106,9 +123,13 @@ class Encoder:
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._known_words) + np.arange(len(missing))
         new_words = words.take(missing)
-        new_ids = map(self._encode_words, batched(new_words.to_pylist(), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._known_ids, *new_ids])
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words.to_pylist())])
         if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= MEMORY_BYTES:
             self._known_words = pa.concat_arrays([self._known_words, new_words])
             self._known_ids = ids
         return ids.take(places)
+
+
+def _joined(lists: pa.Array, bounds: np.ndarray | slice) -> pa.Array:
+    """The lists between each two bounds as one."""
+    return to_lists(lists.values, lists.offsets.to_numpy()[bounds])
