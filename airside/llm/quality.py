@@ -59,11 +59,16 @@ class LabelModel:
                 break
         return model
 
+    @property
+    def prior_log_odds(self) -> float:
+        """The log odds that a text of which nothing is known is clean."""
+        return float(np.log(self.class_shares[1] / self.class_shares[0]))
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that its text is clean."""
         evidence = np.log(self.vote_chances[1] / self.vote_chances[0])
-        prior = np.log(self.class_shares[1] / self.class_shares[0])
-        return sigmoid(prior + evidence[np.arange(len(evidence)), votes + 1].sum(axis=1))
+        of_votes = evidence[np.arange(len(evidence)), votes + 1].sum(axis=1)
+        return sigmoid(self.prior_log_odds + of_votes)
 
     def accuracies(self) -> np.ndarray:
         """For each labeller, the estimated share of its votes that are right."""
@@ -139,7 +144,9 @@ def fit_quality_model(
     features, bounds = from_binary(sample["features"], np.uint16)
     values, _ = from_binary(sample["values"], np.float32)
     targets = labels.posterior(votes_of(sample))
-    return QualityModel(labels, *_train(features, values, bounds, targets))
+    # The intercept is not trained, so that a text unlike any seen falls back on the prior.
+    bias = labels.prior_log_odds
+    return QualityModel(labels, _train(features, values, bounds, targets, bias), bias)
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,10 +165,10 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _train(
-    features: np.ndarray, values: np.ndarray, bounds: np.ndarray, targets: np.ndarray
-) -> tuple[np.ndarray, float]:
+    features: np.ndarray, values: np.ndarray, bounds: np.ndarray, targets: np.ndarray, bias: float
+) -> np.ndarray:
     """Logistic regression on soft targets, by gradient steps over rows that come shuffled."""
-    weights, bias = np.zeros(FEATURES), 0.0
+    weights = np.zeros(FEATURES)
     batches = -(-len(targets) // _DOCS_PER_STEP)
     for step in range(_STEPS if batches else 0):
         first, end = (len(targets) * (step % batches + side) // batches for side in (0, 1))
@@ -172,5 +179,4 @@ def _train(
         slopes = np.repeat(errors, np.diff(rows)) * values[part]
         rate = _STEP_SIZE * min(1, 2 - 2 * step / _STEPS)
         weights -= rate * (np.bincount(features[part], slopes, FEATURES) + _DECAY * weights)
-        bias -= rate * errors.sum()
-    return weights, bias
+    return weights
