@@ -118,8 +118,9 @@ class ToxicityModel:
         return _add_weights(docs, last).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
     def signal(self) -> Column:
-        """``log_ratio`` on a scale that is logarithmic away from neutral text."""
-        return F.asinh((F.col("log_ratio") - self.neutral) / _CALIBRATION_SCALE)
+        """How far ``log_ratio`` exceeds that of neutral text, on a nearly logarithmic scale."""
+        excess = F.greatest(F.col("log_ratio") - self.neutral, F.lit(0.0))
+        return F.asinh(excess / _CALIBRATION_SCALE)
 
 
 def fit_toxicity_model(
