@@ -1,73 +1,113 @@
-"""The expected cost until the end of a walk through an absorbing Markov chain."""
+"""The expected cost until the end of a walk through an absorbing Markov chain.
+
+The equations are a table. A state's expected cost is the sum, over its rows, of ``weight`` times
+the expected cost of ``term``, where a null term stands for 1. They are solved by eliminating states
+in rounds, which is exact however long walks circle: a cycle is folded away, never followed.
+"""
+
+from itertools import count
+from math import ceil
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.columns import or_zero
+from airside.functions.columns import or_zero, present
 from airside.operators.joins import lookup
-from airside.sources.literals import literal_table
 from airside.sources.scratch import materialize
 
-# Up to this many states the equations are solved directly, as a dense matrix of at most 32 MB.
-MAX_DIRECT_STATES = 2_000
-MAX_PASSES = 5_000
+# The states that one task eliminates together, as a dense matrix.
+BLOCK_STATES = 256
 
 
-def expected_remaining_cost(
-    steps: DataFrame, max_direct_states: int = MAX_DIRECT_STATES, tolerance: float = 1e-9
-) -> DataFrame:
+def expected_remaining_cost(steps: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """``(state, expected)`` for the chain that observed walks describe.
 
     ``steps`` has one row per ``state`` and ``next_state`` (null where walks ended), with how many
     ``times`` that step was taken and its summed ``cost``. The answer solves, for every state::
 
         visits * expected = sum(cost) + sum(times * expected of next_state)
+
+    Each round deals the remaining states into blocks. It eliminates at least one whole block and,
+    where states have few neighbours, a fixed share of all.
     """
-    states = steps.select("state").distinct().limit(max_direct_states + 1).collect()
-    if len(states) > max_direct_states:
-        return _iterate(steps, tolerance)
-    return _solve_directly(steps, sorted(state for (state,) in states))
-
-
-def _solve_directly(steps: DataFrame, states: list) -> DataFrame:
-    index = {state: position for position, state in enumerate(states)}
-    table = steps.toArrow()
-    rows = np.array([index[state] for state in table["state"].to_pylist()], dtype=int)
-    columns = np.array(
-        [index.get(state, -1) for state in table["next_state"].to_pylist()], dtype=int
+    equations, rounds = materialize(_equations(steps)), []
+    for seed in count():
+        states = equations.where(F.isnull("term")).count()
+        if not states:
+            break
+        chosen = _unconnected_blocks(equations, ceil(states / block_states), seed)
+        rounds.append(materialize(_solve_blocks(equations, materialize(chosen))))
+        others = equations.join(rounds[-1].where(F.isnull("term")), "state", "left_anti")
+        equations = materialize(_substitute(others, rounds[-1]))
+
+    known = rounds.pop() if rounds else equations
+    for solved in reversed(rounds):
+        known = materialize(known.union(_substitute(solved, known)))
+    return known.select("state", F.col("weight").alias("expected"))
+
+
+def _equations(steps: DataFrame) -> DataFrame:
+    totals = steps.groupBy("state").agg(F.sum("times").alias("visits"), F.sum("cost").alias("sum"))
+    onward = lookup(steps.where(present("next_state")), totals, ["state"], "inner").selectExpr(
+        "state", "next_state AS term", "times / visits AS weight"
     )
-    times, goes_on = table["times"].to_numpy(), columns >= 0
-
-    equations = np.diag(np.bincount(rows, times, len(states)))
-    equations[rows[goes_on], columns[goes_on]] -= times[goes_on]
-    costs = np.bincount(rows, table["cost"].to_numpy(), len(states))
-    # A state from which no walk goes on costs exactly its own step; rounding must not blur that.
-    is_final = np.bincount(rows[goes_on], minlength=len(states)) == 0
-    solved = np.where(is_final, costs / equations.diagonal(), np.linalg.solve(equations, costs))
-
-    schema = steps.select("state", F.lit(0.0).alias("expected")).schema
-    return literal_table(steps.sparkSession, zip(states, solved.tolist()), schema)
-
-
-def _iterate(steps: DataFrame, tolerance: float) -> DataFrame:
-    """Follow the walks one step further per pass, until next to none is still under way."""
-    leaves = ~F.col("next_state").eqNullSafe(F.col("state"))
-    # A step that stays in its state adds cost but no progress, so it is solved for at once.
-    steps = steps.withColumn("times", F.when(leaves, F.col("times")).otherwise(0))
-    departures = F.sum("times")
-    estimate = steps.groupBy("state").agg(
-        F.lit(0.0).alias("expected"), F.lit(1.0).alias("under_way")
+    own_costs = totals.select("state", (or_zero("sum") / F.col("visits")).alias("weight"))
+    return onward.unionByName(own_costs, allowMissingColumns=True)
+
+
+def _unconnected_blocks(equations: DataFrame, blocks: int, seed: int) -> DataFrame:
+    """The states with no neighbour in a lower ``block``. No step joins those of two blocks."""
+
+    def block_of(state: str) -> Column:
+        return F.when(present(state), F.pmod(F.xxhash64(F.lit(seed), state), F.lit(blocks)))
+
+    lower = F.least(block_of("state"), block_of("term"))
+    return (
+        equations.select(F.explode(F.array("state", "term")).alias("state"), lower.alias("lower"))
+        .groupBy("state")
+        .agg(F.min("lower").alias("block"))
+        .where(F.col("block") == block_of("state"))
+    )
+
+
+def _solve_blocks(equations: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The equations of the chosen states in terms of the others alone."""
+
+    def visits_in_block(rows: pa.Table) -> pa.Table:
+        """How often a walk from each state is at each ``via`` before it leaves the block."""
+        states = rows["state"].unique().sort()
+        moves = rows.drop_null()
+        ends = tuple(pc.index_in(moves[end], states).to_numpy() for end in ("state", "term"))
+        reach = np.zeros((len(states), len(states)))
+        reach[ends] = moves["weight"].to_numpy()
+        # Allowing one more state on the way only adds, so a visit that cannot happen stays 0.
+        for via in range(len(states)):
+            reach += np.outer(reach[:, via], reach[via]) / (1 - reach[via, via])
+        reach += np.eye(len(states))
+        start, via = np.nonzero(reach)
+        columns = [states.take(start), states.take(via), reach[start, via]]
+        return pa.table(columns, ["state", "via", "visits"])
+
+    inner_terms = chosen.select(F.col("state").alias("term"), F.lit(True).alias("is_inner"))
+    own = lookup(equations.join(chosen, "state"), inner_terms, ["term"])
+    schema = equations.toDF("state", "via", "visits").schema
+    inner = own.where(F.isnull("term") | F.col("is_inner"))
+    leaving = own.where(F.isnull("is_inner")).withColumnRenamed("state", "via")
+    return (
+        inner.groupBy("block")
+        .applyInArrow(visits_in_block, schema)
+        .join(leaving, "via")
+        .groupBy("state", "term")
+        .agg(F.sum(F.col("visits") * F.col("weight")).alias("weight"))
     )
-    for _ in range(MAX_PASSES):
-        onward = lookup(steps, estimate.withColumnRenamed("state", "next_state"), ["next_state"])
-        cost = F.sum(F.col("cost") + F.col("times") * or_zero("expected"))
-        estimate = materialize(
-            onward.groupBy("state").agg(
-                (cost / departures).alias("expected"),
-                (F.sum(F.col("times") * or_zero("under_way")) / departures).alias("under_way"),
-            )
-        )
-        if estimate.where(F.col("under_way") > tolerance).isEmpty():
-            return estimate.select("state", "expected")
-    raise ArithmeticError(f"The expected costs have not settled after {MAX_PASSES} passes")
+
+
+def _substitute(equations: DataFrame, solved: DataFrame) -> DataFrame:
+    """Replace each term that is a solved state by that state's own terms."""
+    expanded = lookup(equations, solved.toDF("term", "new_term", "factor"), ["term"])
+    term = F.when(F.isnull("factor"), F.col("term")).otherwise(F.col("new_term"))
+    weight = F.col("weight") * F.coalesce("factor", F.lit(1.0))
+    return expanded.groupBy("state", term.alias("term")).agg(F.sum(weight).alias("weight"))

@@ -1,9 +1,11 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
+from airside.operators import markov
 from airside.operators.graph import connected_components
 from airside.operators.markov import expected_remaining_cost
 from airside.sources.literals import literal_table
@@ -24,8 +26,11 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
-@pytest.mark.parametrize("max_direct_states", [10, 1], ids=["direct", "iterated"])
-def test_expected_cost_of_a_walk_with_a_loop_and_a_cycle(spark, max_direct_states):
+STEPS = "state string, next_state string, times bigint, cost double"
+
+
+@pytest.mark.parametrize("block_states", [10, 1], ids=["one block", "several rounds"])
+def test_expected_cost_of_a_walk_with_a_loop_and_a_cycle(spark, block_states):
     steps = [
         ("in", "sorter", 100, 200.0),
         ("sorter", "sorter", 900, 900.0),
@@ -33,13 +38,27 @@ def test_expected_cost_of_a_walk_with_a_loop_and_a_cycle(spark, max_direct_state
         ("sorter", "out", 99, 297.0),
         ("out", None, 99, 0.0),
     ]
-    table = literal_table(
-        spark, steps, "state string, next_state string, times bigint, cost double"
-    )
 
-    found = dict(tuples(expected_remaining_cost(table, max_direct_states)))
+    found = dict(tuples(expected_remaining_cost(literal_table(spark, steps, STEPS), block_states)))
 
     # in = 2 + sorter, and sorter = 12 + in / 100.
     assert found == pytest.approx(
         {"in": 14 / 0.99, "sorter": 14 / 0.99 - 2, "out": 0}, rel=1e-8, abs=0
     )
+
+
+def test_thousands_of_states_and_a_long_cycle_take_few_rounds(spark, monkeypatch):
+    belt = [f"belt {n}" for n in range(2_500)]
+    walks = [[*belt, *["north", "south"] * 200], belt[::50], belt[:900:7][::-1]]
+    taken = Counter(step for walk in walks for step in pairwise([*walk, None]))
+    steps = [(*step, times, float(times if step[1] else 0)) for step, times in taken.items()]
+    solve = Mock(wraps=markov._solve_blocks)
+    monkeypatch.setattr(markov, "_solve_blocks", solve)
+
+    found = dict(tuples(expected_remaining_cost(literal_table(spark, steps, STEPS))))
+
+    assert solve.call_count < 12 and len(found) == 2_502 and found["north"] == pytest.approx(399)
+    residuals = Counter()
+    for state, onward, times, cost in steps:
+        residuals[state] += cost + times * (found.get(onward, 0) - found[state])
+    assert max(map(abs, residuals.values())) < 1e-6
