@@ -5,10 +5,13 @@ tried first. Short gaps are then closed by extending a shift, which costs only t
 what is still missing by new shifts. Spark reduces tasks and rosters to hourly shortfalls and to
 counts of shifts that look alike; each role and week is then planned on its own, from a few hundred
 numbers, however many people it has.
+
+The calendar is planned twice, the second time in weeks that are offset by half a week and with the
+first plan taken into account. So the border of one week is the middle of another, and a shift that
+crosses it is as free to move as any.
 """
 
 import sys
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,17 +29,22 @@ from airside.analytics.staffing import (
     with_hour_span,
     with_rests,
 )
-from airside.functions.columns import floor_div
+from airside.functions.columns import floor_div, or_zero
 from airside.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, add_hours, hour_start
 from airside.operators.joins import lookup
+from airside.operators.rows import union_all
 from airside.operators.windows import sum_before, with_window
 from airside.session import shuffle_partitions
+from airside.sources.literals import empty_table
 from airside.sources.scratch import materialize
 
 # Tasks receive the planning functions themselves, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIRST_MONDAY_HOUR = 4 * HOURS_PER_DAY
+WEEK_ORIGINS = (FIRST_MONDAY_HOUR, FIRST_MONDAY_HOUR + HOURS_PER_WEEK // 2)
+# New shifts start only in the middle half of a week. The rest is the middle of the offset weeks.
+MIDWEEK = range(HOURS_PER_WEEK // 4, 3 * HOURS_PER_WEEK // 4)
 SPAN = ("from_hour", "until_hour")
 # Shifts that agree in these columns are interchangeable in a plan.
 PATTERN = ("role", *SPAN, "leeway_before", "leeway_after")
@@ -90,7 +98,11 @@ def plan_shift_changes(
     ``shifts`` new shifts with the given times.
     """
     movable = materialize(movable_shifts(rosters, rules))
-    steps = materialize(_plan_weeks(staffing_levels(requirements, rosters), movable, rules))
+    levels = staffing_levels(requirements, rosters).where(shortfall() != 0)
+    gaps = materialize(levels.select("role", *SPAN, shortfall().alias("shortfall")))
+    steps = empty_table(rosters.sparkSession, STEP_SCHEMA)
+    for origin in WEEK_ORIGINS:
+        steps = materialize(steps.unionByName(_plan_weeks(gaps, movable, steps, origin, rules)))
 
     ranked = with_window(movable, PATTERN, ["roster_id"], {"rank": sum_before(F.lit(1))})
     changes = (
@@ -138,42 +150,55 @@ def movable_shifts(rosters: DataFrame, rules: ShiftRules) -> DataFrame:
     )
 
 
-def _week_of(hour: Column) -> Column:
-    return floor_div(hour - FIRST_MONDAY_HOUR, HOURS_PER_WEEK)
+def _gaps_after(gaps: DataFrame, steps: DataFrame) -> DataFrame:
+    """Spans whose ``shortfall`` adds up to what is missing once the steps are taken."""
+    vacated = steps.where("action != 'ADD'").selectExpr("role", *SPAN, "shifts AS shortfall")
+    entered = steps.selectExpr(
+        "role",
+        "from_hour + start_by AS from_hour",
+        "until_hour + end_by AS until_hour",
+        "-shifts AS shortfall",
+    )
+    return union_all([gaps, vacated, entered])
 
 
-def _plan_weeks(levels: DataFrame, movable: DataFrame, rules: ShiftRules) -> DataFrame:
-    first_week, last_week = _week_of(F.col("from_hour")), _week_of(F.col("until_hour") - 1)
+def _plan_weeks(
+    gaps: DataFrame, movable: DataFrame, taken: DataFrame, first_hour: int, rules: ShiftRules
+) -> DataFrame:
+    """The steps that follow those already ``taken``, for weeks counted from ``first_hour``."""
+    first_week = floor_div(F.col("from_hour") - first_hour, HOURS_PER_WEEK)
+    last_week = floor_div(F.col("until_hour") - 1 - first_hour, HOURS_PER_WEEK)
     stretches = (
-        levels.where(shortfall() != 0)
-        .select("role", *SPAN, shortfall().alias("shortfall"))
+        _gaps_after(gaps, taken)
         .withColumn("week", F.explode(F.sequence(first_week, last_week)))
         .withColumn("worst", F.max("shortfall").over(Window.partitionBy("role", "week")))
         .where("worst > 0")
     )
+    changed = taken.where("action != 'ADD'").select(*PATTERN, F.col("shifts").alias("changed"))
     patterns = (
-        movable.where(first_week == last_week)
+        union_all([movable, changed])
+        .where(first_week == last_week)
         .groupBy(*PATTERN, first_week.alias("week"))
-        .agg(F.count("*").alias("shifts"))
+        .agg(F.count("roster_id").alias("shifts"), or_zero(F.sum("changed")).alias("changed"))
     )
 
     def plan(key: tuple, stretches: pd.DataFrame, patterns: pd.DataFrame) -> pd.DataFrame:
         role, week = key
-        origin = int(week) * HOURS_PER_WEEK + FIRST_MONDAY_HOUR
+        origin = int(week) * HOURS_PER_WEEK + first_hour
         missing = np.zeros(HOURS_PER_WEEK, dtype=np.int64)
         for start, end, people in stretches[[*SPAN, "shortfall"]].to_numpy():
-            missing[max(start - origin, 0) : end - origin] = people
-        pools = sorted(
-            _Pool(start - origin, end - origin, *rest)
-            for start, end, *rest in patterns[list(_Pool._fields)].to_numpy().tolist()
-        )
+            missing[max(start - origin, 0) : end - origin] += people
+        pools = {
+            _Pool(start - origin, end - origin, *rest): used
+            for start, end, *rest, used in patterns[[*_Pool._fields, "changed"]].to_numpy().tolist()
+        }
         steps = [*_changes(missing, pools, rules), *_additions(missing, rules)]
         planned = pd.DataFrame(steps, columns=_Step._fields)
         planned[list(SPAN)] += origin
         return planned.assign(role=role)
 
     # The groups are too small for Spark to spread them by itself, though each takes a while.
-    tasks = shuffle_partitions(levels.sparkSession)
+    tasks = shuffle_partitions(gaps.sparkSession)
     left, right = (
         t.repartition(tasks, "role", "week").groupBy("role", "week") for t in (stretches, patterns)
     )
@@ -191,9 +216,12 @@ def _kinds_of_change(rules: ShiftRules) -> Iterator[tuple[str, int, int, int]]:
             yield from (("EXTEND", *by, hours - idle) for by in ((-hours, 0), (0, hours)))
 
 
-def _changes(missing: np.ndarray, pools: list[_Pool], rules: ShiftRules) -> Iterator[_Step]:
-    """Change each shift at most once, never opening a gap; updates ``missing``."""
-    changed: Counter[_Pool] = Counter()
+def _changes(missing: np.ndarray, changed: dict[_Pool, int], rules: ShiftRules) -> Iterator[_Step]:
+    """Change each shift at most once, never opening a gap.
+
+    Updates ``missing``, and the number of each pool's shifts that have been ``changed``.
+    """
+    pools = sorted(changed)
     for action, start_by, end_by, gaps_to_fill in _kinds_of_change(rules):
         for pool in pools:
             old = range(pool.from_hour, pool.until_hour)
@@ -216,13 +244,13 @@ def _changes(missing: np.ndarray, pools: list[_Pool], rules: ShiftRules) -> Iter
 
 
 def _additions(missing: np.ndarray, rules: ShiftRules) -> Iterator[_Step]:
-    """Cover what is still missing with new shifts, from the earliest gap on.
+    """Cover what is still missing in midweek with new shifts, from the earliest gap on.
 
     Each takes the length that wastes the smallest share of its hours, the longest if several do.
     """
     missing = np.pad(missing, (0, rules.longest_shift))
     lengths = range(rules.longest_shift, rules.shortest_shift - 1, -1)
-    for start in range(HOURS_PER_WEEK):
+    for start in MIDWEEK:
         ahead = missing[start:]
         while ahead[0] > 0:
             length = lengths[int(np.argmax([np.mean(ahead[:n] > 0) for n in lengths]))]

@@ -104,3 +104,26 @@ def test_a_move_is_preferred_to_an_extension_and_that_to_a_new_shift(spark, tmp_
         ("EXTEND", 1, at("6:00"), at("15:00"), 1, 1),
         ("MOVE", 0, at("8:00"), at("16:00"), 1, 0),
     ]
+
+
+def plan_for_monday(spark, folder, task: tuple[str, str], shifts: list[tuple[str, str]]) -> list:
+    """The plan for one task, with clock times that run on from the start of a Sunday."""
+
+    def times(names: tuple[str, str], clocks: tuple[str, str]) -> dict:
+        return {name: at(clock, days=5) for name, clock in zip(names, clocks)} | {"role": "RAMP"}
+
+    needed = {"req_id": 1, "required_staff": 1, **times(("start_time", "end_time"), task)}
+    rosters = [{"roster_id": n, "staff_id": n, **times(TIMES, s)} for n, s in enumerate(shifts)]
+    source_dir = write_sources(folder, flight_task_requirements=[needed], rosters=rosters)
+    return tuples(plan_shift_changes(spark, source_dir), "action", *TIMES, "extra_hours")
+
+
+def test_a_sunday_night_shift_moves_to_close_a_gap_on_monday(spark, tmp_path):
+    assert at("0:00", days=5).strftime("%A") == "Sunday"
+    plan = plan_for_monday(spark, tmp_path, ("28:00", "32:00"), [("22:00", "30:00")])
+    assert plan == [("MOVE", at("0:00", days=6), at("8:00", days=6), 0)]
+
+
+def test_one_new_shift_covers_a_gap_across_the_end_of_the_week(spark, tmp_path):
+    plan = plan_for_monday(spark, tmp_path, ("22:00", "28:00"), [])
+    assert plan == [("ADD", at("22:00", days=5), at("4:00", days=6), 6)]
