@@ -32,23 +32,19 @@ def _legs_per_bag(scans: DataFrame) -> DataFrame:
 
     A bag's last read is a leg with a null ``to_location``.
     """
-    minutes = minutes_between("scan_time", "next_time")
-
-    def per_bag(reads: DataFrame) -> DataFrame:
-        return reads.groupBy(*BAG, F.col("location").alias("from_location"), "to_location").agg(
-            F.count("*").alias("moves"),
-            F.sum(minutes).alias("minutes"),
-            F.max(minutes).alias("max_minutes"),
-        )
-
     order = ("scan_time", "location")
-    return with_window(
+    reads = with_window(
         scans.select(*BAG, *order).where(present(*BAG, *order)),
         BAG,
         order,
         {"next_time": following("scan_time"), "to_location": following("location")},
         drop_repeats=True,
-        then=per_bag,
+    )
+    minutes = minutes_between("scan_time", "next_time")
+    return reads.groupBy(*BAG, F.col("location").alias("from_location"), "to_location").agg(
+        F.count("*").alias("moves"),
+        F.sum(minutes).alias("minutes"),
+        F.max(minutes).alias("max_minutes"),
     )
 
 
@@ -122,13 +118,19 @@ def frequent_tags(scans: DataFrame, min_share: float = FREQUENT_TAG_SHARE) -> Da
     # Each task makes a sketch and one task merges them, so their number must not follow the files'.
     tasks = shuffle_partitions(scans.sparkSession)
     sketch = tags.coalesce(tasks).freqItems(["bag_tag"], min_share / 2)
-    candidates = sketch.select(F.explode("bag_tag_freqItems").alias("bag_tag"))
-    return (
-        tags.join(F.broadcast(candidates), "bag_tag", "left_semi")
-        .groupBy("bag_tag")
+    candidates = F.broadcast(sketch.select(F.explode("bag_tag_freqItems").alias("candidate")))
+    # All other tags are counted as one, so the same pass gives the total.
+    counts = (
+        tags.join(candidates, F.col("bag_tag") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("bag_tag"))
         .agg(F.count("*").alias("approx_scans"))
-        .withColumn("total_scans", tags.agg(F.count("*")).scalar())
-        .where(F.col("approx_scans") / F.col("total_scans") >= min_share)
+    )
+    return (
+        counts.select(
+            F.collect_list(F.struct("*")).alias("tags"), F.sum("approx_scans").alias("total_scans")
+        )
+        .select(F.inline("tags"), "total_scans")
+        .where(present("bag_tag") & (F.col("approx_scans") / F.col("total_scans") >= min_share))
     )
 
 

@@ -29,19 +29,15 @@ def transfer_dwell(moves: DataFrame) -> DataFrame:
     """Each offloaded bag's first offload, its first reload from then on, and the wait between."""
     offload = F.when(~F.col("is_reload"), F.col("scan_time"))
     reload = F.when(F.col("is_reload") & present("offloaded"), F.col("scan_time"))
-
-    def per_bag(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*BAG).agg(
-            F.min(offload).alias("offload_time"), F.min(reload).alias("reload_time")
-        )
-
-    bags = with_window(
+    ordered = with_window(
         moves,
         BAG,
         ["scan_time", "is_reload"],
         {"offloaded": max_before(offload)},
         drop_repeats=True,
-        then=per_bag,
+    )
+    bags = ordered.groupBy(*BAG).agg(
+        F.min(offload).alias("offload_time"), F.min(reload).alias("reload_time")
     )
     return bags.where(present("offload_time")).withColumn(
         "dwell_min", minutes_between("offload_time", "reload_time")

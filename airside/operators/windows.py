@@ -1,18 +1,20 @@
 """Window functions over a key that may hold a large share of all rows.
 
 Spark gives all rows of a window partition to one task. :func:`with_window` first looks for keys
-that would overload a task. All other keys take the plain window. A hot key is cut into slices
-along its sort order; each slice is processed on its own and then completed with what it inherits
-from its neighbours, which is worked out from one summary row per slice. The result is exactly that
-of the plain window.
+that would overload a task. A hot key is cut into slices along its sort order; each slice is
+processed on its own and then completed with what it inherits from its neighbours, which is worked
+out beforehand from one summary row per slice. The result is exactly that of the plain window, and
+its plan reads and shuffles the input once.
 """
 
+import json
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from airside.functions.columns import ColumnOrName, all_of, as_column, or_zero
 from airside.operators.slices import (
@@ -22,6 +24,7 @@ from airside.operators.slices import (
     sample_cuts,
     slices_per_partition,
 )
+from airside.sources.scratch import materialize
 
 # A table of fewer slices is sorted in less time than looking for its hot keys would take.
 FEWEST_SLICES = 32
@@ -72,7 +75,7 @@ def sum_before(value: ColumnOrName) -> Measure:
         as_column(value),
         across=lambda v, window: or_zero(F.sum(v).over(_earlier_rows(window))),
         summarize=lambda v, _: F.sum(v),
-        complete=lambda own, inherited, _: own + inherited,
+        complete=lambda own, inherited, _: own + or_zero(inherited),
         counts_repeats=True,
     )
 
@@ -105,7 +108,6 @@ def with_window(
     *,
     drop_repeats: bool = False,
     sample_from: DataFrame | None = None,
-    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add ``measures``, computed over each key's rows in ascending ``order`` (nulls first).
 
@@ -114,25 +116,31 @@ def with_window(
 
     Finding hot keys runs a count and, on a large table, a scan of the key and order columns. If
     ``rows`` is costly to compute, name a cheaper table with the same columns and at least the same
-    hot keys in ``sample_from``.
-
-    ``then`` is a further step that treats each key on its own, such as an aggregate by the key.
-    Given here, it shares the window's shuffle for all ordinary keys even when some key is hot.
+    hot keys in ``sample_from``. If there are any, one more pass summarises just their rows.
     """
     hot = _find_hot_keys(rows if sample_from is None else sample_from, key, order)
     if hot is None:
-        return then(_plain_window(rows, key, order, measures, drop_repeats))
+        return _plain_window(rows, key, order, measures, drop_repeats)
 
-    placed = hot.keys.locate(rows, F.struct(*key), "_key")
-    is_hot = F.col("_key") % 2 == 1
-    ordinary_rows, hot_rows = placed.where(~is_hot).drop("_key"), placed.where(is_hot)
-    ordinary = _plain_window(ordinary_rows, key, order, measures, drop_repeats)
+    hot_rows = hot.with_slices(rows.where(hot.may_include()), key, order).where("_slice > 0")
+    if drop_repeats and any(measure.counts_repeats for measure in measures.values()):
+        hot_rows = hot_rows.dropDuplicates([*key, *order])
+    # A few rows per cut point at most, so bounded by MAX_SLICES and safe to broadcast.
+    inheritances = F.broadcast(materialize(_inheritances(hot_rows, key, order, measures)))
 
-    # Slices drop their own repeats, unless those would swamp a slice or falsify its summary.
-    if drop_repeats and (hot.has_large_ties or any(m.counts_repeats for m in measures.values())):
-        hot_rows, drop_repeats = hot_rows.dropDuplicates([*key, *order]), False
-    slices = hot.cuts.locate(hot_rows, _position(key, order), "_slice")
-    return then(ordinary).unionByName(then(_sliced_window(slices, order, measures, drop_repeats)))
+    # Slices drop their own repeats, unless those would swamp a slice.
+    if drop_repeats and hot.has_large_ties:
+        rows, drop_repeats = rows.dropDuplicates([*key, *order]), False
+    in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
+    rows = hot.with_slices(rows, key, order)
+    if drop_repeats:
+        rows = _without_repeats(rows, order, in_slice)
+    completed = {
+        name: m.complete(m.across(m.value, in_slice), F.col("_inherited")[name], in_slice)
+        for name, m in measures.items()
+    }
+    joined = rows.join(inheritances, "_slice", "left")
+    return joined.withColumns(completed).drop("_slice", "_inherited")
 
 
 @dataclass(frozen=True)
@@ -143,6 +151,26 @@ class _HotKeys:
     cuts: SortedValues
     has_large_ties: bool
 
+    def may_include(self) -> Column:
+        """A test that every hot row passes, plain enough to reach the files."""
+        keys, tests = [json.loads(key) for key in self.keys.encoded], [F.lit(True)]
+        for field in self.keys.type:
+            if isinstance(field.dataType, (IntegralType, StringType)):
+                values, column = {key.get(field.name) for key in keys}, F.col(field.name)
+                is_listed = column.isin(sorted(values - {None}))
+                tests.append(is_listed | column.isNull() if None in values else is_listed)
+        return all_of(tests)
+
+    def with_slices(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Add ``_slice``, which is 0 for ordinary keys and rises along the order for hot ones."""
+        is_hot = F.col("_key") % 2 == 1
+        placed = self.keys.locate(rows, F.struct(*key), "_key")
+        placed = self.cuts.locate(placed, F.when(is_hot, _position(key, order)), "_cut")
+        # The end of one hot key and the start of the next lie between the same two cut points. Both
+        # places rise along the order, so their sum keeps the two apart.
+        number = F.when(is_hot, F.col("_key") + F.col("_cut")).otherwise(0)
+        return placed.select(*rows.columns, number.alias("_slice"))
+
 
 def _position(key: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(*key, *order)
@@ -192,29 +220,13 @@ def _plain_window(
     return rows.withColumns({name: m.across(m.value, window) for name, m in measures.items()})
 
 
-def _sliced_window(
-    rows: DataFrame, order: Sequence[str], measures: Mapping[str, Measure], drop_repeats: bool
+def _inheritances(
+    hot_rows: DataFrame, key: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    # The end of one hot key and the start of the next lie between the same two cut points. Both
-    # places rise along the order, so their sum keeps the two apart.
-    rows = rows.withColumn("_slice", F.col("_slice") + F.col("_key"))
-
-    # A few rows per cut point at most, so bounded by MAX_SLICES and safe to broadcast.
-    summaries = rows.groupBy("_slice").agg(
-        F.min("_key").alias("_key"),
-        *(m.summarize(m.value, F.struct(*order)).alias(name) for name, m in measures.items()),
+    """For each slice, what every measure takes over from the other slices of its key."""
+    summaries = hot_rows.groupBy(F.struct(*key).alias("_key"), "_slice").agg(
+        *(m.summarize(m.value, F.struct(*order)).alias(name) for name, m in measures.items())
     )
     over_slices = Window.partitionBy("_key").orderBy("_slice")
     inherited = (m.across(F.col(name), over_slices).alias(name) for name, m in measures.items())
-    inheritances = summaries.select("_slice", F.struct(*inherited).alias("_inherited"))
-
-    in_slice = Window.partitionBy("_slice").orderBy(*order)
-    rows = rows.drop("_key")
-    if drop_repeats:
-        rows = _without_repeats(rows, order, in_slice)
-    completed = {
-        name: m.complete(m.across(m.value, in_slice), F.col("_inherited")[name], in_slice)
-        for name, m in measures.items()
-    }
-    joined = rows.join(F.broadcast(inheritances), "_slice", "left")
-    return joined.withColumns(completed).drop("_slice", "_inherited")
+    return summaries.select("_slice", F.struct(*inherited).alias("_inherited"))

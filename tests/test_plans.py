@@ -1,12 +1,17 @@
 """The shape of the plans that matter most at scale: shuffles, pruning and pushed filters."""
 
 import re
+from collections import Counter
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
+from airside.operators.slices import MIN_ROWS_SETTING
 from airside.plans import baggage, flights, ground, lifecycle, procurement, stability, staffing
+from airside.plans.operations_desk import departure_timetable
 from airside.sources.mart import Mart
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -54,3 +59,44 @@ def test_one_day_of_stored_shifts_is_read_without_the_others(spark, tangled, tmp
     staffing.write_staffing_tables(spark, tangled, tmp_path)
     one_day = Mart(spark, tmp_path).table("rosters_by_hour").read().where("ops_date = '2026-03-08'")
     assert re.search(r"PartitionFilters: \[[^]]*ops_date#\d+ = 2026-03-08", plan_of(one_day))
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "shuffles"),
+    [
+        (stability.airline_scorecard, ["flight_changes"], 4),
+        (flights.history_as_of, ["flight_changes", "flight_task_requirements"], 1),
+        (baggage.scans_by_flight_status, ["flight_changes", "baggage_scans"], 3),
+        (procurement.effective_contract_price, ["contract_prices", "po_lines"], 1),
+    ],
+)
+def test_a_hot_key_is_sliced_in_one_scan_of_each_source(spark, supplied, job, tables, shuffles):
+    as_on_a_cluster = {MIN_ROWS_SETTING: 10, "spark.sql.shuffle.partitions": 200}
+    with settings(spark, {**as_on_a_cluster, "spark.sql.maxMetadataStringLength": 1_000}):
+        plan = plan_of(job(spark, supplied))
+
+    assert "_slice" in plan
+    assert Counter(re.findall(rf"{re.escape(supplied)}/(\w+)\.parquet", plan)) == Counter(tables)
+    assert len(re.findall(r"\bExchange", plan)) == shuffles
+
+
+def test_the_timetable_is_in_order_with_unscheduled_flights_last(spark, tangled):
+    listed = departure_timetable(spark, tangled).collect()
+    order = [(row.std is None, row.std, row.flight_id) for row in listed]
+    assert order == sorted(order) and not order[0][0] and order[-1][0]
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (baggage.store_scans_by_tag, ["bag_tag", "scan_time"]),
+        (lifecycle.store_lcc_report, ["part_number", "supplier_name"]),
+    ],
+)
+def test_clustered_files_are_sorted_and_cover_separate_ranges(spark, supplied, job, key):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        files = sorted(job(spark, supplied).inputFiles())
+
+    rows = [row for file in files for row in pq.read_table(file, columns=key).to_pylist()]
+    order = [[(value is not None, value) for value in row.values()] for row in rows]
+    assert len(files) > 4 and all(a <= b for a, b in pairwise(order))

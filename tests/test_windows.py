@@ -88,14 +88,8 @@ def test_a_key_with_most_rows_is_spread_even_if_they_share_one_time(spark):
 
 def test_without_hot_keys_repeats_window_and_aggregate_share_one_shuffle(spark):
     rows = spark.range(200_000).selectExpr("id % 5000 AS name", "id")
-    result = with_window(
-        rows,
-        ["name"],
-        ["id"],
-        {"before": previous("id")},
-        drop_repeats=True,
-        then=lambda windowed: windowed.groupBy("name").agg(F.max("before")),
-    )
+    windowed = with_window(rows, ["name"], ["id"], {"before": previous("id")}, drop_repeats=True)
+    result = windowed.groupBy("name").agg(F.max("before"))
     assert plan_of(result).count("Exchange") == 1
 
 
