@@ -3,29 +3,35 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from airside.analytics.flights import CHANGE_REASONS, FLIGHT
+from airside.functions.times import epoch_micros
 from airside.operators.history import build_history, merge_history, reopened_versions
+from airside.operators.joins import lookup
 from airside.operators.loading import conform
-from airside.sources.buckets import BucketedTable, by_flight, by_hour
+from airside.sources.buckets import BucketedTable, position
 from airside.sources.mart import Mart
 from airside.sources.spec import TableSpec
 from airside.sources.tables import FLIGHT_HISTORY
 
+_FOREVER = 2**63 - 1
+
 
 class Merge(NamedTuple):
-    """The buckets that a merge rewrote, and the versions that they held before it."""
+    """The buckets that a merge touched, and the versions that they held before it."""
 
     buckets: list[int]
     before: DataFrame
 
 
 class StoredHistory(BucketedTable):
-    """A history in buckets by flight and, within those, by the time from which versions are valid.
+    """A history in buckets by flight and, within a flight, by the time until which it is valid.
 
-    The second level is for flights that never end, such as the one that collects stray messages.
-    It is in every batch, yet only its newest versions are rewritten.
+    The versions that a change reopens are thus the last of their flight. That matters for a flight
+    that never ends, such as the one that collects stray messages: it is in every batch, yet only
+    its newest versions are read and rewritten.
     """
 
     def __init__(
@@ -34,26 +40,32 @@ class StoredHistory(BucketedTable):
         spec: TableSpec = FLIGHT_HISTORY,
         reasons: Mapping[str, str] = CHANGE_REASONS,
     ):
-        levels = [by_flight(), by_hour("valid_from")]
-        super().__init__(mart, spec.name, spec.ddl, levels, spec.layout.sort_by)
+        until = F.coalesce(epoch_micros("valid_to"), F.lit(_FOREVER))
+        super().__init__(mart, spec.name, spec.ddl, position(*FLIGHT, until), spec.layout.sort_by)
         self._spec, self._reasons = spec, reasons
 
-    def rebuild(self, changes: DataFrame) -> DataFrame:
+    def rebuild(self, changes: DataFrame, **notes: object) -> DataFrame:
         """Replace the history by that of ``changes``, and return it as stored."""
         history = conform(build_history(changes, FLIGHT, self._reasons), self._spec)
-        self.replace(self.buckets_of(_places(changes)), history)
+        self.replace(history, like=changes.selectExpr(*FLIGHT, "change_ts AS valid_to"), **notes)
         return self.read()
 
-    def merge(self, changes: DataFrame) -> Merge:
+    def merge(self, changes: DataFrame, **notes: object) -> Merge:
         """Splice a batch in, in one step. Merging it a second time changes nothing."""
-        buckets = self.buckets_of(_places(changes))
-        if of_these_flights := self.siblings(buckets):
-            reopened = reopened_versions(self.read(of_these_flights), changes, FLIGHT)
-            buckets = sorted({*buckets, *self.buckets_of(reopened)})
+        buckets = self._buckets_since(changes, epoch_micros("change_ts"))
         before = self.read(buckets)
-        self.rewrite(buckets, merge_history(before, changes, FLIGHT, self._reasons))
-        return Merge(buckets, before)
+        # A bucket without a reopened version only gains rows, and keeps its files.
+        reopened = self.buckets_of(reopened_versions(before, changes, FLIGHT))
+        merged = merge_history(self.read(reopened), changes, FLIGHT, self._reasons)
+        return Merge(self.append(buckets, merged, replacing=reopened, **notes), before)
 
+    def versions_of(self, flights: DataFrame, only_open: bool = False) -> DataFrame:
+        """The versions of the flights whose ids are given, from just the buckets that have any."""
+        flights = flights.select(*FLIGHT).distinct()
+        buckets = self._buckets_since(flights, F.lit(_FOREVER if only_open else -_FOREVER))
+        versions = lookup(self.read(buckets), flights, FLIGHT, "left_semi")
+        return versions.where(F.isnull("valid_to")) if only_open else versions
 
-def _places(changes: DataFrame) -> DataFrame:
-    return changes.selectExpr(*FLIGHT, "change_ts AS valid_from")
+    def _buckets_since(self, flights: DataFrame, since: Column) -> list[int]:
+        first, last = position(*FLIGHT, since), position(*FLIGHT, F.lit(_FOREVER))
+        return self.buckets_between(flights, first, last)

@@ -1,56 +1,58 @@
-"""Stored tables of which a batch rewrites only the part it touches.
+"""Stored tables of which a batch reads and rewrites only the part that it touches.
 
-Buckets follow ranges of flight ids or of hours instead of a hash. New rows concern recent flights
-and days, so they fall into few buckets, where a hash would scatter them over all.
+Every row has a position, such as its flight or its time, and a bucket is a range of positions. New
+rows concern recent flights and days, so they fall into few ranges, where a hash would scatter them
+over all. The borders come from the rows themselves, and a bucket that grows too large is split. So
+the layout is the same for dense and sparse ids, and a flight with very many rows has many buckets.
 """
 
+import json
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airside.functions.columns import floor_div, or_zero
-from airside.functions.times import HOURS_PER_WEEK, hour_number
+from airside.functions.columns import ColumnOrName, as_column, or_zero
+from airside.functions.times import epoch_micros
+from airside.operators.slices import SortedValues, sample_cuts
 from airside.sources.literals import empty_table
 from airside.sources.mart import Mart
 from airside.sources.spec import Layout
 from airside.sources.store import Notes
 
-FLIGHTS_PER_BUCKET_SETTING = "spark.airside.flightsPerBucket"
-HOURS_PER_BUCKET_SETTING = "spark.airside.hoursPerBucket"
-# Ranges wrap around after this many, so stray values cannot create folders without end.
-MAX_RANGES = 1_000
+ROWS_PER_BUCKET_SETTING = "spark.airside.rowsPerBucket"
+MIN_BUCKET_ROWS = 500
 # Each task writes one file per bucket. Beyond this many, rows are first gathered by bucket.
-MAX_FILES_PER_TASK = 16
+MAX_FILES_PER_TASK = 2
 # Each append adds a folder to a bucket. Beyond this many, they are merged.
 MAX_FOLDERS_PER_BUCKET = 32
 
+# Bucket n + 1 starts at border n. Borders are only ever added, so buckets keep their numbers.
+Borders = list[tuple[int, int]]
 
-@dataclass(frozen=True, eq=False)
-class Ranges:
-    """Buckets as ranges of a whole-number expression, as wide as a session setting says."""
 
-    of: Column
-    width_setting: str
-    default_width: int
+def position(major: ColumnOrName, minor: Column | None = None) -> Column:
+    """A place in a table's order: a whole number, and a second one that divides its ties."""
+    parts = {"major": as_column(major), "minor": F.lit(0) if minor is None else minor}
+    return F.struct(*(or_zero(part).cast("long").alias(name) for name, part in parts.items()))
 
 
-def by_flight() -> Ranges:
-    """Buckets of consecutive flight ids."""
-    return Ranges(F.col("flight_id"), FLIGHTS_PER_BUCKET_SETTING, 100_000)
+def by_flight(*then: str) -> Column:
+    """Positions in order of flight ids. The rows of one flight are divided by further columns."""
+    return position("flight_id", F.xxhash64(*then) if then else None)
 
 
-def by_hour(time: str) -> Ranges:
-    """Buckets of consecutive hours of a time column."""
-    return Ranges(hour_number(time), HOURS_PER_BUCKET_SETTING, HOURS_PER_WEEK)
+def by_time(time: ColumnOrName, *then: str) -> Column:
+    """Positions in order of a time. The rows of one instant are divided by further columns."""
+    return position(epoch_micros(time), F.xxhash64(*then) if then else None)
 
 
 class BucketedTable:
-    """A stored table with one folder per bucket. It keeps the widths that it was created with.
+    """A stored table with one folder per bucket.
 
-    With several ``levels``, each range of one level is divided further by the next.
+    The number of buckets grows with the cube root of the rows: 50 for a million, and 5,000 for a
+    million million. That keeps both a bucket and the list of all of them a small part of the table.
     """
 
     def __init__(
@@ -58,21 +60,12 @@ class BucketedTable:
         mart: Mart,
         name: str,
         schema: StructType | str,
-        levels: Sequence[Ranges],
+        position: Column,
         sort_by: Sequence[str] = (),
     ):
+        self._spark, self._position = mart.spark, position
         self._empty = empty_table(mart.spark, schema)
         self._table = mart.table(name, Layout("bucket", tuple(sort_by), hide_partition=True))
-        self._buckets_per_first_range = MAX_RANGES ** (len(levels) - 1)
-        self._widths: dict[str, int] = {}
-        self.bucket = F.lit(0)
-        notes = self.notes()
-        for level in levels:
-            configured = mart.spark.conf.get(level.width_setting, str(level.default_width))
-            width = int(notes.get(level.width_setting, configured))
-            self._widths[level.width_setting] = width
-            digit = or_zero(F.pmod(floor_div(level.of, width), MAX_RANGES)).cast("int")
-            self.bucket = self.bucket * MAX_RANGES + digit
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
@@ -86,38 +79,104 @@ class BucketedTable:
         """The buckets that hold rows."""
         return set(map(int, self._table.partitions()))
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that ``rows`` fall into; bounded by ``MAX_RANGES`` per level."""
-        return [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``bucket`` that each falls into."""
+        return self._bucketed(rows, self._borders())
 
-    def siblings(self, buckets: Collection[int]) -> set[int]:
-        """The stored buckets that share their range of the first level with one of ``buckets``."""
-        size = self._buckets_per_first_range
-        wanted = {bucket // size for bucket in buckets}
-        return {bucket for bucket in self.buckets() if bucket // size in wanted}
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that ``rows`` fall into."""
+        if not self._borders():
+            return [0]
+        return [row.bucket for row in self.with_bucket(rows).select("bucket").distinct().collect()]
+
+    def buckets_between(self, rows: DataFrame, first: Column, last: Column) -> list[int]:
+        """The buckets of all positions from ``first`` to ``last``, for any of ``rows``."""
+        if not (borders := self._borders()):
+            return [0]
+        ranks = _ranked(_ranked(rows, first, borders, "_low"), last, borders, "_high")
+        spans = ranks.groupBy("_low").agg(F.max("_high")).collect()
+        in_order = _in_order(borders)
+        return sorted({bucket for low, high in spans for bucket in in_order[low : high + 1]})
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows of some buckets, or of all; none if nothing has been stored yet."""
         return self._table.read(buckets) if self.exists() else self._empty
 
-    def rewrite(self, buckets: Collection[int], rows: DataFrame, **notes: str | int) -> None:
-        """Replace the content of ``buckets`` by ``rows``, and record ``notes``, in one step."""
-        self._write(rows, buckets, emptied=buckets, notes=notes)
-
-    def replace(self, buckets: Collection[int], rows: DataFrame) -> None:
-        """Make ``rows``, which fall into ``buckets``, the whole table."""
-        self._write(rows, buckets, emptied=self.buckets(), notes={})
-
-    def append(self, buckets: Collection[int], rows: DataFrame, **notes: str | int) -> None:
-        """Add ``rows``, which fall into ``buckets``. A much-extended bucket is written anew."""
+    def append(
+        self,
+        buckets: Collection[int],
+        rows: DataFrame,
+        replacing: Collection[int] = (),
+        **notes: object,
+    ) -> list[int]:
+        """Add ``rows`` to ``buckets``, empty those in ``replacing`` and record ``notes``, at once.
+
+        A much-extended bucket is written anew, and one that has grown too large is split. Returns
+        the buckets that cover the same positions afterwards.
+        """
         folders = self._table.partitions()
-        scattered = [bucket for bucket in buckets if folders[str(bucket)] >= MAX_FOLDERS_PER_BUCKET]
-        self._write(rows.unionByName(self.read(scattered)), buckets, emptied=scattered, notes=notes)
+        kept = set(buckets).difference(replacing)
+        scattered = [bucket for bucket in kept if folders[str(bucket)] >= MAX_FOLDERS_PER_BUCKET]
+        rows = rows.select(*self._empty.columns).union(self.read(scattered))
+        self._write(rows, len(buckets), [*replacing, *scattered], self._borders(), notes)
+        return self._split_large(buckets)
+
+    def rewrite(self, buckets: Collection[int], rows: DataFrame, **notes: object) -> list[int]:
+        """Like :meth:`append`, where ``rows`` replace all that ``buckets`` held."""
+        return self.append(buckets, rows, replacing=buckets, **notes)
+
+    def replace(self, rows: DataFrame, like: DataFrame | None = None, **notes: object) -> None:
+        """Make ``rows`` the whole table. ``like`` is a cheaper table with similar positions."""
+        like = rows if like is None else like
+        borders = self._cuts(like, self._rows_per_bucket(like.count(), []))
+        self._write(rows, len(borders) + 1, self._table.partitions(), borders, notes)
+
+    def _borders(self) -> Borders:
+        return [tuple(border) for border in self.notes().get("borders", ())]
+
+    def _rows_per_bucket(self, rows: int, borders: Borders) -> int:
+        """The size to aim for, in a table of which some rows and the borders are known."""
+        buckets = max(len(borders), (rows / 8) ** (1 / 3))
+        derived = max(MIN_BUCKET_ROWS, round(8 * buckets**2))
+        return int(self._spark.conf.get(ROWS_PER_BUCKET_SETTING, str(derived)))
+
+    def _cuts(self, rows: DataFrame, rows_per_bucket: int) -> Borders:
+        cuts = sample_cuts(rows, self._position, rows_per_bucket).collect()
+        return sorted({tuple(cut) for (cut,) in cuts})
+
+    def _split_large(self, buckets: Collection[int]) -> list[int]:
+        """Cut up those of ``buckets`` that are over twice their size. The rows stay the same."""
+        borders, sizes = self._borders(), self._table.partition_sizes(buckets)
+        target = self._rows_per_bucket(sum(sizes.values()), borders)
+        large = [bucket for bucket, size in sizes.items() if size > 2 * target]
+        if not large:
+            return list(buckets)
+        rows = self.read(large)
+        if cuts := sorted(set(self._cuts(rows, target)).difference(borders)):
+            self._write(rows, len(large) + len(cuts), large, borders + cuts, self.notes())
+        return [*buckets, *range(len(borders) + 1, len(borders) + len(cuts) + 1)]
+
+    def _bucketed(self, rows: DataFrame, borders: Borders) -> DataFrame:
+        numbers = F.from_json(F.lit(json.dumps(_in_order(borders))), "array<int>")
+        ranked = _ranked(rows, self._position, borders, "bucket")
+        return ranked.withColumn("bucket", F.get(numbers, "bucket"))
 
     def _write(
-        self, rows: DataFrame, buckets: Collection[int], emptied: Collection[int], notes: Notes
+        self, rows: DataFrame, spread: int, emptied: Collection, borders: Borders, notes: Notes
     ) -> None:
-        rows = rows.select(*self._empty.columns, self.bucket.alias("bucket"))
-        if len(buckets) > MAX_FILES_PER_TASK:
+        rows = self._bucketed(rows.select(*self._empty.columns), borders)
+        if spread > MAX_FILES_PER_TASK:
             rows = rows.hint("rebalance", "bucket")
-        self._table.replace_partitions(emptied, rows, {**notes, **self._widths})
+        self._table.replace_partitions(emptied, rows, {**notes, "borders": borders})
+
+
+def _in_order(borders: Borders) -> list[int]:
+    """All buckets in the order of their positions."""
+    return [0, *sorted(range(1, len(borders) + 1), key=lambda bucket: borders[bucket - 1])]
+
+
+def _ranked(rows: DataFrame, place: Column, borders: Borders, name: str) -> DataFrame:
+    """Add the number of borders at or before ``place``."""
+    encoded = [json.dumps({"major": major, "minor": minor}) for major, minor in borders]
+    values = SortedValues(encoded, StructType().add("major", "long").add("minor", "long"))
+    return values.locate(rows, place, name).withColumn(name, F.shiftright(F.col(name) + 1, 1))

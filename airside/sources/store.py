@@ -13,6 +13,7 @@ writer at a time.
 """
 
 import json
+import time
 from collections import Counter, deque
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -25,11 +26,12 @@ from airside.sources.folders import Folder
 from airside.sources.literals import empty_table
 from airside.sources.spec import Layout
 
-# A long-running writer removes a folder that it wrote itself once this many newer versions have
-# done without it, which leaves readers of an older version time to finish.
-VERSIONS_KEPT = 20
+# A long-running writer removes a folder that it wrote itself once the table has done without it for
+# this long, which is the time that readers of an older version have to finish.
+RETENTION_SETTING = "spark.airside.retentionHours"
+DEFAULT_RETENTION_HOURS = 24
 
-Notes = Mapping[str, str | int]
+Notes = Mapping[str, object]
 Check = Callable[[DataFrame], None]
 
 
@@ -42,6 +44,11 @@ class Version:
     folders: list[str] = field(default_factory=list)
     notes: Notes = field(default_factory=dict)
 
+    def folders_of(self, partitions: Collection[object]) -> list[str]:
+        """The folders that hold these values of the partition column."""
+        wanted = {str(value) for value in partitions}
+        return [folder for folder in self.folders if _partition_value(folder) in wanted]
+
 
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
@@ -56,7 +63,7 @@ class StoredTable:
         self.path = self._folder.path
         self._layout = layout
         self._written: set[str] = set()
-        self._superseded: deque[set[str]] = deque()
+        self._superseded: deque[tuple[float, set[str]]] = deque()
 
     def version(self) -> Version:
         """The newest version; number 0 if the table was never written."""
@@ -74,20 +81,27 @@ class StoredTable:
         return Counter(_partition_value(folder) for folder in self.version().folders)
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The rows as they are now; later writes do not alter the result.
+        """The rows as they are now. Within the retention time, later writes do not alter them.
 
         Naming ``partitions`` spares even the listing of the other partitions' files.
         """
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        folders = version.folders
-        if partitions is not None:
-            wanted = {str(value) for value in partitions}
-            folders = [folder for folder in folders if _partition_value(folder) in wanted]
+        folders = version.folders if partitions is None else version.folders_of(partitions)
         return self._read(folders, StructType.fromJson(version.schema))
 
-    def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
+    def partition_sizes(self, partitions: Collection[object]) -> dict[object, int]:
+        """The number of rows in each of these partitions that has any, from the files' footers."""
+        version = self.version()
+        if not (folders := version.folders_of(partitions)):
+            return {}
+        rows = self._scan(folders, StructType.fromJson(version.schema))
+        return dict(rows.groupBy(self._layout.partition_by).count().collect())
+
+    def replace(
+        self, rows: DataFrame, check: Check | None = None, notes: Notes | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         ``check`` sees the written rows before any reader does. If it raises, the table stays as
@@ -98,7 +112,7 @@ class StoredTable:
         stored = self._read(folders, schema)
         if check:
             check(stored)
-        self._publish(before, schema, folders, notes=None)
+        self._publish(before, schema, folders, notes)
         return stored
 
     def append(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
@@ -118,19 +132,25 @@ class StoredTable:
         """Empty some partitions and add ``rows`` in one step, leaving all other files alone."""
         before = self.version()
         schema = self._unchanged_schema(before, rows)
-        emptied = {str(value) for value in partitions}
-        kept = [folder for folder in before.folders if _partition_value(folder) not in emptied]
+        emptied = set(before.folders_of(partitions))
+        kept = [folder for folder in before.folders if folder not in emptied]
         self._publish(before, schema, kept + self._write(rows), notes)
 
     def unused_folders(self) -> list[str]:
-        """The paths of superseded and unfinished writes, for a retention job to purge.
+        """The paths of superseded partitions and of unfinished writes, for a retention job.
 
         A write in progress looks unfinished, so ask only while no job writes to the table. The
         library itself never removes what an earlier run wrote.
         """
-        in_use = {folder.partition("/")[0] for folder in self.version().folders}
-        writes = self._folder.names("write=*")
-        return [f"{self.path}/{name}" for name in writes if name not in in_use]
+        in_use = set(self.version().folders)
+        partly_used = {folder.partition("/")[0] for folder in in_use} - in_use
+        folders = []
+        for write in self._folder.names("write=*"):
+            if write in partly_used:
+                folders += [f"{write}/{part}" for part in self._folder.names(f"{write}/*=*")]
+            else:
+                folders.append(write)
+        return [f"{self.path}/{folder}" for folder in folders if folder not in in_use]
 
     def _unchanged_schema(self, version: Version, rows: DataFrame) -> StructType:
         given = self._layout.visible_schema(rows)
@@ -144,9 +164,11 @@ class StoredTable:
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_table(self._spark, schema)
+        return self._scan(folders, schema).selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         reader = self._spark.read.schema(schema).option("basePath", self.path)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid4().hex}"
@@ -165,8 +187,10 @@ class StoredTable:
         after = Version(before.number + 1, schema.jsonValue(), folders, dict(notes or {}))
         self._folder.publish_text(f"_versions/{after.number:010d}.json", json.dumps(asdict(after)))
 
-        self._superseded.append(self._written.intersection(before.folders).difference(folders))
-        if len(self._superseded) > VERSIONS_KEPT:
-            for folder in self._superseded.popleft():
+        now = time.monotonic()
+        hours = float(self._spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_HOURS)))
+        while self._superseded and now - self._superseded[0][0] >= hours * 3600:
+            for folder in self._superseded.popleft()[1]:
                 self._folder.remove(folder)
                 self._written.discard(folder)
+        self._superseded.append((now, self._written.intersection(before.folders) - set(folders)))

@@ -11,7 +11,7 @@ from airside.functions.columns import present
 from airside.functions.times import moment
 from airside.operators.joins import lookup
 from airside.operators.rows import sum_per_key, union_all
-from airside.sources.buckets import BucketedTable, by_flight, by_hour
+from airside.sources.buckets import BucketedTable, by_flight, by_time
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 from airside.streaming.runner import Pace, run_stream
@@ -39,7 +39,7 @@ def stream_scan_throughput(
     scans = _timed_scans(spark, source_dir, pace)
     seen = SeenRows(mart, "scans_seen_for_throughput", scans.schema, "scan_time")
     schema = bag_flow.scan_throughput(scans).schema
-    counts = BucketedTable(mart, "current_scan_throughput", schema, [by_hour("window_start")], key)
+    counts = BucketedTable(mart, "current_scan_throughput", schema, by_time("window_start"), key)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if has_absorbed(counts, batch_id):
@@ -61,40 +61,51 @@ class TransferWatch:
     """
 
     def __init__(self, mart: Mart, limit: timedelta = TRANSFER_LIMIT):
-        self._deadline = F.col("offload_time") + F.lit(limit)
-        self._moves = BucketedTable(mart, "current_transfer_moves", MOVE_SCHEMA, [by_flight()])
+        self._limit = F.lit(limit)
+        by_bag, by_offload = by_flight("bag_tag"), by_time("offload_time")
+        self._moves = BucketedTable(mart, "current_transfer_moves", MOVE_SCHEMA, by_bag)
         self._watchlist = BucketedTable(
-            mart, "current_transfer_watchlist", WATCHLIST_SCHEMA, [by_flight()], ["alert"]
+            mart, "current_transfer_watchlist", WATCHLIST_SCHEMA, by_offload, ["alert"]
         )
 
     def alerts(self) -> DataFrame:
         """The bags that were reloaded LATE or are NOT_RELOADED."""
         return self._watchlist.read().where(present("alert"))
 
-    def absorb(self, scans: DataFrame) -> None:
-        """Take in a batch of transfer scans. A late scan can withdraw an alert."""
-        clock = scans.agg(F.max("scan_time")).first()[0]
-        if earlier := self._watchlist.notes().get("clock"):
-            clock = max(clock, datetime.fromisoformat(earlier))
+    def absorb(self, scans: DataFrame, batch_id: int) -> None:
+        """Take in a batch of transfer scans, once. A late scan can withdraw an alert."""
+        if has_absorbed(self._watchlist, batch_id):
+            return
+        newest = scans.agg(F.max("scan_time")).first()[0]
+        earlier = datetime.fromisoformat(self._watchlist.notes().get("clock", str(newest)))
+        clock = max(earlier, newest)
 
         new_moves = baggage.transfer_moves(scans)
         moved = self._moves.buckets_of(new_moves)
-        self._moves.append(moved, new_moves)
+        if not has_absorbed(self._moves, batch_id):
+            moved = self._moves.append(moved, new_moves, batch_id=batch_id)
 
-        is_overdue = moment(clock) > self._deadline
-        moves, buckets, others = self._moves.read(moved), set(moved), []
+        moves, buckets, others = self._moves.read(moved), {0}, []
         if self._watchlist.exists():
-            expired = self._watchlist.read().where(F.isnull("alert") & is_overdue)
-            buckets.update(self._watchlist.buckets_of(expired))
             moved_bags = new_moves.select(*BAG).distinct()
             moves = lookup(moves, moved_bags, BAG, "left_semi")
+            # A bag is listed under one of its offloads, before this batch and after it.
+            offloads = moves.where(~F.col("is_reload")).selectExpr("scan_time AS offload_time")
+            expiring = (by_time(moment(time) - self._limit) for time in (earlier, clock))
+            buckets = {
+                *self._watchlist.buckets_of(offloads),
+                *self._watchlist.buckets_between(scans.sparkSession.range(1), *expiring),
+            }
             others = [self._watchlist.read(buckets).join(moved_bags, list(BAG), "left_anti")]
 
+        deadline = F.col("offload_time") + self._limit
         watched = union_all([baggage.transfer_dwell(moves), *others]).where(
-            F.isnull("reload_time") | (F.col("reload_time") > self._deadline)
+            F.isnull("reload_time") | (F.col("reload_time") > deadline)
         )
+        is_overdue = moment(clock) > deadline
         alert = F.when(present("reload_time"), "LATE").when(is_overdue, "NOT_RELOADED")
-        self._watchlist.rewrite(buckets, watched.withColumn("alert", alert), clock=str(clock))
+        watched = watched.withColumn("alert", alert)
+        self._watchlist.rewrite(buckets, watched, clock=str(clock), batch_id=batch_id)
 
 
 def stream_transfer_alerts(
@@ -104,7 +115,7 @@ def stream_transfer_alerts(
     mart = Mart(spark, target_dir)
     watch = TransferWatch(mart)
     transfers = _timed_scans(spark, source_dir, pace).where("is_transfer").drop("location")
-    run_stream(transfers, mart, "transfer_alerts", lambda batch, _: watch.absorb(batch), pace)
+    run_stream(transfers, mart, "transfer_alerts", watch.absorb, pace)
     return watch.alerts()
 
 
@@ -119,7 +130,7 @@ def stream_bag_journeys(
     scans = _timed_scans(spark, source_dir, pace).where(present("bag_tag"))
     seen = SeenRows(mart, "scans_seen_for_journeys", scans.schema, "scan_time")
     schema = bag_flow.single_scan_journeys(scans).schema
-    journeys = BucketedTable(mart, "current_bag_journeys", schema, [by_hour("last_scan")])
+    journeys = BucketedTable(mart, "current_bag_journeys", schema, by_time("last_scan"))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if has_absorbed(journeys, batch_id):
@@ -132,17 +143,18 @@ def stream_bag_journeys(
 
 
 def _extend_journeys(journeys: BucketedTable, pieces: DataFrame, batch_id: int) -> None:
-    """Join new pieces with the stored journeys of their tags that end late enough to matter."""
-    earliest = pieces.agg(F.min("first_scan")).first()[0]
-    if earliest is None:
-        return
+    """Join new pieces with the stored journeys of their tags that are near enough to matter."""
     reach = F.lit(bag_flow.JOURNEY_BREAK)
-    active_tags = pieces.groupBy("bag_tag").agg((F.min("first_scan") - reach).alias("since"))
-    in_reach = F.coalesce(F.col("last_scan") >= F.col("since"), F.lit(False))
+    active_tags = pieces.groupBy("bag_tag").agg(
+        (F.min("first_scan") - reach).alias("since"), (F.max("last_scan") + reach).alias("until")
+    )
+    in_reach = F.expr("(last_scan >= since AND first_scan <= until) IS TRUE")
+
+    def marked(buckets: list[int]) -> DataFrame:
+        return lookup(journeys.read(buckets), active_tags, ["bag_tag"])
 
-    recent = journeys.read().where(F.col("last_scan") >= moment(earliest) - reach)
-    reopened = lookup(recent, active_tags, ["bag_tag"], "inner").where(in_reach).drop("since")
-    pieces = reopened.unionByName(pieces)
+    recent = journeys.buckets_between(active_tags, by_time("since"), by_time(moment(datetime.max)))
+    pieces = marked(recent).where(in_reach).select(*pieces.columns).unionByName(pieces)
     buckets = journeys.buckets_of(pieces)
-    kept = lookup(journeys.read(buckets), active_tags, ["bag_tag"]).where(~in_reach).drop("since")
+    kept = marked(buckets).where(~in_reach).select(*pieces.columns)
     journeys.rewrite(buckets, kept.unionByName(bag_flow.join_journeys(pieces)), batch_id=batch_id)

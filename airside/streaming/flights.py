@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from airside.analytics import stability
 from airside.analytics.flights import FLIGHT
-from airside.operators.joins import lookup
 from airside.operators.rows import last_per_key
 from airside.plans.stored_history import StoredHistory
 from airside.sources.buckets import BucketedTable, by_flight
@@ -41,7 +40,7 @@ def stream_live_flights(
         .withColumnRenamed("change_ts", "last_update_ts")
         .select(*FLIGHT, "change_seq", *(c for c in FLIGHTS_LIVE.columns if c not in FLIGHT))
     )
-    live = BucketedTable(mart, "current_flights", states.schema, [by_flight()], FLIGHT)
+    live = BucketedTable(mart, "current_flights", states.schema, by_flight(), FLIGHT)
 
     def absorb(batch: DataFrame, _: int) -> None:
         buckets = live.buckets_of(batch)
@@ -57,27 +56,32 @@ def stream_airline_scorecard(
 ) -> DataFrame:
     """Keep the stability fact current, and publish the airline scorecard after each batch.
 
-    The scorecard is put together from stored sums per airline and bucket, so a batch never reads
-    the buckets that it does not touch.
+    The scorecard is put together from stored sums per airline and bucket, so a batch seldom reads
+    a bucket that it does not touch.
     """
     mart = Mart(spark, target_dir)
     history = StoredHistory(mart, ESTIMATE_HISTORY, stability.ESTIMATE_REASONS)
-    fact = BucketedTable(mart, "current_flight_stability", FLIGHT_STABILITY.ddl, [by_flight()])
+    fact = BucketedTable(mart, "current_flight_stability", FLIGHT_STABILITY.ddl, by_flight())
     totals = mart.table("current_airline_totals")
     scorecard = mart.table("current_airline_scorecard")
 
     def absorb(changes: DataFrame, _: int) -> None:
-        rewritten = history.merge(changes).buckets
+        history.merge(changes)
         changed = changes.select(*FLIGHT).distinct()
-        versions = lookup(history.read(history.siblings(rewritten)), changed, FLIGHT, "left_semi")
-        buckets = fact.buckets_of(changes)
+        rescored = stability.flight_stability(history.versions_of(changed))
+        buckets = fact.buckets_of(changed)
         unchanged = fact.read(buckets).join(changed, list(FLIGHT), "left_anti")
-        fact.rewrite(buckets, unchanged.unionByName(stability.flight_stability(versions)))
+        buckets = fact.rewrite(buckets, unchanged.unionByName(rescored))
 
-        sums = stability.airline_totals(fact.read(buckets), fact.bucket.alias("bucket"))
-        if totals.exists():
+        # A split moves rows between buckets, so the sums are kept only while the borders stand.
+        borders = fact.notes()["borders"]
+        is_current = totals.version().notes.get("borders") == borders
+        rows = fact.with_bucket(fact.read(buckets if is_current else None))
+        sums = stability.airline_totals(rows, F.col("bucket"))
+        if is_current:
             sums = sums.unionByName(totals.read().where(~F.col("bucket").isin(buckets)))
-        scorecard.replace(stability.scorecard_of_totals(totals.replace(sums)))
+        sums = totals.replace(sums, notes={"borders": borders})
+        scorecard.replace(stability.scorecard_of_totals(sums))
 
     feed = Sources(spark, source_dir).stream("flight_changes", pace.files_per_batch)
     run_stream(feed.select(*stability.ESTIMATE_COLUMNS), mart, "airline_scorecard", absorb, pace)

@@ -7,8 +7,9 @@ from airside.analytics import turnaround
 from airside.analytics.flights import FLIGHT, scheduled_within
 from airside.functions.columns import present
 from airside.functions.times import hour_slot
+from airside.operators.joins import lookup
 from airside.operators.rows import sum_per_key, union_all
-from airside.sources.buckets import BucketedTable, by_flight, by_hour
+from airside.sources.buckets import BucketedTable, by_flight, by_time
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 from airside.sources.scratch import cached
@@ -27,9 +28,9 @@ def stream_turnaround_progress(
 ) -> DataFrame:
     """Keep a board of how far each flight's ground handling has come."""
     sources, mart = Sources(spark, source_dir), Mart(spark, target_dir)
-    milestones = BucketedTable(mart, "current_milestones", MILESTONE_SCHEMA, [by_flight()], FLIGHT)
+    milestones = BucketedTable(mart, "current_milestones", MILESTONE_SCHEMA, by_flight(), FLIGHT)
     board_schema = turnaround.handling_progress(milestones.read([])).schema
-    board = BucketedTable(mart, "current_turnarounds", board_schema, [by_flight()], FLIGHT)
+    board = BucketedTable(mart, "current_turnarounds", board_schema, by_flight(), FLIGHT)
 
     def absorb(events: DataFrame, _: int) -> None:
         first, last = events.agg(F.min("op_date"), F.max("op_date")).first()
@@ -37,8 +38,13 @@ def stream_turnaround_progress(
         with cached(turnaround.latest_milestones(events, flights)) as reported:
             buckets = milestones.buckets_of(reported)
             known = milestones.read(buckets).unionByName(reported).groupBy(*FLIGHT, "event_type")
-            milestones.rewrite(buckets, known.agg(F.max("event_time").alias("event_time")))
-        board.rewrite(buckets, turnaround.handling_progress(milestones.read(buckets)))
+            latest = known.agg(F.max("event_time").alias("event_time"))
+            stored = milestones.read(milestones.rewrite(buckets, latest))
+
+            progress = turnaround.handling_progress(lookup(stored, reported, FLIGHT, "left_semi"))
+            buckets = board.buckets_of(reported)
+            unchanged = lookup(board.read(buckets), reported, FLIGHT, "left_anti")
+            board.rewrite(buckets, unchanged.unionByName(progress))
 
     events = sources.stream("turnaround_events", pace.files_per_batch).drop("workgroup", "source")
     run_stream(events.where(present("op_date")), mart, "turnaround_progress", absorb, pace)
@@ -64,7 +70,7 @@ def stream_staffing_gap(
         .select(hour_slot("shift_start").alias("hour_slot"), "role", "staff_id")
     )
     seen = SeenRows(mart, "shift_starts_seen", people.schema, "hour_slot")
-    gaps = BucketedTable(mart, "current_staffing_gap", GAP_SCHEMA, [by_hour("hour_slot")], slot)
+    gaps = BucketedTable(mart, "current_staffing_gap", GAP_SCHEMA, by_time("hour_slot"), slot)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if has_absorbed(gaps, batch_id):

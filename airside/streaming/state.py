@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from airside.functions.columns import all_of
 from airside.operators.joins import is_small
-from airside.sources.buckets import BucketedTable, by_hour
+from airside.sources.buckets import BucketedTable, by_time
 from airside.sources.mart import Mart
 
 
@@ -28,7 +28,7 @@ class SeenRows:
     def __init__(self, mart: Mart, name: str, schema: StructType, time: str):
         self._columns = schema.names
         stored = StructType([*schema, StructField("batch_id", LongType())])
-        self._table = BucketedTable(mart, name, stored, [by_hour(time)])
+        self._table = BucketedTable(mart, name, stored, by_time(time, *schema.names))
 
     def first_seen_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's distinct rows that no earlier batch had; the same if it is asked again."""
@@ -38,11 +38,11 @@ class SeenRows:
             if self._table.exists():
                 fresh = self._without(fresh, self._possible_repeats(batch, buckets))
             numbered = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self._table.append(buckets, numbered, batch_id=batch_id)
+            buckets = self._table.append(buckets, numbered, batch_id=batch_id)
         return self._table.read(buckets).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def _possible_repeats(self, batch: DataFrame, buckets: Sequence[int]) -> DataFrame:
-        """A small batch meets days of earlier rows, which are then sifted instead of shuffled."""
+        """The earlier rows outnumber a small batch, and are then sifted instead of shuffled."""
         earlier = self._table.read(buckets)
         if not is_small(batch):
             return earlier

@@ -3,14 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from airside.sources import store
 from airside.sources.folders import Folder
 from airside.sources.literals import literal_table
 from airside.sources.mart import Mart
 from airside.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from airside.sources.spec import Layout
-from airside.sources.store import StoredTable
-from tests.support import tuples
+from airside.sources.store import RETENTION_SETTING, StoredTable
+from tests.support import settings, tuples
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
@@ -63,19 +62,27 @@ def test_replacing_partitions_leaves_the_files_of_the_others_alone(spark, tmp_pa
     assert table.read([0]).inputFiles() == untouched
     assert table.read([2]).isEmpty()
     assert table.version().notes == {"batch": 7}
+    superseded = spark.read.schema("id int").parquet(*table.unused_folders())
+    assert tuples(superseded, "id") == [(1,), (2,)]
 
 
-def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "VERSIONS_KEPT", 1)
+def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path):
     of_earlier_run = StoredTable(spark, tmp_path).replace(spark.range(1))
     table = StoredTable(spark, tmp_path)
-    versions = [table.replace(spark.range(n)) for n in (2, 3, 4, 5)]
+    with settings(spark, {RETENTION_SETTING: 0}):
+        versions = [table.replace(spark.range(n)) for n in (2, 3, 4, 5)]
 
     assert len(list(tmp_path.glob("write=*"))) == 3
     assert [rows.count() for rows in (of_earlier_run, *versions[-2:])] == [1, 4, 5]
     assert len(table.unused_folders()) == 2
 
 
+def test_a_reader_outlasts_many_quick_writes(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    first, *_ = (table.replace(spark.range(n, n + 1, numPartitions=1)) for n in range(25))
+    assert tuples(first) == [(0,)]
+
+
 def test_a_version_is_never_published_twice(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.publish_text("1.json", "first")

@@ -12,14 +12,23 @@ from airside.plans.flights import scd2_history
 from airside.plans.flights_sql import FLIGHT_HISTORY
 from airside.plans.stability_sql import AIRLINE_SCORECARD
 from airside.sources import buckets
-from airside.sources.buckets import FLIGHTS_PER_BUCKET_SETTING, HOURS_PER_BUCKET_SETTING
+from airside.sources.buckets import ROWS_PER_BUCKET_SETTING
 from airside.sources.literals import literal_table
 from airside.sources.mart import Mart
 from airside.sources.store import StoredTable
 from airside.streaming import baggage, baggage_sql, flights, flights_sql, ground, ground_sql
 from airside.streaming.runner import Pace
 from airside.streaming.state import SeenRows
-from tests.support import assert_same_rows, at, deliver, run_sql, settings, tuples, write_sources
+from tests.support import (
+    assert_same_rows,
+    at,
+    deliver,
+    run_sql,
+    settings,
+    source_rows,
+    tuples,
+    write_sources,
+)
 from tests.tangled import tangled_tables
 
 STREAMS = {
@@ -39,12 +48,7 @@ STREAMS = {
 
 @pytest.fixture(autouse=True)
 def narrow_buckets(spark):
-    values = {
-        FLIGHTS_PER_BUCKET_SETTING: 16,
-        HOURS_PER_BUCKET_SETTING: 12,
-        "spark.sql.shuffle.partitions": 2,
-    }
-    with settings(spark, values):
+    with settings(spark, {ROWS_PER_BUCKET_SETTING: 12, "spark.sql.shuffle.partitions": 2}):
         yield
 
 
@@ -98,10 +102,11 @@ def test_a_batch_rewrites_only_the_versions_near_its_changes(spark, tmp_path):
 
     changes = [change(1, 1, day=0), change(2, 1, day=1), change(3, 1, day=2), change(4, 20, day=2)]
     source_dir = write_sources(tmp_path / "in", flight_changes=changes)
-    before = flights.stream_flight_history(spark, source_dir, tmp_path / "mart")
+    with settings(spark, {ROWS_PER_BUCKET_SETTING: 1}):
+        before = flights.stream_flight_history(spark, source_dir, tmp_path / "mart")
 
     deliver(tmp_path / "in", "flight_changes", [change(5, 1, day=4)])
-    with settings(spark, {FLIGHTS_PER_BUCKET_SETTING: 1_000}):
+    with settings(spark, {ROWS_PER_BUCKET_SETTING: 1_000}):
         after = flights.stream_flight_history(spark, source_dir, tmp_path / "mart")
 
     new_files = set(after.inputFiles()).difference(before.inputFiles())
@@ -136,6 +141,17 @@ def test_the_clock_raises_an_alert_and_a_late_scan_withdraws_it(spark, tmp_path)
     assert alerts_after(*reloads) == {"B": "LATE"}
 
 
+def test_a_replayed_batch_leaves_every_table_of_the_transfer_watch_unchanged(spark, tmp_path):
+    mart = Mart(spark, tmp_path)
+    batch = source_rows(spark, "baggage_scans", [scan("A", "OFFLOAD", "8:00")])
+
+    def tables_after_absorbing() -> dict[str, list]:
+        baggage.TransferWatch(mart).absorb(batch, batch_id=0)
+        return {name: tuples(mart.table(name).read()) for name in mart.table_names()}
+
+    assert tables_after_absorbing() == tables_after_absorbing() != {}
+
+
 def test_a_late_scan_joins_two_journeys(spark, tmp_path):
     def journeys_after(*clocks: str) -> list[tuple]:
         deliver(tmp_path / "in", "baggage_scans", [scan("A", "SORT", clock) for clock in clocks])
