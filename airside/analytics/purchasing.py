@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.columns import differs, or_zero, present, ratio, share
+from airside.functions.columns import or_zero, present, ratio, share
 from airside.functions.times import month_number
 from airside.operators.joins import as_of_join
 from airside.operators.spans import join_points_to_spans
@@ -13,6 +13,7 @@ from airside.operators.windows import max_before, with_window
 from airside.sources.scratch import materialize
 
 PRICE_LIST = ("contract_id", "part_id")
+OFFER = ("part_id", "supplier_id", "currency")
 DAYS_PER_YEAR = 365.25
 # The day number that stands for the end of an open price period.
 NEVER = 2**31
@@ -28,9 +29,14 @@ def line_value() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
+def is_cancelled() -> Column:
+    """Whether a line's order was cancelled; never null."""
+    return F.col("status").eqNullSafe("CANCELLED")
+
+
 def live_lines(lines: DataFrame) -> DataFrame:
     """The dated order lines that were not cancelled."""
-    return lines.where(present("po_date") & differs("status", F.lit("CANCELLED")))
+    return lines.where(present("po_date") & ~is_cancelled())
 
 
 def _purchases(lines: DataFrame) -> DataFrame:
@@ -64,6 +70,21 @@ def price_escalation(prices: DataFrame, min_days: int = 365) -> DataFrame:
     )
 
 
+def current_offers(prices: DataFrame, day: date) -> DataFrame:
+    """Per part, supplier and currency, the positive price in force on a day as ``base_unit_price``.
+
+    Of several, the one that started last wins, then the highest id.
+    """
+    has_not_ended = F.isnull("effective_to") | (F.col("effective_to") >= day)
+    newest = F.max_by("unit_price", F.struct("effective_from", "contract_price_id"))
+    return (
+        prices.where(present(*OFFER) & (F.col("unit_price") > 0))
+        .where((F.col("effective_from") <= day) & has_not_ended)
+        .groupBy(*OFFER)
+        .agg(newest.alias("base_unit_price"))
+    )
+
+
 def _periods(prices: DataFrame) -> DataFrame:
     """The rows of a price list, with their periods as the day numbers ``[from_day, until_day)``."""
     return prices.where(present(*PRICE_LIST)).withColumns(

@@ -191,14 +191,19 @@ def crew_by_flight_and_role(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def assignments_within_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each assignment cut to its shift. A missing time is taken from the shift."""
+    """Each assignment cut to its shift.
+
+    A missing time is taken from the shift. Both times are null if no time is left.
+    """
     rosters = Sources(spark, source_dir).read("rosters")
+    start, end = F.greatest("assigned_start", "shift_start"), F.least("assigned_end", "shift_end")
+    has_time = F.coalesce(start < end, F.lit(True))
     return task_assignments(rosters, "shift_start", "shift_end").select(
         "roster_id",
         "position",
         "staff_id",
-        F.greatest("assigned_start", "shift_start").alias("works_from"),
-        F.least("assigned_end", "shift_end").alias("works_until"),
+        F.when(has_time, start).alias("works_from"),
+        F.when(has_time, end).alias("works_until"),
     )
 
 

@@ -119,9 +119,12 @@ GROUP BY ALL
 """
 
 ASSIGNMENTS_WITHIN_SHIFTS = f"""
-SELECT roster_id, position, staff_id, greatest(assigned_start, shift_start) AS works_from,
-       least(assigned_end, shift_end) AS works_until
-FROM {ASSIGNMENTS}
+SELECT roster_id, position, staff_id, if(a >= b, NULL, a) AS works_from,
+       if(a >= b, NULL, b) AS works_until
+FROM (
+    SELECT *, greatest(assigned_start, shift_start) AS a, least(assigned_end, shift_end) AS b
+    FROM {ASSIGNMENTS}
+)
 """
 
 TERMINAL_HEADCOUNT = """

@@ -14,17 +14,19 @@ from airside.sources.tables import LCC_SCENARIOS
 
 
 def undelivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The order lines that were promised for a date and have not arrived."""
+    """The order lines that were promised for a date, are not cancelled and have not arrived."""
     lines = Sources(spark, source_dir).read("po_lines")
-    awaited = lines.where(present("promised_date") & F.isnull("delivered_date"))
+    is_due = present("promised_date") & ~purchasing.is_cancelled()
+    awaited = lines.where(is_due & F.isnull("delivered_date"))
     return awaited.select("po_line_id", "supplier_id", "part_id", "quantity", "promised_date")
 
 
 def delivery_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each order line labelled PENDING, UNPROMISED, EARLY, ON_TIME or LATE."""
+    """Each order line labelled CANCELLED, PENDING, UNPROMISED, EARLY, ON_TIME or LATE."""
     delivered, promised = F.col("delivered_date"), F.col("promised_date")
     outcome = (
-        F.when(delivered.isNull(), "PENDING")
+        F.when(purchasing.is_cancelled(), "CANCELLED")
+        .when(delivered.isNull(), "PENDING")
         .when(promised.isNull(), "UNPROMISED")
         .when(delivered < promised, "EARLY")
         .when(delivered == promised, "ON_TIME")
@@ -133,7 +135,7 @@ def resolve_scenario_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """The part and supplier that each scenario's name stands for, and whether its ids agree.
 
     Planners name a scenario "<part number> <supplier code> <option>". A number or code that was
-    entered twice means its first record.
+    entered twice means its first record. One that is unknown gives a null id, which never agrees.
     """
     sources = Sources(spark, source_dir)
     words = F.split("scenario_name", " ")
@@ -145,12 +147,12 @@ def resolve_scenario_names(spark: SparkSession, source_dir: str) -> DataFrame:
         ("suppliers", "supplier_code", "supplier_id"),
     ):
         first = sources.read(table).groupBy(code).agg(F.min(record_id).alias(f"named_{record_id}"))
-        named = lookup(named, first, [code], "inner")
+        named = lookup(named, first, [code])
     return named.selectExpr(
         "scenario_id",
         "named_part_id",
         "named_supplier_id",
-        "named_part_id <=> part_id AND named_supplier_id <=> supplier_id AS ids_agree",
+        "(named_part_id = part_id AND named_supplier_id = supplier_id) IS TRUE AS ids_agree",
     )
 
 

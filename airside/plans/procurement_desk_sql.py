@@ -7,14 +7,14 @@ from airside.plans.procurement_sql import COUNTED_USAGE, total
 UNDELIVERED_LINES = """
 SELECT po_line_id, supplier_id, part_id, quantity, promised_date
 FROM po_lines
-WHERE promised_date IS NOT NULL AND delivered_date IS NULL
+WHERE promised_date IS NOT NULL AND delivered_date IS NULL AND status IS DISTINCT FROM 'CANCELLED'
 """
 
 DELIVERY_OUTCOMES = """
 SELECT po_line_id, supplier_id,
-       CASE sign(delivered_date - promised_date)
+       if(status = 'CANCELLED', 'CANCELLED', CASE sign(delivered_date - promised_date)
             WHEN -1 THEN 'EARLY' WHEN 0 THEN 'ON_TIME' WHEN 1 THEN 'LATE'
-            ELSE if(delivered_date IS NULL, 'PENDING', 'UNPROMISED') END AS outcome
+            ELSE if(delivered_date IS NULL, 'PENDING', 'UNPROMISED') END) AS outcome
 FROM po_lines
 """
 
@@ -84,8 +84,8 @@ RESOLVED_SCENARIO_NAMES = """
 SELECT scenario_id, min(p.part_id) AS named_part_id, min(v.supplier_id) AS named_supplier_id,
        (named_part_id = s.part_id AND named_supplier_id = s.supplier_id) IS TRUE AS ids_agree
 FROM lcc_scenarios s
-JOIN aircraft_parts p ON p.part_number = string_split(scenario_name, ' ')[1]
-JOIN suppliers v ON v.supplier_code = string_split(scenario_name, ' ')[2]
+LEFT JOIN aircraft_parts p ON p.part_number = string_split(scenario_name, ' ')[1]
+LEFT JOIN suppliers v ON v.supplier_code = string_split(scenario_name, ' ')[2]
 GROUP BY scenario_id, s.part_id, s.supplier_id
 """
 
