@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.analytics import assignments, shift_planning, staffing
+from airside.analytics import assignments, shift_planning, staffing, task_filling
 from airside.concurrency import side_by_side
 from airside.operators.rows import union_all
 from airside.sources.mart import Mart
@@ -59,6 +59,14 @@ def plan_shift_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return shift_planning.plan_shift_changes(*_tasks_and_shifts(spark, source_dir))
 
 
+def assign_staff_to_tasks(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Store a proposal that staffs the tasks from the people on shift, without double bookings."""
+    proposal = task_filling.fill_tasks(*_tasks_and_shifts(spark, source_dir))
+    return Mart(spark, target_dir).table("proposed_assignments").replace(proposal)
+
+
 def short_rests(
     spark: SparkSession, source_dir: str, min_hours: float = staffing.MIN_REST_HOURS
 ) -> DataFrame:
