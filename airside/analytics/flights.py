@@ -67,6 +67,11 @@ def seed_live_flights(flights: DataFrame) -> Screened:
     return screen_required(initial_state(flights), required)
 
 
+def as_inserts(live: DataFrame) -> DataFrame:
+    """The change feed that only inserts the flights as given, as their ``version_no`` 0."""
+    return stamped(live.select(*STATE_COLUMNS, F.lit(0).alias("version_no")))
+
+
 def apply_listed_updates(live: DataFrame) -> DataFrame:
     """The change feed that the delay messages in each flight's ``updates`` list produce.
 

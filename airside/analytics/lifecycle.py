@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside.analytics.purchasing import OFFER
 from airside.functions.columns import computed_once, present
 from airside.functions.finance import CostModel
 from airside.operators.joins import lookup
@@ -94,6 +95,32 @@ def npv_report(scenarios: DataFrame, parts: DataFrame, suppliers: DataFrame) ->
     return conform(named, LCC_REPORT)
 
 
+def derived_scenarios(
+    offers: DataFrame,
+    rates: DataFrame,
+    escalation: DataFrame,
+    horizon_years: int,
+    discount_rate: float,
+    cost_per_interruption: float,
+) -> DataFrame:
+    """A costed scenario for each offer, from its part's observed rates and its fitted escalation.
+
+    An offer without a fitted escalation keeps its price; one for a part without rates gives no row.
+    """
+    fitted = offers.join(escalation.select(*OFFER, "annual_factor"), list(OFFER), "left")
+    scenarios = lookup(fitted.fillna({"annual_factor": 1.0}), rates, ["part_id"], "inner")
+    failures = F.col("annual_fh") / F.col("fh_per_failure")
+    model = CostModel(
+        years=F.lit(horizon_years),
+        failures=failures,
+        unit_price=F.col("base_unit_price").cast("double"),
+        escalation=F.col("annual_factor") - 1,
+        interruption_cost=cost_per_interruption * F.col("interruptions_per_year") / failures,
+    )
+    npv = model.present_value(F.lit(float(discount_rate))).alias("npv_total_cost")
+    return scenarios.select(*offers.columns, *rates.drop("part_id").columns, "annual_factor", npv)
+
+
 def cheapest_first(report: DataFrame) -> DataFrame:
     """A cost report in the order in which buyers read it."""
     return report.orderBy(F.asc_nulls_last("npv_total_cost"), "scenario_id")

@@ -7,7 +7,7 @@ from airside.analytics.purchasing import live_lines, mean_prices, total_value
 from airside.functions.columns import or_zero, ratio
 from airside.functions.times import month_number
 from airside.operators.joins import lookup
-from airside.operators.rows import first_per_key, list_entries
+from airside.operators.rows import first_per_key, list_entries, sum_per_key, union_all
 from airside.sources.tables import PART_USAGE_MONTHLY
 
 ROLLING_MONTHS = (3, 12)
@@ -63,6 +63,37 @@ def annual_interruptions(events: DataFrame) -> DataFrame:
     )
 
 
+def observed_rates(usage: DataFrame, events: DataFrame) -> DataFrame:
+    """``annual_fh``, ``fh_per_failure`` and ``interruptions_per_year`` of parts that have failed.
+
+    Only interruptions in months with reported hours count, since they are set against those hours.
+    """
+    month = F.trunc("year_month", "month").alias("month")
+    flown = usage.select("part_id", month, "flight_hours", "removals")
+    held_up = events.select("part_id", F.trunc("event_date", "month").alias("month"), "position")
+    monthly = (
+        union_all([flown, held_up])
+        .groupBy("part_id", "month")
+        .agg(
+            F.sum("flight_hours").alias("fh"),
+            F.count("flight_hours").alias("reports"),
+            F.sum("removals").alias("removals"),
+            F.when(F.count("flight_hours") > 0, F.count("position")).otherwise(0).alias("events"),
+        )
+    )
+    annual_fh = 12 * ratio("fh", "reports")
+    return (
+        sum_per_key(monthly.drop("month"), ["part_id"])
+        .where("fh > 0 AND removals > 0")
+        .select(
+            "part_id",
+            annual_fh.alias("annual_fh"),
+            ratio("fh", "removals").alias("fh_per_failure"),
+            (annual_fh * ratio("events", "fh")).alias("interruptions_per_year"),
+        )
+    )
+
+
 def maintenance_cost_per_hour(
     reliability: DataFrame, prices: DataFrame, parts: DataFrame, suppliers: DataFrame
 ) -> DataFrame:

@@ -6,8 +6,10 @@ import inspect
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from types import ModuleType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,15 +24,17 @@ Job = Callable[..., DataFrame]
 _PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages that takes ``(spark, source_dir, ...)``."""
+def find_jobs(
+    packages: Sequence[ModuleType] = (plans, streaming), folder: str = "source_dir"
+) -> dict[str, Job]:
+    """Every public function of the packages that takes ``spark`` and then the given folder."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 parameters = list(inspect.signature(function).parameters)
-                if parameters[:2] == ["spark", "source_dir"] and not name.startswith("_"):
+                if parameters[:2] == ["spark", folder] and not name.startswith("_"):
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 
@@ -48,6 +52,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument("--every-seconds", type=int, help="keep running, and look this often")
     elif parameter.annotation is bool:
         parser.add_argument(flag, action="store_true")
+    elif get_origin(parameter.annotation) is Sequence:
+        (kind,) = get_args(parameter.annotation)
+        required = parameter.default is parameter.empty
+        parser.add_argument(
+            flag, nargs="+", type=kind, required=required, default=parameter.default
+        )
     elif parameter.default is parameter.empty:
         parser.add_argument(flag, dest=parameter.name, required=True)
     else:
@@ -60,7 +70,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument(
         "--output", help="write the result to this new folder instead of showing it"
@@ -74,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="airside")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**find_jobs(), "sql": sql}.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, parents=[shared], help=about.splitlines()[0], description=about
@@ -85,9 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job and return the exit status: 1 if it found data that breaks an enforced rule."""
-    options = _parser().parse_args(arguments)
+    jobs = jobs or {**find_jobs(), **find_jobs(folder="target_dir"), "sql": sql}
+    options = _parser(jobs).parse_args(arguments)
     if "files_per_batch" in options:
         options.pace = Pace(options.files_per_batch, options.every_seconds)
     wanted = inspect.signature(options.job).parameters

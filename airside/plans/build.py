@@ -1,7 +1,5 @@
 """The job that rebuilds every derived table of the mart."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from airside.plans import flights, ground, lifecycle, procurement, quality, stab
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 
-log = logging.getLogger(__name__)
-
 # The derived tables, each with the column whose sum shows whether two builds agree.
 CONTROL_COLUMNS = {
     "scd2_history": None,
@@ -53,17 +49,12 @@ def build_mart(spark: SparkSession, source_dir: str, target_dir: str | None = No
         lambda: lifecycle.store_lcc_report(*places),
     ]
     side_by_side(spark, steps)
-    _report_health(Sources(spark, source_dir), mart)
+    fact = mart.table("flight_stability").read()
+    checks = quality.mart_health(Sources(spark, source_dir), fact, fact)
+    quality.report_health(mart, "health_checks", checks)
     return control_totals(mart)
 
 
-def _report_health(sources: Sources, mart: Mart) -> None:
-    checks = quality.mart_health(sources, mart.table("flight_stability").read())
-    for check in mart.report("health_checks").replace(checks).collect():
-        level = logging.INFO if check.ok else logging.WARNING
-        log.log(level, "%s: expected %s, found %s", check.check_name, check.expected, check.actual)
-
-
 def control_totals(mart: Mart) -> DataFrame:
     """``(table_name, row_count, control_total)`` of the derived tables as they are stored."""
     return union_all(

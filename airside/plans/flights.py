@@ -1,5 +1,6 @@
 """Jobs on the live state and the history of flights."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from airside.functions.times import moment
 from airside.operators.history import KEPT, history_faults, merge_actions
 from airside.operators.loading import conform
 from airside.plans.stored_history import StoredHistory
+from airside.sources.literals import literal_table
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
-from airside.sources.tables import FLIGHTS_LIVE
+from airside.sources.tables import FLIGHT_HISTORY, FLIGHTS_LIVE
 
 
 def flight_live_state(
@@ -72,6 +74,27 @@ def history_of(mart: Mart, sources: Sources) -> DataFrame:
     return history.read() if history.exists() else history.rebuild(sources.read("flight_changes"))
 
 
+def flight_versions(spark: SparkSession, target_dir: str, flight_ids: Sequence[int]) -> DataFrame:
+    """All stored versions of some flights in order, from just the files that can hold them."""
+    history = StoredHistory(Mart(spark, target_dir))
+    if not history.exists():
+        raise FileNotFoundError(f"No history has been stored in {target_dir}")
+    wanted = literal_table(spark, ([flight_id] for flight_id in flight_ids), "flight_id bigint")
+    # The plain filter lets Parquet skip row groups within those files too.
+    versions = history.versions_of(wanted).where(F.col("flight_id").isin(list(flight_ids)))
+    return versions.orderBy(*FLIGHT_HISTORY.layout.sort_by)
+
+
+def lookup_flight_history(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Store the history, and look up the flights of the feed's first and last change in it."""
+    mart, changes = Mart(spark, target_dir), Sources(spark, source_dir).read("flight_changes")
+    StoredHistory(mart).rebuild(changes)
+    ends = changes.agg(*(pick("flight_id", "change_seq") for pick in (F.min_by, F.max_by))).first()
+    return flight_versions(spark, mart.root, [end for end in ends if end is not None])
+
+
 def audit_flight_history(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:

@@ -53,6 +53,14 @@ LEFT JOIN {VERSIONS} older ON older.flight_id = v.flight_id AND older.n = v.n -
 LEFT JOIN {VERSIONS} newer ON newer.flight_id = v.flight_id AND newer.n = v.n + 1
 """
 
+FIRST_AND_LAST_CHANGED_FLIGHTS = f"""
+FROM ({FLIGHT_HISTORY})
+WHERE flight_id IN (
+    SELECT unnest([arg_min(flight_id, change_seq), arg_max(flight_id, change_seq)])
+    FROM flight_changes
+)
+"""
+
 _EARLY_CHANGES = "(FROM flight_changes WHERE received_ts < TIMESTAMP '2026-04-06')"
 
 MERGED_HISTORY = f"""

@@ -1,5 +1,8 @@
 """Jobs that cost and compare life-cycle scenarios."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.analytics import lifecycle, purchasing, reliability
@@ -11,6 +14,9 @@ from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 from airside.sources.tables import LCC_NPV, LCC_REPORT, LCC_SCENARIOS
 
+# The table that holds the scenarios from which the stored net present values were computed.
+NPV_SCENARIOS = "lcc_npv_scenarios"
+
 
 def _scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
     return Sources(spark, source_dir).read("lcc_scenarios")
@@ -21,13 +27,14 @@ def _set_aside_uncostable(mart: Mart, table: str, scenarios: DataFrame) -> None:
 
 
 def lcc_npv(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Store each scenario's net present value.
+    """Store each scenario's net present value, and the scenarios that count.
 
     A name that was entered again counts only with its first scenario. Scenarios that would divide
     by zero are kept aside.
     """
     mart = Mart(spark, target_dir)
-    scenarios = absent_rows(_scenarios(spark, source_dir), None, LCC_SCENARIOS)
+    counted = absent_rows(_scenarios(spark, source_dir), None, LCC_SCENARIOS)
+    scenarios = mart.table(NPV_SCENARIOS).replace(counted)
 
     def check(written: DataFrame) -> None:
         require_none(duplicate_keys(written, LCC_NPV.primary_key), "A scenario has two values")
@@ -79,9 +86,42 @@ def lcc_discounted_schedule(
     return lifecycle.discounted_schedule(scenarios)
 
 
-def lcc_cost_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The yearly costs of each part's sourcing options, side by side."""
-    return lifecycle.cost_profile(_scenarios(spark, source_dir))
+def lcc_cost_profile(
+    spark: SparkSession, source_dir: str, options: Sequence[str] = lifecycle.OPTIONS
+) -> DataFrame:
+    """The yearly costs of each part's sourcing options, side by side.
+
+    An option is the last word of a scenario's name.
+    """
+    return lifecycle.cost_profile(_scenarios(spark, source_dir), options)
+
+
+def derive_lcc_scenarios(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    on: date = date(2026, 4, 12),
+    horizon_years: int = 10,
+    discount_rate: float = 0.08,
+    cost_per_interruption: float = 20_000.0,
+) -> DataFrame:
+    """Store a costed scenario for every offer in force on a day, with no planner's guess in it.
+
+    Hours, removals and interruptions are those that the fleet has seen, and the escalation is that
+    of the supplier's past prices. Costs stay in the currency of the offer.
+    """
+    sources = Sources(spark, source_dir)
+    prices = sources.read("contract_prices")
+    events = reliability.interruptions(sources.read("aircraft_parts"))
+    scenarios = lifecycle.derived_scenarios(
+        purchasing.current_offers(prices, on),
+        reliability.observed_rates(counted_usage(sources), events),
+        purchasing.price_escalation(prices),
+        horizon_years,
+        discount_rate,
+        cost_per_interruption,
+    )
+    return Mart(spark, target_dir).table("derived_lcc_scenarios").replace(scenarios)
 
 
 def lcc_npv_delta(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 These add up the years one by one, where the library uses the closed form of the series.
 """
 
-from airside.plans.procurement_sql import PART_RELIABILITY, PRICE_ESCALATION
+from airside.plans.procurement_sql import COUNTED_USAGE, PART_RELIABILITY, PRICE_ESCALATION
 
 
 def _yearly_costs(escalation: str = "annual_esc_pct") -> str:
@@ -137,3 +137,34 @@ FROM (
     FROM (SELECT *, unnest([0, 4, 8, 12]) AS rate_pct FROM lcc_scenarios WHERE {_HAS_YEARLY_COSTS})
 )
 """
+
+DERIVED_SCENARIOS = f"""
+WITH offers AS (
+    SELECT part_id, supplier_id, currency, unit_price AS base_unit_price
+    FROM contract_prices
+    WHERE supplier_id IS NOT NULL AND currency IS NOT NULL AND unit_price > 0
+      AND DATE '2026-04-12' BETWEEN effective_from AND coalesce(effective_to, DATE '9999-12-31')
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY part_id, supplier_id, currency
+        ORDER BY effective_from DESC, contract_price_id DESC)
+), flown AS (
+    SELECT part_id, 12 * avg(flight_hours) AS annual_fh, list(last_day(year_month)) AS months
+    FROM {COUNTED_USAGE} WHERE flight_hours IS NOT NULL GROUP BY ALL
+), scenarios AS (
+    SELECT part_id, supplier_id, currency, base_unit_price, annual_fh, fh_per_failure,
+           annual_fh / fh::DOUBLE * coalesce(len(
+               [i FOR i IN interruptions IF list_contains(months, last_day(i.event_date))]), 0)
+               AS interruptions_per_year,
+           coalesce(annual_factor, 1) AS annual_factor
+    FROM offers
+    JOIN ({PART_RELIABILITY}) USING (part_id)
+    JOIN flown USING (part_id)
+    LEFT JOIN aircraft_parts USING (part_id)
+    LEFT JOIN ({PRICE_ESCALATION}) USING (part_id, supplier_id, currency)
+    WHERE fh > 0 AND removals > 0
+)
+SELECT *, list_sum([
+    (annual_fh / fh_per_failure * base_unit_price * pow(annual_factor, y - 1)
+     + 20000 * interruptions_per_year) / pow(1.08, y) FOR y IN range(1, 11)]) AS npv_total_cost
+FROM scenarios
+"""

@@ -122,8 +122,8 @@ def load_airport_operations(
         (tables.FLIGHT_TASK_REQUIREMENTS, sources.read("flight_task_requirements"), by_id),
         (tables.TASK_ASSIGNMENTS, task_assignments(rosters), by_name),
     ]
-    steps = [partial(_load, mart, *load, replace_table, strict) for load in loads]
-    return union_all(side_by_side(spark, steps))
+    parent, *children = (partial(_load, mart, *load, replace_table, strict) for load in loads)
+    return union_all([parent(), *side_by_side(spark, children)])
 
 
 def load_airlines_and_terminals(

@@ -89,9 +89,11 @@ _FATES = {
     ),
 }
 
+JUDGED_PROCUREMENT = ", ".join(f"judged_{table} AS ({fates})" for table, fates in _FATES.items())
+
 PROCUREMENT_LOAD_COUNTS = (
     "WITH "
-    + ", ".join(f"judged_{table} AS ({fates})" for table, fates in _FATES.items())
+    + JUDGED_PROCUREMENT
     + "UNION ALL".join(
         f"""
         SELECT '{table}' AS table_name, count(*) FILTER (fate = 'loaded') AS rows_loaded,

@@ -4,22 +4,29 @@ With ``strict``, a check raises :class:`~airside.operators.quality.DataQualityEr
 violation, so that it can stand guard before a load.
 """
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.analytics.flights import FLIGHT_NAME, with_operating_date
+from airside.analytics import lifecycle, stability
+from airside.analytics.flights import FLIGHT, FLIGHT_NAME, with_operating_date
 from airside.concurrency import side_by_side
+from airside.functions.columns import all_of
 from airside.operators import quality
 from airside.operators.joins import broadcast_if_small
 from airside.operators.loading import screen_values
 from airside.operators.rows import union_all
-from airside.plans.stability import scores_from_feed
+from airside.plans.lifecycle import NPV_SCENARIOS
+from airside.plans.stability import AIRLINE_SCORECARD
 from airside.sources import tables
 from airside.sources.literals import terminals
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
+from airside.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 # Columns that the mart requires although their source does not guarantee them.
 REQUIRED_COLUMNS = {
@@ -170,16 +177,24 @@ def check_foreign_keys(
     return report
 
 
-def mart_health(sources: Sources, fact: DataFrame) -> DataFrame:
-    """Three checks: every flight is scored, every scenario loads, and a known score is right."""
+def catch_all_score(fact: DataFrame) -> DataFrame:
+    """One row with the score of the first flight that bears the catch-all number, or null."""
+    catch_all = fact.where(F.col("flight_number") == CATCH_ALL_FLIGHT)
+    return catch_all.agg(F.min_by("stability_score", "flight_id").alias("catch_all_score"))
+
+
+def mart_health(sources: Sources, scored: DataFrame, fact: DataFrame) -> DataFrame:
+    """Three checks: every flight is scored, every scenario loads, and a known score is right.
+
+    ``scored`` has one row per scored flight, and ``fact`` at least the catch-all flight's score.
+    """
     rows = F.count("*")
     loadable = F.count_distinct("scenario_name") + F.count_if(F.isnull("scenario_name"))
-    catch_all_id = F.when(F.col("flight_number") == CATCH_ALL_FLIGHT, F.col("flight_id"))
-    catch_all_score = F.min_by("stability_score", catch_all_id)
     figures = [
         sources.read("flights").agg(rows.alias("flights")),
         sources.read("lcc_scenarios").agg(rows.alias("scenarios"), loadable.alias("loadable")),
-        fact.agg(rows.alias("scored_flights"), catch_all_score.alias("catch_all_score")),
+        scored.agg(rows.alias("scored_flights")),
+        catch_all_score(fact),
     ]
     checks = {
         "flight_count": ("flights", "scored_flights"),
@@ -192,4 +207,67 @@ def mart_health(sources: Sources, fact: DataFrame) -> DataFrame:
 def health_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report each of the mart's health checks as passed or failed. A failure raises nothing."""
     sources = Sources(spark, source_dir)
-    return mart_health(sources, scores_from_feed(sources))
+    changes = sources.read("flight_changes")
+    named = changes.where(F.col("flight_number") == CATCH_ALL_FLIGHT).select(*FLIGHT).distinct()
+    of_catch_all = changes.join(broadcast_if_small(materialize(named)), list(FLIGHT), "left_semi")
+    fact = stability.flight_stability(stability.estimate_history(of_catch_all))
+    return mart_health(sources, changes.select(*FLIGHT).distinct(), fact)
+
+
+def report_health(mart: Mart, name: str, checks: DataFrame) -> None:
+    """Store health checks as a report and log each, a failed one as a warning."""
+    for check in mart.report(name).replace(checks).collect():
+        level = logging.INFO if check.ok else logging.WARNING
+        log.log(level, "%s: expected %s, found %s", check.check_name, check.expected, check.actual)
+
+
+def check_mart(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Check a stored mart as it stands, so that a stale or damaged table shows as a failed check.
+
+    Each table is held against the one that it derives from: the fact against the history, the
+    scorecard against the fact, and the net present values against their scenarios. Nothing is
+    written, no source is read, and a failure raises nothing.
+    """
+    mart = Mart(spark, target_dir)
+    history, fact, scorecard, scenarios, values = (
+        mart.table(table).read()
+        for table in (
+            tables.FLIGHT_HISTORY,
+            tables.FLIGHT_STABILITY,
+            AIRLINE_SCORECARD,
+            NPV_SCENARIOS,
+            tables.LCC_NPV,
+        )
+    )
+    means = scorecard.select("airline_code", "flights", "avg_stability_score")
+    counted = {
+        "flights": history.select(*FLIGHT).distinct(),
+        "scores": fact,
+        "current_scores": _agreeing(fact, stability.flight_stability(history)),
+        "airlines": scorecard,
+        "current_airlines": _agreeing(means, stability.airline_scorecard(fact)),
+        "costable": lifecycle.with_npv(scenarios),
+        "costed": values,
+    }
+    figures = [rows.agg(F.count("*").alias(name)) for name, rows in counted.items()]
+    checks = {
+        "flight_count": ("flights", "scores"),
+        "fact_current": ("scores", "current_scores"),
+        "scorecard_current": ("airlines", "current_airlines"),
+        "scenario_count": ("costable", "costed"),
+        "catch_all_stability": (F.lit(CATCH_ALL_SCORE), "catch_all_score"),
+    }
+    return quality.health_report([*figures, catch_all_score(fact)], checks)
+
+
+def _agreeing(stored: DataFrame, derived: DataFrame) -> DataFrame:
+    """The stored rows that a derived row equals in all their columns, up to rounding."""
+
+    def agrees(name: str, kind: str) -> Column:
+        ours, theirs = F.col(f"stored.{name}"), F.col(f"derived.{name}")
+        if kind == "double":
+            return F.abs(ours - theirs) < quality.TOLERANCE
+        return ours.eqNullSafe(theirs)
+
+    same = all_of(agrees(name, kind) for name, kind in stored.dtypes)
+    return stored.alias("stored").join(derived.alias("derived"), same, "left_semi")

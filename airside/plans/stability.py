@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airside.analytics import flights, stability
-from airside.concurrency import side_by_side
+from airside.analytics import stability
 from airside.operators.quality import duplicate_keys, null_counts, require_none
 from airside.plans.flights import history_of
-from airside.plans.stored_history import StoredHistory
+from airside.plans.live import LiveFlights
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
 from airside.sources.scratch import materialize
-from airside.sources.tables import FLIGHT_STABILITY, FLIGHTS_LIVE
+from airside.sources.spec import TableSpec
+from airside.sources.tables import FLIGHT_STABILITY, LIVE_STABILITY
 
 AIRLINE_SCORECARD = "airline_scorecard"
+LIVE_SCORECARD = "live_airline_scorecard"
 
 
 def scores_from_feed(sources: Sources) -> DataFrame:
@@ -20,18 +21,23 @@ def scores_from_feed(sources: Sources) -> DataFrame:
     return stability.flight_stability(stability.estimate_history(sources.read("flight_changes")))
 
 
-def refresh_fact(mart: Mart, fact: DataFrame) -> DataFrame:
+def refresh_fact(
+    mart: Mart,
+    fact: DataFrame,
+    spec: TableSpec = FLIGHT_STABILITY,
+    report: str = "repeated_flight_names",
+) -> DataFrame:
     """Replace the stored fact, unless a required value is missing from the new one.
 
     Flights that share a date and a number stay separate rows, and are reported.
     """
 
     def check(written: DataFrame) -> None:
-        nulls = null_counts(written, FLIGHT_STABILITY.required_columns).where("violations > 0")
+        nulls = null_counts(written, spec.required_columns).where("violations > 0")
         require_none(nulls, "The stability fact lacks required values")
-        mart.warn_of("repeated_flight_names", duplicate_keys(written, FLIGHT_STABILITY.natural_key))
+        mart.warn_of(report, duplicate_keys(written, spec.natural_key))
 
-    return mart.table(FLIGHT_STABILITY).replace(fact, check=check)
+    return mart.table(spec).replace(fact, check=check)
 
 
 def etd_change_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,22 +93,17 @@ def build_flight_stability_mart(
     """Score flights from the schedule and the airlines' delay messages, from end to end.
 
     Stores the history, the live table as it stands after all messages, the fact and the airline
-    scorecard, and returns the fact. A version's ``history_id`` is its number within its flight.
-    The tables bear the same names as those built from the change feed, so use a separate target.
+    scorecard, and returns the fact. All four have "live" in their names, and leave alone the tables
+    that are built from the change feed.
     """
-    mart = Mart(spark, target_dir)
-    live, rejected = flights.seed_live_flights(Sources(spark, source_dir).read("flights"))
-    feed = flights.apply_listed_updates(live).withColumnRenamed("version_no", "change_seq")
-    history = StoredHistory(mart).rebuild(feed)
-
-    def store_scores() -> DataFrame:
-        fact = refresh_fact(mart, stability.flight_stability(history))
-        mart.table(AIRLINE_SCORECARD).replace(stability.airline_scorecard(fact))
-        return fact
-
-    steps = [
-        store_scores,
-        lambda: mart.table(FLIGHTS_LIVE).replace(flights.open_versions(history)),
-        lambda: mart.rejected(FLIGHTS_LIVE.name).replace(rejected),
-    ]
-    return side_by_side(spark, steps)[0]
+    return score_live_flights(Mart(spark, target_dir), Sources(spark, source_dir).read("flights"))
+
+
+def score_live_flights(mart: Mart, schedule: DataFrame) -> DataFrame:
+    """Store all live tables anew from a schedule with its ``updates``, and return the fact."""
+    live = LiveFlights(mart)
+    live.seed(schedule, with_listed_updates=True)
+    scores = stability.flight_stability(live.history.read())
+    fact = refresh_fact(mart, scores, LIVE_STABILITY, "repeated_live_flight_names")
+    mart.table(LIVE_SCORECARD).replace(stability.airline_scorecard(fact))
+    return fact

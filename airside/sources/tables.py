@@ -1,5 +1,7 @@
 """The tables of the mart, with their keys, limits, defaults and layouts."""
 
+from dataclasses import replace
+
 from airside.sources.spec import Field, ForeignKey, Layout, TableSpec, text, times
 
 
@@ -179,7 +181,7 @@ FLIGHT_HISTORY = TableSpec(
         text("change_reason", 50),
         text("changed_by", 50),
     ),
-    primary_key=("flight_id", "history_id"),
+    primary_key=("history_id",),
     foreign_keys=(ForeignKey("flight_id", "flights_live"),),
     layout=Layout(sort_by=("flight_id", "valid_from", "history_id")),
 )
@@ -206,6 +208,10 @@ FLIGHT_STABILITY = TableSpec(
     natural_key=("op_date", "flight_number"),
 )
 
+# The same two tables for the live flights, which follow delay messages instead of the change feed.
+LIVE_HISTORY = replace(FLIGHT_HISTORY, name="live_history")
+LIVE_STABILITY = replace(FLIGHT_STABILITY, name="live_stability")
+
 # Engineering procurement
 
 SUPPLIERS = TableSpec(

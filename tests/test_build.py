@@ -5,8 +5,10 @@ from airside.operators.quality import DataQualityError
 from airside.plans import (
     build,
     build_sql,
+    flights,
     flights_sql,
     lifecycle_sql,
+    quality,
     quality_sql,
     stability,
     stability_sql,
@@ -29,7 +31,7 @@ def test_a_build_that_failed_midway_is_simply_started_again(spark, tangled, tmp_
     assert_same_rows(
         build.build_mart(spark, tangled, tmp_path), run_sql(tangled, build_sql.CONTROL_TOTALS)
     )
-    assert mart.table_names() == sorted(build.CONTROL_COLUMNS)
+    assert mart.table_names() == sorted([*build.CONTROL_COLUMNS, "lcc_npv_scenarios"])
     for table, statement in (
         (mart.table("scd2_history"), flights_sql.FLIGHT_HISTORY),
         (mart.table("airline_scorecard"), stability_sql.AIRLINE_SCORECARD),
@@ -39,6 +41,33 @@ def test_a_build_that_failed_midway_is_simply_started_again(spark, tangled, tmp_
         assert_same_rows(table.read(), run_sql(tangled, statement))
 
 
+def test_scoring_delay_messages_leaves_the_history_of_the_feed_alone(spark, tangled, tmp_path):
+    flights.scd2_history(spark, tangled, tmp_path)
+    stability.build_flight_stability_mart(spark, tangled, tmp_path)
+    merged = flights.scd2_merge(spark, tangled, tmp_path).drop("merge_action")
+    assert_same_rows(merged, run_sql(tangled, flights_sql.FLIGHT_HISTORY))
+
+
+def test_checking_a_stored_mart_finds_damage_and_changes_nothing(spark, supplied, tmp_path):
+    mart = Mart(spark, tmp_path)
+    build.build_mart(spark, supplied, tmp_path)
+
+    def shortfalls() -> dict[str, float]:
+        failed = quality.check_mart(spark, tmp_path).where("NOT ok").collect()
+        return {check.check_name: check.expected - check.actual for check in failed}
+
+    files = set(tmp_path.rglob("*"))
+    assert shortfalls() == {} and set(tmp_path.rglob("*")) == files
+
+    # Damage done on purpose: one score is falsified and one net present value lost.
+    fact, values = mart.table("flight_stability"), mart.table("lcc_npv")
+    victim = fact.read().where("flight_number != 'ZZZZ0'").first().flight_id
+    falsified = F.col("stability_score") - (F.col("flight_id") == victim).cast("int")
+    fact.replace(fact.read().withColumn("stability_score", falsified))
+    values.replace(values.read().offset(1))
+    assert shortfalls() == {"fact_current": 1, "scorecard_current": 1, "scenario_count": 1}
+
+
 def test_the_fact_reports_repeated_names_and_refuses_missing_values(spark, tangled, tmp_path):
     mart = Mart(spark, tmp_path)
     fact = stability.flight_stability(spark, tangled, tmp_path)

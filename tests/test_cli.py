@@ -36,3 +36,10 @@ def test_what_a_stream_stored_can_be_queried(spark, tangled, tmp_path, capsys):
 def test_a_strict_check_sets_the_exit_status(spark, tangled, capsys):
     assert main(["check_not_null", "--source", tangled, "--strict"]) == 1
     assert "Required values are missing" in capsys.readouterr().err
+
+
+def test_stored_versions_are_looked_up_by_a_list_of_ids(spark, tangled, tmp_path):
+    target, output = ["--target", str(tmp_path / "mart")], str(tmp_path / "found")
+    assert main(["scd2_history", "--source", tangled, *target]) == 0
+    assert main(["flight_versions", *target, "--flight-ids", "1", "2", "--output", output]) == 0
+    assert {row.flight_id for row in spark.read.parquet(output).collect()} == {1, 2}

@@ -2,9 +2,11 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airside.operators.slices import MIN_ROWS_SETTING
 from airside.plans import (
@@ -18,6 +20,8 @@ from airside.plans import (
     ground_sql,
     lifecycle,
     lifecycle_sql,
+    live,
+    live_sql,
     loads,
     loads_sql,
     operations_desk,
@@ -28,6 +32,8 @@ from airside.plans import (
     procurement_sql,
     quality,
     quality_sql,
+    reports,
+    reports_sql,
     stability,
     stability_sql,
     staffing,
@@ -44,6 +50,10 @@ from tests.support import assert_same_rows, plan_of, run_sql, settings
 STATEMENTS = {
     flights.flight_live_state: flights_sql.UNSTAMPED_LIVE_FLIGHTS,
     flights.apply_flight_updates: flights_sql.UNSTAMPED_FLIGHT_UPDATES,
+    live.update_live_flights: live_sql.UNSTAMPED_UPDATED_FLIGHTS,
+    reports.load_to_report: reports_sql.FIGURES_OF_LOADED_ROWS,
+    lifecycle.derive_lcc_scenarios: lifecycle_sql.DERIVED_SCENARIOS,
+    flights.lookup_flight_history: flights_sql.FIRST_AND_LAST_CHANGED_FLIGHTS,
     flights.classify_changes: flights_sql.CLASSIFIED_CHANGES,
     flights.scd2_history: flights_sql.FLIGHT_HISTORY,
     flights.scd2_merge: flights_sql.MERGED_HISTORY,
@@ -180,6 +190,7 @@ STATEMENTS = {
 # Columns whose values belong to the run, and that the statements therefore leave out.
 OF_THE_RUN = {
     flights.flight_live_state: ["last_update_ts"],
+    live.update_live_flights: ["last_update_ts"],
     flights.apply_flight_updates: ["change_ts", "changed_by"],
     operations_desk.schedule_as_changes: ["change_ts", "changed_by"],
     loads.load_with_key_lookup: ["event_id"],
@@ -193,6 +204,11 @@ SETTINGS = {
 }
 
 
+def assert_no_slow_step(plan: str) -> None:
+    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert slow_step not in plan
+
+
 class Run(NamedTuple):
     rows: pa.Table
     plan: str
@@ -201,7 +217,7 @@ class Run(NamedTuple):
 
 @pytest.fixture(scope="module", params=SETTINGS)
 def runs(request, spark):
-    """The runs of the selected jobs on one set of tables, a few at a time."""
+    """The runs of the selected jobs on one set of tables. Every plan that writes is checked."""
     folder = request.getfixturevalue(request.param)
     tests_here = [item for item in request.session.items if item.module is request.module]
     selected = {test.callspec.params["job"] for test in tests_here}
@@ -210,7 +226,16 @@ def runs(request, spark):
         result = job(spark, folder)
         return Run(result.toArrow(), plan_of(result), run_sql(folder, STATEMENTS[job]))
 
-    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(max_workers=4) as pool:
+    def write_checked(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_no_slow_step(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    write = DataFrameWriter.parquet
+    with (
+        settings(spark, SETTINGS[request.param]),
+        patch.object(DataFrameWriter, "parquet", write_checked),
+        ThreadPoolExecutor(max_workers=4) as pool,
+    ):
         yield {job: pool.submit(run, job) for job in STATEMENTS if job in selected}
         pool.shutdown(cancel_futures=True)
 
@@ -221,5 +246,4 @@ def test_job_returns_the_stated_rows(runs, job):
 
     assert_same_rows(run.rows.drop_columns(of_the_run), run.expected)
     assert not any(run.rows[column].null_count for column in of_the_run)
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_step not in run.plan
+    assert_no_slow_step(run.plan)

@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 
 from airside.analytics import flights as flight_rules
-from airside.analytics.lifecycle import cost_profile
-from airside.plans import ground, lifecycle, procurement, stability, staffing
+from airside.analytics.stability import flight_stability
+from airside.plans import ground, lifecycle, procurement, reports, stability, staffing
+from airside.plans.live import LiveFlights
 from airside.sources.literals import literal_table
 from airside.sources.mart import Mart
 from airside.sources.raw import Sources
-from tests.support import at, tuples, write_sources
+from tests.support import DAY, at, tuples, write_sources
 
 # Flight number, scheduled and actual arrival, scheduled and actual departure.
 VISITS = [
@@ -105,7 +106,15 @@ def example(spark, tmp_path_factory) -> str:
         ],
         suppliers=[{"supplier_id": n, "supplier_name": name} for n, (name, *_) in offers],
         contract_prices=[
-            {"contract_price_id": n, "part_id": 1, "supplier_id": n, "unit_price": price}
+            {
+                "contract_price_id": n,
+                "contract_id": n,
+                "part_id": 1,
+                "supplier_id": n,
+                "effective_from": date(2025, 1, 1),
+                "unit_price": price,
+                "currency": "USD",
+            }
             for n, (_, _, price, *_) in offers
         ],
         lcc_scenarios=[
@@ -127,14 +136,14 @@ def example(spark, tmp_path_factory) -> str:
 def test_two_delays_cost_a_flight_35_points(spark, example, tmp_path):
     fact = stability.build_flight_stability_mart(spark, example, tmp_path)
     mart = Mart(spark, tmp_path)
-    history = mart.table("scd2_history").read()
+    history = mart.table("live_history").read()
 
     scores = tuples(
         fact, "stability_score", "flight_number", "etd_change_count", "total_etd_shift_min"
     )
     assert scores[0] == (65, "BA108", 2, 30)
     assert [score for score, *_ in scores[1:]] == [100] * 5
-    assert history.count() == 8
+    assert tuples(history, "history_id") == [(n,) for n in range(1, 9)]
     assert history.where("valid_to IS NULL AND changed_by != ''").count() == 6
     assert tuples(history.where("flight_id = 4"), "etd", "status_code", "change_reason") == [
         (at("10:10"), "DEPARTED", "INSERT"),
@@ -143,7 +152,7 @@ def test_two_delays_cost_a_flight_35_points(spark, example, tmp_path):
     ]
     live = tuples(mart.table("flights_live").read(), "flight_id", "etd", "status_code")
     assert len(live) == 6 and live[3] == (4, at("10:40"), "BOARDING")
-    assert tuples(mart.table("airline_scorecard").read()) == [
+    assert tuples(mart.table("live_airline_scorecard").read()) == [
         ("BA", 1, 2, 30, 65),
         ("EK", 3, 0, 0, 100),
         ("QR", 1, 0, 0, 100),
@@ -164,6 +173,45 @@ def test_messages_can_come_as_a_table_keyed_by_flight_number(spark, example):
     assert tuples(from_table, *columns) == tuples(flight_rules.apply_listed_updates(live), *columns)
 
 
+def test_batches_of_messages_update_the_stored_live_table_once(spark, example, tmp_path):
+    live = LiveFlights(Mart(spark, tmp_path))
+    live.seed(Sources(spark, example).read("flights"))
+    schema = "flight_number string, op_date date, delay_min int, status_code string"
+
+    for batch_no in (1, 1, 2):
+        batch = literal_table(spark, [("BA108", DAY.date(), *MESSAGES[batch_no - 1])], schema)
+        live.apply(batch, [], batch_no)
+
+    states = tuples(live.table.read(), "flight_id", "etd", "status_code")
+    assert len(states) == 6 and states[3] == (4, at("10:40"), "BOARDING")
+    assert tuples(live.history.read(), "history_id") == [(n,) for n in range(1, 9)]
+    assert tuples(flight_stability(live.history.read()), "stability_score")[0] == (65,)
+
+
+def test_one_run_leads_from_the_raw_files_to_all_reports(spark, example, tmp_path):
+    figures = reports.load_to_report(spark, example, tmp_path).collect()
+
+    def values(report: str) -> list[float]:
+        return sorted(row.value for row in figures if row.report == report)
+
+    assert values("build_flight_stability_mart") == [65, *[100] * 5]
+    assert values("staffing_gap") == [-4, -4, -3, -3, -3, -2]
+    assert values("maintenance_cost_per_hour") == pytest.approx([42.857143, 57.142857])
+    assert values("lcc_report") == [cents(3_467_392.24), cents(3_936_281.06)]
+    health = Mart(spark, tmp_path).report("checked_health").read()
+    assert tuples(health.where("NOT ok"), "check_name") == [("catch_all_stability",)]
+    assert set(reports.load_to_report(spark, example, tmp_path).collect()) == set(figures)
+
+
+def test_scenarios_follow_from_usage_and_prices_alone(spark, example):
+    derived = lifecycle.derive_lcc_scenarios(spark, example, horizon_years=2, discount_rate=0.25)
+    # Twelve removals a year, for two years that are worth 0.8 and 0.64 of today's money.
+    assert tuples(derived, "supplier_id", "annual_fh", "npv_total_cost") == [
+        (1, 25_200, cents(12 * 120_000 * 1.44)),
+        (2, 25_200, cents(12 * 90_000 * 1.44)),
+    ]
+
+
 def test_turnarounds_quickest_airline_first(spark, example):
     assert [tuple(row) for row in ground.turnaround_stats(spark, example).collect()] == [
         ("EK", 3, pytest.approx(88.666667), 0, 136),
@@ -213,8 +261,8 @@ def test_the_maker_is_cheaper_over_the_life_cycle(spark, example):
 
 
 def test_yearly_costs_side_by_side(spark, example):
-    scenarios = Sources(spark, example).read("lcc_scenarios")
-    years = tuples(cost_profile(scenarios, options=["baseline", "aggressive"]).drop("part_id"))
+    profile = lifecycle.lcc_cost_profile(spark, example, options=["baseline", "aggressive"])
+    years = tuples(profile.drop("part_id"))
     assert [years[0], years[1], years[-1]] == [
         (1, cents(466_666.67), cents(550_000)),
         (2, cents(478_666.67), cents(559_000)),
