@@ -55,7 +55,8 @@ WITH docs AS (SELECT doc_id, {_NORMALISED_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_NORMALISED_WORDS} AS words, least(len(words), 10) AS n FROM benchmark),
 item_windows AS (
     SELECT item_id, n, unnest(list_transform(
-        range(1, len(words) - n + 2), lambda i: array_to_string(words[i:i + n - 1], ' '))) AS passage
+        range(1, len(words) - n + 2), lambda i: array_to_string(words[i:i + n - 1], ' ')
+    )) AS passage
     FROM items WHERE n > 0
 ), ahead AS (
     SELECT doc_id, place, list(word) OVER (
