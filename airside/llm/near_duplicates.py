@@ -4,41 +4,38 @@ A document is the bag of its word shingles, each weighted by its count. Two docu
 their weighted Jaccard similarity reaches a threshold, and a class is all that links connect.
 
 1. Documents with the same bag collapse into one representative.
-2. Representatives that agree in a whole band of their signatures share a bucket.
-3. Each member of a bucket is compared with its most central one. That settles a group of near
-   copies, however large, in as many comparisons as it has members.
-4. Whoever is still outside the bucket's largest class is compared with all members of other
-   classes, in tiles of bounded size. So no bucket is capped and no link in it is lost.
-
-A comparison looks at the signatures first, inside the join. Only plausible pairs come out of it,
-and their texts then decide exactly.
+2. Representatives that agree in a whole band of their signatures share a bucket. The member with
+   the most company is a bucket's centre, and all buckets of one centre form a neighbourhood.
+3. Neighbourhoods are compared exactly, by their texts, in tiles of bounded size. A small one is a
+   single tile. In a large one, everybody first meets just the centre, which settles a group of
+   near copies in as many comparisons as it has members. Only those who are not linked to the centre
+   then meet everybody. So no bucket is capped, and no link within one is lost.
+
+A tile returns one edge per document that it has joined to another, never a list of pairs.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
-from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.llm.arrays import bounds_of, mix, part_sums, spread, to_binary, to_lists
-from airside.llm.batches import annotate
+from airside.llm.arrays import mix, part_sums, to_binary, to_lists
+from airside.llm.batches import annotate, arrow_schema, table_of
 from airside.llm.darts import dart_signatures
-from airside.llm.words import Words, window_hashes
+from airside.llm.shingles import Bags
 from airside.operators.graph import connected_components
 from airside.operators.joins import broadcast_if_small, lookup
 from airside.sources.scratch import materialize
 
-TILE_SIDE = 256
+# The text along one side of a tile. Counting short texts as longer also bounds their number.
+TILE_BYTES = 1 << 20
+MIN_TEXT_BYTES = 2 << 10
 
-# A sketch keeps this many bits of each coordinate, as that many planes of 64-bit words.
-_PLANES = 4
-# How many standard deviations a pair's sketches may fall short of the threshold.
-_TOLERANCE = 4.5
-_SETS_AT_ONCE = 64
+# Signatures are made a few at a time, since even the shortest text takes a thousand darts.
+_BAGS_AT_ONCE = 64
+_EDGES = "centre bigint, a bigint, b bigint"
 
 
 @dataclass(frozen=True)
@@ -54,14 +51,9 @@ class Similarity:
     bands: int = 25
     band_size: int = 5
 
-    @property
-    def coordinates(self) -> int:
-        """The size of a signature: enough for the bands, in whole 64-bit words of a sketch."""
-        return 64 * ceil(self.bands * self.band_size / 64)
-
 
 def near_duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = TILE_SIDE
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """One row per ``doc_id`` with its ``class_id``, the smallest id in its class.
 
@@ -70,7 +62,7 @@ def near_duplicate_classes(
     other. Rows that share an id are one document, with the greatest of their texts. Rows without
     an id are left out, an empty table gives no rows, and other columns are ignored.
     """
-    return _classes(_one_row_per_id(docs.select("doc_id", "text")), similarity, tile_side)
+    return _classes(_one_row_per_id(docs.select("doc_id", "text")), similarity, tile_bytes)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -79,47 +71,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that share this id, one with the greatest text stays. Rows without an id all stay.
     """
     docs = _one_row_per_id(docs)
-    copies = _classes(docs, similarity, TILE_SIDE).where(F.col("doc_id") != F.col("class_id"))
+    copies = _classes(docs, similarity, TILE_BYTES).where(F.col("doc_id") != F.col("class_id"))
     return _without_ids(docs, materialize(copies.select("doc_id")))
 
 
-def shingle_bags(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct shingle hashes in ascending order, their counts, and the bounds."""
-    words = Words(pc.utf8_lower(texts))
-    sizes = np.maximum(words.counts - shingle_words + 1, 1)
-    text, place = spread(sizes)
-    lengths = np.minimum(words.counts, shingle_words)[text]
-    shingles = window_hashes(words.hashes(), words.bounds[text] + place, lengths)
-    bounds = bounds_of(sizes)
-    for start, end in pairwise(bounds.tolist()):
-        shingles[start:end].sort()
-    firsts = np.flatnonzero((place == 0) | (shingles != np.roll(shingles, 1)))
-    counts = np.diff(firsts, append=len(shingles))
-    return shingles[firsts], counts, np.searchsorted(firsts, bounds)
-
-
-def _classes(docs: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+def _classes(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     signed = materialize(_sign(texts, similarity))
     distinct = materialize(
-        signed.groupBy("bag", "buckets", "sketch").agg(F.min("doc_id").alias("doc_id"))
+        signed.groupBy("bag", "buckets").agg(*(F.min(n).alias(n) for n in ("doc_id", "bytes")))
+    )
+    edges = _edges(materialize(_neighbourhoods(distinct)), texts, similarity, tile_bytes)
+
+    components = connected_components(edges)
+    smallest = components.groupBy("component").agg(F.min("node").alias("class_id"))
+    classes = lookup(components, smallest, ["component"], "inner")
+    represented = signed.join(distinct.select("bag", F.col("doc_id").alias("node")), "bag")
+    return represented.join(classes, "node", "left").select(
+        "doc_id", F.coalesce("class_id", "node").alias("class_id")
     )
-    members = materialize(_shared_buckets(distinct)).withColumn("label", F.col("doc_id"))
-    suspects = broadcast_if_small(members.select("doc_id").distinct())
-    suspect_texts = materialize(texts.join(suspects, "doc_id", "left_semi"))
-
-    def linked_classes(marked: DataFrame) -> DataFrame:
-        pairs = _plausible_pairs(materialize(marked), similarity, tile_side)
-        return connected_components(_confirmed(pairs, suspect_texts, similarity))
-
-    stars = materialize(linked_classes(_probing_from_centres(members)))
-    unions = linked_classes(_probing_from_outsiders(_relabel(members, stars)))
-
-    labels = distinct.select("bag", "doc_id", F.col("doc_id").alias("label"))
-    labels = materialize(_relabel(_relabel(labels, stars), unions))
-    smallest = labels.groupBy("label").agg(F.min("doc_id").alias("class_id"))
-    classes = lookup(labels.drop("doc_id"), smallest, ["label"], "inner")
-    return lookup(signed, classes, ["bag"], "inner").select("doc_id", "class_id")
 
 
 def _without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -143,143 +113,89 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Replace each text by a fingerprint of its ``bag``, its ``buckets`` and its ``sketch``."""
+    """Replace each text by its ``bytes``, a fingerprint of its ``bag`` and its ``buckets``."""
 
     def rows_of(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return matrix.ravel().view(np.int64), np.arange(len(matrix) + 1) * matrix.shape[1]
 
     def sign(batch: pa.Array) -> list:
-        shingles, counts, bounds = shingle_bags(batch, similarity.shingle_words)
+        shingles, counts, bounds = bags = Bags.of(batch, similarity.shingle_words)
         sums = [part_sums(h * counts.view(np.uint64), bounds) for h in (shingles, mix(shingles))]
-        signatures = mix(_signatures(shingles, counts, bounds, similarity.coordinates))
-
-        banded = signatures[:, : similarity.bands * similarity.band_size]
-        buckets = banded.reshape(len(batch), similarity.bands, -1).sum(axis=2)
-        planes = [np.packbits((signatures >> plane) & 1 > 0, axis=1) for plane in range(_PLANES)]
-        return [
-            to_binary(*rows_of(np.column_stack(sums))),
-            to_lists(*rows_of(buckets)),
-            to_lists(*rows_of(np.hstack(planes).view(np.uint64))),
-        ]
-
-    added = "bag binary, buckets array<bigint>, sketch array<bigint>"
-    return annotate(texts, sign, added).drop("text")
-
-
-def _signatures(
-    shingles: np.ndarray, counts: np.ndarray, bounds: np.ndarray, size: int
-) -> np.ndarray:
-    """A few sets at a time, since even the shortest text takes a thousand darts."""
-    signatures = []
-    for first in range(0, len(bounds) - 1, _SETS_AT_ONCE):
-        some = bounds[first : first + _SETS_AT_ONCE + 1]
-        part = slice(some[0], some[-1])
-        signatures.append(dart_signatures(shingles[part], counts[part], some - some[0], size))
-    return np.vstack(signatures)
-
-
-def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """The members of all buckets with more than one, with ``size`` and ``centrality``."""
-    entries = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return (
-        lookup(entries, sizes, ["bucket"], "inner")
-        .join(distinct.select("doc_id", "sketch"), "doc_id")
-        .withColumn("centrality", F.sum("size").over(Window.partitionBy("doc_id")))
-    )
-
-
-def _probing_from_centres(members: DataFrame) -> DataFrame:
-    """Mark one probe per bucket: the member with the most company in all its buckets."""
-    centres = members.groupBy("bucket").agg(
-        F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre"), F.lit(1).alias("probes")
-    )
-    marked = lookup(members, centres, ["bucket"], "inner")
-    return marked.withColumn("is_probe", F.col("doc_id") == F.col("centre"))
-
-
-def _probing_from_outsiders(members: DataFrame) -> DataFrame:
-    """Keep the buckets that hold several classes, and mark all but the largest as probes."""
-    largest = F.max(F.struct("count", "label"))
-    # The two members of the smallest buckets have been compared already.
-    members = members.where(F.col("size") > 2)
-    majorities = (
-        members.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(largest["label"].alias("majority"), (F.sum("count") - F.max("count")).alias("probes"))
-        .where(F.col("probes") > 0)
-    )
-    marked = lookup(members, majorities, ["bucket"], "inner")
-    return marked.withColumn("is_probe", F.col("label") != F.col("majority"))
-
-
-def _plausible_pairs(marked: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
-    """The pairs of a probe and a member of its bucket, of two classes, with close sketches."""
-    rows, columns = (F.ceil(F.col(count) / tile_side) for count in ("probes", "size"))
-
-    def own(stripes: Column) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), stripes)
-
-    def every(stripes: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), stripes - 1))
+        size = similarity.bands * similarity.band_size
+        signatures = [dart_signatures(*some, size) for some in bags.batches(_BAGS_AT_ONCE)]
+        buckets = mix(np.vstack(signatures)).reshape(len(batch), similarity.bands, -1).sum(axis=2)
+        return [to_binary(*rows_of(np.column_stack(sums))), to_lists(*rows_of(buckets))]
+
+    sized = texts.withColumn("bytes", F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES)))
+    return annotate(sized, sign, "bag binary, buckets array<bigint>").drop("text")
+
+
+def _neighbourhoods(distinct: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that shares a bucket, with its ``bytes``, once per ``centre`` that it has."""
+    entries = distinct.select("doc_id", "bytes", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    company = F.sum("count").over(Window.partitionBy("doc_id"))
+    members = lookup(entries, shared, ["bucket"], "inner")
+    members = materialize(members.withColumn("company", company))
+    centre = F.max(F.struct("company", "doc_id"))["doc_id"]
+    centres = members.groupBy("bucket").agg(centre.alias("centre"))
+    placed = lookup(members, centres, ["bucket"], "inner")
+    return placed.select("centre", "doc_id", "bytes").distinct()
+
+
+def _edges(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int
+) -> DataFrame:
+    """Edges ``(a, b)`` that connect whatever the links within the neighbourhoods connect."""
+    suspects = broadcast_if_small(members.select("doc_id"))
+    texts = materialize(texts.join(suspects, "doc_id", "left_semi"))
+    blocks = F.ceil(F.sum("bytes") / tile_bytes)
+    members = lookup(members, members.groupBy("centre").agg(blocks.alias("columns")), ["centre"])
+    is_centre, is_large = F.col("doc_id") == F.col("centre"), F.col("columns") > 1
 
-    probes = marked.where("is_probe").select(
-        "bucket",
-        own(rows).alias("row"),
-        every(columns).alias("column"),
-        *(F.col(name).alias(f"probe_{name}") for name in ("doc_id", "label", "sketch")),
-    )
-    members = marked.select("*", every(rows).alias("row"), own(columns).alias("column"))
-    is_first_meeting = ~F.col("is_probe") | (F.col("probe_doc_id") < F.col("doc_id"))
-    return (
-        probes.join(members, ["bucket", "row", "column"])
-        .where((F.col("probe_label") != F.col("label")) & is_first_meeting)
-        .where(_are_close(F.col("probe_sketch"), F.col("sketch"), similarity))
-        .select("probe_doc_id", "probe_label", "doc_id", "label")
-        .distinct()
-    )
+    first_round = members.withColumns({"is_probe": is_centre | ~is_large, "rows": F.lit(1)})
+    found = materialize(_compare(first_round, texts, similarity))
 
+    linked = found.withColumnRenamed("b", "doc_id")
+    marked = members.where(is_large & ~is_centre).join(linked, ["centre", "doc_id"], "left")
+    marked = materialize(marked.withColumn("is_probe", F.col("a").isNull()))
+    outsiders = marked.where("is_probe").groupBy("centre").agg(blocks.alias("rows"))
+    return found.union(_compare(lookup(marked, outsiders, ["centre"], "inner"), texts, similarity))
 
-def _are_close(left: Column, right: Column, similarity: Similarity) -> Column:
-    """Whether two sketches differ in few enough coordinates for the threshold to be in reach."""
-    size, words = similarity.coordinates, similarity.coordinates // 64
-    differing = F.lit(0)
-    for word in range(words):
-        unequal = F.lit(0)
-        for place in range(word, _PLANES * words, words):
-            unequal = unequal.bitwiseOR(left[place].bitwiseXOR(right[place]))
-        differing += F.bit_count(unequal)
-    chance = (1 - similarity.threshold) * (1 - 0.5**_PLANES)
-    return differing <= size * chance + _TOLERANCE * sqrt(size * chance * (1 - chance))
 
+def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The edges from comparing each probe with its whole neighbourhood.
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The classes ``a`` and ``b`` of the pairs whose texts reach the threshold."""
+    A neighbourhood's tiles form a grid. A member is in every tile of one of its ``columns``, and a
+    probe also in every tile of one of its ``rows``.
+    """
+    row, column = (F.pmod(F.xxhash64("doc_id"), F.col(n)) for n in ("rows", "columns"))
 
-    def measure(left: pa.Array, right: pa.Array) -> list:
-        coded = pa.concat_arrays([left, right]).fill_null("").dictionary_encode()
-        shingles, counts, bounds = shingle_bags(coded.dictionary, similarity.shingle_words)
-        bags = [(shingles[start:end], counts[start:end]) for start, end in pairwise(bounds)]
-        ones, others = coded.indices.to_numpy().reshape(2, -1)
-        return [[_weighted_jaccard(*bags[one], *bags[other]) for one, other in zip(ones, others)]]
+    def tiles(first: Column, count: str, step: Column) -> Column:
+        return F.sequence(first, first + (F.col(count) - 1) * step, step)
 
-    paired = pairs.join(texts, "doc_id").join(texts.toDF("probe_doc_id", "other"), "probe_doc_id")
+    down = tiles(column, "rows", F.col("columns"))
+    across = tiles(row * F.col("columns"), "columns", F.lit(1))
+    own_tiles = F.when(F.col("is_probe"), F.array_union(down, across)).otherwise(down)
+    probes_here = F.col("is_probe") & (F.floor(F.col("tile") / F.col("columns")) == row)
+    schema = arrow_schema(_EDGES)
     return (
-        annotate(paired, measure, "similarity double", reads=["text", "other"])
-        .where(F.col("similarity") >= similarity.threshold)
-        .select(F.col("probe_label").alias("a"), F.col("label").alias("b"))
+        members.join(texts, "doc_id")
+        .withColumn("tile", F.explode(own_tiles))
+        .select("centre", "tile", "doc_id", "text", probes_here.alias("is_probe"))
+        .groupBy("centre", "tile")
+        .applyInArrow(lambda tile: table_of(_spanning_edges(tile, similarity), schema), _EDGES)
     )
 
 
-def _weighted_jaccard(
-    shingles: np.ndarray, counts: np.ndarray, others: np.ndarray, other_counts: np.ndarray
-) -> float:
-    places = np.searchsorted(others[:-1], shingles)
-    shared = np.minimum(counts, other_counts[places]) @ (others[places] == shingles)
-    return shared / (counts.sum() + other_counts.sum() - shared)
-
-
-def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
-    moved = lookup(rows, components.withColumnRenamed("node", "label"), ["label"])
-    return moved.withColumn("label", F.coalesce("component", "label")).drop("component")
+def _spanning_edges(tile: pa.Table, similarity: Similarity) -> list:
+    """The columns of the edges that lead from a probe of each class in a tile to its members."""
+    probes = np.flatnonzero(tile["is_probe"].to_numpy())
+    bags, roots = Bags.of(tile["text"], similarity.shingle_words), np.arange(len(tile))
+    for probe, similarities in zip(probes, bags.similarities(probes)):
+        is_joined = np.zeros(len(tile), bool)
+        is_joined[roots[similarities >= similarity.threshold]] = True
+        roots[is_joined[roots]] = roots[probe]
+    joined = np.flatnonzero(roots != np.arange(len(tile)))
+    ids = tile["doc_id"].to_numpy()
+    return [tile["centre"][: len(joined)], ids[roots[joined]], ids[joined]]
