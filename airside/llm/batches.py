@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,15 @@ def group_count(spark: SparkSession, total_bytes: int, group_bytes: int) -> int:
     return max(1, busy, ceil(total_bytes / group_bytes))
 
 
+def exchange_bytes(total_bytes: int) -> int:
+    """The text per group, where every group sends a packed array of its words to every other.
+
+    It grows with the root of the corpus, so that an array keeps holding dozens of words, from 4 MB
+    up to 64 MB at ten terabytes. A worker needs some twenty times as much memory.
+    """
+    return min(max(isqrt(400 * total_bytes), 4 << 20), 64 << 20)
+
+
 class Annotation:
     """Adds computed columns to a table and carries all others through Python, whatever their names.
 

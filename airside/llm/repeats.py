@@ -20,25 +20,24 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airside.llm.arrays import from_binary, group_bounds, to_binary, true_runs
-from airside.llm.batches import Annotation, arrow_schema, group_count, table_of
+from airside.llm.batches import Annotation, arrow_schema, exchange_bytes, group_count, table_of
 from airside.llm.words import SPANS, Words, merged, window_hashes
 from airside.session import shuffle_partitions
 
-CHUNK_BYTES = 4 << 20
-
 # ``candidates`` is a chunk's state, which travels to one bucket and back.
 _QUESTIONS = "chunk int, bucket int, keys binary, doc_ids binary, candidates binary"
 _ANSWERS = "chunk int, bucket int, bits binary, candidates binary"
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 20, first_length: int = 5, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame, window: int = 20, first_length: int = 5, chunk_bytes: int | None = None
 ) -> DataFrame:
     """Cut every word that lies in a run of ``window`` words which also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one, so the
     first occurrence stays. Words are separated by ASCII white space and compared unchanged, by two
-    independent hashes. All windows are judged on the input.
+    independent hashes. All windows are judged on the input. ``chunk_bytes`` bounds the text that a
+    worker holds, and by default follows the size of the corpus.
 
     Every row comes back with its ``text`` cut, and with ``n_words``, ``n_removed`` and the word
     ranges ``removed``; these replace any columns of the same names, and all others are kept. Null
@@ -51,7 +50,7 @@ def remove_repeats(
     added = f"text string, n_words bigint, n_removed bigint, removed {SPANS}"
     annotation = Annotation(docs, ["doc_id", "text"], added)
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = group_count(spark, total_bytes, chunk_bytes)
+    parts = group_count(spark, total_bytes, chunk_bytes or exchange_bytes(total_bytes))
     levels = [_Level(length, window, parts) for length in _lengths(first_length, window)]
     questions_schema, answers_schema = arrow_schema(_QUESTIONS), arrow_schema(_ANSWERS)
 

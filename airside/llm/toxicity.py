@@ -32,6 +32,7 @@ from airside.llm.batches import (
     arrow_schema,
     bounded,
     broadcastable_parts,
+    exchange_bytes,
     group_count,
     table_of,
 )
@@ -42,7 +43,6 @@ from airside.sources.scratch import materialize
 
 # The weights that a worker holds at once, at some fifty bytes each.
 WEIGHTS_PER_PASS = 2_000_000
-COUNTING_BYTES = 4 << 20
 
 _CLASSES = ("ordinary", "toxic")
 # Words are 32-bit hashes. Two values are set aside: for no word, and for the start of a text.
@@ -142,8 +142,8 @@ def fit_toxicity_model(
     sizes = dict(examples.groupBy("is_toxic").agg(F.sum(F.octet_length("text"))).collect())
     ordinary_bytes, toxic_bytes = (sizes.get(is_toxic) or 0 for is_toxic in (False, True))
     toxic_share = (toxic_bytes + 1) / (ordinary_bytes + toxic_bytes + 2)
-    buckets = group_count(docs.sparkSession, ordinary_bytes + toxic_bytes, 2 * COUNTING_BYTES)
-    counts = materialize(_count(examples, buckets, smoothing.fewest_occurrences(toxic_share)))
+    fewest = smoothing.fewest_occurrences(toxic_share)
+    counts = materialize(_count(examples, ordinary_bytes + toxic_bytes, fewest))
     return _calibrated(_estimate(counts, smoothing, toxic_share), examples)
 
 
@@ -154,15 +154,17 @@ def _word_pairs(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, words.before(ids, _START), ids
 
 
-def _count(examples: DataFrame, buckets: int, fewest: float) -> DataFrame:
+def _count(examples: DataFrame, total_bytes: int, fewest: float) -> DataFrame:
     """Partial counts of every word, and full counts of the pairs that could be marked.
 
     Pairs are added up per batch and then per bucket, and travel in between as packed arrays.
     """
+    batch_bytes = exchange_bytes(total_bytes)
+    buckets = group_count(examples.sparkSession, total_bytes, 2 * batch_bytes)
     batch_schema, bucket_schema = arrow_schema(_BATCH_COUNTS), arrow_schema(_BUCKET_COUNTS)
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", COUNTING_BYTES):
+        for batch in bounded(batches, "text", batch_bytes):
             yield from table_of(_count_batch(batch, buckets), batch_schema).to_batches()
 
     tasks = min(buckets, shuffle_partitions(examples.sparkSession))
