@@ -47,11 +47,16 @@ class StoredHistory(BucketedTable):
     def rebuild(self, changes: DataFrame, **notes: object) -> DataFrame:
         """Replace the history by that of ``changes``, and return it as stored."""
         history = conform(build_history(changes, FLIGHT, self._reasons), self._spec)
-        self.replace(history, like=changes.selectExpr(*FLIGHT, "change_ts AS valid_to"), **notes)
+        briefest = changes.selectExpr(*FLIGHT, "change_ts + INTERVAL 1 MICROSECOND AS valid_to")
+        self.replace(history, like=briefest, **notes)
         return self.read()
 
     def merge(self, changes: DataFrame, **notes: object) -> Merge:
         """Splice a batch in, in one step. Merging it a second time changes nothing."""
+        if not self.exists():
+            nothing = self.read()
+            self.rebuild(changes, **notes)
+            return Merge(sorted(self.buckets()), nothing)
         buckets = self._buckets_since(changes, epoch_micros("change_ts"))
         before = self.read(buckets)
         # A bucket without a reopened version only gains rows, and keeps its files.
