@@ -2,13 +2,14 @@
 
 import re
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # Elements nested deeper than this share the path of their ancestor, much as in a browser.
 MAX_DEPTH = 128
 
-# What a path's markup suggests: page furniture, nothing, or the article.
-FURNITURE, UNMARKED, ARTICLE = -1, 0, 1
+# What a path's markup suggests: page furniture, nothing, text below a main heading, or the article.
+FURNITURE, UNMARKED, HEADED, ARTICLE = -1, 0, 1, 2
 
 # The HTML elements that run within a line, that have no content, and whose content is not text.
 _INLINE = frozenset(
@@ -56,17 +57,26 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 
 class Path(NamedTuple):
-    """Where text stands: its tag ``path``, that of its layout ``container``, and the ``hint``."""
+    """Where text stands, as three tag paths, and the ``hint`` that the markup gives.
+
+    ``container`` is the nearest element that lays out the page. ``scope`` is the ``article``
+    element around it, or else the container again.
+    """
 
     path: str
     container: str
+    scope: str
     hint: int
 
 
 class Block(NamedTuple):
-    """A run of text between two block-level tags, of which ``link_chars`` lie in links."""
+    """A run of text between two block-level tags, of which ``link_chars`` lie in links.
+
+    Blocks with the same ``box`` stand side by side in the very same layout element.
+    """
 
     place: Path
+    box: int
     text: str
     link_chars: int
 
@@ -92,7 +102,8 @@ class _Page:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._names, self._places = [""], [Path("/", "/", UNMARKED)]
+        self._names, self._places, self._boxes = [""], [Path("/", "/", "/", UNMARKED)], [0]
+        self._box_numbers = count(1)
         self._texts: list[str] = []
         self._link_chars, self._in_link = 0, False
 
@@ -104,7 +115,8 @@ class _Page:
 
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
-            self.blocks.append(Block(self._places[-1], text, min(self._link_chars, len(text))))
+            box, link_chars = self._boxes[-2:][0], min(self._link_chars, len(text))
+            self.blocks.append(Block(self._places[-1], box, text, link_chars))
         self._texts, self._link_chars = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -115,9 +127,12 @@ class _Page:
         else:
             self.end_block()
             while self._names[-1] == "p" or self._names[-1] in _ENDS.get(name, ()):
-                del self._names[-1], self._places[-1]
+                del self._names[-1], self._places[-1], self._boxes[-1]
+            if name == "h1" and self._places[-1].hint == UNMARKED:
+                self._places[-1] = self._places[-1]._replace(hint=HEADED)
             if len(self._names) <= MAX_DEPTH:
                 self._places.append(self._descend(name, attributes))
+                self._boxes.append(self._boxes[-1] if name in _PROSE else next(self._box_numbers))
                 self._names.append(name)
 
     def close(self, name: str) -> None:
@@ -127,7 +142,7 @@ class _Page:
             self.end_block()
             if name in self._names:
                 depth = len(self._names) - 1 - self._names[::-1].index(name)
-                del self._names[depth:], self._places[depth:]
+                del self._names[depth:], self._places[depth:], self._boxes[depth:]
                 self._in_link = False
 
     def _descend(self, name: str, attributes: str) -> Path:
@@ -143,8 +158,8 @@ class _Page:
             hint = FURNITURE
         elif name == "article" and hint != FURNITURE:
             hint = ARTICLE
-        is_layout = name not in _PROSE and "article" not in self._names
-        return Path(path, path if is_layout else parent.container, hint)
+        container = parent.container if name in _PROSE else path
+        return Path(path, container, parent.scope if "article" in self._names else container, hint)
 
 
 def _naming_words(attributes: str) -> list[str]:

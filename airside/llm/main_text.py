@@ -6,9 +6,10 @@ node than menus and teasers do. So paths are judged instead of single nodes:
 1. Text length and punctuation are added up per page and path.
 2. Their ratios per node are smoothed towards those of the same path on the whole site, which
    steadies the verdict on a page with a very short article.
-3. Totals and ratios are fused into one score, which links and the markup's own hints weigh.
-4. Paths that come near the page's best score are content. They pass that on to the other paths in
-   their container, so the article keeps its headings, lists and quotations.
+3. Totals and ratios are fused into one score, which links and the markup's own hints weigh. Totals
+   count per box, since an article is many paragraphs in one box and comments are one each in many.
+4. Paths that come near the page's best score are content. They pass that on to the paths around
+   them, so the article keeps its headings, lists and quotations.
 """
 
 import re
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import computed_once
 from airside.llm.batches import annotate, arrow_schema, bounded, table_of
-from airside.llm.html_blocks import ARTICLE, FURNITURE, Block, Path, split_blocks
+from airside.llm.html_blocks import ARTICLE, FURNITURE, HEADED, Block, Path, split_blocks
 from airside.operators.joins import lookup
 from airside.sources.scratch import materialize
 
@@ -29,8 +30,8 @@ from airside.sources.scratch import materialize
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 
 _PATH_COUNTS = """
-    page bigint, site bigint, number int, path string, container string, hint int,
-    nodes bigint, chars bigint, marks bigint, link_chars bigint
+    page bigint, site bigint, number int, path string, container string, scope string, hint int,
+    boxes bigint, nodes bigint, chars bigint, marks bigint, link_chars bigint
 """
 
 
@@ -40,13 +41,15 @@ class PathRatios:
 
     ``threshold`` is the share of a page's best score that makes a path content. The site's ratios
     count as much as ``site_nodes`` nodes of the page itself. Markup that declares an article
-    multiplies a score by ``article_weight``; markup that declares furniture makes it 0. A path
-    with more than ``max_link_share`` of its text in links inherits nothing from its container.
+    multiplies a score by ``article_weight``, a main heading above it by ``heading_weight``, and
+    markup that declares furniture makes it 0. A path with more than ``max_link_share`` of its text
+    in links inherits nothing from its neighbours.
     """
 
     threshold: float = 0.6
     site_nodes: float = 2.0
     article_weight: float = 20.0
+    heading_weight: float = 4.0
     max_link_share: float = 0.5
 
 
@@ -82,8 +85,9 @@ def _by_path(blocks: list[Block]) -> dict[Path, list[Block]]:
 def _measure(html: str | None) -> Iterator[tuple]:
     for number, (place, blocks) in enumerate(_by_path(split_blocks(html or "")).items()):
         text = "".join(block.text for block in blocks)
+        boxes, marks = len({block.box for block in blocks}), len(_PUNCTUATION.findall(text))
         link_chars = sum(block.link_chars for block in blocks)
-        yield number, *place, len(blocks), len(text), len(_PUNCTUATION.findall(text)), link_chars
+        yield number, *place, boxes, len(blocks), len(text), marks, link_chars
 
 
 def _count_paths(pages: DataFrame) -> DataFrame:
@@ -99,7 +103,10 @@ def _count_paths(pages: DataFrame) -> DataFrame:
 
 
 def _score(paths: DataFrame, ratios: PathRatios) -> DataFrame:
-    """Add ``score``: the geometric mean of text and punctuation, each in total and per node."""
+    """Add ``score``: a geometric mean of text and punctuation, each per box and per node.
+
+    The totals per box weigh three quarters, or one long notice would outscore a whole article.
+    """
     paths = paths.withColumn("template", F.xxhash64("site", "path"))
     usual = paths.groupBy("template").agg(
         *((F.sum(name) / F.sum("nodes")).alias(f"usual_{name}") for name in ("chars", "marks"))
@@ -110,8 +117,12 @@ def _score(paths: DataFrame, ratios: PathRatios) -> DataFrame:
         for name in ("chars", "marks")
     )
     # Half a mark per node keeps text without any punctuation in the running.
-    fused = F.sqrt(F.col("nodes") * text_ratio * (mark_ratio + 0.5))
-    weight = F.when(F.col("hint") == ARTICLE, ratios.article_weight).otherwise(1.0)
+    fused = F.pow(F.col("nodes") / F.col("boxes"), 0.75) * F.sqrt(text_ratio * (mark_ratio + 0.5))
+    weight = (
+        F.when(F.col("hint") == ARTICLE, ratios.article_weight)
+        .when(F.col("hint") == HEADED, ratios.heading_weight)
+        .otherwise(1.0)
+    )
     link_share = F.col("link_chars") / F.col("chars")
     return lookup(paths, usual, ["template"], "inner").withColumns(
         {"score": fused * weight * (1 - link_share), "link_share": link_share}
@@ -120,7 +131,10 @@ def _score(paths: DataFrame, ratios: PathRatios) -> DataFrame:
 
 def _choose(scored: DataFrame, ratios: PathRatios) -> DataFrame:
     """The numbers of the ``chosen`` paths of each page."""
-    path = F.struct("number", "container", "score", "link_share")
+    # Bare text in a div, or text in a series of divs, is how adverts and comments are slotted in.
+    is_bare, is_series = F.col("path") == F.col("container"), F.col("boxes") > 1
+    is_insert = (F.col("container").rlike("/div[^/]*/$") & (is_bare | is_series)).alias("is_insert")
+    path = F.struct("number", "container", "scope", "hint", "score", "link_share", is_insert)
     per_page = scored.groupBy("page").agg(
         F.collect_set(path).alias("paths"), (ratios.threshold * F.max("score")).alias("least")
     )
@@ -128,11 +142,12 @@ def _choose(scored: DataFrame, ratios: PathRatios) -> DataFrame:
 
     def is_chosen(path: Column) -> Column:
         def vouches(strong: Column) -> Column:
-            # The page as a whole is no article: only text that stands directly in it inherits.
-            is_inside = path["container"].startswith(strong["container"]) & (
-                (strong["container"] != "/") | (path["container"] == "/")
-            )
-            inherits = is_inside & (path["link_share"] <= ratios.max_link_share)
+            own, theirs = path["container"], strong["container"]
+            # The page as a whole is no article, so not everything in it inherits.
+            is_inside = own.startswith(strong["scope"]) & (strong["scope"] != "/")
+            is_above = theirs.startswith(own) & (path["hint"] >= HEADED)
+            is_near = (own == theirs) | ((is_inside | is_above) & ~path["is_insert"])
+            inherits = is_near & (path["link_share"] <= ratios.max_link_share)
             return inherits | (strong["number"] == path["number"])
 
         return F.exists("content", vouches)

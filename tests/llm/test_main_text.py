@@ -33,16 +33,19 @@ def test_blocks_survive_broken_and_tricky_markup():
 
 def test_ratios_find_the_article_with_or_without_telling_markup(spark):
     links = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(30))
+    comments = "".join(f"<div><p>{prose(40, seed)}</div>" for seed in range(10, 30))
     anonymous = f"""<div id=a><ul>{links}</ul></div><div id=b>Buy now, it is cheap!</div>
-        <div id=c><h1>Title</h1>{BODY}<ul><li>A point</ul><ol>{links}</ol></div>
-        <div id=d><div><p>Nice one.</div><div><p>I disagree, sorry.</div></div>"""
+        <div id=c><h2>Title</h2>{BODY}<div>Buy this too!</div><ul><li>A point</ul>
+        <ol>{links}</ol></div><div id=d>{comments}</div>"""
+    headed = f"""<div id=a><p>{prose(160, seed=9)}</div>
+        <div id=b><h1>Title</h1><div>{BODY}<p>A point</div><div id=c>{comments}</div></div>"""
     marked = f"""<body class=sidebar><header>{BODY}</header><div class=cookieNotice>{BODY}</div>
         <div class="page has-sidebar"><article><header><h1>Title</h1>By somebody</header>{BODY}
         <div class="ad-slot">{BODY}</div><table><tr><td>A point</table><p hidden>Unseen</article>
         <aside>{BODY}</aside></div><section id=comments><article>{BODY * 9}</article></section>
         <form>{BODY}</form><footer>{BODY}"""
     article = " ".join(["Title", *PARAGRAPHS, "A point"])
-    assert extract(spark, [anonymous, marked]) == [article, article]
+    assert extract(spark, [anonymous, headed, marked]) == [article] * 3
 
 
 def test_the_site_vouches_for_a_very_short_article(spark):
