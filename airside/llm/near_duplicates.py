@@ -149,7 +149,8 @@ def _edges(
     """Edges ``(a, b)`` that connect whatever the links within the neighbourhoods connect."""
     suspects = broadcast_if_small(members.select("doc_id"))
     texts = materialize(texts.join(suspects, "doc_id", "left_semi"))
-    blocks = F.ceil(F.sum("bytes") / tile_bytes)
+    # A huge text cannot be divided, so it must not call for more tiles than there are texts.
+    blocks = F.ceil(F.sum(F.least("bytes", F.lit(tile_bytes // 2))) / tile_bytes)
     members = lookup(members, members.groupBy("centre").agg(blocks.alias("columns")), ["centre"])
     is_centre, is_large = F.col("doc_id") == F.col("centre"), F.col("columns") > 1
 
