@@ -199,7 +199,9 @@ def test_a_strict_load_leaves_a_table_alone_if_a_row_is_bad(
         job(spark, source_dir, tmp_path / "mart", strict=True)
 
     written = Mart(spark, tmp_path / "mart").table_names()
-    assert written and table not in written
+    assert table not in written
+    # The flights are loaded first, so that no child is stored without them.
+    assert bool(written) == (table != "flights")
 
 
 def test_orphan_rows_are_kept_aside(spark, tmp_path):
