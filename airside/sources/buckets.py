@@ -132,7 +132,10 @@ class BucketedTable:
         self._write(rows, len(borders) + 1, self._table.partitions(), borders, notes)
 
     def _borders(self) -> Borders:
-        return [tuple(border) for border in self.notes().get("borders", ())]
+        version = self._table.version()
+        if version.number and "borders" not in version.notes:
+            raise ValueError(f"{self._table.path} was stored without bucket borders; rebuild it")
+        return [tuple(border) for border in version.notes.get("borders", ())]
 
     def _rows_per_bucket(self, rows: int, borders: Borders) -> int:
         """The size to aim for, in a table of which some rows and the borders are known."""

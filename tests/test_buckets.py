@@ -52,6 +52,17 @@ def test_a_growing_table_splits_its_buckets_and_loses_no_row(spark, tmp_path):
     assert table.notes()["last"] == 9_000
 
 
+def test_a_table_in_another_layout_must_be_rebuilt_before_it_is_extended(spark, tmp_path):
+    mart, rows = Mart(spark, tmp_path), spark.range(3)
+    mart.table("numbers").replace(rows)
+    table = BucketedTable(mart, "numbers", "id bigint", position("id"))
+
+    with pytest.raises(ValueError, match="rebuild"):
+        table.buckets_of(rows)
+    table.replace(rows)
+    assert tuples(table.read(table.buckets_of(rows))) == tuples(table.read()) == tuples(rows)
+
+
 @pytest.mark.parametrize(
     ("job", "time"),
     [
