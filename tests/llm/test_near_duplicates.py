@@ -7,9 +7,18 @@ import pytest
 
 from airside.llm.arrays import bounds_of, mix
 from airside.llm.darts import dart_signatures
+from airside.llm.jobs import duplicate_classes
 from airside.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from airside.sources.literals import literal_table
-from tests.llm.support import DOCUMENTS, by_id, documents, prose, with_clashing_columns, words
+from tests.llm.support import (
+    DOCUMENTS,
+    by_id,
+    documents,
+    prose,
+    run_sql,
+    with_clashing_columns,
+    words,
+)
 from tests.support import tuples
 
 
@@ -29,6 +38,9 @@ def brute_force_classes(texts: list[list[str]]) -> dict[int, int]:
     bags = [Counter(tuple(t[at : at + 5]) for at in range(max(len(t) - 4, 1))) for t in texts]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
+        shorter, longer = sorted((len(texts[a]), len(texts[b])))
+        if shorter < 0.75 * longer or bags[a].keys().isdisjoint(bags[b]):
+            continue
         if (bags[a] & bags[b]).total() / (bags[a] | bags[b]).total() >= 0.8:
             low, high = sorted((classes[a], classes[b]))
             classes = [low if label == high else label for label in classes]
@@ -81,3 +93,11 @@ def test_one_of_each_group_of_odd_rows_stays(spark):
     result = drop_near_duplicates(docs)
 
     assert result.columns == docs.columns and tuples(result, "doc_id", "text") == kept
+
+
+def test_the_job_agrees_with_comparing_all_pairs_of_the_sample(spark, supplied):
+    sample = run_sql(supplied, "SELECT doc_id, text FROM documents ORDER BY doc_id")
+    ids, texts = sample.to_pydict().values()
+    expected = brute_force_classes([text.lower().split() for text in texts])
+    classes = by_id(duplicate_classes(spark, supplied), "class_id")
+    assert classes == {ids[member]: ids[first] for member, first in expected.items()}
