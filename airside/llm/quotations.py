@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.columns import computed_once
+from airside.operators.rows import union_all
 from airside.operators.windows import last_before, previous, with_window
 from airside.sources.scratch import materialize
 
@@ -42,7 +43,8 @@ def link_replies(messages: DataFrame, min_share: float = 0.25) -> DataFrame:
     )
     own_text = F.regexp_replace(_text_at(F.lit(0)), r"\n\s*\n", "\n\n")
     stripped = parsed.select("message_id", "role", F.btrim(own_text, F.lit(" \t\n")).alias("text"))
-    return stripped.join(_parents(materialize(_passages(parsed)), min_share), "message_id", "left")
+    parents = materialize(_parents(materialize(_passages(parsed)), min_share))
+    return stripped.join(parents, "message_id", "left")
 
 
 def in_reply_order(linked: DataFrame) -> DataFrame:
@@ -55,19 +57,14 @@ def in_reply_order(linked: DataFrame) -> DataFrame:
     and doubling those pointers sums up the walk in a logarithmic number of joins. No two steps
     point to the same one, so neither a long thread nor a much-answered message skews them.
     """
-    linked = materialize(linked)
-    steps = materialize(_walk(linked))
+    steps = materialize(_walk(materialize(linked.select("message_id", "parent_id"))))
     is_entry, is_open = ~F.col("step.leaves"), F.col("back").isNotNull()
+    rounds = [steps]
     while not steps.where(is_entry & is_open).isEmpty():
-        earlier = steps.select(F.col("step").alias("back"), F.struct("*").alias("earlier"))
-        jumped = steps.join(earlier, "back").select(
-            "step",
-            "earlier.back",
-            "earlier.thread_id",
-            *((F.col(n) + F.col(f"earlier.{n}")).alias(n) for n in ("depth", "position")),
-        )
-        steps = materialize(steps.where(~is_open).unionByName(jumped))
-    places = steps.where(is_entry).select("step.message_id", "thread_id", "depth", "position")
+        steps = materialize(_doubled(steps))
+        rounds.append(steps.where("has_moved"))
+    places = union_all(rounds).where(is_entry & ~is_open)
+    places = places.select("step.message_id", "thread_id", "depth", "position")
     return linked.join(places, "message_id")
 
 
@@ -99,10 +96,12 @@ def _text_at(level: Column) -> Column:
 
 def _passages(parsed: DataFrame) -> DataFrame:
     """The ``hash`` and ``chars`` of each distinct passage of a level, and the level's ``total``."""
-    passages = F.transform(
-        F.split(_text_at(F.col("level")), _PASSAGE_END),
-        lambda passage: F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", ""),
-    )
+
+    def normalised(passage: Column) -> Column:
+        # Spaces are most of what goes, and are cheaper to drop without a pattern.
+        return F.regexp_replace(F.replace(passage, F.lit(" ")), r"[^a-z\p{L}\p{N}]+", "")
+
+    passages = F.transform(F.split(F.lower(_text_at(F.col("level"))), _PASSAGE_END), normalised)
     distinct = F.array_remove(F.array_distinct(passages), "")
     return (
         parsed.withColumn("level", F.explode(F.array_distinct("lines.level")))
@@ -158,3 +157,17 @@ def _walk(linked: DataFrame) -> DataFrame:
     exits = steps(answered, True, left_after, depth=-1, position=0)
     starts = steps(roots, False, F.col("message_id").alias("thread_id"), depth=0, position=0)
     return entries.unionByName(exits).unionByName(starts, allowMissingColumns=True)
+
+
+def _doubled(steps: DataFrame) -> DataFrame:
+    """The steps that had not reached their thread's start, now pointing twice as far back.
+
+    A step that had is kept only while another points to it, so short threads soon drop out.
+    """
+    fields = ("step", "back", "thread_id", "depth", "position")
+    earlier = steps.select(F.col("step").alias("back"), F.struct(*fields).alias("earlier"))
+    sums = ((F.col(name) + F.col(f"earlier.{name}")).alias(name) for name in ("depth", "position"))
+    moved = F.struct("step", "earlier.back", "earlier.thread_id", *sums)
+    target = F.when(F.col("earlier.back").isNull(), F.col("earlier"))
+    both = moved.withField("has_moved", F.lit(True)), target.withField("has_moved", F.lit(False))
+    return steps.join(earlier, "back").select(F.inline(F.array(*both))).where("step IS NOT NULL")
