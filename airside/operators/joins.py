@@ -22,6 +22,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def sifted(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` occurs in ``other``, and few others, without shuffling ``rows``.
+
+    Put before a join, this keeps wide rows out of a shuffle that would only drop them. The keys are
+    broadcast as a Bloom filter of at most ``MAX_BROADCAST_ROWS`` 64-bit words, however many there
+    are. It lets some 6% of the others pass at ten million keys, and nearly all at ten times that.
+    """
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    word = F.pmod(hashed, F.lit(MAX_BROADCAST_ROWS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, at).cast("int"))
+        for at in (46, 52, 58)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows``, which may have hot keys, to a table with few rows per key.
 

@@ -3,7 +3,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from airside.operators.joins import as_of_join, lookup
+from airside.operators.joins import as_of_join, lookup, sifted
 from airside.operators.spans import join_points_to_spans, overlap_join, overlapping_pairs
 from airside.sources.literals import literal_table
 from tests.support import plan_of, settings, tuples
@@ -51,6 +51,17 @@ def test_lookup_in_an_aggregate_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in plan_of(result)
 
 
+def test_sifting_keeps_every_match_and_few_strangers(spark):
+    rows = spark.range(-1_000_000, 1_000_000).toDF("name")
+    narrower_keys = rows.where("name % 2 = 0").select(F.col("name").cast("int"))
+
+    kept = sifted(rows, narrower_keys, "name")
+
+    matches, count = kept.agg(F.count_if(F.col("name") % 2 == 0), F.count("*")).first()
+    assert matches == 1_000_000 and count < 1_002_000
+    assert sifted(rows, narrower_keys.limit(0), "name").isEmpty()
+
+
 def test_as_of_join_finds_the_last_version_at_or_before_each_probe(spark, tiny_slices):
     dice, times = random.Random(4), [None, *range(40)]
     versions = [(dice.choice(KEYS), dice.choice(times[:1] + times[5:]), n) for n in range(150)]
