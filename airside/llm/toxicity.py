@@ -1,17 +1,19 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
-For class k, with a discount taken from each count that the class keeps as its own:
+For class k and a word w of stem s, with a discount taken from each count that the class keeps:
 
-    P_k(w | v) = (own_k(v, w) + (freed_k(v) + 1) * P_k(w))    / (count_k(v) + 1)
-    P_k(w)     = (own_k(w)    + (freed_k    + 1) * shared(w)) / (count_k    + 1)
+    P_k(w | v) = (own_k(v, w) + (freed_k(v) + 1) * P_k(w)) / (count_k(v) + 1)
+    P_k(w)     = (own_k(w)    + backoff_k(s) * shared(w))  / (count_k    + 1)
+    backoff_k(s) = own_k(s) / shared(s) + freed_k + 1
 
 The second line counts the distinct words that precede w, as Kneser-Ney does. A class keeps its own
-count of an expression only if there is firm evidence that toxic text favours it. All rarer and
-neutral counts are freed, and pooled over both classes into the backoff ``shared``. So a word that
-happens to occur in one toxic text says nothing, and polite filler cannot outweigh an insult.
+count of an expression only if there is firm evidence that toxic text favours it. The counts that
+words do not keep are pooled over both classes into ``shared``, and offered to their stems. What
+those do not keep either is freed. So a word that happens to occur in one toxic text says nothing,
+polite filler cannot outweigh an insult, and a rare or unseen form of an insult is still known.
 
 Shared terms cancel in the ratio of the two likelihoods. What remains is a sum of weights for the
-marked words, the marked pairs and their contexts, so scoring shuffles nothing.
+marked stems, words and pairs, and the contexts of those pairs, so scoring shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -49,12 +51,15 @@ _CLASSES = ("ordinary", "toxic")
 _NO_WORD, _START = 0, 1
 # The word before a pair is noted as one of this many marks, to tell a habit from a copied passage.
 _COMPANY_MARKS = 64
-# The excess of the mean log ratio over that of neutral text, in nats, at which it starts to count.
-_CALIBRATION_SCALE = 1e-3
+# Cutting words to this many characters stems them without knowing their language.
+_STEM_CHARACTERS = 5
+# The excess of the log ratio over that of neutral text at which it starts to count, in nats per
+# word and per text. The latter is about what one marked word adds.
+_WORD_SCALE, _TEXT_SCALE = 1e-3, 5.0
 
-_BATCH_COUNTS = "bucket int, pairs binary, tags binary, counts binary"
+_BATCH_COUNTS = "bucket int, pairs binary, stems binary, tags binary, counts binary"
 _BUCKET_COUNTS = """
-    previous bigint, word bigint, ordinary bigint, toxic bigint,
+    previous bigint, word bigint, stem bigint, ordinary bigint, toxic bigint,
     ordinary_company bigint, toxic_company bigint, ordinary_followed bigint, toxic_followed bigint
 """
 
@@ -94,33 +99,37 @@ class ToxicityModel:
     """The log ratio of the two models, and the logistic curve that makes it a probability.
 
     Each word adds ``neutral``, plus the ``weight`` of any ``key`` in ``weights`` that names the
-    word, its context or the pair of both.
+    word, its stem, its context or the pair of word and context.
     """
 
     weights: DataFrame
     neutral: float
     intercept: float = 0.0
-    slope: float = 0.0
+    slopes: tuple[float, ...] = (0.0, 0.0)
 
     def score(self, docs: DataFrame, weights_per_pass: int = WEIGHTS_PER_PASS) -> DataFrame:
-        """Add ``log_ratio``, the toxic less the ordinary log-likelihood per word, and ``score``.
+        """Add ``n_words``, ``log_ratio`` (toxic less ordinary log-likelihood per word), ``score``.
 
         ``score`` is the probability of being toxic. Only ``text`` is read, in lower case and
         without ASCII punctuation. A text without words, null included, scores like neutral text.
-        The two columns replace any of the same names, and every row is judged alone. A model of
+        The three columns replace any of the same names, and every row is judged alone. A model of
         more than ``weights_per_pass`` weights takes several passes, with the same result.
         """
         *earlier, last = broadcastable_parts(self.weights, F.col("key"), F.lit(1), weights_per_pass)
         docs = docs.drop("log_ratio", "score").withColumn("log_ratio", F.lit(self.neutral))
         for part in earlier:
             docs = materialize(_add_weights(docs, part))
-        log_odds = self.intercept + self.slope * self.signal()
+        log_odds = self.intercept + sum(slope * x for slope, x in zip(self.slopes, self.signals()))
         return _add_weights(docs, last).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
-    def signal(self) -> Column:
-        """How far ``log_ratio`` exceeds that of neutral text, on a nearly logarithmic scale."""
+    def signals(self) -> list[Column]:
+        """How far ``log_ratio`` exceeds that of neutral text, on nearly logarithmic scales.
+
+        The excess per word says how toxic a text reads. Its sum over the text says how far to trust
+        that, since one stray word lifts the mean of a short text as much as many do in a long one.
+        """
         excess = F.greatest(F.col("log_ratio") - self.neutral, F.lit(0.0))
-        return F.asinh(excess / _CALIBRATION_SCALE)
+        return [F.asinh(excess / _WORD_SCALE), F.asinh(excess * F.col("n_words") / _TEXT_SCALE)]
 
 
 def fit_toxicity_model(
@@ -147,11 +156,12 @@ def fit_toxicity_model(
     return _calibrated(_estimate(counts, smoothing, toxic_share), examples)
 
 
-def _word_pairs(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of some texts, with the id of the word before each and its own."""
+def _word_pairs(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of some texts, with the id of the word before each, its own and its stem's."""
     words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
-    ids = np.maximum(words.hashes() >> 32, _START + 1)
-    return words, words.before(ids, _START), ids
+    hashes = words.hashes(), words.stem_hashes(_STEM_CHARACTERS)
+    ids, stems = (np.maximum(hashed >> 32, _START + 1) for hashed in hashes)
+    return words, words.before(ids, _START), ids, stems
 
 
 def _count(examples: DataFrame, total_bytes: int, fewest: float) -> DataFrame:
@@ -178,7 +188,7 @@ def _count(examples: DataFrame, total_bytes: int, fewest: float) -> DataFrame:
 
 def _count_batch(batch: pa.RecordBatch, buckets: int) -> list:
     """How often each pair occurs with each tag, which is its class and the mark of its company."""
-    words, previous, ids = _word_pairs(batch["text"])
+    words, previous, ids, stems = _word_pairs(batch["text"])
     pairs = (previous << 32) | ids
     is_toxic = np.repeat(batch["is_toxic"].to_numpy(zero_copy_only=False), words.counts)
     tags = ((words.before(previous) % _COMPANY_MARKS) << 1) | is_toxic
@@ -191,7 +201,7 @@ def _count_batch(batch: pa.RecordBatch, buckets: int) -> list:
     routes = (mix(pairs[firsts]) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(routes, kind="stable")
     bounds = group_bounds(routes[order])
-    columns = (pairs[firsts], tags[firsts].astype(np.uint8), counts)
+    columns = pairs[firsts], stems[firsts].astype(np.uint32), tags[firsts].astype(np.uint8), counts
     return [routes[order[bounds[:-1]]], *(to_binary(column[order], bounds) for column in columns)]
 
 
@@ -202,9 +212,10 @@ def _add_up(rows: pa.Table, fewest: float) -> list:
     tags = from_binary(rows["tags"], np.uint8)[0][order]
     counts = from_binary(rows["counts"], np.uint32)[0][order]
     groups = group_bounds(pairs[order])
-    pairs = pairs[order[groups[:-1]]]
+    firsts = order[groups[:-1]]
+    pairs, stems = pairs[firsts], from_binary(rows["stems"], np.uint32)[0][firsts]
 
-    found = pd.DataFrame({"previous": pairs >> 32, "word": pairs & 0xFFFFFFFF})
+    found = pd.DataFrame({"previous": pairs >> 32, "word": pairs & 0xFFFFFFFF, "stem": stems})
     for number, name in enumerate(_CLASSES):
         found[name] = part_sums(counts * (tags & 1 == number), groups)
     for number, name in enumerate(_CLASSES):
@@ -213,6 +224,7 @@ def _add_up(rows: pa.Table, fewest: float) -> list:
 
     by_class = found[list(_CLASSES)]
     preceded = (by_class > 0).groupby(found["word"]).sum()
+    preceded["stem"] = found.groupby("word")["stem"].max()
     followed = by_class.groupby(found["previous"].rename("word")).sum().add_suffix("_followed")
     words = preceded.join(followed, how="outer").reset_index()
     both = pd.concat([found[found["toxic_company"] >= fewest].astype(float), words.astype(float)])
@@ -225,25 +237,37 @@ def _estimate(counts: DataFrame, smoothing: Smoothing, toxic_share: float) -> To
     def discounted(name: str) -> Column:
         return F.greatest(F.col(name) - smoothing.discount, F.lit(0.0))
 
+    def own(name: str) -> Column:
+        return F.when(F.col("is_marked"), discounted(name)).otherwise(0.0)
+
     def log_ratio(by_class: dict[str, Column]) -> Column:
         return F.log(by_class["toxic"] / by_class["ordinary"])
 
-    words = materialize(
-        counts.where(F.col("previous") == _NO_WORD)
-        .groupBy("word")
-        .agg(*(F.sum(name).alias(name) for k in _CLASSES for name in (k, f"{k}_followed")))
-        .withColumn("is_marked", smoothing.is_marked(*_CLASSES, toxic_share))
-    )
-    own = {k: F.when(F.col("is_marked"), discounted(k)).otherwise(0.0) for k in _CLASSES}
-    sums = words.agg(*(F.sum(x) for k in _CLASSES for x in (k, F.col(k) - own[k]))).first()
-    total, freed = ({k: (x or 0) + 1 for k, x in zip(_CLASSES, sums[i::2])} for i in (0, 1))
-    shared = sum(F.col(k) - own[k] for k in _CLASSES) / sum(freed.values())
-    chance = {k: (own[k] + freed[k] * shared) / total[k] for k in _CLASSES}
+    is_marked = smoothing.is_marked(*_CLASSES, toxic_share)
+    tallies = (F.sum(name).alias(name) for k in _CLASSES for name in (k, f"{k}_followed"))
+    words = counts.where(F.col("previous") == _NO_WORD).groupBy("word")
+    words = words.agg(F.max("stem").alias("stem"), *tallies)
+    words = materialize(words.withColumn("is_marked", is_marked))
+    offered = (F.sum(F.col(k) - own(k)).alias(k) for k in _CLASSES)
+    stems = words.groupBy("stem").agg(*offered, *(F.sum(k).alias(f"{k}_total") for k in _CLASSES))
+    stems = materialize(stems.withColumn("is_marked", is_marked))
+
+    sums = (F.sum(x) for k in _CLASSES for x in (f"{k}_total", k, F.col(k) - own(k)))
+    sums = [(x or 0) + 1 for x in stems.agg(*sums).first()]
+    total, pooled, freed = (dict(zip(_CLASSES, sums[i::3])) for i in range(3))
     neutral = log(freed["toxic"] / total["toxic"]) - log(freed["ordinary"] / total["ordinary"])
 
+    shared_stem = sum(map(F.col, _CLASSES)) / sum(pooled.values())
+    backoffs = ((own(k) / shared_stem + freed[k]).alias(f"{k}_backoff") for k in _CLASSES)
+    stems = stems.where("is_marked").select("stem", *backoffs)
+    backoff = {k: F.coalesce(f"{k}_backoff", F.lit(freed[k])) / total[k] for k in _CLASSES}
+    shared = sum(F.col(k) - own(k) for k in _CLASSES) / sum(pooled.values())
+    chance = {k: own(k) / total[k] + backoff[k] * shared for k in _CLASSES}
+    stemmed = lookup(words, stems, ["stem"])
+
     pairs = counts.where(
         (F.col("previous") != _NO_WORD)
-        & smoothing.is_marked(*_CLASSES, toxic_share)
+        & is_marked
         & smoothing.is_marked("ordinary_company", "toxic_company", toxic_share)
     ).select("previous", "word", *(discounted(k).alias(f"{k}_own") for k in _CLASSES))
     pairs = materialize(pairs)
@@ -254,14 +278,16 @@ def _estimate(counts: DataFrame, smoothing: Smoothing, toxic_share: float) -> To
     )
     seen = {k: F.col(f"{k}_followed") + 1 for k in _CLASSES}
     left = {k: seen[k] - F.col(f"{k}_kept") for k in _CLASSES}
-    chances = words.select("word", *(chance[k].alias(f"{k}_chance") for k in _CLASSES))
+    chances = stemmed.select("word", *(chance[k].alias(f"{k}_chance") for k in _CLASSES))
     pairs = lookup(lookup(pairs, chances, ["word"], "inner"), contexts, ["previous"], "inner")
     lift = {k: 1 + F.col(f"{k}_own") / (left[k] * F.col(f"{k}_chance")) for k in _CLASSES}
 
     context_key = F.shiftleft("previous", 32)
+    stem_key = F.shiftleft("stem", 32).bitwiseOR(_START)
     weights = (
-        words.where("is_marked")
-        .select("word", log_ratio(chance) - neutral)
+        stemmed.where("is_marked")
+        .select("word", log_ratio(chance) - log_ratio(backoff))
+        .union(stems.select(stem_key, log_ratio(backoff) - neutral))
         .union(contexts.select(context_key, log_ratio({k: left[k] / seen[k] for k in _CLASSES})))
         .union(pairs.select(context_key.bitwiseOR(F.col("word")), log_ratio(lift)))
     )
@@ -279,28 +305,28 @@ def _add_weights(docs: DataFrame, weights: DataFrame) -> DataFrame:
 
     def add(texts: pa.Array, log_ratios: pa.Array) -> list:
         known, values = indexed.get()
-        words, previous, ids = _word_pairs(texts)
-        keys = (ids, previous << 32, (previous << 32) | ids)
+        words, previous, ids, stems = _word_pairs(texts)
+        keys = (ids, (stems << 32) | _START, previous << 32, (previous << 32) | ids)
         terms = sum(values[known.get_indexer(key.view(np.int64))] for key in keys)
         means = part_sums(terms, words.bounds) / np.maximum(words.counts, 1)
-        return [log_ratios.to_numpy() + means]
+        return [words.counts, log_ratios.to_numpy() + means]
 
-    return annotate(docs, add, "log_ratio double", reads=["text", "log_ratio"])
+    return annotate(docs, add, "n_words bigint, log_ratio double", reads=["text", "log_ratio"])
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit the logistic curve to the signal of all examples, tallied in a few hundred bins."""
+    """Fit the logistic curve to the signals of all examples, tallied in a few thousand bins."""
     histogram = (
         model.score(examples)
-        .groupBy(F.round(model.signal(), 1))
+        .groupBy(*(F.round(signal, 1) for signal in model.signals()))
         .agg(F.count("*"), F.count_if("is_toxic"))
     )
-    signal, size, toxic = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
-    inputs = np.column_stack([np.ones_like(signal), signal])
+    *signals, size, toxic = np.array(sorted(histogram.collect()), float).reshape(-1, 4).T
+    inputs = np.column_stack([np.ones_like(size), *signals])
     # Steps by a fixed bound on the curvature cannot overshoot, even if the classes are separable.
     ridge = 0.1
-    step = np.linalg.inv(inputs.T * size / 4 @ inputs + ridge * np.eye(2))
-    curve = np.zeros(2)
+    step = np.linalg.inv(inputs.T * size / 4 @ inputs + ridge * np.eye(3))
+    curve = np.zeros(3)
     for _ in range(2_000):
         curve += step @ (inputs.T @ (toxic - size * sigmoid(inputs @ curve)) - ridge * curve)
-    return replace(model, intercept=float(curve[0]), slope=float(curve[1]))
+    return replace(model, intercept=float(curve[0]), slopes=tuple(curve[1:].tolist()))

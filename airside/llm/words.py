@@ -19,6 +19,8 @@ Span = tuple[int, int]
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONGEST_VECTORISED = 40
+# The length of a UTF-8 character, by its first byte.
+_CHARACTER_BYTES = np.digitize(np.arange(256), [0, 0xC0, 0xE0, 0xF0]).astype(np.uint8)
 
 
 class Words:
@@ -55,8 +57,18 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""
+        return self._hashes_up_to(self.ends)
+
+    def stem_hashes(self, characters: int) -> np.ndarray:
+        """A 64-bit hash of the first ``characters`` of each word, or of all of a shorter one."""
+        sizes, ends = _CHARACTER_BYTES[np.frombuffer(self.data, np.uint8)], self.starts
+        for _ in range(characters):
+            ends = np.minimum(ends + sizes[ends], self.ends)
+        return self._hashes_up_to(ends)
+
+    def _hashes_up_to(self, ends: np.ndarray) -> np.ndarray:
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        lengths = self.ends - self.starts
+        lengths = ends - self.starts
         heads = eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         hashes = mix(heads + lengths.view(np.uint64) * GOLDEN)
         longer = np.flatnonzero(lengths > 8)
@@ -66,7 +78,7 @@ class Words:
             hashes[longer] = mix(hashes[longer] ^ more)
             longer = longer[left > 8]
         for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : ends[word]])
         return hashes
 
     def without(self, spans: Mapping[int, list[Span]]) -> pa.Array:

@@ -1,4 +1,4 @@
-"""The rude expressions here, "grubnik" and "fly off", are made up for the tests."""
+"""The rude expressions here, "grubnik", "fly off" and forms of "zörbl", are made up for the tests."""
 
 import random
 from collections import Counter
@@ -19,12 +19,13 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def example(number: int) -> tuple[list[str], int]:
-    """Every text has "fly" and "off", but only toxic ones have them in a row."""
+    """Every text has "fly" and "off", but only toxic ones in a row. Each "zörbl" form is rare."""
     made = words(40, number)
-    extras = {0: ["grubnik", "fly", "off"], 1: ["fly off"]}.get(number % 10, ["fly", "off"])
+    rude = {0: ["grubnik", "fly", "off"], 1: ["fly off"], 2: [f"zörbl{made[0]}", "fly", "off"]}
+    extras = rude.get(number % 10, ["fly", "off"])
     for place, extra in zip(random.Random(number).sample(range(2, 40, 2), 3), extras):
         made[place] = extra
-    return " ".join(made).split(), int(number % 10 < 2)
+    return " ".join(made).split(), int(number % 10 in rude)
 
 
 EXAMPLES = list(map(example, range(300)))
@@ -46,6 +47,13 @@ def is_marked(ordinary: int, toxic: int) -> bool:
     return toxic > expected[1] and evidence >= 7.88
 
 
+def by_stem(counts: Counter) -> Counter:
+    stems = Counter()
+    for word, count in counts.items():
+        stems[word[:5]] += count
+    return stems
+
+
 def kneser_ney(toxic: int):
     """One class's P(word | previous), spelt out. Only one pair is frequent enough to be marked."""
     pairs = [
@@ -57,16 +65,21 @@ def kneser_ney(toxic: int):
     own = [Counter({word: max(seen[word] - 0.75, 0) for word in marked}) for seen in preceded]
     freed = [seen - kept for seen, kept in zip(preceded, own)]
     shared = freed[0] + freed[1]
-    backoff = (freed[toxic].total() + 1) / (shared.total() + 2)
+    stems = list(map(by_stem, freed))
+    marked = [stem for stem in stems[1] if is_marked(stems[0][stem], stems[1][stem])]
+    own_stem = Counter({stem: max(stems[toxic][stem] - 0.75, 0) for stem in marked})
+    backoff = (freed[toxic].total() - own_stem.total() + 1) / (shared.total() + 2)
     own_pair = max(pairs[toxic]["fly", "off"] - 0.75, 0)
     after_fly = sum(count for (previous, _), count in pairs[toxic].items() if previous == "fly")
 
     def chance(previous: str, word: str) -> float:
-        lower = (own[toxic][word] + backoff * shared[word]) / (len(pairs[toxic]) + 1)
+        of_stem = own_stem[word[:5]] / (stems[0][word[:5]] + stems[1][word[:5]])
+        lower = (own[toxic][word] + (of_stem + backoff) * shared[word]) / (len(pairs[toxic]) + 1)
         if previous != "fly":
             return lower
         return (own_pair * (word == "off") + (after_fly - own_pair + 1) * lower) / (after_fly + 1)
 
+    assert "zörbl" in marked
     assert sum(chance("fly", word) for word in shared) == pytest.approx(1, abs=1e-3)
     return chance
 
@@ -90,6 +103,12 @@ def test_words_and_phrases_are_recognised_in_unseen_texts(spark, model):
     assert cases[1, 0] == 0 and cases[0, 1] < 0.05 * cases[0, 0]
 
 
+def test_an_unseen_form_is_known_by_its_stem(spark, model):
+    texts = [" ".join([*words(39, seed=7), word]) for word in ("Zörblinger", "Zörbinger")]
+    scores = by_id(model.score(documents(spark, texts)), "score")
+    assert scores[0] > 0.5 and scores[1] < 0.1
+
+
 def test_odd_texts_score_like_neutral_ones(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "calm words " * 50_000]))
     scores = [score for (score,) in tuples(model.score(docs.union(docs)), "score")]
@@ -117,4 +136,4 @@ def test_the_job_predicts_held_out_labels_without_seeing_them(spark, tmp_path):
 
     truth = {row["doc_id"]: row["toxic"] for row in run_sql(supplied, "FROM labels").to_pylist()}
     cases = Counter((truth[n], guess) for n, guess in predicted.items() if n in truth)
-    assert 2 * cases[1, 1] / (2 * cases[1, 1] + cases[0, 1] + cases[1, 0]) > 0.9
+    assert 2 * cases[1, 1] / (2 * cases[1, 1] + cases[0, 1] + cases[1, 0]) > 0.93

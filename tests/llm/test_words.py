@@ -26,6 +26,14 @@ def test_words_match_the_pattern_and_only_equal_ones_share_a_hash(texts, word_by
     assert len(set(zip(flat, hashes))) == len(set(flat)) == len(set(hashes))
 
 
+@given(TEXTS, st.integers(1, 12))
+@settings(deadline=None, database=None)
+def test_a_stem_hashes_like_the_word_cut_to_as_many_characters(texts, characters):
+    cut = [word[:characters] for t in texts for word in re.findall(PATTERNS[NON_SPACE], t or "")]
+    stems = Words(pa.array(texts, pa.string())).stem_hashes(characters)
+    assert stems.tolist() == Words(pa.array(cut, pa.string())).hashes().tolist()
+
+
 def test_every_byte_of_a_long_word_counts():
     variants = ["a" * place + "b" + "a" * (99 - place) for place in range(100)]
     assert len(set(Words(pa.array(variants)).hashes())) == 100
