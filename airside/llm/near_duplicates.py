@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from airside.llm.arrays import mix, part_sums, to_binary, to_lists
 from airside.llm.batches import annotate, arrow_schema, table_of
 from airside.llm.darts import dart_signatures
+from airside.llm.ids import one_row_per_id, without_ids
 from airside.llm.shingles import Bags
 from airside.operators.graph import connected_components
 from airside.operators.joins import broadcast_if_small, lookup
@@ -62,7 +63,8 @@ def near_duplicate_classes(
     other. Rows that share an id are one document, with the greatest of their texts. Rows without
     an id are left out, an empty table gives no rows, and other columns are ignored.
     """
-    return _classes(_one_row_per_id(docs.select("doc_id", "text")), similarity, tile_bytes)
+    docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
+    return _classes(docs, similarity, tile_bytes)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -70,9 +72,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that share this id, one with the greatest text stays. Rows without an id all stay.
     """
-    docs = _one_row_per_id(docs)
+    docs = one_row_per_id(docs, "doc_id", "text")
     copies = _classes(docs, similarity, TILE_BYTES).where(F.col("doc_id") != F.col("class_id"))
-    return _without_ids(docs, materialize(copies.select("doc_id")))
+    return without_ids(docs, materialize(copies.select("doc_id")), "doc_id")
 
 
 def _classes(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
@@ -92,26 +94,6 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFr
     )
 
 
-def _without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    ids = broadcast_if_small(ids.toDF("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
-
-
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Only the rows of repeated ids are grouped, and usually there are none."""
-    counts = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
-    repeated = materialize(counts.where(F.col("count") > 1).select("doc_id"))
-    if repeated.isEmpty():
-        return docs
-    chosen = (
-        docs.select("doc_id", F.struct("text").alias("rank"), F.struct("*").alias("row"))
-        .join(repeated, "doc_id")
-        .groupBy("doc_id")
-        .agg(F.max_by("row", "rank").alias("row"))
-    )
-    return _without_ids(docs, repeated).union(materialize(chosen).select("row.*"))
-
-
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace each text by its ``bytes``, a fingerprint of its ``bag`` and its ``buckets``."""
 
