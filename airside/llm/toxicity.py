@@ -39,7 +39,7 @@ from airside.llm.batches import (
     table_of,
 )
 from airside.llm.words import ALPHANUMERIC, Words
-from airside.operators.joins import is_small, lookup
+from airside.operators.joins import is_small, lookup, sifted
 from airside.session import shuffle_partitions
 from airside.sources.scratch import materialize
 
@@ -146,7 +146,8 @@ def fit_toxicity_model(
     if is_small(labels):
         examples = texts.join(F.broadcast(labels), "doc_id").drop("doc_id")
     else:
-        examples = materialize(texts.join(labels, "doc_id").drop("doc_id"))
+        examples = sifted(texts, labels, "doc_id").join(labels, "doc_id")
+        examples = materialize(examples.drop("doc_id"))
 
     sizes = dict(examples.groupBy("is_toxic").agg(F.sum(F.octet_length("text"))).collect())
     ordinary_bytes, toxic_bytes = (sizes.get(is_toxic) or 0 for is_toxic in (False, True))

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from airside.llm.jobs import read_table, toxicity_scores
-from airside.llm.toxicity import fit_toxicity_model
+from airside.llm.toxicity import ToxicityModel, fit_toxicity_model
+from airside.operators import joins
 from airside.sources.literals import literal_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, run_sql, with_clashing_columns, words
 from tests.support import data_folder, tuples
@@ -31,14 +32,18 @@ def example(number: int) -> tuple[list[str], int]:
 EXAMPLES = list(map(example, range(300)))
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def fitted(spark) -> ToxicityModel:
     docs = documents(spark, [*(" ".join(text) for text, _ in EXAMPLES), None, "grubnik"])
     labels = [*((n, toxic) for n, (_, toxic) in enumerate(EXAMPLES)), (0, 0), (None, 1)]
     labels += [(300, 1), (301, None)]
     return fit_toxicity_model(with_clashing_columns(docs), literal_table(spark, labels, LABELS))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark)
+
+
 def is_marked(ordinary: int, toxic: int) -> bool:
     sizes = [sum(len(" ".join(t).encode()) for t, label in EXAMPLES if label == k) for k in (0, 1)]
     limit = 3 * sizes[1] / (3 * sizes[1] + sizes[0])
@@ -109,6 +114,13 @@ def test_an_unseen_form_is_known_by_its_stem(spark, model):
     assert scores[0] > 0.5 and scores[1] < 0.1
 
 
+def test_more_labels_than_a_broadcast_holds_give_the_same_model(spark, model, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    shuffled = fitted(spark)
+    assert dict(tuples(shuffled.weights)) == pytest.approx(dict(tuples(model.weights)))
+    assert shuffled.slopes == pytest.approx(model.slopes)
+
+
 def test_odd_texts_score_like_neutral_ones(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "calm words " * 50_000]))
     scores = [score for (score,) in tuples(model.score(docs.union(docs)), "score")]
