@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.operators.joins import broadcast_if_small
+from airside.operators.joins import broadcast_if_small, is_small, sifted
 from airside.sources.scratch import materialize
 
 
+def with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among that of ``ids``."""
+    ids = ids.select(key)
+    if is_small(ids):
+        return rows.join(F.broadcast(ids), key, "left_semi")
+    return sifted(rows, ids, key).join(ids, key, "left_semi")
+
+
 def without_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is null or not among that of ``ids``."""
     ids = broadcast_if_small(ids.select(key).toDF(key))

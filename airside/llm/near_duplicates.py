@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from airside.llm.arrays import mix, part_sums, to_binary, to_lists
 from airside.llm.batches import annotate, arrow_schema, table_of
 from airside.llm.darts import dart_signatures
-from airside.llm.ids import one_row_per_id, without_ids
+from airside.llm.ids import one_row_per_id, with_ids, without_ids
 from airside.llm.shingles import Bags
 from airside.operators.graph import connected_components
-from airside.operators.joins import broadcast_if_small, lookup
+from airside.operators.joins import lookup
 from airside.sources.scratch import materialize
 
 # The text along one side of a tile. Counting short texts as longer also bounds their number.
@@ -129,8 +129,7 @@ def _edges(
     members: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int
 ) -> DataFrame:
     """Edges ``(a, b)`` that connect whatever the links within the neighbourhoods connect."""
-    suspects = broadcast_if_small(members.select("doc_id"))
-    texts = materialize(texts.join(suspects, "doc_id", "left_semi"))
+    texts = materialize(with_ids(texts, members, "doc_id"))
     # A huge text cannot be divided, so it must not call for more tiles than there are texts.
     blocks = F.ceil(F.sum(F.least("bytes", F.lit(tile_bytes // 2))) / tile_bytes)
     members = lookup(members, members.groupBy("centre").agg(blocks.alias("columns")), ["centre"])
