@@ -199,10 +199,14 @@ def _count_batch(batch: pa.RecordBatch, buckets: int) -> list:
     groups = group_bounds(keys[order])
     firsts, counts = order[groups[:-1]], np.diff(groups).astype(np.uint32)
 
+    # A word need name its stem only once, and the blanks that this leaves compress well.
+    is_named = pd.Index(((stems << 32) | ids)[firsts]).duplicated()
+    stems = np.where(is_named, _NO_WORD, stems[firsts]).astype(np.uint32)
+
     routes = (mix(pairs[firsts]) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(routes, kind="stable")
     bounds = group_bounds(routes[order])
-    columns = pairs[firsts], stems[firsts].astype(np.uint32), tags[firsts].astype(np.uint8), counts
+    columns = pairs[firsts], stems, tags[firsts].astype(np.uint8), counts
     return [routes[order[bounds[:-1]]], *(to_binary(column[order], bounds) for column in columns)]
 
 
@@ -213,8 +217,8 @@ def _add_up(rows: pa.Table, fewest: float) -> list:
     tags = from_binary(rows["tags"], np.uint8)[0][order]
     counts = from_binary(rows["counts"], np.uint32)[0][order]
     groups = group_bounds(pairs[order])
-    firsts = order[groups[:-1]]
-    pairs, stems = pairs[firsts], from_binary(rows["stems"], np.uint32)[0][firsts]
+    pairs = pairs[order[groups[:-1]]]
+    stems = np.maximum.reduceat(from_binary(rows["stems"], np.uint32)[0][order], groups[:-1])
 
     found = pd.DataFrame({"previous": pairs >> 32, "word": pairs & 0xFFFFFFFF, "stem": stems})
     for number, name in enumerate(_CLASSES):
