@@ -1,4 +1,4 @@
-"""The rude expressions here, "grubnik", "fly off" and forms of "zörbl", are made up for the tests."""
+"""The rude expressions "grubnik", "fly off" and all forms of "zörbl" are made up for the tests."""
 
 import random
 from collections import Counter
