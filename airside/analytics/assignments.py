requirement_fulfilment: count crews without shuffling the matches

Symptom: requirement_fulfilment wrote and read 102 MB of shuffle for 10 MB of input.
Evidence: The overlap join read 44 MB (1,368,888 rows), as every row entered both as a span and as a start point; its 450,404 matches were then shuffled again to count distinct staff.
Fix: Spans meet directly on the coarser of their two grids. The pass that drops repeated bookings also notes when the person's earlier ones end, so only their first booking in a task is counted, inside the join's stage.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 390 -> 324 s, shuffle 1.16 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 268 -> 164 MB; at 6 GB of input CPU 861 -> 640 s, shuffle 7.69 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.30 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 537 -> 487 MB; with hot keys, at 1 GB of input CPU 354 -> 290 s, shuffle 1.07 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 252 -> 161 MB.

@@ -1,5 +1,7 @@
 """The flight tasks given to each shift: clashes, unmet requirements and use of rostered time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +103,22 @@ def double_booking_clusters(rosters: DataFrame) -> DataFrame:
     )
 
 
+def _with_booked_until(bookings: DataFrame, duty: Sequence[str]) -> DataFrame:
+    """One row per person, duty and span, with ``booked_until`` in place of the person.
+
+    That is the latest end of the person's earlier bookings on the duty, and null without any.
+    """
+    ordered = with_window(
+        bookings,
+        duty,
+        ["staff_id", "start", "end"],
+        {"earlier": max_before(F.struct("staff_id", "end"))},
+        drop_repeats=True,
+    )
+    booked_until = F.when(F.col("earlier.staff_id") == F.col("staff_id"), F.col("earlier.end"))
+    return ordered.select(*duty, "start", "end", booked_until.alias("booked_until"))
+
+
 def requirement_fulfilment(
     requirements: DataFrame, flights: DataFrame, rosters: DataFrame
 ) -> DataFrame:
@@ -112,16 +130,19 @@ def requirement_fulfilment(
         .withColumns({span[0]: epoch_micros("start_time"), span[1]: epoch_micros("end_time")})
         .select("req_id", *FLIGHT, "required_staff", *duty, *span)
     )
+    bookings = _bookings(rosters).where(present("role")).select(*duty, "staff_id", "start", "end")
     # Equal tasks and equal bookings are matched once, however often they were entered.
     served = overlap_join(
         tasks.select(*duty, *span).distinct(),
-        _bookings(rosters).select(*duty, "staff_id", "start", "end").distinct(),
+        materialize(_with_booked_until(bookings, duty)),
         duty,
         span,
         ("start", "end"),
         USUAL_TASK,
     )
-    crews = served.groupBy(*duty, *span).agg(F.count_distinct("staff_id").alias("crew"))
+    # A person counts once per task, with the first of their bookings that reaches into it.
+    first_bookings = served.where("booked_until IS NULL OR booked_until <= needed_from")
+    crews = first_bookings.groupBy(*duty, *span).agg(F.count("*").alias("crew"))
     assigned = or_zero("crew")
     missing = F.col("required_staff") - assigned
     return lookup(tasks, crews, [*duty, *span]).select(

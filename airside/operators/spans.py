@@ -80,32 +80,28 @@ def overlap_join(
 ) -> DataFrame:
     """Pair the rows of two tables that have one key and share a positive stretch of their spans.
 
-    Two spans overlap exactly if the later one starts inside the other. Each row therefore takes
-    part twice: as a span on its own grid, and as a starting point on the grids of the other table.
+    Two spans meet on the coarser of their two grids, so a row takes part once for each grid that
+    the other table uses. Of the cells that they share, the one in which the overlap starts counts.
     """
     left, left_widths = _on_own_grid(left, left_span, cell)
     right, right_widths = _on_own_grid(right, right_span, cell)
+    left = left.withColumn("_left_width", F.col("_width"))
+    right = right.withColumn("_right_width", F.col("_width"))
+    widths = ("_left_width", "_right_width")
 
-    def in_both_parts(
-        rows: DataFrame, span: Span, other_widths: Column, is_left: bool
-    ) -> DataFrame:
+    def on_shared_grid(rows: DataFrame, span: Span) -> DataFrame:
         start, end = map(F.col, span)
-        grids = F.posexplode(F.concat(F.array("_width"), other_widths)).alias("_grid", "_width")
-        as_span = F.col("_grid") == 0
-        parts = rows.select(*rows.drop("_width").columns, grids)
-        placed = _in_each_cell(parts, start, F.when(as_span, end - 1).otherwise(start))
-        return placed.withColumn("_left_is_first", as_span == is_left).drop("_grid")
+        coarser = rows.withColumn("_width", F.greatest(*widths))
+        return _in_each_cell(coarser, start, end - 1).drop("_width")
 
+    left = on_shared_grid(left.withColumn("_right_width", F.explode(right_widths)), left_span)
+    right = on_shared_grid(right.withColumn("_left_width", F.explode(left_widths)), right_span)
     starts, ends = zip(left_span, right_span)
     return (
-        in_both_parts(left, left_span, right_widths, is_left=True)
-        .join(
-            in_both_parts(right, right_span, left_widths, is_left=False),
-            [*key, *_CELL, "_left_is_first"],
-        )
-        .where(F.col("_left_is_first") == (F.col(starts[0]) <= F.col(starts[1])))
+        left.join(right, [*key, *widths, "_cell"])
         .where(F.greatest(*starts) < F.least(*ends))
-        .drop(*_CELL, "_left_is_first")
+        .where(floor_div(F.greatest(*starts), F.greatest(*widths)) == F.col("_cell"))
+        .drop(*widths, "_cell")
     )
 
 

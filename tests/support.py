@@ -144,6 +144,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows the shuffles in the plan of ``rows`` write when no table is broadcast."""
+
+    def written(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    fixed_plan = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(rows.sparkSession, fixed_plan):
+        planned_anew = rows.select("*")
+        planned_anew.collect()
+        return written(planned_anew._jdf.queryExecution().executedPlan())
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of ``rows`` that the busiest task of their last stage produces."""
     with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airside.operators.joins import as_of_join, lookup, sifted
 from airside.operators.spans import join_points_to_spans, overlap_join, overlapping_pairs
 from airside.sources.literals import literal_table
-from tests.support import plan_of, settings, tuples
+from tests.support import plan_of, rows_shuffled, settings, tuples
 
 KEYS = ("a", "a", "a", "b", None)
 
@@ -118,6 +118,13 @@ def test_overlap_join_finds_each_overlapping_pair_once(spark):
     ]
 
 
+def test_overlap_join_shuffles_a_span_within_one_cell_once(spark):
+    spans = spark.range(100).selectExpr("0 AS name", "id * 10 AS start", "id * 10 + 5 AS end")
+    others = spans.toDF("name", "opens", "closes")
+    joined = overlap_join(spans, others, ["name"], ("start", "end"), ("opens", "closes"), cell=10)
+    assert joined.count() == 100 and rows_shuffled(joined) == 200
+
+
 def test_overlapping_pairs_within_one_table(spark):
     spans = random_spans(9, 150)
     rows = literal_table(spark, spans, "name string, id int, start bigint, end bigint")
