assignment_conflicts: join only the bookings that overlap another

Symptom: assignment_conflicts wrote 72 MB and read 86 MB of shuffle for 5 MB of input.
Evidence: All 407,073 distinct bookings were de-duplicated twice (10 MB each), sent to both sides of the pair join (36 MB) and joined again for their entries, to find 13,871 clashes.
Fix: One window pass per person, which slices hot keys, marks copies and keeps only the bookings that overlap another. The joins read just those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 302 -> 228 s, shuffle 0.81 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 159 -> 310 MB; at 6 GB of input CPU 758 -> 431 s, shuffle 4.84 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.73 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 338 -> 268 MB; with hot keys, at 1 GB of input CPU 4344 -> 5080 s, shuffle 30.06 -> 25.42 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.18 GB, longest task 95 -> 110 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.analytics.flights import FLIGHT, FLIGHT_NAME, with_operating_date
-from airside.functions.columns import or_zero, present
+from airside.functions.columns import all_of, or_zero, present
 from airside.functions.times import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
@@ -18,7 +18,7 @@ from airside.operators.graph import connected_components
 from airside.operators.joins import lookup
 from airside.operators.rows import list_entries
 from airside.operators.spans import disjoint_spans, overlap_join, overlapping_pairs
-from airside.operators.windows import max_before, with_window
+from airside.operators.windows import following, max_before, previous, with_window
 from airside.sources.scratch import materialize
 
 USUAL_TASK = 4 * MICROS_PER_HOUR
@@ -44,12 +44,36 @@ def _bookings(rosters: DataFrame) -> DataFrame:
     )
 
 
+def _overlapping(bookings: DataFrame) -> DataFrame:
+    """The bookings that overlap another of their person. Of equal ones, one is not ``is_copy``.
+
+    In the order of their starts, such a booking begins before an earlier one has ended, or ends
+    after the next has begun.
+    """
+    booking, entry = ("start", "end", "flight"), ("roster_id", "position")
+    ordered = with_window(
+        bookings,
+        ["staff_id"],
+        [*booking, *entry],
+        {
+            "booked_until": max_before("end"),
+            "next_start": following("start"),
+            **{f"previous_{name}": previous(name) for name in booking},
+        },
+    )
+    is_copy = all_of(F.col(name).eqNullSafe(F.col(f"previous_{name}")) for name in booking)
+    return ordered.where("start < booked_until OR next_start < end").select(
+        "staff_id", *booking, *entry, is_copy.alias("is_copy")
+    )
+
+
 def assignment_conflicts(rosters: DataFrame) -> DataFrame:
     """Pairs of assignments that put one person on two different flights at once."""
-    bookings = _bookings(rosters)
+    # A booking that overlaps no other cannot clash, so it stays out of the joins.
+    bookings = materialize(_overlapping(_bookings(rosters)))
     # Copies of a booking do not clash with each other, so clashes are found among the distinct
     # bookings and only then handed to the entries that made them.
-    distinct = bookings.select("staff_id", "start", "end", "flight").distinct()
+    distinct = bookings.where("NOT is_copy").select("staff_id", "start", "end", "flight")
     clashes = overlapping_pairs(distinct, ["staff_id"], ("start", "end"), USUAL_TASK).where(
         "earlier.flight != later.flight"
     )

@@ -85,3 +85,35 @@ def test_a_busy_flight_is_counted_without_shuffling_its_pairs(spark, tmp_path, s
 
     assert_same_rows(found, run_sql(source_dir, staffing_sql.REQUIREMENT_FULFILMENT))
     assert rows_shuffled(found) < 3 * (len(tasks) + len(rosters))
+
+
+def test_clashes_name_every_copy_and_skip_incomplete_bookings(spark, tmp_path):
+    long_one = booking("8:00", "14:00")
+    rosters = [
+        shift(1, 1, long_one, None, long_one),
+        *[shift(2, 1, booking("9:00", "9:30", "XX2"), booking("14:00", "15:00", "XX2"))] * 2,
+        shift(None, 1, booking("13:00", "13:45", "XX3", role=None)),
+        shift(3, 1, booking("9:00", "10:00", None), booking("10:00", "9:00", "XX4")),
+        shift(4, None, long_one, booking("9:00", "10:00", "XX2")),
+        shift(5, 2, long_one, booking("9:00", "10:00")),
+        shift(6, 2),
+    ]
+    found = staffing.assignment_conflicts(spark, write_sources(tmp_path, rosters=rosters))
+    assert tuples(found) == [
+        *[(1, 1, 1, 2, 1, 30.0)] * 2,
+        *[(1, 1, 3, 2, 1, 30.0)] * 2,
+        (1, None, 1, 1, 1, 45.0),
+        (1, None, 1, 1, 3, 45.0),
+    ]
+
+
+@pytest.mark.parametrize("slice_rows", [DEFAULT_MIN_ROWS, 1])
+def test_bookings_that_overlap_no_other_stay_out_of_the_joins(spark, tmp_path, slice_rows):
+    hourly = [booking(f"{hour}:00", f"{hour + 1}:00", f"XX{hour}") for hour in range(200)]
+    rosters = [shift(1, 1, *hourly), shift(2, 1, *[booking("8:30", "11:15")] * 2)]
+    source_dir = write_sources(tmp_path, rosters=rosters)
+    with settings(spark, {MIN_ROWS_SETTING: slice_rows}):
+        found = staffing.assignment_conflicts(spark, source_dir)
+
+    assert_same_rows(found, run_sql(source_dir, staffing_sql.ASSIGNMENT_CONFLICTS))
+    assert found.count() == 8 and rows_shuffled(found) < len(hourly)
