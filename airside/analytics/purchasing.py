effective_contract_price: search only overlapping price periods

Symptom: effective_contract_price wrote and read 95 MB of shuffle for 15 MB of input.
Evidence: The search for prices that resume after an interruption turned 310,404 periods into 2,261,563 grid rows (57 MB), as every period took part and open-ended ones were repeated far into the future.
Fix: Only periods that overlap another are searched, and only up to the last day that is looked up. They carry their rank in the list instead of the price, so the matches need no sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 367 -> 254 s, shuffle 1.28 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 896 -> 610 s, shuffle 7.65 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.39 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 425 -> 320 s, shuffle 1.18 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -9,7 +9,7 @@ from airside.functions.columns import or_zero, present, ratio, share
 from airside.functions.times import month_number
 from airside.operators.joins import as_of_join
 from airside.operators.spans import join_points_to_spans
-from airside.operators.windows import max_before, with_window
+from airside.operators.windows import Measure, following, max_before, sum_before, with_window
 from airside.sources.scratch import materialize
 
 PRICE_LIST = ("contract_id", "part_id")
@@ -95,13 +95,16 @@ def _periods(prices: DataFrame) -> DataFrame:
     )
 
 
-def _with_earlier_cover(periods: DataFrame) -> DataFrame:
-    """The periods that are not reversed, with the day until which those before them reach."""
+def _with_earlier_cover(periods: DataFrame, *tie_break: str, **measures: Measure) -> DataFrame:
+    """The periods that are not reversed, with the day until which those before them reach.
+
+    A list is ordered by start, id and ``tie_break``. Further ``measures`` share the pass over it.
+    """
     return with_window(
         periods.where("until_day > from_day"),
         PRICE_LIST,
-        ["from_day", "contract_price_id"],
-        {"covered_until": max_before("until_day")},
+        ["from_day", "contract_price_id", *tie_break],
+        {"covered_until": max_before("until_day"), **measures},
     )
 
 
@@ -125,6 +128,37 @@ def price_period_faults(prices: DataFrame) -> DataFrame:
     return misfits.unionByName(backwards, allowMissingColumns=True)
 
 
+def _resumptions(periods: DataFrame) -> DataFrame:
+    """The period in force on each day (``since_day``) on which one ends within an earlier one.
+
+    Any period that holds such a day overlaps another, so the rest stay out of the search.
+    """
+    span, terms = ("from_day", "until_day"), ("unit_price", "currency")
+    ranked = _with_earlier_cover(
+        periods, "until_day", *terms, next_from_day=following("from_day"), rank=sum_before(F.lit(1))
+    )
+    overlapping = materialize(
+        ranked.where("from_day < covered_until OR next_from_day < until_day").select(
+            *PRICE_LIST, *span, "contract_price_id", *terms, "covered_until", "rank"
+        )
+    )
+    inner_ends = (
+        overlapping.where("until_day < covered_until")
+        .select(*PRICE_LIST, F.col("until_day").alias("since_day"))
+        .distinct()
+    )
+    (last_end,) = inner_ends.agg(or_zero(F.max("since_day"))).first()
+
+    # The highest rank wins. Unlike the greatest whole row, it is found without sorting the matches.
+    winner = F.max("rank").alias("rank")
+    distinct_periods = overlapping.groupBy(*PRICE_LIST, *span).agg(winner)
+    matches = join_points_to_spans(
+        inner_ends, distinct_periods, PRICE_LIST, "since_day", span, cell=365, last=last_end
+    )
+    winners = matches.groupBy(*PRICE_LIST, "since_day").agg(winner)
+    return winners.join(overlapping, [*PRICE_LIST, "rank"])
+
+
 def _price_timeline(prices: DataFrame) -> DataFrame:
     """Each day on which a price takes over in its list (``since_day``), with that price.
 
@@ -140,20 +174,7 @@ def _price_timeline(prices: DataFrame) -> DataFrame:
         F.col("currency").alias("contract_currency"),
     )
     starts = periods.select(*PRICE_LIST, F.col("from_day").alias("since_day"), price.alias("price"))
-
-    inner_ends = (
-        _with_earlier_cover(periods)
-        .where("until_day < covered_until")
-        .select(*PRICE_LIST, F.col("until_day").alias("since_day"))
-        .distinct()
-    )
-    span = ("from_day", "until_day")
-    distinct_periods = periods.groupBy(*PRICE_LIST, *span).agg(F.max(price).alias("price"))
-    resumptions = (
-        join_points_to_spans(inner_ends, distinct_periods, PRICE_LIST, "since_day", span, cell=365)
-        .groupBy(*PRICE_LIST, "since_day")
-        .agg(F.max("price").alias("price"))
-    )
+    resumptions = _resumptions(periods).select(*PRICE_LIST, "since_day", price.alias("price"))
     timeline = starts.unionByName(materialize(resumptions))
     return timeline.select(*PRICE_LIST, "since_day", "price.*").drop("from_day")
 

@@ -56,15 +56,27 @@ def _in_each_cell(rows: DataFrame, first: Column, last: Column) -> DataFrame:
 
 
 def join_points_to_spans(
-    points: DataFrame, spans: DataFrame, key: Sequence[str], at: str, span: Span, cell: int
+    points: DataFrame,
+    spans: DataFrame,
+    key: Sequence[str],
+    at: str,
+    span: Span,
+    cell: int,
+    last: int | None = None,
 ) -> DataFrame:
-    """Pair each point with the spans of its key that hold it."""
+    """Pair each point with the spans of its key that hold it.
+
+    If the ``last`` of all points is given, no span is repeated for the cells beyond it.
+    """
     point, start, end = map(F.col, (at, *span))
+    reach = end - 1
+    if last is not None:
+        spans, reach = spans.where(start <= last), F.least(reach, F.lit(last))
     spans, widths = _on_own_grid(spans, span, cell)
     return (
         points.withColumn("_width", F.explode(widths))
         .withColumn("_cell", floor_div(point, F.col("_width")))
-        .join(_in_each_cell(spans, start, end - 1), [*key, *_CELL])
+        .join(_in_each_cell(spans, start, reach), [*key, *_CELL])
         .where((start <= point) & (point < end))
         .drop(*_CELL)
     )

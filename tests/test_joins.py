@@ -103,6 +103,16 @@ def test_points_meet_exactly_the_spans_that_hold_them(spark):
     assert tuples(joined, "point", "span") == expected
 
 
+def test_spans_are_not_repeated_beyond_the_last_point(spark):
+    points = literal_table(spark, [("a", 3), ("a", 10)], "name string, time bigint")
+    spans = literal_table(
+        spark, [("a", start, 600) for start in (0, 10, 95)], "name string, start bigint, end bigint"
+    )
+    joined = join_points_to_spans(points, spans, ["name"], "time", ("start", "end"), 10, last=10)
+    assert tuples(joined, "time", "start") == [(3, 0), (10, 0), (10, 10)]
+    assert rows_shuffled(joined) <= 5
+
+
 def test_overlap_join_finds_each_overlapping_pair_once(spark):
     left, right = random_spans(7, 120), random_spans(8, 120)
     joined = overlap_join(
